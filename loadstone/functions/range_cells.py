@@ -1,0 +1,68 @@
+"""Turn "a value lies in a range" into an equality, so that Spark can hash-join on it.
+
+The 64-bit integers are tiled by cells of 1, 16, 256, ... values; a cell is named by a ``shift``
+(0, 4, 8, ...) and by ``value >> shift``. A range is the union of at most 30 cells of each size,
+however wide it is, and a value lies in the range exactly if it lies in one of those cells. Counts
+can be added up per cell before the join, so values are never paired with the ranges around them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_BITS_PER_LEVEL = 4
+_LAST_SIBLING = 2**_BITS_PER_LEVEL - 1
+_TOP_SHIFT = 64 - _BITS_PER_LEVEL
+
+
+def largest_shift(low: Column, high: Column) -> Column:
+    """Return the shift of the largest cell that could fit between ``low`` and ``high``."""
+    width = F.try_add(F.try_subtract(high, low), F.lit(1))
+    bits = F.length(F.bin(width)) - 1
+    return F.coalesce(bits - bits % _BITS_PER_LEVEL, F.lit(_TOP_SHIFT))
+
+
+def cells_around(value: Column, up_to_shift: Column) -> Column:
+    """List the cell of each size that holds ``value``."""
+    return F.transform(_shifts(up_to_shift), lambda shift: _cell(shift, _shifted(value, shift)))
+
+
+def cells_within(low: Column, high: Column) -> Column:
+    """List disjoint cells that make up the inclusive range; null if a bound is null or they are swapped."""
+
+    def of_size(shift: Column) -> Column:
+        inner_bits = F.call_function("shiftleft", F.lit(1).cast("bigint"), shift) - 1
+        first = _shifted(low, shift) + (low.bitwiseAND(inner_bits) != 0).cast("bigint")
+        last = _shifted(high, shift) - (high.bitwiseAND(inner_bits) != inner_bits).cast("bigint")
+        at_both_ends = F.array_union(
+            F.sequence(first, F.least(last, _last_sibling(first))),
+            F.sequence(F.greatest(first, _first_sibling(last)), last),
+        )
+        in_no_larger_cell = F.filter(
+            at_both_ends,
+            lambda index: (shift == _TOP_SHIFT) | (_first_sibling(index) < first) | (_last_sibling(index) > last),
+        )
+        return F.when(first <= last, F.transform(in_no_larger_cell, lambda index: _cell(shift, index)))
+
+    return F.when(low <= high, F.flatten(F.array_compact(F.transform(_shifts(largest_shift(low, high)), of_size))))
+
+
+def _shifts(up_to: Column) -> Column:
+    return F.sequence(F.lit(0), up_to, F.lit(_BITS_PER_LEVEL))
+
+
+def _shifted(value: Column, shift: Column) -> Column:
+    return F.call_function("shiftright", value, shift)
+
+
+def _cell(shift: Column, index: Column) -> Column:
+    return F.struct(shift.alias("cell_shift"), index.alias("cell_index"))
+
+
+def _first_sibling(index: Column) -> Column:
+    return index.bitwiseAND(~_LAST_SIBLING)
+
+
+def _last_sibling(index: Column) -> Column:
+    return index.bitwiseOR(_LAST_SIBLING)
