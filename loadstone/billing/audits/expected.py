@@ -23,7 +23,7 @@ RUNS_PER_TABLE = """
         UNION ALL SELECT 'device_mirror', file_id, count(*) FROM device_mirror GROUP BY file_id
         UNION ALL SELECT 'account_keys', file_id, count(*) FROM account_keys GROUP BY file_id
     ), parts AS (
-        SELECT *, if(file_id ~ '[0-9]{15,17}', file_id, NULL) AS digits, 2000 + digits[1:2]::INTEGER AS run_year,
+        SELECT *, if(regexp_full_match(file_id, '[0-9]{15,17}'), file_id, NULL) AS digits, 2000 + digits[1:2]::INTEGER AS run_year,
                digits[3:5]::INTEGER AS run_day, digits[6:10]::INTEGER AS run_second,
                run_day BETWEEN 1 AND dayofyear(make_date(run_year, 12, 31)) AND run_second <= 86399 AS is_valid
         FROM runs

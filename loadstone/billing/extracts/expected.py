@@ -31,15 +31,15 @@ def parsed_records(entries: str) -> str:
         ), typed AS (
             SELECT *, CASE
                 WHEN kind = 'string' THEN raw
-                WHEN kind = 'long' AND raw ~ '[+-]?[0-9]+' THEN TRY_CAST(raw AS BIGINT)::VARCHAR
-                WHEN kind = 'integer' AND raw ~ '[+-]?[0-9]+' THEN TRY_CAST(raw AS INTEGER)::VARCHAR
-                WHEN kind = 'decimal(5,2)' AND raw ~ '[+-]?[0-9]+(\.[0-9][0-9]?)?'
+                WHEN kind = 'long' AND regexp_full_match(raw, '[+-]?[0-9]+') THEN TRY_CAST(raw AS BIGINT)::VARCHAR
+                WHEN kind = 'integer' AND regexp_full_match(raw, '[+-]?[0-9]+') THEN TRY_CAST(raw AS INTEGER)::VARCHAR
+                WHEN kind = 'decimal(5,2)' AND regexp_full_match(raw, '[+-]?[0-9]+(\.[0-9][0-9]?)?')
                     THEN TRY_CAST(raw AS DECIMAL(5, 2))::VARCHAR
-                WHEN kind = 'decimal(12,2)' AND raw ~ '[+-]?[0-9]+(\.[0-9][0-9]?)?'
+                WHEN kind = 'decimal(12,2)' AND regexp_full_match(raw, '[+-]?[0-9]+(\.[0-9][0-9]?)?')
                     THEN TRY_CAST(raw AS DECIMAL(12, 2))::VARCHAR
-                WHEN kind = 'date' AND raw ~ '\d\d/\d\d/\d\d\d\d'
+                WHEN kind = 'date' AND regexp_full_match(raw, '\d\d/\d\d/\d\d\d\d')
                     THEN strftime(try_strptime(raw, '%m/%d/%Y'), '%Y-%m-%d')
-                WHEN kind = 'timestamp_ntz' AND raw ~ '\d\d/\d\d/\d\d\d\d \d\d:\d\d:\d\d'
+                WHEN kind = 'timestamp_ntz' AND regexp_full_match(raw, '\d\d/\d\d/\d\d\d\d \d\d:\d\d:\d\d')
                     THEN strftime(try_strptime(raw, '%m/%d/%Y %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
                 END AS canonical
             FROM unquoted
@@ -119,7 +119,7 @@ def _number(document: str, path: str, sql_type: str) -> str:
 ORDER_RECORDS = rf"""
     SELECT {_number("j", "$.order_id", "BIGINT")} AS order_id, {_number("j", "$.co_id", "BIGINT")} AS co_id,
            j ->> '$.order_type' AS order_type,
-           if((j ->> '$.placed_at') ~ '\d\d/\d\d/\d\d\d\d \d\d:\d\d:\d\d',
+           if(regexp_full_match(j ->> '$.placed_at', '\d\d/\d\d/\d\d\d\d \d\d:\d\d:\d\d'),
               try_strptime(j ->> '$.placed_at', '%m/%d/%Y %H:%M:%S'), NULL) AS placed_at,
            j ->> '$.dealer.dealer_code' AS dealer_code, j ->> '$.dealer.channel' AS channel,
            if(json_type(j, '$.services') = 'ARRAY', json_array_length(j, '$.services'), NULL)::INTEGER AS n_services,

@@ -8,7 +8,7 @@ OPERATOR_SHUTOFFS = """
            CASE WHEN cd_deactiv_date IS NULL THEN 'open' WHEN cd_activ_date IS NULL THEN 'unknown'
                 WHEN cd_deactiv_date < cd_activ_date THEN 'inverted' ELSE 'dated' END AS end_kind
     FROM device_changes
-    WHERE cd_status ~ ' *[SsDd] *' AND coalesce(starts_with(cd_userlastmod, 'op'), true)
+    WHERE regexp_full_match(cd_status, ' *[SsDd] *') AND coalesce(starts_with(cd_userlastmod, 'op'), true)
       AND upd_timestamp::DATE BETWEEN DATE '2022-02-22' AND DATE '2022-02-28'
 """
 
