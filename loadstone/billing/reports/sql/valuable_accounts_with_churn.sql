@@ -7,7 +7,7 @@ JOIN (
     HAVING bool_or(churned = 1)
 ) USING (customer_id)
 JOIN (
-    -- The hint lets Spark split the join for a large segment (see operators.skew.lookup_side).
+    -- The hint lets Spark split the join for a large segment (see operators.skew.hide_partitioning).
     SELECT /*+ COALESCE(16777216) */ segment_name, sum(credit_limit) AS total_limit, count(credit_limit) AS n_limits
     FROM billing_accounts
     GROUP BY segment_name

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import Names, column, name_list, quote
-from loadstone.operators.skew import lookup_side
+from loadstone.operators.skew import hide_partitioning
 from loadstone.storage.scratch import materialize
 
 _JUMPS_PER_PASS = 3
@@ -124,4 +124,4 @@ def _loop_totals(state: DataFrame, own: DataFrame, measures: list[str]) -> DataF
         .groupBy("_label")
         .agg(*(F.sum(column(name)).alias(name) for name in measures))
     )
-    return on_loops.join(lookup_side(totals), "_label")
+    return on_loops.join(hide_partitioning(totals), "_label")

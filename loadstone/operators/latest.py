@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import Names, all_of, column, name_list, none_null, quote, total_order
-from loadstone.operators.skew import lookup_side
+from loadstone.operators.skew import hide_partitioning
 
 _LATEST = "_latest"
 _PLACE = "_place"
@@ -24,7 +24,7 @@ def latest_per_key(changes: DataFrame, keys: Names, change_time: str) -> DataFra
     latest = rows.groupBy(*map(quote, keys)).agg(F.max(column(change_time)).alias(_LATEST))
     same_key = all_of(F.col(f"rows.{quote(key)}") == F.col(f"latest.{quote(key)}") for key in keys)
     is_latest = same_key & F.col(f"rows.{quote(change_time)}").eqNullSafe(F.col(_LATEST))
-    return rows.alias("rows").join(lookup_side(latest).alias("latest"), is_latest, "left_semi")
+    return rows.alias("rows").join(hide_partitioning(latest).alias("latest"), is_latest, "left_semi")
 
 
 def best_per_key(changes: DataFrame, keys: Names, change_time: str) -> DataFrame:

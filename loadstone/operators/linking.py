@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import column
-from loadstone.operators.skew import lookup_side
+from loadstone.operators.skew import hide_partitioning
 from loadstone.storage.scratch import materialize
 
 
@@ -28,7 +28,7 @@ def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
         .distinct()
         .join(stars, "high", "left")
         .withColumn("group_id", F.coalesce("low", "high"))
-        .join(lookup_side(sizes), "group_id", "left")
+        .join(hide_partitioning(sizes), "group_id", "left")
         .select(F.col("high").alias(member), "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
 
@@ -38,7 +38,7 @@ def _edges_to_least_holder(pairs: DataFrame) -> DataFrame:
     holders = pairs.distinct()
     shared = holders.groupBy("link").agg(F.min("high").alias("low"), F.count("*").alias("n_holders"))
     return (
-        holders.join(lookup_side(shared.where("n_holders > 1")), "link")
+        holders.join(hide_partitioning(shared.where("n_holders > 1")), "link")
         .where("high > low")
         .select("high", "low")
         .distinct()
@@ -53,7 +53,7 @@ def _collapse_to_stars(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return lookup_side(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least")))
+    return hide_partitioning(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadstone.errors import JobDefinitionError
 from loadstone.functions.columns import Names, name_list, none_null, quote
 from loadstone.operators.ranges import CELL, range_cells, value_cells
-from loadstone.operators.skew import lookup_side
+from loadstone.operators.skew import hide_partitioning
 
 MATCHES = "_matches"
 
@@ -72,11 +72,11 @@ class InRange(Match):
 
     def sources_per_target(self, target: DataFrame, source: DataFrame) -> DataFrame:
         values, ranges = self._cells(target, source)
-        return _total(values.drop(MATCHES).join(lookup_side(_total(ranges, CELL)), CELL), [self.value])
+        return _total(values.drop(MATCHES).join(hide_partitioning(_total(ranges, CELL)), CELL), [self.value])
 
     def targets_per_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
         values, ranges = self._cells(target, source)
-        return _total(ranges.drop(MATCHES).join(lookup_side(_total(values, CELL)), CELL), [self.low, self.high])
+        return _total(ranges.drop(MATCHES).join(hide_partitioning(_total(values, CELL)), CELL), [self.low, self.high])
 
     def _cells(self, target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
         values = value_cells(_count(target, [self.value]), source, self.value, self.low, self.high)

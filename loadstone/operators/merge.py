@@ -10,7 +10,7 @@ from loadstone.errors import SchemaMismatchError
 from loadstone.functions.columns import Names, all_of, column, name_list, other_columns, quote, total_order
 from loadstone.operators.conform import conform
 from loadstone.operators.matching import MATCHES, Match
-from loadstone.operators.skew import lookup_side
+from loadstone.operators.skew import hide_partitioning
 
 _COPIES_PER_CHUNK = 10_000
 _CHUNK_START = "_chunk_start"
@@ -71,7 +71,7 @@ def _look_up(rows: DataFrame, counts: DataFrame, match: Match, how: str) -> Data
     aliases = {name: f"_compared_{index}" for index, name in enumerate(counts.columns) if name != MATCHES}
     equal = Column.eqNullSafe if match.null_safe else Column.__eq__
     same_values = all_of(equal(column(name), F.col(alias)) for name, alias in aliases.items())
-    return rows.join(lookup_side(counts.withColumnsRenamed(aliases)), same_values, how).drop(*aliases.values())
+    return rows.join(hide_partitioning(counts.withColumnsRenamed(aliases)), same_values, how).drop(*aliases.values())
 
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:

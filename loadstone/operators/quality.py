@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.columns import Names, column, name_list, none_null, quote
 from loadstone.functions.run_ids import decode_run_id
 from loadstone.functions.text import as_text
-from loadstone.operators.skew import lookup_side
+from loadstone.operators.skew import hide_partitioning
 
 # 2**15 registers give a standard error of 0.6%.
 _DISTINCT_SKETCH_BITS = 15
@@ -80,7 +80,7 @@ def late_arrivals(changes: DataFrame, keys: Names, change_time: str, load_date:
     )
     age = F.datediff(load, time.cast("date"))
     return (
-        changes.join(lookup_side(overtaken), [*keys, load_date], "left")
+        changes.join(hide_partitioning(overtaken), [*keys, load_date], "left")
         .groupBy(load)
         .agg(
             F.count("*").alias("n_rows"),

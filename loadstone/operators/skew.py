@@ -1,7 +1,7 @@
 """Keeping a key that holds a large share of the rows from landing in one task.
 
 Aggregates need no help, because Spark combines rows before it shuffles them. Joins are split by
-adaptive execution, for which ``lookup_side`` prepares them. Windows cannot be split by Spark, so
+adaptive execution, for which ``hide_partitioning`` prepares them. Windows cannot be split by Spark, so
 ``cut_hot_keys`` divides a hot key into ordered pieces and ``link_pieces`` connects them again.
 """
 
@@ -26,14 +26,15 @@ _SAMPLES_PER_PIECE = 20
 _MORE_THAN_ANY_SHUFFLE = 1 << 24
 
 
-def lookup_side(summary: DataFrame) -> DataFrame:
-    """Prepare a per-key summary for a join with rows in which some keys are hot.
+def hide_partitioning(frame: DataFrame) -> DataFrame:
+    """Make the next join, aggregate or window shuffle ``frame`` afresh instead of reusing its layout.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate that is already partitioned by the join key does not. This ``coalesce`` merges
-    nothing; it only hides that partitioning. In SQL, write ``/*+ COALESCE(16777216) */``.
+    Spark keeps rows where they are if they are already partitioned by a suitable key, and a hot key
+    then stays in one task: a join is split only if both sides come straight from a shuffle and
+    nothing after it relies on its layout. This ``coalesce`` merges no partitions and costs nothing
+    if the frame is broadcast. In SQL, write ``/*+ COALESCE(16777216) */``.
     """
-    return summary.coalesce(_MORE_THAN_ANY_SHUFFLE)
+    return frame.coalesce(_MORE_THAN_ANY_SHUFFLE)
 
 
 def cut_hot_keys(frame: DataFrame, keys: Names, order_by: Names) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import Names, column, name_list, none_null, other_columns, quote
-from loadstone.operators.skew import PIECE, cut_hot_keys, link_pieces, lookup_side
+from loadstone.operators.skew import PIECE, cut_hot_keys, link_pieces, hide_partitioning
 
 _START = Window.unboundedPreceding
 
@@ -88,7 +88,8 @@ def value_periods(
 
 
 def _with_keys_of(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.join(lookup_side(others.select(*map(quote, keys)).distinct()), keys, "left_semi")
+    wanted = others.select(*map(quote, keys)).distinct()
+    return hide_partitioning(rows.join(hide_partitioning(wanted), keys, "left_semi"))
 
 
 def _periods_across_pieces(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:

@@ -98,9 +98,12 @@ def parse_job(text: str, parameters: Mapping[str, object] | None = None, extensi
         raise JobDefinitionError(f"missing parameter {', '.join(missing)}")
     declared.pop("description", None)
     declared = _substitute(declared, values)
-    for section, build in (("inputs", _input), ("steps", _step), ("outputs", _output)):
-        declared[section] = [build(_settings(entry), extensions) for entry in declared.get(section) or []]
-    return _build(Job, "the job", {**declared, "parameters": values})
+    parts = {
+        "inputs": [_input(_settings(entry), extensions, values) for entry in declared.get("inputs") or []],
+        "steps": [_step(_settings(entry), extensions) for entry in declared.get("steps") or []],
+        "outputs": [_output(_settings(entry), extensions) for entry in declared.get("outputs") or []],
+    }
+    return _build(Job, "the job", {**declared, **parts, "parameters": values})
 
 
 def _substitute(declared: Any, values: Mapping[str, object]) -> Any:
@@ -124,9 +127,11 @@ def _settings(entry: Any) -> dict[str, Any]:
     return {key: value for key, value in entry.items() if key != "description"}
 
 
-def _input(settings: dict[str, Any], extensions: Extensions) -> Input:
+def _input(settings: dict[str, Any], extensions: Extensions, values: Mapping[str, object]) -> Input:
     name, cache = settings.pop("name"), settings.pop("cache", None)
     kind = _choose({**SOURCE_KINDS, **extensions.sources}, settings.pop("kind", None), "source kind")
+    if kind is CatalogSource:
+        settings.setdefault("arguments", values)
     return Input(name, _build(kind, f"input {name}", settings), cache=cache)
 
 

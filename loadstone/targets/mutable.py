@@ -42,6 +42,8 @@ class MutableTarget(Target):
 
     def __post_init__(self):
         check_mode(self.mode, [*_PLAIN_WRITES, *_MERGES])
+        if self.in_range and set(self.in_range) != {"value", "low", "high"}:
+            raise JobDefinitionError("in_range names three columns: value, low and high")
         if len(self._matches()) != (self.mode in _MERGES):
             raise JobDefinitionError("a merge needs one of keys, condition and in_range; other modes take none")
 
