@@ -1,15 +1,36 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from hypothesis import strategies as st
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# So few values that ties, repeats and nulls are common.
+small_values = st.sampled_from([None, -1, 0, 1, 2])
+
+
+def nulls_lowest(*values: object) -> list[tuple]:
+    """Sort key that orders values in turn, as Spark does by default."""
+    return [(value is not None, value) for value in values]
+
+
+def evaluate(spark: SparkSession, values: Iterable, function: Callable[[Column], Column], data_type: str = "string") -> dict:
+    """Map each value to what a column function makes of it."""
+    frame = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    return dict(frame.select("value", function(frame["value"])).collect())
+
+
+def write_schema(folder: Path, columns: str) -> str:
+    (folder / "schema.json").write_text(StructType.fromDDL(columns).json())
+    return str(folder / "schema.json")
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -39,12 +60,16 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path) -> None:
     if "double" in dict(frame.dtypes).values():
         assert len(actual) == len(expected)
         for got, wanted in zip(actual, expected):
-            assert got == tuple(pytest.approx(x, rel=1e-9, abs=1e-9) if isinstance(x, float) else x for x in wanted)
+            assert got == tuple(map(_roughly, wanted))
     else:
         got, wanted = Counter(map(repr, actual)), Counter(map(repr, expected))
         assert not (got - wanted or wanted - got), f"extra {list(got - wanted)[:3]}, missing {list(wanted - got)[:3]}"
 
 
+def _roughly(value: object) -> object:
+    return pytest.approx(value, rel=1e-9, abs=1e-9, nan_ok=True) if isinstance(value, float) else value
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
