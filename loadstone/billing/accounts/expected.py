@@ -5,7 +5,8 @@ TOP_ACCOUNTS = """
         SELECT a.customer_id, a.customer_id AS root_id, 0 AS n_links
         FROM billing_accounts a ANTI JOIN billing_accounts p ON p.customer_id = a.parent_id
         UNION ALL
-        SELECT a.customer_id, b.root_id, b.n_links + 1 FROM billing_accounts a JOIN below b ON a.parent_id = b.customer_id
+        SELECT a.customer_id, b.root_id, b.n_links + 1
+        FROM billing_accounts a JOIN below b ON a.parent_id = b.customer_id
     )
     SELECT customer_id, root_id, n_links FROM billing_accounts LEFT JOIN below USING (customer_id)
 """

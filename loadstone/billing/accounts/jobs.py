@@ -25,8 +25,8 @@ def roll_up_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_contracts": F.coalesce("count", F.lit(0)),
         "total_credit": F.coalesce("credit_limit", F.lit(0)),
     }
-    accounts = snapshot(spark, data_dir, "billing_accounts").join(contracts, "customer_id", "left").withColumns(own_values)
-    totals = subtree_totals(accounts, "customer_id", "parent_id", list(own_values))
+    accounts = snapshot(spark, data_dir, "billing_accounts").join(contracts, "customer_id", "left")
+    totals = subtree_totals(accounts.withColumns(own_values), "customer_id", "parent_id", list(own_values))
     return totals.withColumn("total_credit", F.col("total_credit").cast("decimal(22, 2)"))
 
 

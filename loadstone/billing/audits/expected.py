@@ -13,7 +13,8 @@ LATE_CHANGES = """
     )
     SELECT load_date, count(*) AS n_rows, count(*) FILTER (upd_timestamp IS NULL) AS n_undated,
            count(*) FILTER (age >= 2) AS n_late, count(*) FILTER (age < 0) AS n_future,
-           count(*) FILTER (co_id IS NOT NULL AND cd_seqno IS NOT NULL AND newest_before > upd_timestamp) AS n_out_of_order
+           count(*) FILTER (co_id IS NOT NULL AND cd_seqno IS NOT NULL AND newest_before > upd_timestamp)
+               AS n_out_of_order
     FROM seen GROUP BY load_date
 """
 
@@ -23,7 +24,8 @@ RUNS_PER_TABLE = """
         UNION ALL SELECT 'device_mirror', file_id, count(*) FROM device_mirror GROUP BY file_id
         UNION ALL SELECT 'account_keys', file_id, count(*) FROM account_keys GROUP BY file_id
     ), parts AS (
-        SELECT *, if(regexp_full_match(file_id, '[0-9]{15,17}'), file_id, NULL) AS digits, 2000 + digits[1:2]::INTEGER AS run_year,
+        SELECT *, if(regexp_full_match(file_id, '[0-9]{15,17}'), file_id, NULL) AS digits,
+               2000 + digits[1:2]::INTEGER AS run_year,
                digits[3:5]::INTEGER AS run_day, digits[6:10]::INTEGER AS run_second,
                run_day BETWEEN 1 AND dayofyear(make_date(run_year, 12, 31)) AND run_second <= 86399 AS is_valid
         FROM runs
@@ -54,7 +56,8 @@ DANGLING_KEYS = """
         SELECT 'change_contract' AS rule_name, co_id::VARCHAR AS missing_value
         FROM device_changes ANTI JOIN service_contracts USING (co_id)
         UNION ALL
-        SELECT 'contract_account', customer_id::VARCHAR FROM service_contracts ANTI JOIN billing_accounts USING (customer_id)
+        SELECT 'contract_account', customer_id::VARCHAR
+        FROM service_contracts ANTI JOIN billing_accounts USING (customer_id)
         UNION ALL
         SELECT 'contract_plan', plan_code FROM service_contracts ANTI JOIN rate_plans USING (plan_code)
         UNION ALL

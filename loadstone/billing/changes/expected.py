@@ -8,10 +8,16 @@ LATEST_DEVICE_CHANGES = LATEST_CHANGES
 _TABLE_ORDER = ", ".join(f"{name} NULLS FIRST" for name in (*SOURCE_COLUMNS, "file_id", "load_date"))
 
 NUMBERED_CHANGES = f"""
-    SELECT (SELECT coalesce(max(row_num), 0) FROM device_mirror) + row_number() OVER (ORDER BY {_TABLE_ORDER}) AS row_num, *
+    SELECT (SELECT coalesce(max(row_num), 0) FROM device_mirror)
+           + row_number() OVER (ORDER BY {_TABLE_ORDER}) AS row_num, *
     FROM device_changes
 """
 
+NUMBERED_DEVICES = """
+    SELECT row_number() OVER (ORDER BY co_id, cd_seqno) AS device_no, co_id, cd_seqno
+    FROM device_changes WHERE co_id IS NOT NULL AND cd_seqno IS NOT NULL GROUP BY co_id, cd_seqno
+"""
+
 
 def _flag(*names: str) -> str:
     differs = " OR ".join(f"(s.{name} IS DISTINCT FROM m.{name})" for name in names)
@@ -29,7 +35,8 @@ _DIFFERING = ", ".join(f"if(s.{name} IS DISTINCT FROM m.{name}, '{name}', NULL)"
 DISAGREEING_DEVICES = f"""
     SELECT * FROM (
         SELECT co_id, cd_seqno,
-               CASE WHEN m.co_id IS NULL THEN 'only_staged' WHEN s.co_id IS NULL THEN 'only_mirror' ELSE 'differs' END AS verdict,
+               CASE WHEN m.co_id IS NULL THEN 'only_staged' WHEN s.co_id IS NULL THEN 'only_mirror'
+                    ELSE 'differs' END AS verdict,
                if(verdict = 'differs', concat_ws(',', {_DIFFERING}), NULL) AS differing_columns
         FROM ({best_rows("device_changes")}) s FULL JOIN ({LAST_MIRROR_ROWS}) m USING (co_id, cd_seqno)
     ) WHERE differing_columns IS DISTINCT FROM ''

@@ -12,7 +12,8 @@ from loadstone.functions.text import normalized_code
 from loadstone.mirror import History
 from loadstone.operators.compare import change_flags, reconcile
 from loadstone.operators.latest import best_per_key, latest_per_key
-from loadstone.operators.sequence import continue_sequence
+from loadstone.operators.loads import is_last_load
+from loadstone.operators.sequence import continue_sequence, number_rows
 from loadstone.operators.timelines import as_of_join
 
 # The columns that each of the mirror's flags watches.
@@ -34,6 +35,12 @@ def number_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return continue_sequence(changes, mirror, "row_num", DEVICE_KEY)
 
 
+def number_changed_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each device with a staged change its position in key order, as a global ``ROW_NUMBER`` would."""
+    devices = snapshot(spark, data_dir, "device_changes").select(*DEVICE_KEY).dropna().distinct()
+    return number_rows(devices, "device_no", DEVICE_KEY)
+
+
 def flag_device_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, before a merge, which staged devices are new, changed or unchanged, and in what."""
     return change_flags(*_staged_and_mirrored(spark, data_dir), DEVICE_KEY, WATCHED_COLUMNS)
@@ -49,7 +56,7 @@ def maintain_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each device's status periods from the earlier loads, then correct them with the last load."""
     sandbox = Sandbox(spark, data_dir)
     changes = sandbox.snapshot("device_changes").withColumn("cd_status", normalized_code(F.col("cd_status")))
-    in_last_load = F.col("load_date") == changes.agg(F.max("load_date")).first()[0]
+    in_last_load = is_last_load(changes)
     history = History(sandbox.mutable_table("status_history"), DEVICE_KEY, CHANGE_TIME, "cd_status")
     history.build(changes.where(~in_last_load))
     history.update(changes.where(in_last_load), changes)
@@ -59,7 +66,8 @@ def maintain_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_state_at_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the status that each device had at the time of its delete notice."""
     version = [*DEVICE_KEY, CHANGE_TIME, "cd_status"]
-    mirrored, staged = (snapshot(spark, data_dir, table).select(version) for table in ("device_mirror", "device_changes"))
+    mirrored = snapshot(spark, data_dir, "device_mirror").select(*version)
+    staged = snapshot(spark, data_dir, "device_changes").select(*version)
     notices = snapshot(spark, data_dir, "device_deletes").select(*DEVICE_KEY, "deleted_at")
     return as_of_join(notices, mirrored.union(staged), DEVICE_KEY, "deleted_at", CHANGE_TIME)
 

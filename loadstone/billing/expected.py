@@ -8,6 +8,7 @@ SOURCE_LIST = ", ".join(SOURCE_COLUMNS)
 
 _PREFERENCE = ", ".join(f"{name} DESC NULLS LAST" for name in ("upd_timestamp", *SOURCE_COLUMNS[2:]))
 _ASCENDING = ", ".join(f"{name} NULLS FIRST" for name in SOURCE_COLUMNS)
+_GREATEST_ROW_NUM = "(SELECT coalesce(max(row_num), 0) FROM device_mirror)"
 
 LATEST_CHANGES = """
     SELECT * FROM device_changes WHERE co_id IS NOT NULL AND cd_seqno IS NOT NULL
@@ -35,8 +36,9 @@ def mirror_columns(row_num: str, run_id: str) -> str:
     """
 
 
-def numbered_batch(picked: str, run_id: str, after: str = "(SELECT coalesce(max(row_num), 0) FROM device_mirror)") -> str:
-    return f"SELECT {mirror_columns(f'{after} + row_number() OVER (ORDER BY {_ASCENDING})', repr(run_id))} FROM ({picked})"
+def numbered_batch(picked: str, run_id: str, after: str = _GREATEST_ROW_NUM) -> str:
+    row_num = f"{after} + row_number() OVER (ORDER BY {_ASCENDING})"
+    return f"SELECT {mirror_columns(row_num, repr(run_id))} FROM ({picked})"
 
 
 def mirror_after(batch: str) -> str:

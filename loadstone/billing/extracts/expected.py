@@ -26,7 +26,8 @@ def parsed_records(entries: str) -> str:
             WHERE l.line_no > 1 AND regexp_matches(l.line_text, '\S')
         ), unquoted AS (
             SELECT *, kinds[place] AS kind,
-                   nullif(if(fields[place] LIKE '"%', replace(fields[place][2:-2], '\"', '"'), fields[place]), '') AS raw
+                   nullif(if(fields[place] LIKE '"%', replace(fields[place][2:-2], '\"', '"'), fields[place]), '')
+                       AS raw
             FROM split
         ), typed AS (
             SELECT *, CASE
@@ -96,7 +97,8 @@ LANDED_FILES = rf"""
         FROM extract_lines GROUP BY ALL
     )
     SELECT f.load_date, f.file_name, m.table_name, f.n_records,
-           lower(f.header) = lower(array_to_string(json_extract_string(s.schema_json, '$.fields[*].name'), ',')) AS header_ok
+           lower(f.header) = lower(array_to_string(json_extract_string(s.schema_json, '$.fields[*].name'), ','))
+               AS header_ok
     FROM files f
     LEFT JOIN ({MANIFEST}) m ON f.file_name GLOB m.pattern
     LEFT JOIN schema_files s ON s.file_name = m.schema_file

@@ -94,7 +94,7 @@ def daily_device_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.restore_extracts([BUSINESS_DAY])
     stored = landing.mutable_copy("device_mirror")
     (devices,) = landing.stage(BUSINESS_DAY, FIRST_RUN, last_line=1)
-    job = refresh_job(device_mirror(stored), landing.database, devices.table, landing.new_database("copies"))
+    job = refresh_job(device_mirror(stored), landing.database, devices.table, landing.create_database("copies"))
     run_job(spark, job, SECOND_RUN)
     return stored.read(spark)
 

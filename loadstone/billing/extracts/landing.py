@@ -27,7 +27,7 @@ class Landing(Sandbox):
 
     @cached_property
     def database(self) -> str:
-        return self.new_database("staging")
+        return self.create_database("staging")
 
     @cached_property
     def schema_texts(self) -> dict[str, str]:
@@ -57,7 +57,9 @@ class Landing(Sandbox):
     def restore_order_feed(self) -> None:
         restore_files(self.snapshot("order_feed_lines"), self.data_folder, header=False)
 
-    def stage(self, load_date: date, run_id: str, first_line: int = 1, last_line: int | None = None) -> list[ManifestEntry]:
+    def stage(
+        self, load_date: date, run_id: str, first_line: int = 1, last_line: int | None = None
+    ) -> list[ManifestEntry]:
         """Stage one restored folder into ``database``."""
         return stage_load_date(
             self.spark,

@@ -8,7 +8,8 @@ MIRROR_WITHOUT_REPEATS = LAST_MIRROR_ROWS
 CONTRACT_SUMMARIES = f"""
     WITH summaries AS (
         SELECT co_id, count(*) AS n_changes, max(upd_timestamp) AS last_change, run AS file_id
-        FROM (SELECT *, if(load_date = max(load_date) OVER (), '{SECOND_RUN}', '{FIRST_RUN}') AS run FROM device_changes)
+        FROM (SELECT *, if(load_date = max(load_date) OVER (), '{SECOND_RUN}', '{FIRST_RUN}') AS run
+              FROM device_changes)
         GROUP BY co_id, run
     )
     SELECT * FROM summaries QUALIFY co_id IS NULL OR file_id = max(file_id) OVER (PARTITION BY co_id)

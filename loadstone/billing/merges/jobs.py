@@ -27,17 +27,12 @@ USER_TOTALS_COLUMNS = """
 CONFLICT_COLUMNS = "co_id BIGINT, cd_seqno BIGINT, n_source_rows BIGINT, n_versions BIGINT, n_mirror_rows BIGINT"
 
 
-def append_by_load(changes: DataFrame, table: MutableSource) -> list[date]:
-    """Append the changes to ``table`` with one run per load, in date order, and return the load dates."""
-    days = load_dates(changes)
-    for day in days:
-        job = Job(
-            f"append_to_{table.table}",
-            inputs=[Input("one_load", FrameSource(changes.where(F.col("load_date") == day)))],
-            outputs=[Output("one_load", MutableTarget(table.folder, table.table, "append"))],
-        )
-        run_job(changes.sparkSession, job)
-    return days
+def append_by_load(changes: DataFrame, table: MutableSource) -> None:
+    """Append the changes to ``table`` with one run per load, in date order. The first run creates it."""
+    loads = [changes.where(F.col("load_date") == day) for day in load_dates(changes)]
+    output = Output("one_load", MutableTarget(table.folder, table.table, "append"))
+    for rows in loads or [changes]:
+        run_job(changes.sparkSession, Job("append_load", [Input("one_load", FrameSource(rows))], outputs=[output]))
 
 
 def drop_repeated_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,11 @@ DEVICE_BATCH = numbered_batch(best_rows("device_changes"), SECOND_RUN)
 
 REFRESHED_MIRROR = mirror_after(DEVICE_BATCH)
 
+MIRROR_AND_COPY = f"""
+    SELECT stored_in, row_num, co_id, cd_seqno, cd_status, upd_timestamp, file_id
+    FROM (SELECT 'mirror' AS stored_in, * FROM ({REFRESHED_MIRROR}) UNION ALL SELECT 'copy', * FROM ({DEVICE_BATCH}))
+"""
+
 FIRST_LOADED_MIRROR = numbered_batch(LATEST_CHANGES, SECOND_RUN, after="0")
 
 _NEWER_CHANGES = f"""

@@ -7,10 +7,12 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadstone.billing.model import CHANGE_TIME, DEVICE_KEY, FIRST_RUN, MIRROR_FLAGS, SECOND_RUN
+from loadstone.billing.model import CHANGE_TIME, DEVICE_KEY, FIRST_RUN, MIRROR_FLAGS, RUN_ID_COLUMN, SECOND_RUN
 from loadstone.billing.sandbox import Sandbox
+from loadstone.errors import MissingInputError
 from loadstone.functions.run_ids import format_run_id
 from loadstone.mirror import Mirror, backfill_mirror, refresh_job
+from loadstone.operators.transforms import labelled_union
 from loadstone.plans import Job, packaged_job, run_job
 from loadstone.sources import CatalogSource, MutableSource
 
@@ -29,36 +31,25 @@ def device_mirror(stored: MutableSource) -> Mirror:
     return Mirror(stored.folder, stored.table, DEVICE_KEY, CHANGE_TIME, MIRROR_FLAGS)
 
 
-def device_refresh_job(sandbox: Sandbox, stored: MutableSource, **switches: bool) -> tuple[Job, CatalogSource]:
-    """Return the job that applies all staged device changes, and where it leaves its copy of the batch."""
-    changes, mirror = sandbox.catalog_copy("device_changes"), device_mirror(stored)
-    copy = CatalogSource(sandbox.new_database("copies"), mirror.batch_table)
-    return refresh_job(mirror, changes.database, changes.table, copy.database, **switches), copy
-
-
 def refresh_device_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick, number, stamp and upsert each device's latest change, and return the mirror."""
     sandbox = Sandbox(spark, data_dir)
     stored = sandbox.mutable_copy("device_mirror")
-    job, _ = device_refresh_job(sandbox, stored)
-    run_job(spark, job, SECOND_RUN)
+    _refresh(sandbox, stored)
     return stored.read(spark)
 
 
 def copy_refreshed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the mirror and return the batch copy, which has the very numbers that the mirror got."""
     sandbox = Sandbox(spark, data_dir)
-    job, copy = device_refresh_job(sandbox, sandbox.mutable_copy("device_mirror"))
-    run_job(spark, job, SECOND_RUN)
-    return copy.read(spark)
+    return _refresh(sandbox, sandbox.mutable_copy("device_mirror")).read(spark)
 
 
 def load_empty_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new mirror, keeping every row that ties for its device's latest time."""
     sandbox = Sandbox(spark, data_dir)
     stored = sandbox.empty_mutable_table("device_mirror", StructType.fromDDL(DEVICE_MIRROR_COLUMNS))
-    job, _ = device_refresh_job(sandbox, stored, keep_ties=True)
-    run_job(spark, job, SECOND_RUN)
+    _refresh(sandbox, stored, keep_ties=True)
     return stored.read(spark)
 
 
@@ -66,11 +57,28 @@ def refresh_with_newer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the mirror without letting a late or resent change overwrite a newer row."""
     sandbox = Sandbox(spark, data_dir)
     stored = sandbox.mutable_copy("device_mirror")
-    job, _ = device_refresh_job(sandbox, stored, newer_only=True)
-    run_job(spark, job, SECOND_RUN)
+    _refresh(sandbox, stored, newer_only=True)
     return stored.read(spark)
 
 
+def restart_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a recovery, and return both stored tables, which are as after one uninterrupted run.
+
+    The run upserts the mirror and then stops, because the database for its copy is missing. Once
+    that exists, running again under the same id writes the copy and nothing else.
+    """
+    sandbox = Sandbox(spark, data_dir)
+    stored, restart_folder = sandbox.mutable_copy("device_mirror"), sandbox.path("runs")
+    job, copy = _refresh_job(sandbox, stored)
+    try:
+        run_job(spark, job, SECOND_RUN, restart_folder)
+    except MissingInputError:
+        sandbox.create_database("copies")
+        run_job(spark, job, SECOND_RUN, restart_folder)
+    both = labelled_union("stored_in", {"mirror": stored.read(spark), "copy": copy.read(spark)})
+    return both.select("stored_in", "row_num", *DEVICE_KEY, "cd_status", CHANGE_TIME, RUN_ID_COLUMN)
+
+
 def replay_missed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the mirror up with one run per staged load, each under the id of that day's nightly run."""
     sandbox = Sandbox(spark, data_dir)
@@ -83,7 +91,7 @@ def apply_changes_and_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply changes and then delete notices in one job, sparing devices that changed after their notice."""
     sandbox = Sandbox(spark, data_dir)
     stored, changes = sandbox.mutable_copy("device_mirror"), sandbox.catalog_copy("device_changes")
-    sandbox.catalog_copy("device_deletes", changes.database)
+    sandbox.catalog_copy("device_deletes")
     parameters = {"MIRROR_FOLDER": stored.folder, "STAGING_DB": changes.database}
     run_job(spark, packaged_job(__package__, "apply_changes_and_deletes.json", parameters), SECOND_RUN)
     return stored.read(spark)
@@ -101,5 +109,19 @@ def mirror_user_events(spark: SparkSession, data_dir: str, cutover: date = date(
     return stored.read(spark)
 
 
+def _refresh_job(sandbox: Sandbox, stored: MutableSource, **switches: bool) -> tuple[Job, CatalogSource]:
+    """Return the job that applies all staged device changes, and where it leaves its copy of the batch."""
+    changes, mirror = sandbox.catalog_copy("device_changes"), device_mirror(stored)
+    copy = CatalogSource(sandbox.database_name("copies"), mirror.batch_table)
+    return refresh_job(mirror, changes.database, changes.table, copy.database, **switches), copy
+
+
+def _refresh(sandbox: Sandbox, stored: MutableSource, **switches: bool) -> CatalogSource:
+    job, copy = _refresh_job(sandbox, stored, **switches)
+    sandbox.create_database("copies")
+    run_job(sandbox.spark, job, SECOND_RUN)
+    return copy
+
+
 def _nightly_run_id(load_date: date) -> str:
     return format_run_id(datetime.combine(load_date, time(3)), process_id=4712)

@@ -94,14 +94,16 @@ NEWEST_DEVICES_PER_CONTRACT = """
 """
 
 CONTRACT_CHANGE_STATISTICS = """
-    SELECT co_id, count(*) AS n_changes, count(DISTINCT cd_seqno) AS n_devices, count(DISTINCT cd_userlastmod) AS n_users,
+    SELECT co_id, count(*) AS n_changes, count(DISTINCT cd_seqno) AS n_devices,
+           count(DISTINCT cd_userlastmod) AS n_users,
            min(upd_timestamp) AS first_change, max(upd_timestamp) AS last_change, avg(age) AS mean_age,
            median(age)::DOUBLE AS median_age, stddev_samp(age) AS stddev_age
     FROM (SELECT *, load_date - cd_activ_date AS age FROM device_changes) GROUP BY co_id
 """
 
 CONTRACT_CUBE = """
-    SELECT grouping(plan_code, sales_channel, term_months)::INTEGER AS total_level, plan_code, sales_channel, term_months,
+    SELECT grouping(plan_code, sales_channel, term_months)::INTEGER AS total_level,
+           plan_code, sales_channel, term_months,
            count(*) AS n_contracts, count(DISTINCT customer_id) AS n_accounts,
            coalesce(sum(complaint_count), 0)::BIGINT AS n_complaints
     FROM service_contracts GROUP BY CUBE (plan_code, sales_channel, term_months) HAVING count(*) > 0
@@ -117,7 +119,8 @@ ACTIVATIONS_BY_MONTH = """
 """
 
 CONTRACT_SIZE_RANKS = """
-    SELECT co_id, sales_channel, n_devices, rank() OVER by_size AS size_rank, dense_rank() OVER by_size AS dense_size_rank,
+    SELECT co_id, sales_channel, n_devices, rank() OVER by_size AS size_rank,
+           dense_rank() OVER by_size AS dense_size_rank,
            percent_rank() OVER by_size AS rank_share,
            (ntile(4) OVER (PARTITION BY sales_channel ORDER BY n_devices DESC, co_id))::INTEGER AS quartile
     FROM (SELECT co_id, sales_channel, count(DISTINCT cd_seqno) AS n_devices
@@ -127,7 +130,8 @@ CONTRACT_SIZE_RANKS = """
 
 STATUS_TRANSITIONS = """
     WITH states AS (
-        SELECT DISTINCT co_id, cd_seqno, upd_timestamp, cd_status, epoch(date_trunc('second', upd_timestamp))::BIGINT AS s
+        SELECT DISTINCT co_id, cd_seqno, upd_timestamp, cd_status,
+               epoch(date_trunc('second', upd_timestamp))::BIGINT AS s
         FROM device_changes
         WHERE co_id IS NOT NULL AND cd_seqno IS NOT NULL AND upd_timestamp IS NOT NULL AND cd_status IS NOT NULL
     ), transitions AS (
@@ -184,7 +188,8 @@ CONTRACT_ADDONS = """
 """
 
 ORDER_PARAMETERS = f"""
-    SELECT entry.key AS param_name, entry.value AS param_value, count(*) AS n_orders, count(DISTINCT dealer) AS n_dealers
+    SELECT entry.key AS param_name, entry.value AS param_value, count(*) AS n_orders,
+           count(DISTINCT dealer) AS n_dealers
     FROM (
         SELECT j ->> '$.dealer.dealer_code' AS dealer,
                unnest(map_entries(json_transform(j -> '$.params', '"MAP(VARCHAR, VARCHAR)"'))) AS entry
@@ -210,7 +215,8 @@ SEQUENCE_HIGH_MARKS = """
 """
 
 CHANGES_WITH_LAST_CHANGE = """
-    SELECT co_id, cd_seqno, cd_status, upd_timestamp, max(upd_timestamp) OVER (PARTITION BY co_id, cd_seqno) AS last_change
+    SELECT co_id, cd_seqno, cd_status, upd_timestamp,
+           max(upd_timestamp) OVER (PARTITION BY co_id, cd_seqno) AS last_change
     FROM device_changes WHERE co_id IS NOT NULL AND cd_seqno IS NOT NULL
 """
 

@@ -7,13 +7,11 @@ from datetime import date
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadstone.billing.model import BUSINESS_DAY, CHANGE_TIME, DEVICE_KEY
 from loadstone.billing.sandbox import snapshot_source
-from loadstone.functions.json_lines import parse_object
 from loadstone.operators.ranges import range_cells, value_cells
-from loadstone.operators.skew import cut_hot_keys
+from loadstone.operators.skew import cut_hot_keys, spread
 from loadstone.plans import Input, Job, OperatorStep, SqlStep, Step, run_job
 from loadstone.storage.scratch import materialize
 
@@ -143,8 +141,8 @@ def contract_addons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which open-ended parameters the raw orders carry, and how many dealers use them."""
-    parse = OperatorStep("orders", _json_documents, ["order_feed_lines"])
-    return _report(spark, data_dir, "order_parameters", ["order_feed_lines"], [parse])
+    lines = OperatorStep("order_lines", spread, ["order_feed_lines"])
+    return _report(spark, data_dir, "order_parameters", ["order_feed_lines"], [lines])
 
 
 def changes_in_mirror_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +162,8 @@ def sequence_high_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_with_last_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the time of its device's last change beside each change, to show which are superseded."""
-    return _report(spark, data_dir, "changes_with_last_change", ["device_changes"], [_sql_step("last_change_per_device")])
+    last_changes = _sql_step("last_change_per_device")
+    return _report(spark, data_dir, "changes_with_last_change", ["device_changes"], [last_changes])
 
 
 def tied_last_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +182,12 @@ def effective_change_times(spark: SparkSession, data_dir: str, unknown_time: str
 
 
 def _report(
-    spark: SparkSession, data_dir: str, name: str, tables: Sequence[str], before: Sequence[Step] = (), **parameters: object
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    tables: Sequence[str],
+    before: Sequence[Step] = (),
+    **parameters: object,
 ) -> DataFrame:
     inputs = [Input(table, snapshot_source(data_dir, table)) for table in tables]
     return run_job(spark, Job(name, inputs, [*before, _sql_step(name)], parameters=parameters)).tables[name]
@@ -191,7 +195,3 @@ def _report(
 
 def _sql_step(name: str) -> SqlStep:
     return SqlStep(name, (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8"))
-
-
-def _json_documents(lines: DataFrame) -> DataFrame:
-    return lines.select(parse_object(F.col("line_text")).alias("document"))

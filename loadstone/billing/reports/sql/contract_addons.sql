@@ -7,5 +7,7 @@ SELECT co_id, n_entries,
        sort_array(array_distinct(codes)) AS addon_set,
        array_contains(addon_set, 'ROAM') AS has_roaming,
        -- The most frequent code is the one whose removal leaves the fewest entries.
-       array_min(transform(addon_set, code -> struct(size(array_remove(codes, code)) AS n_others, code AS code))).code AS top_addon
+       array_min(
+           transform(addon_set, code -> struct(size(array_remove(codes, code)) AS n_others, code AS code))
+       ).code AS top_addon
 FROM cleaned

@@ -15,7 +15,8 @@ WITH sized AS (
 ), placed AS (
     SELECT s.co_id, s.sales_channel, s.n_devices, coalesce(n_larger, 0) AS n_larger, dense_size_rank, n_in_channel,
            n_before + s.place_in_run - 1 AS n_ahead, n_in_channel DIV 4 AS quarter, n_in_channel % 4 AS n_long_quarters
-    FROM (SELECT *, row_number() OVER (PARTITION BY sales_channel, n_devices, piece ORDER BY co_id) AS place_in_run FROM sized) s
+    FROM (SELECT *, row_number() OVER (PARTITION BY sales_channel, n_devices, piece ORDER BY co_id) AS place_in_run
+          FROM sized) s
     JOIN runs r ON r.sales_channel <=> s.sales_channel AND r.n_devices = s.n_devices AND r.piece = s.piece
 )
 SELECT co_id, sales_channel, n_devices, n_larger + 1 AS size_rank, CAST(dense_size_rank AS BIGINT) AS dense_size_rank,

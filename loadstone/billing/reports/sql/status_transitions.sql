@@ -10,7 +10,8 @@ WITH states AS (
     WHERE piece > 0
     GROUP BY co_id, cd_seqno, piece
 ), transitions AS (
-    SELECT lag(state) OVER (PARTITION BY co_id, cd_seqno, piece ORDER BY state.changed_at, state.status) AS previous, state
+    SELECT lag(state) OVER (PARTITION BY co_id, cd_seqno, piece ORDER BY state.changed_at, state.status) AS previous,
+           state
     FROM (SELECT DISTINCT * FROM states)
     UNION ALL
     SELECT lag(last_state) OVER (PARTITION BY co_id, cd_seqno ORDER BY piece), first_state

@@ -8,12 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.functions.text import normalized_code
+from loadstone.operators.skew import spread
 from loadstone.storage.scratch import materialize
 
 _ONE_IN_N_HELD_OUT = 5
 _FEATURE_SLOTS = 4096
-_MANY_COMPLAINTS = 5
+_MANY = 5
 _DISCOUNT_BAND = 5
 
 
@@ -24,12 +24,13 @@ def score_contracts(contracts: DataFrame) -> DataFrame:
         .when(F.col("co_id") % _ONE_IN_N_HELD_OUT == 0, "test")
         .otherwise("train")
     )
-    described = contracts.select("co_id", "churned", split.alias("split_name"), _traits().alias("traits"))
+    described = spread(contracts).select("co_id", "churned", split.alias("split_name"), _traits().alias("traits"))
     # Contracts with the same traits and outcome are one weighted example, so every pass over them is short.
     examples = materialize(described.where("split_name = 'train'").groupBy("traits", "churned").count())
     outcomes = [outcome for (outcome,) in examples.select("churned").distinct().collect()]
     if len(outcomes) < 2:
-        return described.select("co_id", "split_name", F.lit(float(outcomes[0]) if outcomes else 0.5).alias("churn_score"))
+        only_guess = float(outcomes[0]) if outcomes else 0.5
+        return described.select("co_id", "split_name", F.lit(only_guess).alias("churn_score"))
 
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True)
     learner = LogisticRegression(labelCol="churned", weightCol="count", regParam=0.01, maxIter=25, tol=1e-4)
@@ -43,12 +44,13 @@ def _traits() -> Column:
     def trait(name: str, value: Column) -> Column:
         return F.concat_ws("=", F.lit(name), value.cast("string"))
 
-    complaints = F.col("complaint_count")
-    fixed = F.array(
+    def few_or_many(count: Column) -> Column:
+        return F.when(count > _MANY, _MANY).otherwise(count)
+
+    return F.array(
         trait("term", F.col("term_months")),
         trait("channel", F.col("sales_channel")),
         trait("discount", F.floor(F.col("discount_pct") / _DISCOUNT_BAND)),
-        trait("complaints", F.when(complaints > _MANY_COMPLAINTS, _MANY_COMPLAINTS).otherwise(complaints)),
+        trait("complaints", few_or_many(F.col("complaint_count"))),
+        trait("addons", few_or_many(F.array_size("addons"))),
     )
-    addons = F.transform(F.array_compact("addons"), lambda code: trait("addon", normalized_code(code)))
-    return F.concat(fixed, F.coalesce(F.sort_array(F.array_distinct(addons)), F.array()))

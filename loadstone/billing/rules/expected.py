@@ -21,7 +21,8 @@ SERVICE_SPELLS = f"""
     WITH edges AS (
         SELECT co_id, unnest([start_day, end_day]) AS edge_day, unnest([1, -1]) AS step FROM ({_PERIODS})
     ), levels AS (
-        SELECT co_id, edge_day, sum(step) AS change, sum(sum(step)) OVER (PARTITION BY co_id ORDER BY edge_day) AS in_service
+        SELECT co_id, edge_day, sum(step) AS change,
+               sum(sum(step)) OVER (PARTITION BY co_id ORDER BY edge_day) AS in_service
         FROM edges GROUP BY co_id, edge_day
     ), spells AS (
         SELECT co_id, lead(edge_day) OVER (PARTITION BY co_id ORDER BY edge_day) - edge_day AS n_days

@@ -49,8 +49,11 @@ def _run(spark: SparkSession, data_dir: str, table: str, step: PythonStep, *outp
 
 def _judge_serials(spark: SparkSession, tables: Tables) -> DataFrame:
     verdict = F.arrow_udf(device_rules.serial_verdict, "string")
-    serials = tables["device_changes"].select(*DEVICE_KEY, "cd_sm_num", ascii_digits(F.col("cd_sm_num")).alias("sim_digits"))
-    return serials.withColumn("verdict", verdict("sim_digits"))
+    return (
+        tables["device_changes"]
+        .select(*DEVICE_KEY, "cd_sm_num", ascii_digits(F.col("cd_sm_num")).alias("sim_digits"))
+        .withColumn("verdict", verdict("sim_digits"))
+    )
 
 
 def _aggregate_spells(spark: SparkSession, tables: Tables, before: date) -> DataFrame:

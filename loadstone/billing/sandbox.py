@@ -27,6 +27,7 @@ class Sandbox:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._id = uuid.uuid4().hex[:12]
         self._root = scratch_path(spark, "sandbox")
         self.table_folder = self.path("tables")
 
@@ -40,14 +41,18 @@ class Sandbox:
         FileSystem(self.spark).create_text(self.path(name), text)
         return self.path(name)
 
-    def new_database(self, role: str) -> str:
-        name = f"{role}_{uuid.uuid4().hex[:12]}"
-        self.spark.sql(f"CREATE DATABASE {name} LOCATION :location", {"location": self.path(name)})
+    def database_name(self, role: str) -> str:
+        return f"{role}_{self._id}"
+
+    def create_database(self, role: str) -> str:
+        """Make sure that the sandbox has a database for this role, and return its name."""
+        name = self.database_name(role)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :location", {"location": self.path(name)})
         return name
 
-    def catalog_copy(self, table: str, database: str | None = None) -> CatalogSource:
+    def catalog_copy(self, table: str) -> CatalogSource:
         """Register a snapshot as an external catalog table, for reading only."""
-        database = database or self.new_database("staging")
+        database = self.create_database("staging")
         self.spark.catalog.createTable(f"{database}.{table}", self._snapshot_path(table), "parquet")
         return CatalogSource(database, table)
 

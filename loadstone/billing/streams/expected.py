@@ -5,7 +5,7 @@ from loadstone.billing.extracts.expected import DEVICE_RECORDS
 
 STREAMED_DEVICE_RECORDS = DEVICE_RECORDS
 
-DEVICE_STATES = best_rows(f"(SELECT {SOURCE_LIST} FROM device_mirror UNION ALL SELECT {SOURCE_LIST} FROM device_changes)")
+DEVICE_STATES = best_rows("(SELECT * FROM device_mirror UNION ALL BY NAME SELECT * FROM device_changes)")
 
 DISTINCT_CHANGES = f"SELECT DISTINCT {SOURCE_LIST} FROM device_changes"
 

@@ -20,11 +20,12 @@ from loadstone.billing.sandbox import Sandbox
 from loadstone.functions.text import normalized_code
 from loadstone.functions.times import start_of_hour
 from loadstone.operators.latest import best_per_key
-from loadstone.operators.loads import load_dates
+from loadstone.operators.loads import is_last_load, load_dates
 from loadstone.sources import MutableSource
 from loadstone.staging.loader import DATE_FOLDERS
 from loadstone.storage.filesystem import FileSystem, escape_glob
 from loadstone.streaming import append_unseen, maintain_summary, stage_arriving_files, upsert_latest
+from loadstone.targets import FileTarget
 
 _CATCH_UP_BATCHES = 2
 
@@ -88,16 +89,20 @@ def count_changes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_changes(sandbox: Sandbox, columns: tuple[str, ...], start: Callable[[DataFrame], StreamingQuery]) -> None:
-    spark, inbox, changes = sandbox.spark, sandbox.path("inbox"), sandbox.snapshot("device_changes")
-    in_last_load = F.col("load_date") == changes.agg(F.max("load_date")).first()[0]
+    spark, inbox = sandbox.spark, sandbox.path("inbox")
+    changes = sandbox.snapshot("device_changes").select(*dict.fromkeys([*columns, "load_date"]))
+    in_last_load = is_last_load(changes)
+
+    def land(rows: DataFrame) -> None:
+        FileTarget(inbox, mode="append", partition_by=["load_date"]).write(rows)
 
     def drain(**options: int) -> None:
-        reader = spark.readStream.schema(changes.select(*columns).schema).options(**options)
-        start(reader.parquet(escape_glob(inbox))).awaitTermination()
+        arriving = spark.readStream.schema(changes.schema).options(**options).parquet(escape_glob(inbox))
+        start(arriving.select(*columns)).awaitTermination()
 
-    changes.where(~in_last_load).select(*columns).write.parquet(inbox)
-    drain(maxFilesPerTrigger=_catch_up_pace(spark, inbox, "part-*"))
-    changes.where(in_last_load).select(*columns).write.mode("append").parquet(inbox)
+    land(changes.where(~in_last_load))
+    drain(maxFilesPerTrigger=_catch_up_pace(spark, inbox, "*/part-*"))
+    land(changes.where(in_last_load))
     drain()
 
 

@@ -1,6 +1,6 @@
 """What must arrive at the other end of each transfer, as DuckDB SQL."""
 
-from loadstone.billing.model import FIRST_RUN
+from loadstone.billing.model import FIRST_RUN, SECOND_RUN
 
 COPY_MEASUREMENTS = """
     SELECT 'billing_accounts' AS table_name, count(*) AS n_rows, 8 AS n_columns, count(DISTINCT customer_id) AS n_ids,
@@ -33,6 +33,21 @@ EXPORTED_ACCOUNTS = f"""
     FROM billing_accounts
 """
 
+CONTRACTS_PER_FORMAT = "SELECT unnest(['parquet', 'orc', 'json']) AS file_format, * FROM service_contracts"
+
+STAMPED_NOTICES = f"""
+    SELECT co_id, cd_seqno, deleted_at, del_reason,
+           if(load_date = max(load_date) OVER (), '{SECOND_RUN}', '{FIRST_RUN}') AS file_id, load_date
+    FROM device_deletes
+"""
+
+STATUSES_AROUND_A_DELETE = """
+    SELECT 'before' AS read_at, cd_status, count(*) AS n_rows FROM device_mirror GROUP BY cd_status
+    UNION ALL
+    SELECT 'after', cd_status, count(*)
+    FROM device_mirror ANTI JOIN device_deletes USING (co_id, cd_seqno) GROUP BY cd_status
+"""
+
 SAVE_MODE_OUTCOMES = """
     WITH changes AS (SELECT load_date, load_date = min(load_date) OVER () AS is_old FROM device_changes),
          modes AS (SELECT unnest(['append', 'overwrite', 'ignore', 'error', 'unset']) AS save_mode),

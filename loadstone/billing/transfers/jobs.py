@@ -11,10 +11,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstone.billing.model import FIRST_RUN, RUN_ID_COLUMN
+from loadstone.billing.model import DEVICE_KEY, FIRST_RUN, RUN_ID_COLUMN, SECOND_RUN
 from loadstone.billing.sandbox import Sandbox, snapshot_source
 from loadstone.billing.transfers.fixed_width import Field, FixedWidthSource, FixedWidthTarget
 from loadstone.errors import TargetExistsError
+from loadstone.operators.loads import is_last_load
 from loadstone.operators.transforms import labelled_union
 from loadstone.plans import Input, Job, Output, SqlStep, run_job
 from loadstone.sources import CatalogSource, FileSource, FrameSource, MutableSource, Source
@@ -33,7 +34,7 @@ DELETE_NOTICE_LAYOUT = [
 def copy_between_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move three tables to other kinds of storage in one job without steps, and measure the copies."""
     sandbox = Sandbox(spark, data_dir)
-    accounts = CatalogSource(sandbox.new_database("copies"), "billing_accounts")
+    accounts = CatalogSource(sandbox.create_database("copies"), "billing_accounts")
     contracts = MutableSource(sandbox.table_folder, "service_contracts")
     changes = FileSource(sandbox.path("exported_changes"))
     job = Job(
@@ -51,7 +52,8 @@ def copy_between_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     run_id = run_job(spark, job, FIRST_RUN).run_id
     copies = {"billing_accounts": accounts, "service_contracts": contracts, "device_changes": changes}
-    return labelled_union("table_name", {name: _measure_copy(copy.read(spark), run_id) for name, copy in copies.items()})
+    measured = {name: _measure_copy(copy.read(spark), run_id) for name, copy in copies.items()}
+    return labelled_union("table_name", measured)
 
 
 def exchange_fixed_width_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def read_accounts_from_orc(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_catalog_two_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the changes as read through a source query, and through a table name, which overrides it."""
     sandbox = Sandbox(spark, data_dir)
-    database = sandbox.new_database("staging")
+    database = sandbox.create_database("staging")
     _export(sandbox.snapshot("device_changes"), CatalogTarget(database, "device_changes"))
     by_query = CatalogSource(database, "", f"SELECT * FROM {database}.device_changes WHERE cd_deactiv_date IS NOT NULL")
     summary = """
@@ -111,10 +113,42 @@ def export_accounts_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _import(spark, FileSource(folder, format="csv", schema_file=schema_file, options=LOSSLESS_CSV))
 
 
+def export_contracts_in_each_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the contracts, lists and decimals included, as Parquet, ORC and JSON, and return what each holds."""
+    sandbox = Sandbox(spark, data_dir)
+    contracts = sandbox.snapshot("service_contracts")
+    schema_file = sandbox.new_file("contracts.json", contracts.schema.json())
+    exports = {name: FileSource(sandbox.path(name), None, name, schema_file) for name in ("parquet", "orc", "json")}
+    outputs = [Output("contracts", FileTarget(export.folder, export.format)) for export in exports.values()]
+    run_job(spark, Job("export_contracts", [Input("contracts", FrameSource(contracts))], outputs=outputs))
+    return labelled_union("file_format", {name: export.read(spark) for name, export in exports.items()})
+
+
+def catalog_notices_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a catalog table partitioned by load in two runs, each of which stamps the rows it adds."""
+    sandbox = Sandbox(spark, data_dir)
+    notices, stored = sandbox.snapshot("device_deletes"), CatalogSource(sandbox.create_database("staging"), "notices")
+    in_last_load = is_last_load(notices)
+    for run_id, mode, wanted in ((FIRST_RUN, "overwrite", ~in_last_load), (SECOND_RUN, "append", in_last_load)):
+        target = CatalogTarget(stored.database, stored.table, mode, partition_by=["load_date"])
+        _export(notices.where(wanted), target, RUN_ID_COLUMN, run_id)
+    return _import(spark, stored)
+
+
+def read_mirror_around_a_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the mirror's rows per status as read before and after a delete. Each read keeps its own state."""
+    sandbox = Sandbox(spark, data_dir)
+    mirror = sandbox.mutable_copy("device_mirror")
+    before = _import(spark, mirror)
+    _export(sandbox.snapshot("device_deletes"), MutableTarget(mirror.folder, mirror.table, "delete", keys=DEVICE_KEY))
+    states = labelled_union("read_at", {"before": before, "after": _import(spark, mirror)})
+    return states.groupBy("read_at", "cd_status").agg(F.count("*").alias("n_rows"))
+
+
 def compare_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the later loads over the first one in every save mode, and report what each target then holds."""
     sandbox = Sandbox(spark, data_dir)
-    database, changes = sandbox.new_database("targets"), sandbox.snapshot("device_changes")
+    database, changes = sandbox.create_database("targets"), sandbox.snapshot("device_changes")
     is_old = F.col("load_date") == changes.agg(F.min("load_date")).first()[0]
 
     @inheritable_thread_target(spark)
@@ -144,9 +178,9 @@ def compare_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         return reduce(DataFrame.union, pool.map(outcome, cases))
 
 
-def _export(rows: DataFrame, target: Target, run_id_column: str | None = None) -> None:
+def _export(rows: DataFrame, target: Target, run_id_column: str | None = None, run_id: str = FIRST_RUN) -> None:
     job = Job("export", [Input("rows", FrameSource(rows))], outputs=[Output("rows", target, run_id_column)])
-    run_job(rows.sparkSession, job, FIRST_RUN)
+    run_job(rows.sparkSession, job, run_id)
 
 
 def _import(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,8 @@ ACCOUNT_KEYS = f"""
     UNION ALL
     SELECT (SELECT coalesce(max(account_key), 0) FROM account_keys) + row_number() OVER (ORDER BY customer_id),
            'BILLING', customer_id, '{SECOND_RUN}'
-    FROM billing_accounts WHERE customer_id NOT IN (SELECT customer_id FROM account_keys WHERE source_system = 'BILLING')
+    FROM billing_accounts
+    WHERE customer_id NOT IN (SELECT customer_id FROM account_keys WHERE source_system = 'BILLING')
 """
 
 ACCOUNT_SUMMARY = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from loadstone.operators.transforms import (
     trim_spaces,
     upper_case,
 )
-from loadstone.plans import Input, Job, Output, PythonStep, SqlStep, chains, packaged_job, parse_assignments, run_job
+from loadstone.plans import Input, Job, Output, PythonStep, SqlStep, chains, run_job, run_job_file
 from loadstone.plans.job import Tables
 from loadstone.sources import CatalogSource, FileSource, MutableSource
 from loadstone.targets import CatalogTarget, FileTarget, MutableTarget
@@ -69,14 +71,15 @@ def issue_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue stable warehouse keys to the accounts without one, and return the key table."""
     sandbox = Sandbox(spark, data_dir)
     keys, accounts = sandbox.mutable_copy("account_keys"), sandbox.catalog_copy("billing_accounts")
-    _run_file(spark, "issue_account_keys.json", SECOND_RUN, f"KEY_FOLDER={keys.folder}", f"STAGING_DB={accounts.database}")
+    assignments = [f"KEY_FOLDER={keys.folder}", f"STAGING_DB={accounts.database}"]
+    _run_file(spark, "issue_account_keys.json", SECOND_RUN, *assignments)
     return keys.read(spark)
 
 
 def summarise_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the account summary from files, a catalog table and the mirror, by a job file alone."""
     sandbox = Sandbox(spark, data_dir)
-    summary = CatalogSource(sandbox.new_database("reports"), "account_summary")
+    summary = CatalogSource(sandbox.create_database("reports"), "account_summary")
     _run_file(
         spark,
         "account_summary.json",
@@ -95,18 +98,18 @@ def status_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     change_files = f"CHANGE_FILES={snapshot_source(data_dir, 'device_changes').folder}"
 
-    def run_with(*assignments: str) -> DataFrame:
-        database = sandbox.new_database("reports")
+    def run_into(role: str, *assignments: str) -> DataFrame:
+        database = sandbox.create_database(role)
         _run_file(spark, "status_activity.json", FIRST_RUN, change_files, f"DB={database}", *assignments)
         return CatalogSource(database, "status_activity").read(spark)
 
-    suspensions = run_with("STATUS=S", "SINCE=2022-02-25", "LABEL=it's a=b")
-    return suspensions.union(run_with("STATUS=A", "SINCE=2020-01-01", "LABEL=$.path #x#"))
+    suspensions = run_into("suspensions", "STATUS=S", "SINCE=2022-02-25", "LABEL=it's a=b")
+    return suspensions.union(run_into("activations", "STATUS=A", "SINCE=2020-01-01", "LABEL=$.path #x#"))
 
 
 def build_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build monthly revenue per nation through a chain of SQL steps."""
-    mart = CatalogSource(Sandbox(spark, data_dir).new_database("reports"), "revenue_mart")
+    mart = CatalogSource(Sandbox(spark, data_dir).create_database("reports"), "revenue_mart")
     _run_file(spark, "revenue_mart.json", FIRST_RUN, f"SALES_FOLDER={data_dir}", f"REPORT_DB={mart.database}")
     return mart.read(spark)
 
@@ -128,7 +131,7 @@ def load_device_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the changes and delete notices per sales channel, mixing function steps with SQL."""
-    report = CatalogSource(Sandbox(spark, data_dir).new_database("reports"), "channel_activity")
+    report = CatalogSource(Sandbox(spark, data_dir).create_database("reports"), "channel_activity")
     tables = ("service_contracts", "device_changes", "device_deletes")
     job = Job(
         "channel_activity",
@@ -159,14 +162,17 @@ def device_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     extracted = chains.extract(spark, [snapshot_source(data_dir, table) for table in SIGHTING_CHAINS])
     shaped = chains.transform(extracted, list(SIGHTING_CHAINS.values()))
     chains.load(shaped, [FileTarget(sandbox.path(table)) for table in SIGHTING_CHAINS])
-    return labelled_union("table_name", {table: FileSource(sandbox.path(table)).read(spark) for table in SIGHTING_CHAINS})
+    stored = {table: FileSource(sandbox.path(table)).read(spark) for table in SIGHTING_CHAINS}
+    return labelled_union("table_name", stored)
 
 
-def summarise_changes_three_ways(spark: SparkSession, data_dir: str, cache: str | None = "MEMORY_AND_DISK") -> DataFrame:
+def summarise_changes_three_ways(
+    spark: SparkSession, data_dir: str, cache: str | None = "MEMORY_AND_DISK"
+) -> DataFrame:
     """Join changes to contracts once, cache that, and feed three summaries with a target each."""
     sandbox = Sandbox(spark, data_dir)
     by_plan = FileSource(sandbox.path("by_plan"))
-    by_channel = CatalogSource(sandbox.new_database("reports"), "by_channel")
+    by_channel = CatalogSource(sandbox.create_database("reports"), "by_channel")
     by_status = MutableSource(sandbox.table_folder, "by_status")
     stored = {"plan_code": by_plan, "sales_channel": by_channel, "cd_status": by_status}
     job = Job(
@@ -187,7 +193,7 @@ def summarise_changes_three_ways(spark: SparkSession, data_dir: str, cache: str
 
 
 def _run_file(spark: SparkSession, job_file: str, run_id: str, *assignments: str) -> None:
-    run_job(spark, packaged_job(__package__, job_file, parse_assignments(assignments)), run_id)
+    run_job_file(spark, resources.files(__package__) / job_file, *assignments, run_id=run_id)
 
 
 def _count_changes(spark: SparkSession, tables: Tables) -> DataFrame:

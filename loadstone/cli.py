@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -12,10 +11,9 @@ from pyspark.sql import SparkSession
 
 from loadstone.errors import LoadstoneError
 from loadstone.functions.run_ids import new_run_id
-from loadstone.plans import load_job, parse_assignments, run_job
+from loadstone.plans import run_job_file
 from loadstone.session import build_session
 from loadstone.staging import stage_load_date
-from loadstone.storage.filesystem import FileSystem
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -35,11 +33,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace, run_id: str) -> None:
-    parameters = {}
-    for path in arguments.parameter_file:
-        parameters.update(json.loads(FileSystem(spark).read_text(path)))
-    parameters.update(parse_assignments(arguments.parameters))
-    run_job(spark, load_job(spark, arguments.job, parameters), run_id, arguments.restart_folder)
+    run_job_file(
+        spark,
+        arguments.job,
+        *arguments.parameters,
+        parameter_files=arguments.parameter_file,
+        run_id=run_id,
+        restart_folder=arguments.restart_folder,
+    )
 
 
 def _stage(spark: SparkSession, arguments: argparse.Namespace, run_id: str) -> None:

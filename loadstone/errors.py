@@ -16,7 +16,7 @@ class JobDefinitionError(LoadstoneError, ValueError):
 
 
 class MissingInputError(LoadstoneError, FileNotFoundError):
-    """A file, a file pattern or a mutable table that must exist does not."""
+    """A file, a match for a file pattern, a database or a mutable table that must exist does not."""
 
 
 class TargetExistsError(LoadstoneError):

@@ -1,8 +1,8 @@
 """Strict reading of JSON lines.
 
 Spark's JSON reader ignores whatever follows the first value on a line, spreads a top-level array
-over several rows, and can lose good fields that follow a bad one. Parsing each line once into a
-variant and typing every field separately has none of these effects.
+over several rows, and drops a whole list for one bad element. Parsing each line into a variant and
+typing every value separately has none of these effects.
 """
 
 from __future__ import annotations
@@ -25,40 +25,50 @@ from pyspark.sql.types import (
 
 from loadstone.functions.parsing import TimeFormats, parse_value
 
+_END_MARK = "_end_mark"
 
-def parse_object(line: Column) -> Column:
-    """Return the line as a variant if it is exactly one complete JSON object, and null otherwise."""
-    # The parser stops at the end of the first value. Wrapped in a list with an end mark, the line
-    # is whole only if the very next element is that mark.
-    end_mark = F.xxhash64(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), end_mark.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "bigint") == end_mark
-    return F.when(is_whole & line.rlike(r"\A\s*\{"), F.try_variant_get(wrapped, "$[0]", "variant"))
 
+def parse_object(line: Column, schema: StructType) -> Column:
+    """Split a line into the fields of ``schema``, or give null unless it is one complete JSON object.
 
-def member(value: Column, name: str) -> Column:
-    """Return the member of a JSON object with exactly this name, as a variant."""
-    return value.try_cast(StructType([StructField(name, VariantType())])).getField(name)
+    Text values are final. Pass the others through ``typed_value``.
+    """
+    # The parser stops at the end of the first value. Put in a list with an end mark, the line is
+    # whole only if the very next element is that mark.
+    mark = F.xxhash64(line)
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
+    elements = F.try_parse_json(wrapped).try_cast(ArrayType(_untyped(schema).add(_END_MARK, "long")))
+    # Going through a lambda names the list, so that it is parsed once and not once per use.
+    return F.transform(F.array(elements), lambda pair: F.when(F.get(pair, 1)[_END_MARK] == mark, pair[0]))[0]
 
 
 def typed_value(value: Column, data_type: DataType, formats: TimeFormats) -> Column:
-    """Convert a variant to ``data_type``. Any part that does not fit becomes null on its own."""
+    """Convert a field of ``parse_object`` to its type. Any part that does not fit becomes null on its own."""
+    if _untyped(data_type) == data_type:
+        return value
     if isinstance(data_type, StructType):
-        fields = [
-            typed_value(member(value, field.name), field.dataType, formats).alias(field.name) for field in data_type
-        ]
-        return F.when(value.try_cast(StructType()).isNotNull(), F.struct(*fields))
+        fields = [typed_value(value[field.name], field.dataType, formats).alias(field.name) for field in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, ArrayType):
-        elements = value.try_cast(ArrayType(VariantType()))
-        return F.transform(elements, lambda element: typed_value(element, data_type.elementType, formats))
+        return F.transform(value, lambda element: typed_value(element, data_type.elementType, formats))
     if isinstance(data_type, MapType):
-        entries = value.try_cast(MapType(StringType(), VariantType()))
-        return F.transform_values(entries, lambda _, entry: typed_value(entry, data_type.valueType, formats))
+        return F.transform_values(value, lambda _, entry: typed_value(entry, data_type.valueType, formats))
     if isinstance(data_type, (NumericType, BooleanType)):
         return F.when(_is_written_as(value, data_type), value.try_cast(data_type))
     if isinstance(data_type, BinaryType):
-        return F.try_to_binary(value.try_cast("string"), F.lit("base64"))
-    return parse_value(value.try_cast("string"), data_type, formats)
+        return F.try_to_binary(value, F.lit("base64"))
+    return parse_value(value, data_type, formats)
+
+
+def _untyped(data_type: DataType) -> DataType:
+    """Return the same nesting with leaves that cannot fail: variants for numbers, otherwise text."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _untyped(field.dataType)) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_untyped(data_type.elementType))
+    if isinstance(data_type, MapType):
+        return MapType(StringType(), _untyped(data_type.valueType))
+    return VariantType() if isinstance(data_type, (NumericType, BooleanType, VariantType)) else StringType()
 
 
 def _is_written_as(value: Column, data_type: DataType) -> Column:

@@ -7,6 +7,7 @@ as declared or becomes null.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -23,6 +24,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+_ISO_DATE = ["yyyy", "-", "MM", "-", "dd"]
+_ISO_TIME = [*_ISO_DATE, " ", "HH", ":", "mm", ":", "ss"]
+
 
 @dataclass(frozen=True)
 class TimeFormats:
@@ -48,16 +52,30 @@ def parse_value(text: Column, data_type: DataType, formats: TimeFormats) -> Colu
         fraction = rf"(?:\.[0-9]{{1,{scale}}})?" if scale else ""
         return F.when(text.rlike(rf"\A[+-]?[0-9]+{fraction}\z"), text.try_cast(data_type))
     if isinstance(data_type, DateType) and formats.date:
-        return _wall_clock(text, formats.date).cast(data_type)
+        return _wall_clock(text, formats.date, data_type)
     if isinstance(data_type, TimestampNTZType) and formats.timestamp:
-        return _wall_clock(text, formats.timestamp)
+        return _wall_clock(text, formats.timestamp, data_type)
     if isinstance(data_type, TimestampType) and formats.timestamp:
         return F.try_to_timestamp(text, F.lit(formats.timestamp))
     return text.try_cast(data_type)
 
 
-def _wall_clock(text: Column, pattern: str) -> Column:
-    """Parse as UTC, where every wall-clock time exists, whatever the session's zone is."""
+def _wall_clock(text: Column, pattern: str, data_type: DataType) -> Column:
+    tokens = [match[0] for match in re.finditer(r"(\w)\1*|.", pattern)]
+    for layout in (_ISO_DATE, _ISO_TIME):
+        if sorted(token for token in tokens if token not in "-/.: ") == sorted(filter(str.isalpha, layout)):
+            return _rearranged(text, tokens, layout).try_cast(data_type)
+    # Parsing as UTC, where every wall-clock time exists, keeps the session's zone out of it.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     time = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.when(F.year(time).between(1, 9999), time)
+    return F.when(F.year(time).between(1, 9999), time.cast(data_type))
+
+
+def _rearranged(text: Column, tokens: list[str], layout: list[str]) -> Column:
+    """Move the digits of a fixed-width pattern into ISO order. Casting that is much faster than parsing."""
+    digits = {field: f"[0-9]{{{len(field)}}}" for field in filter(str.isalpha, layout)} | {"yyyy": "(?!0000)[0-9]{4}"}
+    shape = "".join(digits.get(token) or re.escape(token) for token in tokens)
+    pattern = "".join(tokens)
+    fields = {field: F.substring(text, pattern.index(field) + 1, len(field)) for field in digits}
+    parts = [fields[part] if part in fields else F.lit(part) for part in layout]
+    return F.when(text.rlike(rf"\A{shape}\z"), F.concat(*parts))

@@ -18,7 +18,7 @@ def is_blank(text: Column) -> Column:
 
 def ascii_digits(text: Column) -> Column:
     """Remove everything but the digits 0 to 9."""
-    return F.regexp_replace(text, "[^0-9]+", "")
+    return F.when(text.rlike("[^0-9]"), F.regexp_replace(text, "[^0-9]+", "")).otherwise(text)
 
 
 def normalized_code(text: Column) -> Column:

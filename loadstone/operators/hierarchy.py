@@ -28,7 +28,10 @@ def find_roots(nodes: DataFrame, id_column: str, parent_column: str) -> DataFram
     is_root = F.col("_up").isNull()
     state = materialize(
         _with_known_parent(nodes, id_column, parent_column, []).select(
-            "_id", F.coalesce("_up", "_id").alias("_up"), (~is_root).cast("bigint").alias("_links"), is_root.alias("_done")
+            "_id",
+            F.coalesce("_up", "_id").alias("_up"),
+            (~is_root).cast("bigint").alias("_links"),
+            is_root.alias("_done"),
         )
     )
     settled, reach = [], 1
@@ -75,11 +78,13 @@ def subtree_totals(nodes: DataFrame, id_column: str, parent_column: str, measure
         state = state.where(is_active)
 
     finished += [state.where("NOT _reached"), _loop_totals(state, own, measures)] if progress.still_reached else [state]
-    return reduce(DataFrame.union, (part.select(F.col("_id").alias(id_column), *map(quote, measures)) for part in finished))
+    result = [F.col("_id").alias(id_column), *map(quote, measures)]
+    return reduce(DataFrame.union, (part.select(*result) for part in finished))
 
 
 def _with_known_parent(nodes: DataFrame, id_column: str, parent_column: str, carried: list[str]) -> DataFrame:
-    children = nodes.select(column(id_column).alias("_id"), column(parent_column).alias("_parent"), *map(quote, carried))
+    links = [column(id_column).alias("_id"), column(parent_column).alias("_parent")]
+    children = nodes.select(*links, *map(quote, carried))
     parents = nodes.select(column(id_column).alias("_up"))
     return children.join(parents, F.col("_parent") == F.col("_up"), "left").drop("_parent")
 

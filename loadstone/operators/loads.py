@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loadstone.functions.columns import column
 
@@ -12,3 +13,8 @@ from loadstone.functions.columns import column
 def load_dates(frame: DataFrame, load_column: str = "load_date") -> list[date]:
     """List the distinct load dates in ascending order. The calendar bounds the length of the list."""
     return sorted(day for (day,) in frame.select(column(load_column)).dropna().distinct().collect())
+
+
+def is_last_load(frame: DataFrame, load_column: str = "load_date") -> Column:
+    """Return a test for the rows of the latest load. It compares with a constant, so scans can skip by it."""
+    return column(load_column) == frame.agg(F.max(column(load_column))).first()[0]

@@ -34,11 +34,14 @@ def profile_columns(frame: DataFrame) -> DataFrame:
         )
         for field in frame.schema
     ]
+    names = F.explode(F.lit([name.lower() for name in frame.columns])).alias("column_name")
+    even_if_empty = frame.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("count"))
     is_value = F.coalesce(*(F.when(F.col(slot).isNotNull(), True) for slot in slots))
     return (
         frame.select(F.inline(F.array(*cells)))
         .groupBy("column_name", *slots)
         .count()
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.sum("count").alias("n_rows"),
@@ -47,8 +50,6 @@ def profile_columns(frame: DataFrame) -> DataFrame:
             F.coalesce(*(as_text(F.min(slot), data_type) for slot, data_type in slots.items())).alias("min_text"),
             F.coalesce(*(as_text(F.max(slot), data_type) for slot, data_type in slots.items())).alias("max_text"),
         )
-        .join(_one_row_each(frame, "column_name", [name.lower() for name in frame.columns]), "column_name", "right")
-        .fillna(0)
     )
 
 
@@ -137,7 +138,3 @@ def frequent_values(frame: DataFrame, name: str, min_share: float) -> DataFrame:
     )
     is_frequent = F.col("candidate").isNotNull() & (F.col("n_rows") >= F.col("total") * min_share)
     return counts.where(is_frequent).select(F.col("candidate").alias(name), "n_rows")
-
-
-def _one_row_each(frame: DataFrame, name: str, values: list[str]) -> DataFrame:
-    return frame.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(values)).alias(name))

@@ -37,6 +37,15 @@ def hide_partitioning(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_MORE_THAN_ANY_SHUFFLE)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan with fewer partitions than cores among all of them, ahead of costly work per row.
+
+    A large input already has enough partitions and is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def cut_hot_keys(frame: DataFrame, keys: Names, order_by: Names) -> DataFrame:
     """Add ``piece``: 0 for an ordinary key, and from 1 upwards along ``order_by`` for a hot one.
 
@@ -82,11 +91,12 @@ def link_pieces(
 
 
 def _sorted_sample(frame: DataFrame, position: Column) -> list[dict]:
-    settings = frame.sparkSession.conf
+    setting = frame.sparkSession.conf.get
+    partitions = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     total = frame.count()
     pieces = min(
-        int(settings.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION,
-        total // int(settings.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS))),
+        int(partitions or setting("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION,
+        total // int(setting(MIN_PIECE_ROWS_SETTING, None) or _DEFAULT_MIN_PIECE_ROWS),
     )
     if pieces < 2:
         return []

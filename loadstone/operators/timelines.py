@@ -94,10 +94,11 @@ def _with_keys_of(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFr
 
 def _periods_across_pieces(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
     """A piece that opens with the value on which the previous one closed continues that period."""
+    later_pieces = in_order.orderBy(F.desc(PIECE)).rowsBetween(_START, -1)
     own_periods = F.col("_n_starts") - F.col("_continues").cast("int")
     first_own_start = F.when(F.col("_continues"), F.col("_second_start")).otherwise(F.col("_first_start"))
     return (
         pieces.withColumn("_continues", F.lag("_last_value").over(in_order).eqNullSafe(F.col("_first_value")))
         .withColumn("_offset", F.sum(own_periods).over(in_order.rowsBetween(_START, 0)) - F.col("_n_starts"))
-        .withColumn("_later_start", F.min(first_own_start).over(in_order.orderBy(F.desc(PIECE)).rowsBetween(_START, -1)))
+        .withColumn("_later_start", F.min(first_own_start).over(later_pieces))
     )

@@ -1,7 +1,7 @@
 """Jobs: named inputs, ordered steps and ordered outputs, declared in code or in a file."""
 
 from loadstone.plans.job import CACHE_LEVELS, Input, Job, OperatorStep, Output, PythonStep, SqlStep, Step
-from loadstone.plans.job_file import Extensions, load_job, packaged_job, parse_assignments, parse_job
+from loadstone.plans.job_file import Extensions, packaged_job, parse_assignments, parse_job, run_job_file
 from loadstone.plans.runner import JobResult, run_job
 
 __all__ = [
@@ -15,9 +15,9 @@ __all__ = [
     "PythonStep",
     "SqlStep",
     "Step",
-    "load_job",
     "packaged_job",
     "parse_assignments",
     "parse_job",
     "run_job",
+    "run_job_file",
 ]

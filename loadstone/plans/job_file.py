@@ -12,13 +12,26 @@ import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.errors import JobDefinitionError
-from loadstone.operators import compare, hierarchy, latest, linking, mirroring, quality, ranges, sequence, skew, timelines
+from loadstone.operators import (
+    compare,
+    hierarchy,
+    latest,
+    linking,
+    mirroring,
+    quality,
+    ranges,
+    sequence,
+    skew,
+    timelines,
+)
 from loadstone.plans.job import Input, Job, OperatorStep, Output, SqlStep, Step
+from loadstone.plans.runner import JobResult, run_job
 from loadstone.sources import CatalogSource, DeltaSource, FileSource, MutableSource, Source
 from loadstone.storage.filesystem import FileSystem
 from loadstone.storage.scratch import materialize
@@ -71,11 +84,26 @@ def parse_assignments(assignments: Iterable[str]) -> dict[str, str]:
     return parameters
 
 
-def load_job(
-    spark: SparkSession, path: str, parameters: Mapping[str, object] | None = None, extensions: Extensions | None = None
-) -> Job:
-    """Read a job file from any file system that the session can reach."""
-    return parse_job(FileSystem(spark).read_text(path), parameters, extensions)
+def run_job_file(
+    spark: SparkSession,
+    job_file: str | Traversable,
+    *assignments: str,
+    parameter_files: Iterable[str] = (),
+    extensions: Extensions | None = None,
+    run_id: str | None = None,
+    restart_folder: str | None = None,
+) -> JobResult:
+    """Run a job file with ``NAME=VALUE`` parameters.
+
+    These override the ``parameter_files`` (JSON objects, of which later ones win), and those the job
+    file's defaults. A path given as text may lie on any file system that the session can reach.
+    """
+    files, parameters = FileSystem(spark), {}
+    for path in parameter_files:
+        parameters |= json.loads(files.read_text(path))
+    text = files.read_text(job_file) if isinstance(job_file, str) else job_file.read_text("utf-8")
+    job = parse_job(text, parameters | parse_assignments(assignments), extensions)
+    return run_job(spark, job, run_id, restart_folder)
 
 
 def packaged_job(

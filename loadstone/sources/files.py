@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from loadstone.errors import JobDefinitionError, MissingInputError
 from loadstone.functions.columns import column, quote
-from loadstone.functions.json_lines import member, parse_object, typed_value
+from loadstone.functions.json_lines import parse_object, typed_value
 from loadstone.functions.parsing import TimeFormats, parse_value, text_schema
 from loadstone.functions.text import is_blank
 from loadstone.sources.base import Source
@@ -98,9 +98,9 @@ class FileSource(Source):
         return rows.withColumn(self.path_column, F.col("_metadata.file_path")) if self.path_column else rows
 
     def _typed_json(self, lines: DataFrame, schema: StructType) -> DataFrame:
-        objects = lines.where(~is_blank(F.col("value"))).withColumn("_object", parse_object(F.col("value")))
+        objects = lines.where(~is_blank(F.col("value"))).withColumn("_object", parse_object(F.col("value"), schema))
         values = [
-            typed_value(member(F.col("_object"), field.name), field.dataType, self._formats).alias(field.name)
+            typed_value(F.col("_object")[field.name], field.dataType, self._formats).alias(field.name)
             for field in schema
         ]
         if self.path_column:

@@ -29,16 +29,20 @@ def restore_files(lines: DataFrame, data_folder: str, *, header: bool, lines_per
     parts = lines.select(*LINE_COLUMNS, F.expr(f"(line_no - 1) DIV {lines_per_part:d}").alias("part"))
     if header:
         parts = _with_headers(parts)
-    incoming = join(files.make_temporary_folder(data_folder, "_incoming"), "parts")
-    (
-        parts.repartition(*FILE, "part")
-        .sortWithinPartitions(*FILE, "part", "line_no")
-        .select(*FILE, "part", "line_text")
-        .write.partitionBy(*FILE, "part")
-        .option("maxRecordsPerFile", 0)
-        .text(incoming)
-    )
+    with files.temporary_folder(data_folder, "_incoming") as incoming:
+        (
+            parts.repartition(*FILE, "part")
+            .sortWithinPartitions(*FILE, "part", "line_no")
+            .select(*FILE, "part", "line_text")
+            .write.partitionBy(*FILE, "part")
+            .option("maxRecordsPerFile", 0)
+            .mode("append")
+            .text(incoming)
+        )
+        _give_parts_their_names(files, incoming, data_folder)
+
 
+def _give_parts_their_names(files: FileSystem, incoming: str, data_folder: str) -> None:
     written = defaultdict(dict)
     for path in files.glob(incoming, "*/*/*/part-*"):
         load_date, file_name, part = (unquote(level.partition("=")[2]) for level in path.split("/")[-4:-1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -40,5 +41,6 @@ def read_manifest(
 ) -> list[ManifestEntry]:
     """Read the entries in an inclusive range of line positions, by default all of them."""
     lines = enumerate(FileSystem(spark).read_text(path).splitlines(), start=1)
-    chosen = [(number, line) for number, line in lines if first_line <= number and (last_line is None or number <= last_line)]
+    last_line = math.inf if last_line is None else last_line
+    chosen = [(number, line) for number, line in lines if first_line <= number <= last_line]
     return parse_manifest(chosen, delimiter)

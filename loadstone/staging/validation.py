@@ -18,6 +18,7 @@ from loadstone.functions.columns import column
 from loadstone.functions.csv_lines import count_fields, split_fields
 from loadstone.functions.parsing import TimeFormats, parse_value
 from loadstone.functions.text import is_blank, matches_glob
+from loadstone.operators.skew import spread
 from loadstone.operators.transforms import labelled_union
 from loadstone.plans import Input, Job, Output, run_job
 from loadstone.sources import CatalogSource, FrameSource
@@ -90,6 +91,7 @@ def stage_with_quarantine(
     formats: TimeFormats = EXTRACT_FORMATS,
 ) -> None:
     """Overwrite each entry's table with its sound records, and the quarantine with all the others."""
+    lines = spread(lines)
     inputs, outputs, rejected = [], [], {}
     for entry in entries:
         own_lines = lines.where(matches_glob(F.col("file_name"), entry.pattern))

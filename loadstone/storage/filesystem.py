@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from os import PathLike
 from urllib.parse import unquote, urlsplit
 
@@ -39,10 +41,6 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str | PathLike):
-        located = self._path(str(path))
-        return located.getFileSystem(self._settings), located
-
     def qualify(self, path: str | PathLike) -> str:
         """Return the absolute path with its scheme, spelled as ``path_of_uri`` spells it."""
         system, located = self._locate(path)
@@ -88,10 +86,26 @@ class FileSystem:
         if system.exists(destination) or not system.rename(self._path(path), destination):
             raise FileExistsError(new_path)
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+    def application_folder(self, parent: str, prefix: str) -> str:
         """Create a uniquely named folder that is removed when the application ends."""
-        folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-        system, located = self._locate(folder)
-        system.mkdirs(located)
-        system.deleteOnExit(located)
-        return self.qualify(folder)
+        system, created = self._new_folder(parent, prefix)
+        system.deleteOnExit(created)
+        return self.qualify(created.toString())
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a uniquely named folder that is removed when the block ends."""
+        system, created = self._new_folder(parent, prefix)
+        try:
+            yield self.qualify(created.toString())
+        finally:
+            system.delete(created, True)
+
+    def _new_folder(self, parent: str, prefix: str):
+        system, created = self._locate(join(parent, f"{prefix}-{uuid.uuid4().hex}"))
+        system.mkdirs(created)
+        return system, created
+
+    def _locate(self, path: str | PathLike):
+        located = self._path(str(path))
+        return located.getFileSystem(self._settings), located

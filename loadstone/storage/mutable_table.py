@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -92,42 +92,46 @@ class MutableTable:
         base = self._current()
         source = merge.as_source_for(source, base.schema)
         matches = self._matches_per_file(base, source, match)
-        affected = self._scan(base.schema, list(matches))
+        affected = self._scan(base.schema, matches)
         if any(count > 1 for count in matches.values()):
             conflicts = partial(merge.conflicts, affected, source, match)
             raise AmbiguousMergeError(f"several source rows match one row of {self.path}", conflicts)
-        self._rewrite(base, set(matches), merge.upsert(affected, source, match), receipt)
+        self._rewrite(base, matches, merge.upsert(affected, source, match), receipt)
 
     def replace(self, source: DataFrame, match: Match, receipt: Receipt | None = None) -> None:
         """Delete the matched rows and insert every source row, as one change."""
         base = self._current()
         source = merge.as_source_for(source, base.schema)
         matches = self._matches_per_file(base, source, match)
-        affected = self._scan(base.schema, list(matches))
-        self._rewrite(base, set(matches), merge.replace(affected, source, match), receipt)
+        self._rewrite(base, matches, merge.replace(self._scan(base.schema, matches), source, match), receipt)
 
     def delete(self, source: DataFrame, match: Match, receipt: Receipt | None = None) -> None:
         """Delete every row that matches at least one source row."""
         base = self._current()
-        matches = self._matches_per_file(base, source, match)
-        affected = self._scan(base.schema, list(matches))
-        self._rewrite(base, set(matches), merge.delete(affected, source, match), receipt)
+        if matches := self._matches_per_file(base, source, match):
+            self._rewrite(base, matches, merge.delete(self._scan(base.schema, matches), source, match), receipt)
 
     def _matches_per_file(self, base: Version, source: DataFrame, match: Match) -> dict[str, int]:
         """Map each file with a matched row to the most source rows that any of its rows matches.
 
         This reads only the compared columns, and its result is no longer than the file listing.
         """
+        if not base.parts:
+            return {}
         rows = self._scan(base.schema, base.parts).withColumn(_FILE, F.col("_metadata.file_path"))
         per_file = merge.matched_rows(rows, source, match).groupBy(_FILE).agg(F.max(MATCHES))
-        return {path_of_uri(uri): count for uri, count in per_file.collect()} if base.parts else {}
-
-    def _rewrite(self, base: Version, old_files: set[str], rows: DataFrame, receipt: Receipt | None) -> None:
-        kept = [path for path in self._files_of(base) if path not in old_files] if old_files else base.parts
-        self._publish(base, [*kept, self._store(rows)], receipt)
-
-    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*map(escape_glob, parts))
+        return {path_of_uri(uri): count for uri, count in per_file.collect()}
+
+    def _rewrite(self, base: Version, old_files: Collection[str], rows: DataFrame, receipt: Receipt | None) -> None:
+        kept = set(self._files_of(base) if old_files else base.parts)
+        for path in old_files:
+            kept.remove(path)
+        self._publish(base, [*sorted(kept), self._store(rows)], receipt)
+
+    def _scan(self, schema: StructType, parts: Collection[str]) -> DataFrame:
+        rows = self._spark.read.schema(schema).parquet(*map(escape_glob, parts))
+        # The limit tells the optimizer that there are no rows, so it leaves out any join with them.
+        return rows if parts else rows.limit(0)
 
     def _files_of(self, version: Version) -> list[str]:
         return sorted(map(path_of_uri, self._scan(version.schema, version.parts).inputFiles()))

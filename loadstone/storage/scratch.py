@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,30 +17,43 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _own_folders: dict[str, str] = {}
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    raise LoadstoneError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in this application's own folder below ``spark.checkpoint.dir``."""
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = FileSystem(spark).make_temporary_folder(shared, "loadstone")
-    return join(_own_folders[shared], f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return join(_own_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table, and return a scan of it in ``spark`` or its own session.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table, and return a scan of that table.
 
     Unlike a cache, the result cannot change when an executor is lost or an input is rewritten.
     Later plans also know its true size and read only the columns they need.
     """
-    spark = spark or frame.sparkSession
-    path = scratch_path(spark, "rows")
+    return _store(frame, scratch_path(frame.sparkSession, "rows"), frame.sparkSession)
+
+
+@contextmanager
+def materialized(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read in ``spark`` and kept only for the block, as an endless stream needs."""
+    with FileSystem(spark).temporary_folder(_own_folder(spark), "batch") as folder:
+        yield _store(frame, join(folder, "rows"), spark)
+
+
+def _store(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(escape_glob(path))
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = FileSystem(spark).application_folder(shared, "loadstone")
+    return _own_folders[shared]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        return f"file://{tempfile.gettempdir()}"
+    raise LoadstoneError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")

@@ -10,12 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.functions.columns import Names, name_list, other_columns, quote
 from loadstone.operators.latest import best_per_key, newer_than_stored
+from loadstone.session import session_settings
 from loadstone.sources import MutableSource
 from loadstone.staging.loader import DATE_FOLDERS, DEFAULT_LAYOUT, ExtractLayout
 from loadstone.storage.filesystem import FileSystem
 from loadstone.streaming.sink import write_stream
 from loadstone.targets import MutableTarget
 
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def stage_arriving_files(
     spark: SparkSession,
@@ -57,7 +66,8 @@ def upsert_latest(
     preference = [change_time, *other_columns(changes.columns, [*name_list(keys), change_time])]
 
     def improvements(batch: DataFrame) -> DataFrame:
-        return newer_than_stored(best_per_key(batch, keys, change_time), table.read(batch.sparkSession), keys, preference)
+        candidates = best_per_key(batch, keys, change_time)
+        return newer_than_stored(candidates, table.read(batch.sparkSession), keys, preference)
 
     target = MutableTarget(table.folder, table.table, "upsert", keys=keys)
     return write_stream(changes, target, progress_folder, prepare=improvements, interval=interval)
@@ -68,7 +78,8 @@ def append_unseen(
 ) -> StreamingQuery:
     """Append each distinct record to ``table`` once, however much later its copies arrive.
 
-    The state holds every distinct record, so run this with the RocksDB state store.
+    The state holds every distinct record, so it is kept in RocksDB, on disk, unless the session
+    names another state store.
     """
     # Streaming dropDuplicates sends every copy of a record to one task, whereas an aggregate combines
     # copies before the shuffle. The time is that of the micro-batch, and stays the same on a replay.
@@ -79,7 +90,9 @@ def append_unseen(
         .where("_only_in_this_batch")
         .drop("_only_in_this_batch")
     )
-    return write_stream(unseen, MutableTarget(table.folder, table.table, "append"), progress_folder, interval=interval)
+    spark, target = records.sparkSession, MutableTarget(table.folder, table.table, "append")
+    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _LARGE_STATE.items()}):
+        return write_stream(unseen, target, progress_folder, interval=interval)
 
 
 def maintain_summary(

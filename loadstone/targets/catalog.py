@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from loadstone.errors import JobDefinitionError, TargetExistsError
+from loadstone.errors import JobDefinitionError, MissingInputError, TargetExistsError
 from loadstone.functions.columns import Names, name_list, quote, table_name
 from loadstone.operators.conform import conform
 from loadstone.storage.filesystem import FileSystem
@@ -40,7 +40,10 @@ class CatalogTarget(Target):
         return table_name(self.database, self.table)
 
     def write(self, rows: DataFrame) -> None:
-        exists = rows.sparkSession.catalog.tableExists(self._name)
+        catalog = rows.sparkSession.catalog
+        if self.database and not catalog.databaseExists(self.database):
+            raise MissingInputError(f"database {self.database} does not exist")
+        exists = catalog.tableExists(self._name)
         if exists and self.mode in MODES_THAT_NEED_A_NEW_TARGET:
             raise TargetExistsError(f"{self._name} already exists")
         if not self.partition:

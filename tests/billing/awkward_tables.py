@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 DAYS = [date(1969, 12, 31), date(2019, 1, 31), date(2020, 2, 29), date(2020, 12, 31), date(2021, 1, 1), None]
-DAYS += [date(2022, 1, 30), date(2022, 2, 14), date(2022, 2, 28), date(2022, 3, 1), date(2022, 3, 4), date(2099, 12, 31)]
+DAYS += [date(2022, 1, 30), date(2022, 2, 14), date(2022, 2, 28), date(2022, 3, 1), date(2022, 3, 4)]
+DAYS += [date(2099, 12, 31)]
 
 # These include fractions, a time before 1970 and one that New York's clocks skipped.
 TIMES = [datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2021, 3, 14, 2, 30), datetime(2022, 2, 22), None, None]
@@ -39,14 +40,20 @@ FIELD_TEXTS = {
     + ["03/03/2022 24:00:00", "03/03/2022", "03/03/2022 10:00:00.5", "03/03/2022 10:00:00 Z"],
     "string": ["A", " padded ", '"a, b"', '"say \\"hi\\""', '"\\",\\""', "#1", "null", "商店", " "],
 }
-EXTRACTS = {"DEVICES": "devices.json", "CONTRACTS": "contracts.json", "ACCOUNTS": "accounts.json", "DEVDEL": "deletes.json"}
+EXTRACTS = {
+    "DEVICES": "devices.json",
+    "CONTRACTS": "contracts.json",
+    "ACCOUNTS": "accounts.json",
+    "DEVDEL": "deletes.json",
+}
 UNCHANGED = ["staging_manifest", "schema_files", "lineitem", "orders", "customer", "nation"]
 
 
 def write_awkward_tables(folder: Path, model: Path, seed: int) -> None:
     """Write the tables to ``folder``, with the schemas and control tables of the snapshots in ``model``."""
     chance = random.Random(seed)
-    schemas = {row["file_name"]: row["schema_json"] for row in pq.read_table(model / "schema_files.parquet").to_pylist()}
+    schema_files = pq.read_table(model / "schema_files.parquet").to_pylist()
+    schemas = {row["file_name"]: row["schema_json"] for row in schema_files}
     tables = {
         **_device_tables(chance),
         **_account_tables(chance),
@@ -55,7 +62,8 @@ def write_awkward_tables(folder: Path, model: Path, seed: int) -> None:
         "order_feed_lines": _lines(date(2022, 3, 4), "ORDERS_1.json", [_order(chance) for _ in range(150)]),
     }
     for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(model / f"{name}.parquet")), folder / f"{name}.parquet")
+        schema = pq.read_schema(model / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     for name in UNCHANGED:
         pq.write_table(pq.read_table(model / f"{name}.parquet"), folder / f"{name}.parquet")
 
@@ -68,6 +76,10 @@ def _with_repeats(chance: random.Random, rows: list[dict]) -> list[dict]:
     return rows + chance.choices(rows, k=len(rows) // 4)
 
 
+def _combined(rows: list[dict], further_columns: list[dict]) -> list[dict]:
+    return [row | further for row, further in zip(rows, further_columns)]
+
+
 def _numbered(rows: list[dict], name: str, numbers: range) -> list[dict]:
     return [{**row, name: number} for row, number in zip(rows, numbers)]
 
@@ -75,11 +87,12 @@ def _numbered(rows: list[dict], name: str, numbers: range) -> list[dict]:
 def _device_tables(chance: random.Random) -> dict[str, list[dict]]:
     keys = {"co_id": CONTRACTS, "cd_seqno": [1, 1, 1, 1, 2, 3, 4, 5]}
     nullable_keys = {name: [*values, None] for name, values in keys.items()}
-    record = {"cd_activ_date": DAYS, "cd_deactiv_date": [*DAYS, None, None, None], "port_id": PORTS, "cd_sm_num": SERIALS}
+    record = {"cd_activ_date": DAYS, "cd_deactiv_date": DAYS + [None] * 3, "port_id": PORTS, "cd_sm_num": SERIALS}
     record |= {"cd_status": STATUSES, "upd_timestamp": TIMES, "cd_userlastmod": USERS}
     changes = _draw(chance, 300, **nullable_keys, **record, load_date=list(LOADS))
     flags = dict.fromkeys(["upd_cd_status", "upd_cd_deactiv_date", "action_flg"], ["I"])
-    mirror = _numbered(_draw(chance, 160, **keys, **record, **flags, file_id=RUN_IDS), "row_num", range(2**33, 2**34, 7))
+    stored = _draw(chance, 160, **keys, **record, **flags, file_id=RUN_IDS)
+    mirror = _numbered(stored, "row_num", range(2**33, 2**34, 7))
     deletes = _draw(chance, 40, **nullable_keys, deleted_at=TIMES, del_reason=TEXTS, load_date=list(LOADS))
     ranges = _draw(chance, 12, first_port=PORTS, last_port=PORTS, switch_code=TEXTS, retired_date=DAYS + [None] * 20)
     return {
@@ -101,12 +114,16 @@ def _account_tables(chance: random.Random) -> dict[str, list[dict]]:
     terms = {"term_months": [-1, 0, 1, 12, None], "sales_channel": ["web", "web", "Web", None], "discount_pct": AMOUNTS}
     outcome = {"addons": addons, "complaint_count": [0, 9, None], "churned": [0, 1, 1, 2, None]}
     contracts = _draw(chance, 70, customer_id=owners, plan_code=[*plans, None], co_signed_date=DAYS, **terms, **outcome)
-    keys = [{"source_system": system, "customer_id": owner, "file_id": chance.choice(RUN_IDS)}
-            for system in ("BILLING", "CRM", "billing") for owner in chance.sample(range(70), 30)]
-    prices = [{"plan_code": plan, "valid_from": day, **_draw(chance, 1, valid_to=DAYS, monthly_fee=AMOUNTS, plan_family=TEXTS)[0]}
-              for plan in plans[:3] for day in chance.sample([day for day in DAYS if day], 5)]
+    keys = [
+        {"source_system": system, "customer_id": owner, "file_id": chance.choice(RUN_IDS)}
+        for system in ("BILLING", "CRM", "billing")
+        for owner in chance.sample(range(70), 30)
+    ]
+    known_days = [day for day in DAYS if day]
+    periods = [{"plan_code": plan, "valid_from": day} for plan in plans[:3] for day in chance.sample(known_days, 5)]
+    prices = _combined(periods, _draw(chance, len(periods), valid_to=DAYS, monthly_fee=AMOUNTS, plan_family=TEXTS))
     return {
-        "billing_accounts": _numbered([row | more for row, more in zip(accounts, details)], "customer_id", range(-1, 99)),
+        "billing_accounts": _numbered(_combined(accounts, details), "customer_id", range(-1, 99)),
         "service_contracts": _numbered(contracts, "co_id", range(-60, 99)),
         "account_keys": _numbered(keys, "account_key", range(2**35, 2**36, 3)),
         "rate_plans": prices,
@@ -121,7 +138,8 @@ def _events(chance: random.Random) -> list[dict]:
 
 
 def _lines(day: date, file_name: str, texts: list[str]) -> list[dict]:
-    return [{"load_date": day, "file_name": file_name, "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
+    lines = [{"load_date": day, "file_name": file_name, "line_text": text} for text in texts]
+    return _numbered(lines, "line_no", range(1, len(lines) + 1))
 
 
 def _extract_lines(chance: random.Random, schemas: dict[str, str]) -> list[dict]:
@@ -145,7 +163,11 @@ def _record(chance: random.Random, fields: list[dict]) -> str:
 
 
 def _order(chance: random.Random) -> str:
-    service = {"service_code": TEXTS, "qty": [1, -2, 2**31, 1.5, "two", True, None], "charge": [7.99, -1, 1e7, "free", None]}
+    service = {
+        "service_code": TEXTS,
+        "qty": [1, -2, 2**31, 1.5, "two", True, None],
+        "charge": [7.99, -1, 1e7, "free", None],
+    }
     order = _draw(
         chance,
         1,
@@ -158,5 +180,7 @@ def _order(chance: random.Random) -> str:
         dealer=[None, {}, "D1", {"dealer_code": chance.choice(TEXTS), "channel": "web"}],
         params=[None, {}, [], "x", {"memo": chance.choice(TEXTS), "Memo": "other", "a.b": None}],
     )[0]
-    text = json.dumps({name: value for name, value in order.items() if chance.random() < 0.9}, ensure_ascii=chance.random() < 0.5)
-    return chance.choice([text] * 20 + [f" {text} ", text[:-1], text[:30], text + "]", text * 2, f"{text},1", f"[{text}]", "", " ", "7"])
+    most_fields = {name: value for name, value in order.items() if chance.random() < 0.9}
+    text = json.dumps(most_fields, ensure_ascii=chance.random() < 0.5)
+    damaged = [text[:-1], text[:30], text + "]", text * 2, f"{text},1", f"[{text}]", "", " ", "7"]
+    return chance.choice([text] * 20 + [f" {text} ", *damaged])

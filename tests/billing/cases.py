@@ -36,6 +36,7 @@ EXACT_RESULTS = {
     mirrors.refresh_device_mirror: mirrors_sql.REFRESHED_MIRROR,
     mirrors.load_empty_mirror: mirrors_sql.FIRST_LOADED_MIRROR,
     mirrors.copy_refreshed_batch: mirrors_sql.DEVICE_BATCH,
+    mirrors.restart_stopped_refresh: mirrors_sql.MIRROR_AND_COPY,
     mirrors.replay_missed_loads: mirrors_sql.REPLAYED_MIRROR,
     mirrors.refresh_with_newer_changes: mirrors_sql.MIRROR_WITH_NEWER_CHANGES,
     mirrors.apply_changes_and_deletes: mirrors_sql.MIRROR_AFTER_DELETES,
@@ -55,6 +56,9 @@ EXACT_RESULTS = {
     transfers.read_accounts_from_orc: transfers_sql.ACCOUNTS_UNDER_DECLARED_SCHEMA,
     transfers.read_catalog_two_ways: transfers_sql.CHANGES_PER_SOURCE,
     transfers.export_accounts_as_csv: transfers_sql.EXPORTED_ACCOUNTS,
+    transfers.export_contracts_in_each_format: transfers_sql.CONTRACTS_PER_FORMAT,
+    transfers.catalog_notices_by_load: transfers_sql.STAMPED_NOTICES,
+    transfers.read_mirror_around_a_delete: transfers_sql.STATUSES_AROUND_A_DELETE,
     transfers.compare_save_modes: transfers_sql.SAVE_MODE_OUTCOMES,
     merges.drop_repeated_devices: merges_sql.MIRROR_WITHOUT_REPEATS,
     merges.upsert_contract_summaries: merges_sql.CONTRACT_SUMMARIES,
@@ -65,6 +69,7 @@ EXACT_RESULTS = {
     merges.roll_back_last_run: merges_sql.ROLLED_BACK_CHANGES,
     changes.latest_device_changes: changes_sql.LATEST_DEVICE_CHANGES,
     changes.number_all_changes: changes_sql.NUMBERED_CHANGES,
+    changes.number_changed_devices: changes_sql.NUMBERED_DEVICES,
     changes.flag_device_changes: changes_sql.DEVICE_FLAGS,
     changes.reconcile_with_mirror: changes_sql.DISAGREEING_DEVICES,
     changes.maintain_status_history: changes_sql.STATUS_HISTORY,

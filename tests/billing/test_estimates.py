@@ -19,7 +19,8 @@ def folder(request, test_data, awkward_dir):
 
 def test_volume_estimates_are_within_five_percent(spark, folder):
     _, exact = run_sql(
-        """SELECT load_date, count(*), count(DISTINCT co_id), count(DISTINCT co_id || '/' || cd_seqno), count(DISTINCT cd_sm_num)
+        """SELECT load_date, count(*), count(DISTINCT co_id), count(DISTINCT co_id || '/' || cd_seqno),
+                  count(DISTINCT cd_sm_num)
            FROM device_changes GROUP BY 1 ORDER BY 1""",
         folder,
     )
@@ -50,9 +51,11 @@ def test_hot_contracts_are_those_above_the_share(spark, folder):
 
 def test_churn_scores_separate_held_out_contracts(spark, test_data):
     folder = str(test_data / "sf0.01")
-    scored = score_churn_risk(spark, folder).join(snapshot(spark, folder, "service_contracts"), "co_id", "full").collect()
+    contracts = snapshot(spark, folder, "service_contracts")
+    scored = score_churn_risk(spark, folder).join(contracts, "co_id", "full").collect()
     assert all(0 <= row.churn_score <= 1 for row in scored)
-    stayed, left = (sorted(r.churn_score for r in scored if r.split_name == "test" and r.churned == label) for label in (0, 1))
+    held_out = [row for row in scored if row.split_name == "test"]
+    stayed, left = (sorted(row.churn_score for row in held_out if row.churned == label) for label in (0, 1))
     wins = sum(bisect_left(stayed, score) + bisect_right(stayed, score) for score in left) / 2
     assert wins / len(stayed) / len(left) >= 0.70
 
@@ -60,7 +63,7 @@ def test_churn_scores_separate_held_out_contracts(spark, test_data):
 def test_held_out_labels_influence_no_score(spark, awkward_dir):
     contracts = snapshot(spark, str(awkward_dir), "service_contracts")
     flipped = contracts.withColumn("churned", F.expr("IF(co_id % 5 = 0, 1 - churned, churned)"))
-    first, second = (dict(score_contracts(rows).select("co_id", "churn_score").collect()) for rows in (contracts, flipped))
+    first, second = (dict(score_contracts(rows).drop("split_name").collect()) for rows in (contracts, flipped))
     assert len(first) == contracts.count() and first == pytest.approx(second)
 
 

@@ -2,8 +2,10 @@
 
 import pytest
 
+from loadstone.billing.reports.jobs import port_clashes
+from loadstone.session import session_settings
 from tests.billing.cases import EXACT_RESULTS
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql
 
 each_job = pytest.mark.parametrize("job", EXACT_RESULTS, ids=lambda job: job.__name__)
 
@@ -21,3 +23,8 @@ def test_on_snapshots(spark, test_data, job):
 def test_on_awkward_tables(spark, awkward_dir, job):
     with session_settings(spark, AWKWARD_SESSION):
         assert_matches_sql(job(spark, str(awkward_dir)), EXACT_RESULTS[job], awkward_dir)
+
+
+@pytest.mark.parametrize("crowded_above", [0, 1_000])
+def test_both_ways_of_finding_port_clashes_agree(spark, awkward_dir, crowded_above):
+    assert_matches_sql(port_clashes(spark, str(awkward_dir), crowded_above), EXACT_RESULTS[port_clashes], awkward_dir)

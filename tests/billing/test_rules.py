@@ -14,7 +14,8 @@ PERIOD_LISTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 def test_serial_verdicts():
     # The serials are made up for the test.
-    expected = {None: "missing", "": "bad_length", "0" * 20: "bad_length", "0" * 17 + "59": "valid", "0" * 17 + "95": "bad_check"}
+    expected = {None: "missing", "": "bad_length", "0" * 20: "bad_length"}
+    expected |= {"0" * 17 + "59": "valid", "0" * 17 + "95": "bad_check"}
     assert serial_verdict(pa.array(list(expected))).to_pylist() == list(expected.values())
 
 
@@ -37,7 +38,8 @@ def test_a_period_is_split_at_each_new_year():
 
 def test_the_notice_layout_holds_the_extremes_of_its_types(spark, tmp_path):
     notices = spark.sql("""
-        VALUES (-9223372036854775808L, 9223372036854775807L, TIMESTAMP_NTZ '-290308-12-21 19:59:05.224192', DATE '+5881580-07-11'),
+        VALUES (-9223372036854775808L, 9223372036854775807L,
+                TIMESTAMP_NTZ '-290308-12-21 19:59:05.224192', DATE '+5881580-07-11'),
                (NULL, NULL, NULL, NULL) AS notices(co_id, cd_seqno, deleted_at, load_date)
     """)
     FixedWidthTarget(str(tmp_path / "out"), DELETE_NOTICE_LAYOUT).write(notices)

@@ -11,8 +11,9 @@ from loadstone.functions.range_cells import cells_within
 from loadstone.functions.run_ids import decode_run_id, format_run_id, new_run_id
 from loadstone.functions.text import matches_glob
 from loadstone.functions.times import epoch_seconds, start_of_hour
+from loadstone.session import session_settings
 from loadstone.storage.filesystem import FileSystem
-from tests.support import evaluate, session_settings
+from tests.support import evaluate
 
 LEAST, GREATEST = -(2**63), 2**63 - 1
 
@@ -20,7 +21,8 @@ LEAST, GREATEST = -(2**63), 2**63 - 1
 def test_run_ids_decode_to_what_they_were_made_from(spark):
     starts = [(datetime(2020, 12, 31, 23, 59, 59), 4_194_304), (datetime(2022, 1, 1), 7)]
     expected = {format_run_id(*start): start for start in starts}
-    expected |= dict.fromkeys(["213660000000001", "220000000000001", "220018640000001", "2200100000001", "x" * 15, None])
+    malformed = ["213660000000001", "220000000000001", "220018640000001", "2200100000001", "x" * 15, None]
+    expected |= dict.fromkeys(malformed)
     assert evaluate(spark, expected, decode_run_id) == expected
 
 
@@ -35,7 +37,7 @@ def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
         datetime(1969, 12, 31, 23, 59, 59, 500_000): (datetime(1969, 12, 31, 23), -1),
     }
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        both = evaluate(spark, expected, lambda time: F.struct(start_of_hour(time), epoch_seconds(time)), "timestamp_ntz")
+        both = evaluate(spark, expected, lambda at: F.struct(start_of_hour(at), epoch_seconds(at)), "timestamp_ntz")
     assert both == expected
 
 
@@ -49,7 +51,8 @@ def test_globs_match_as_they_do_on_the_file_system(spark, tmp_path, glob):
 
 
 @given(st.lists(st.tuples(*[st.integers(LEAST, GREATEST) | st.integers(-300, 300)] * 2), min_size=50, max_size=100))
-@example([(LEAST, GREATEST), (LEAST, LEAST), (GREATEST, GREATEST), (0, GREATEST), (LEAST, -1), (0, 15), (1, 16), (3, 2)])
+@example([(LEAST, GREATEST), (LEAST, LEAST), (GREATEST, GREATEST), (0, GREATEST), (LEAST, -1)])
+@example([(0, 15), (1, 16), (3, 2)])
 def test_cells_tile_a_range_exactly(spark, ranges):
     frame = spark.createDataFrame(ranges, "low BIGINT, high BIGINT")
     for low, high, cells in frame.withColumn("cells", cells_within(frame.low, frame.high)).collect():

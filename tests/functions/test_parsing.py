@@ -4,13 +4,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from loadstone.functions.csv_lines import count_fields, split_fields
 from loadstone.functions.json_lines import parse_object, typed_value
 from loadstone.functions.parsing import TimeFormats, parse_value
-from tests.support import evaluate, session_settings
+from loadstone.session import session_settings
+from tests.support import evaluate
 
 US = TimeFormats("MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss")
 
@@ -20,8 +20,13 @@ US = TimeFormats("MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss")
     [
         ("bigint", US, {"+7": 7, "-0": 0, "007": 7}, ["12A4", " 1", "1\n", "1.0", "٣", "9223372036854775808", "-"]),
         ("int", US, {"-2147483648": -(2**31)}, ["2147483648"]),
-        ("decimal(5,2)", US, {"1.5": Decimal("1.50"), "-12": Decimal(-12)}, ["1.", ".5", "1.234", "1E2", "1,250", "1000"]),
-        ("date", US, {"02/29/2020": date(2020, 2, 29)}, ["02/30/2022", "3/4/2022", "2022-03-04", "01/01/+12345", "01/01/0000"]),
+        ("decimal(5,2)", US, {"1.5": Decimal("1.50"), "-12": -12}, ["1.", ".5", "1.234", "1E2", "1,250", "1000"]),
+        (
+            "date",
+            US,
+            {"02/29/2020": date(2020, 2, 29)},
+            ["02/30/2022", "3/4/2022", "2022-03-04", "01/01/+12345", "01/01/0000"],
+        ),
         ("date", TimeFormats(), {"2022-03-04": date(2022, 3, 4)}, ["03/04/2022"]),
         ("date", TimeFormats("d MMM yy"), {"4 Mar 22": date(2022, 3, 4)}, ["30 Feb 22"]),
         ("date", TimeFormats("yyyyMMdd"), {"20220304": date(2022, 3, 4)}, ["2022034", "20221301"]),
@@ -43,7 +48,8 @@ US = TimeFormats("MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss")
 def test_only_well_formed_text_is_converted(spark, data_type, formats, valid, malformed):
     expected = {**valid, **dict.fromkeys([*malformed, None])}
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert evaluate(spark, expected, lambda text: parse_value(text, DataType.fromDDL(data_type), formats)) == expected
+        parsed = evaluate(spark, expected, lambda text: parse_value(text, DataType.fromDDL(data_type), formats))
+    assert parsed == expected
 
 
 def test_fields_are_counted_outside_quotes(spark):
@@ -62,11 +68,13 @@ def test_only_one_whole_object_is_a_json_line(spark):
     whole = ['{"a": 1}', " {} "]
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{}{}", "{},0", "{},0]", "{}]", "[{}]", "7", "null", "{'a': 1}"]
     expected = dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
-    assert evaluate(spark, expected, lambda line: parse_object(line).isNotNull()) == expected
+    assert evaluate(spark, expected, lambda line: parse_object(line, StructType()).isNotNull()) == expected
 
 
 def test_a_bad_json_value_does_not_harm_its_neighbours(spark):
-    schema = StructType.fromDDL("items ARRAY<STRUCT<n: INT>>, flag BOOLEAN, ratio DOUBLE, seen MAP<STRING, DATE>, id BIGINT")
+    schema = StructType.fromDDL(
+        "items ARRAY<STRUCT<n: INT>>, flag BOOLEAN, ratio DOUBLE, seen MAP<STRING, DATE>, id BIGINT"
+    )
     expected = {
         '{"items": [5, {"n": "1"}, {"n": 2}], "flag": 1, "ratio": 2, "seen": {"x": "03/04/2022", "y": 3}, "id": 9}': (
             [None, (None,), (2,)],
@@ -77,4 +85,4 @@ def test_a_bad_json_value_does_not_harm_its_neighbours(spark):
         ),
         '{"items": {}, "flag": true, "ratio": "x", "seen": [], "ID": 9, "id": 1.5}': (None, True, None, None, None),
     }
-    assert evaluate(spark, expected, lambda line: typed_value(F.parse_json(line), schema, US)) == expected
+    assert evaluate(spark, expected, lambda line: typed_value(parse_object(line, schema), schema, US)) == expected

@@ -11,7 +11,8 @@ changes = st.lists(st.tuples(small_values, small_values, small_values), min_size
 
 
 @given(changes)
-@example([(1, 10, 0), (1, 20, 0), (2, 20, 0), (2, 20, 0), (3, None, 0), (3, 10, 0), (4, None, 0), (4, None, 1), (None, 1, 0)])
+@example([(1, 10, 0), (1, 20, 0), (2, 20, 0), (2, 20, 0)])
+@example([(3, None, 0), (3, 10, 0), (4, None, 0), (4, None, 1), (None, 1, 0)])
 @example([])
 def test_all_ties_for_the_latest_time_are_kept(spark, rows):
     latest = {k: max((t for key, t, _ in rows if key == k), key=nulls_lowest) for k, _, _ in rows}
@@ -27,13 +28,15 @@ def test_ties_are_broken_by_the_other_columns(spark, rows):
 
 
 def test_maps_and_odd_column_names_do_not_prevent_a_choice(spark):
-    frame = spark.createDataFrame([(1, 1, {"a": 1}), (1, 1, {"a": 2})], "`the.key` INT, `order` INT, m MAP<STRING, INT>")
+    columns = "`the.key` INT, `order` INT, m MAP<STRING, INT>"
+    frame = spark.createDataFrame([(1, 1, {"a": 1}), (1, 1, {"a": 2})], columns)
     assert rows_of(best_per_key(frame, ["THE.KEY"], "order")) == [(1, 1, {"a": 2})]
     assert latest_per_key(frame, ["the.key"], "order").count() == 2
 
 
 def test_only_strictly_newer_candidates_pass(spark):
     stored = spark.createDataFrame([(1, 5, 0), (1, 9, 0), (2, 5, 0), (3, None, 0), (4, None, 0), (5, 5, 0)], COLUMNS)
-    candidates = spark.createDataFrame([(1, 7, 1), (2, 5, 1), (3, 0, 1), (4, None, 1), (5, 6, 1), (6, None, 1)], COLUMNS)
+    offered = [(1, 7, 1), (2, 5, 1), (3, 0, 1), (4, None, 1), (5, 6, 1), (6, None, 1)]
+    candidates = spark.createDataFrame(offered, COLUMNS)
     assert [k for k, _, _ in rows_of(newer_than_stored(candidates, stored, "k", "t"))] == [3, 5, 6]
     assert [k for k, _, _ in rows_of(newer_than_stored(candidates, stored, "k", "t, v"))] == [2, 3, 4, 5, 6]

@@ -22,7 +22,10 @@ CONDITIONS = {
         OnCondition("old.A <=> new.a AND coalesce(old.b < new.b, true)", "old", "new"),
         lambda t, s: t[0] == s[0] and (None in (t[1], s[1]) or t[1] < s[1]),
     ),
-    "no_equality": (OnCondition("target.a > source.b + 30"), lambda t, s: None not in (t[0], s[1]) and t[0] > s[1] + 30),
+    "no_equality": (
+        OnCondition("target.a > source.b + 30"),
+        lambda t, s: None not in (t[0], s[1]) and t[0] > s[1] + 30,
+    ),
 }
 
 values = st.sampled_from([None, -20, 0, 1, 16, 40])

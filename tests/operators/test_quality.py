@@ -18,7 +18,10 @@ def test_an_empty_table_still_has_a_profile(spark):
 
 
 def test_frequent_values_are_found_whether_spread_or_bunched(spark):
-    values = "CASE WHEN id >= 10000 THEN NULL WHEN id % 100 = 0 THEN -1 WHEN id < 102 THEN -2 WHEN id > 9900 THEN -3 ELSE id END"
+    values = """
+        CASE WHEN id >= 10000 THEN NULL WHEN id % 100 = 0 THEN -1
+             WHEN id < 102 THEN -2 WHEN id > 9900 THEN -3 ELSE id END
+    """
     frame = spark.range(20_000, numPartitions=7).selectExpr(f"{values} AS v")
     assert rows_of(frequent_values(frame, "v", min_share=0.01)) == [(-1, 100), (-2, 100)]
     assert frequent_values(frame.where("v IS NULL"), "v", min_share=0.01).isEmpty()

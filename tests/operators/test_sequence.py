@@ -5,7 +5,8 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from loadstone.operators.sequence import continue_sequence, new_surrogate_keys, number_rows
-from tests.support import in_order, nulls_lowest, rows_of, session_settings, small_values
+from loadstone.session import session_settings
+from tests.support import in_order, nulls_lowest, rows_of, small_values
 
 
 @given(st.lists(st.tuples(small_values, small_values), min_size=10, max_size=60), st.integers(1, 12))

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from loadstone.operators.skew import MIN_PIECE_ROWS_SETTING, cut_hot_keys
 from loadstone.operators.timelines import as_of_join, value_periods
-from tests.support import in_order, nulls_lowest, rows_of, session_settings
+from loadstone.session import session_settings
+from tests.support import in_order, nulls_lowest, rows_of
 
 keys, times = st.sampled_from([1, 1, 1, 1, 2, 3, None]), st.sampled_from([*range(40), None])
 changes = st.lists(st.tuples(keys, times, st.sampled_from(["a", "a", "a", "b", None])), min_size=60, max_size=120)
@@ -38,7 +39,11 @@ def test_each_row_gets_the_version_of_its_time(spark, rows, versions):
         return max(known, key=lambda version: nulls_lowest(*version), default=(None, None))
 
     joined = as_of_join(
-        spark.createDataFrame(rows, "k INT, at INT"), spark.createDataFrame(versions, "k INT, t INT, v STRING"), "k", "at", "t"
+        spark.createDataFrame(rows, "k INT, at INT"),
+        spark.createDataFrame(versions, "k INT, t INT, v STRING"),
+        keys="k",
+        time="at",
+        version_time="t",
     )
     assert rows_of(joined) == in_order((*row, *version_at(*row)) for row in rows)
 
@@ -53,4 +58,5 @@ def test_consecutive_equal_values_form_one_period(spark, rows):
         starts = [next(run) for _, run in groupby(greatest_at.items(), key=lambda change: change[1])]
         ends = [time for time, _ in starts[1:]] + [None]
         expected += [(key, n, value, start, end) for n, ((start, value), end) in enumerate(zip(starts, ends), 1)]
-    assert rows_of(value_periods(spark.createDataFrame(rows, "k INT, t INT, v STRING"), "k", "t", "v")) == in_order(expected)
+    periods = value_periods(spark.createDataFrame(rows, "k INT, t INT, v STRING"), "k", "t", "v")
+    assert rows_of(periods) == in_order(expected)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -22,7 +21,9 @@ def nulls_lowest(*values: object) -> list[tuple]:
     return [(value is not None, value) for value in values]
 
 
-def evaluate(spark: SparkSession, values: Iterable, function: Callable[[Column], Column], data_type: str = "string") -> dict:
+def evaluate(
+    spark: SparkSession, values: Iterable, function: Callable[[Column], Column], data_type: str = "string"
+) -> dict:
     """Map each value to what a column function makes of it."""
     frame = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
     return dict(frame.select("value", function(frame["value"])).collect())
@@ -68,18 +69,3 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path) -> None:
 
 def _roughly(value: object) -> object:
     return pytest.approx(value, rel=1e-9, abs=1e-9, nan_ok=True) if isinstance(value, float) else value
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

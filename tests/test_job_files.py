@@ -18,7 +18,9 @@ def job_text(**sections):
     return json.dumps({"name": "job", **sections})
 
 
-@pytest.mark.parametrize("value", ["it's a=b", "$.path #x#", 'a "quote" \\ ${OTHER} :OTHER {x}', "'; DROP TABLE t; --", ""])
+@pytest.mark.parametrize(
+    "value", ["it's a=b", "$.path #x#", 'a "quote" \\ ${OTHER} :OTHER {x}', "'; DROP TABLE t; --", ""]
+)
 def test_values_reach_sql_character_for_character(spark, value):
     job = parse_job(job_text(steps=[{"name": "t", "sql": ["SELECT", ":LABEL"]}]), parse_assignments([f"LABEL={value}"]))
     assert rows_of(run_job(spark, job).tables["t"]) == [(value,)]
@@ -57,7 +59,7 @@ def test_sql_may_span_lines():
         (job_text(steps=[ONE_ROW, {"name": "u", "operator": "best_per_key", "inputs": ["t"]}]), "keys"),
         (job_text(steps=[{"name": "t", "operator": "profile_columns", "inputs": ["t"]}]), "without defining"),
         (job_text(steps=[ONE_ROW], outputs=[{"name": "t", "kind": "printer"}]), "unknown target kind"),
-        (job_text(steps=[ONE_ROW], outputs=[{"name": "t", "kind": "files", "folder": "/x", "mode": "add"}]), "write mode"),
+        (job_text(outputs=[{"name": "t", "kind": "files", "folder": "/x", "mode": "add"}]), "write mode"),
         (job_text(targets=[]), "targets"),
     ],
 )
@@ -82,13 +84,15 @@ def test_a_file_can_use_the_callers_own_kinds_and_operators(spark, tmp_path):
     files = {"name": "t", "kind": "fixed_width", "folder": str(tmp_path / "out"), "layout": [["n", "int", 4]]}
     run_job(spark, parse_job(job_text(steps=[ONE_ROW], outputs=[files]), extensions=FIXED_WIDTH))
     extensions = Extensions(FIXED_WIDTH.sources, operators={"twice": lambda rows: rows.union(rows)})
-    job = parse_job(job_text(inputs=[files], steps=[{"name": "u", "operator": "twice", "inputs": ["t"]}]), None, extensions)
+    text = job_text(inputs=[files], steps=[{"name": "u", "operator": "twice", "inputs": ["t"]}])
+    job = parse_job(text, extensions=extensions)
     assert rows_of(run_job(spark, job).tables["u"]) == [(1,), (1,)]
 
 
 def test_the_command_line_layers_parameters(spark, tmp_path, capsys):
     output = {"name": "t", "kind": "files", "folder": "${OUT}", "run_id_column": "run"}
-    (tmp_path / "job.json").write_text(job_text(steps=[{"name": "t", "sql": "SELECT :A a, :B b, :C c"}], outputs=[output]))
+    step = {"name": "t", "sql": "SELECT :A a, :B b, :C c"}
+    (tmp_path / "job.json").write_text(job_text(steps=[step], outputs=[output]))
     (tmp_path / "site.json").write_text('{"A": "site", "B": "site", "C": "site"}')
     (tmp_path / "flow.json").write_text('{"B": "flow", "C": "flow"}')
     command = ["run", str(tmp_path / "job.json"), "C=line", f"OUT={tmp_path / 'out'}", "--run-id", "42"]

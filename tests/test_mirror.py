@@ -54,7 +54,8 @@ def test_a_feed_that_lacks_a_mirrored_column_is_refused(refresh):
 
 
 def test_late_changes_split_and_remove_periods(spark, tmp_path):
-    earlier = spark.createDataFrame([(1, 1, "A"), (1, 5, "A"), (2, 1, "S"), (2, 5, "A"), (3, 1, "A")], "k INT, t INT, v STRING")
+    changes = [(1, 1, "A"), (1, 5, "A"), (2, 1, "S"), (2, 5, "A"), (3, 1, "A")]
+    earlier = spark.createDataFrame(changes, "k INT, t INT, v STRING")
     late = spark.createDataFrame([(1, 3, "S"), (2, 5, "S"), (3, None, "D")], earlier.schema)
     history = History(MutableTable(spark, str(tmp_path), "history"), "k", "t", "v")
     history.build(earlier)

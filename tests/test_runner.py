@@ -99,7 +99,8 @@ def test_later_outputs_do_not_see_what_earlier_ones_wrote(spark, store, cache):
 
 def test_a_job_can_overwrite_its_own_input(spark, store):
     source, target = store
-    frames = chains.transform(chains.extract(spark, [source]), [[derive_column("id", "id + 1"), derive_column("id", "id * 2")]])
+    transforms = [derive_column("id", "id + 1"), derive_column("id", "id * 2")]
+    frames = chains.transform(chains.extract(spark, [source]), [transforms])
     chains.load(frames, [replace(target, mode="overwrite")])
     assert rows_of(source.read(spark)) == [(2,), (4,), (6,)]
 
@@ -118,7 +119,11 @@ def test_a_cache_lasts_until_the_run_ends_even_if_it_fails(spark, level):
         seen.append(shared.storageLevel)
         return tables["shared"]
 
-    steps = [PythonStep("shared", lambda *_: shared, cache=level), SqlStep("shared", "SELECT id FROM shared"), PythonStep("t", observe)]
+    steps = [
+        PythonStep("shared", lambda *_: shared, cache=level),
+        SqlStep("shared", "SELECT id FROM shared"),
+        PythonStep("t", observe),
+    ]
     with pytest.raises(ConnectionError):
         run_job(spark, Job("cached", steps=steps, outputs=[Output("t", Unreachable())]))
     assert (seen, shared.storageLevel) == ([CACHE_LEVELS[level]], StorageLevel.NONE)

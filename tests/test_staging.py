@@ -8,7 +8,14 @@ from pyspark.sql.types import StructType
 
 from loadstone.cli import main
 from loadstone.errors import JobDefinitionError, MissingInputError, StagingError
-from loadstone.staging import ExtractLayout, ManifestEntry, parse_manifest, stage_load_date, stage_with_quarantine, staged_table_summary
+from loadstone.staging import (
+    ExtractLayout,
+    ManifestEntry,
+    parse_manifest,
+    stage_load_date,
+    stage_with_quarantine,
+    staged_table_summary,
+)
 from loadstone.staging.archive import restore_files
 from tests.support import in_order, rows_of, write_schema
 
@@ -36,7 +43,9 @@ def archive(spark, **files):
     return spark.createDataFrame(rows[::-1], "load_date DATE, file_name STRING, line_no BIGINT, line_text STRING")
 
 
-@pytest.mark.parametrize(("first", "last", "tables"), [(1, None, "abc"), (2, 3, "bc"), (1, 1, "a"), (3, 2, ""), (7, 9, "")])
+@pytest.mark.parametrize(
+    ("first", "last", "tables"), [(1, None, "abc"), (2, 3, "bc"), (1, 1, "a"), (3, 2, ""), (7, 9, "")]
+)
 def test_only_the_lines_in_the_range_are_staged(spark, arguments, database, first, last, tables):
     stage_load_date(spark, *arguments, first_line=first, last_line=last)
     assert tables_in(spark, database) == list(tables)
@@ -53,7 +62,8 @@ def test_a_stopped_batch_resumes_at_the_failed_line(spark, tmp_path, arguments,
     (tmp_path / str(DAY) / "LATE_1.csv").write_text("id,day\nx,\n")
     resumed = stage(run_id="second", first_line=stop.value.line_no)
     assert rows_of(spark.table(f"{database}.a")) == [(0, DAY, "first")]
-    assert rows_of(staged_table_summary(spark, resumed, database)) == [(2, "late", 1, 2, "second"), (3, "c", 1, 0, "second")]
+    summary = staged_table_summary(spark, resumed, database)
+    assert rows_of(summary) == [(2, "late", 1, 2, "second"), (3, "c", 1, 0, "second")]
 
 
 def test_the_command_line_stages_with_another_delimiter(spark, tmp_path, arguments, database):
@@ -69,7 +79,8 @@ def test_blank_manifest_lines_are_skipped_and_short_ones_refused():
 
 
 def test_accepted_and_rejected_records_add_up(spark, database):
-    lines = archive(spark, A=["id,day", "1,03/04/2022", ",", "", "2", "3,,", "x,y", "4,3/4/2022"], stray=["id,day", "x"])
+    texts = ["id,day", "1,03/04/2022", ",", "", "2", "3,,", "x,y", "4,3/4/2022"]
+    lines = archive(spark, A=texts, stray=["id,day", "x"])
     entry = ManifestEntry(1, "1", "a", "A*", "schema")
     stage_with_quarantine(lines, [entry], {"schema": StructType.fromDDL(COLUMNS)}, database, run_id="7")
     assert rows_of(spark.table(f"{database}.a")) == [(1, DAY, "7"), (None, None, "7")]

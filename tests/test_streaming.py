@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 
 from loadstone import MutableSource
+from loadstone.session import session_settings
 from loadstone.streaming import append_unseen, maintain_summary, stage_arriving_files, upsert_latest
-from tests.support import in_order, rows_of, session_settings, write_schema
+from tests.support import in_order, rows_of, write_schema
 
 COLUMNS = "k INT, t INT, v STRING"
 ARRIVALS = [
