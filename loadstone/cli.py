@@ -18,7 +18,7 @@ from loadstone.staging import stage_load_date
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and print its run id. Returns the exit status."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loadstone").setLevel(logging.INFO)
     spark = spark or build_session(arguments.job, hive=not arguments.no_hive)
@@ -59,15 +59,25 @@ def _stage(spark: SparkSession, arguments: argparse.Namespace, run_id: str) -> N
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--run-id", help="id to stamp on the rows (default: a new one)")
-    shared.add_argument("--no-hive", action="store_true", help="do not connect to a Hive metastore")
-
+def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
+    commands = {"run": _run_parser, "stage": _stage_parser}
     parser = argparse.ArgumentParser(prog="loadstone", description="Batch loads on Spark.")
-    commands = parser.add_subparsers(required=True)
+    parser.add_argument("command", choices=commands, help="run a job file, or stage a load date")
+    parser.add_argument("arguments", nargs=argparse.REMAINDER)
+    chosen = parser.parse_args(argv)
+    # Unlike a subparser, this accepts parameters and options in any order.
+    return commands[chosen.command]().parse_intermixed_args(chosen.arguments)
+
+
+def _command_parser(name: str, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=f"loadstone {name}", description=description)
+    parser.add_argument("--run-id", help="id to stamp on the rows (default: a new one)")
+    parser.add_argument("--no-hive", action="store_true", help="do not connect to a Hive metastore")
+    return parser
 
-    run = commands.add_parser("run", parents=[shared], help="run a job file")
+
+def _run_parser() -> argparse.ArgumentParser:
+    run = _command_parser("run", "Run a job file.")
     run.set_defaults(command=_run)
     run.add_argument("job", metavar="job_file")
     run.add_argument("parameters", nargs="*", metavar="NAME=VALUE")
@@ -78,8 +88,11 @@ def _parser() -> argparse.ArgumentParser:
         help="JSON object of parameters; later files override earlier ones, and NAME=VALUE overrides all",
     )
     run.add_argument("--restart-folder", help="keep the run's progress here, so that it can be completed later")
+    return run
+
 
-    stage = commands.add_parser("stage", parents=[shared], help="stage one load date from a manifest")
+def _stage_parser() -> argparse.ArgumentParser:
+    stage = _command_parser("stage", "Stage one load date from a manifest.")
     stage.set_defaults(command=_stage)
     stage.add_argument("job", metavar="job_name")
     stage.add_argument("manifest", help="file with lines of id, table, file pattern and schema file")
@@ -90,4 +103,4 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--delimiter", default="|", help="separator of the manifest's fields")
     stage.add_argument("--first-line", type=int, default=1)
     stage.add_argument("--last-line", type=int)
-    return parser
+    return stage

@@ -100,7 +100,7 @@ def run_job_file(
     """
     files, parameters = FileSystem(spark), {}
     for path in parameter_files:
-        parameters |= json.loads(files.read_text(path))
+        parameters |= _json_object(files.read_text(path), f"parameter file {path}")
     text = files.read_text(job_file) if isinstance(job_file, str) else job_file.read_text("utf-8")
     job = parse_job(text, parameters | parse_assignments(assignments), extensions)
     return run_job(spark, job, run_id, restart_folder)
@@ -116,11 +116,7 @@ def packaged_job(
 def parse_job(text: str, parameters: Mapping[str, object] | None = None, extensions: Extensions | None = None) -> Job:
     """Build and check the job that ``text`` declares. ``parameters`` override the file's defaults."""
     extensions = extensions or Extensions()
-    try:
-        declared = dict(json.loads(text, strict=False))
-    except (TypeError, ValueError) as error:
-        raise JobDefinitionError(f"a job file must hold one JSON object: {error}") from error
-
+    declared = _json_object(text, "a job file")
     values = {**declared.pop("parameters", {}), **(parameters or {})}
     if missing := [name for name, value in values.items() if value is None]:
         raise JobDefinitionError(f"missing parameter {', '.join(missing)}")
@@ -134,6 +130,14 @@ def parse_job(text: str, parameters: Mapping[str, object] | None = None, extensi
     return _build(Job, "the job", {**declared, **parts, "parameters": values})
 
 
+def _json_object(text: str, what: str) -> dict[str, Any]:
+    """Decode leniently, so that SQL may span lines."""
+    try:
+        return dict(json.loads(text, strict=False))
+    except (TypeError, ValueError) as error:
+        raise JobDefinitionError(f"{what} must hold one JSON object: {error}") from error
+
+
 def _substitute(declared: Any, values: Mapping[str, object]) -> Any:
     """Fill in ``${NAME}`` after decoding, so that no value can change the structure of the job."""
 
@@ -191,14 +195,18 @@ def _build(factory: Callable, where: str, settings: Mapping[str, Any]) -> Any:
 
 
 def _checked(function: Callable, where: str, settings: Mapping[str, Any], inputs: Iterable[str] = ()) -> dict[str, Any]:
-    """Refuse unknown or missing settings, and read the switches that parameters supplied as text."""
+    """Refuse unknown or missing settings, let null stand for the default, and read switches given as text."""
     signature = inspect.signature(function)
     try:
         signature.bind(*inputs, **settings)
     except TypeError as error:
         raise JobDefinitionError(f"{where}: {error}") from error
-    switches = {name for name, parameter in signature.parameters.items() if isinstance(parameter.default, bool)}
-    return {name: _switch(value, where) if name in switches else value for name, value in settings.items()}
+    defaults = {name: slot.default for name, slot in signature.parameters.items() if slot.default is not slot.empty}
+    return {
+        name: _switch(value, where) if isinstance(defaults.get(name), bool) else value
+        for name, value in settings.items()
+        if value is not None or name not in defaults
+    }
 
 
 def _switch(value: object, where: str) -> bool:

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.errors import JobDefinitionError
-from loadstone.functions.columns import quote
 from loadstone.functions.run_ids import new_run_id
 from loadstone.operators.transforms import stamp
 from loadstone.plans.job import CACHE_LEVELS, Job, Output, Tables
 from loadstone.plans.journal import Journal
+from loadstone.plans.views import borrowed_views
 from loadstone.storage.filesystem import is_within, path_of_uri
 from loadstone.storage.scratch import materialize
 
@@ -35,9 +35,6 @@ def run_job(spark: SparkSession, job: Job, run_id: str | None = None, restart_fo
     Every output sees the inputs as they were before the first write, even if the job writes to
     something that it reads. The outputs are not one transaction; with a ``restart_folder``, a run
     that stopped between them is completed by running the job again with the same run id.
-
-    The job's names are temporary views while it runs, so jobs with steps that run at the same time
-    each need their own ``spark.newSession()``.
     """
     run_id = run_id or new_run_id()
     log.info("job %s: run %s starts", job.name, run_id)
@@ -65,8 +62,14 @@ class _Run:
     def compute(self) -> None:
         for entry in self._job.inputs:
             self._define(entry.name, entry.source.read(self._spark), entry.cache)
-        for step in self._job.steps:
-            self._define(step.name, step.compute(self._spark, dict(self.tables), self._job.parameters), step.cache)
+        if not self._job.steps:
+            return
+        with borrowed_views(self._spark) as define_view:
+            for name, frame in self.tables.items():
+                define_view(name, frame)
+            for step in self._job.steps:
+                self._define(step.name, step.compute(self._spark, dict(self.tables), self._job.parameters), step.cache)
+                define_view(step.name, self.tables[step.name])
 
     def store_unstable_results(self) -> None:
         """Store each result that could otherwise differ between its readers, or lose its input."""
@@ -103,13 +106,9 @@ class _Run:
         if not isinstance(frame, DataFrame):
             raise JobDefinitionError(f"{name} must be a DataFrame, not {type(frame).__name__}")
         self._note_files_read(frame)
-        if cache:
+        if cache and not frame.is_cached:
             frame.persist(CACHE_LEVELS[cache])
             self._cleanup.callback(frame.unpersist)
-        if self._job.steps:
-            if name not in self.tables:
-                self._restore_view_afterwards(name)
-            frame.createOrReplaceTempView(quote(name))
         self.tables[name] = frame
 
     def _note_files_read(self, frame: DataFrame) -> None:
@@ -120,10 +119,3 @@ class _Run:
             if folder and any(is_within(file, folder) for file in files):
                 self._first_disturbed_output = position
                 return
-
-    def _restore_view_afterwards(self, name: str) -> None:
-        catalog = self._spark.catalog
-        if catalog.tableExists(quote(name)) and catalog.getTable(quote(name)).isTemporary:
-            self._cleanup.callback(self._spark.table(quote(name)).createOrReplaceTempView, quote(name))
-        else:
-            self._cleanup.callback(catalog.dropTempView, name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -57,8 +57,11 @@ class FileSource(Source):
     def __post_init__(self):
         if self.format != "parquet" and not self.schema_file:
             raise JobDefinitionError(f"{self.format} files in {self.folder} need a schema file")
-        if self.line_column and not (self.strict and self.format == "json"):
+        reads_json_lines = self.strict and self.format == "json"
+        if self.line_column and not reads_json_lines:
             raise JobDefinitionError("only strictly read JSON files offer a line column")
+        if reads_json_lines and {"multiline", "encoding"} & {name.lower() for name in self.options}:
+            raise JobDefinitionError("strict reading takes one UTF-8 JSON object per line; set strict to false")
 
     def read(self, spark: SparkSession) -> DataFrame:
         try:
@@ -69,8 +72,10 @@ class FileSource(Source):
             raise
 
     def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """Return the same rows as a stream of the files as they arrive."""
+        """Return the same rows as a stream of arriving files. Parquet takes its schema from those already there."""
         reader = spark.readStream
+        if self.format == "parquet":
+            reader = reader.schema(replace(self, path_column=None).read(spark).schema)
         return self._rows(spark, reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader)
 
     @property

@@ -63,11 +63,13 @@ def upsert_latest(
 
     The table is the only state: a batch's best row goes in only if it beats the stored one.
     """
-    preference = [change_time, *other_columns(changes.columns, [*name_list(keys), change_time])]
+    keys = name_list(keys)
+    preference = [change_time, *other_columns(changes.columns, [*keys, change_time])]
 
     def improvements(batch: DataFrame) -> DataFrame:
-        candidates = best_per_key(batch, keys, change_time)
-        return newer_than_stored(candidates, table.read(batch.sparkSession), keys, preference)
+        # For a small batch Spark broadcasts the keys, and the table is scanned but not shuffled.
+        contested = table.read(batch.sparkSession).join(batch.select(*map(quote, keys)).distinct(), keys, "left_semi")
+        return newer_than_stored(best_per_key(batch, keys, change_time), contested, keys, preference)
 
     target = MutableTarget(table.folder, table.table, "upsert", keys=keys)
     return write_stream(changes, target, progress_folder, prepare=improvements, interval=interval)

@@ -32,10 +32,10 @@ def test_values_reach_a_source_query(spark):
 
 
 def test_placeholders_are_filled_once_and_override_defaults():
-    source = {"name": "t", "kind": "files", "folder": "${ROOT}/${DAY}", "header": "${HEADER}"}
+    source = {"name": "t", "kind": "files", "folder": "${ROOT}/${DAY}", "header": "${HEADER}", "strict": None}
     text = job_text(parameters={"ROOT": "/data", "DAY": "today", "HEADER": "false"}, inputs=[source])
     declared = parse_job(text, {"DAY": '"${ROOT}\\1'}).inputs[0].source
-    assert (declared.folder, declared.header) == ('/data/"${ROOT}\\1', False)
+    assert (declared.folder, declared.header, declared.strict) == ('/data/"${ROOT}\\1', False, True)
 
 
 def test_sql_may_span_lines():
@@ -95,7 +95,7 @@ def test_the_command_line_layers_parameters(spark, tmp_path, capsys):
     (tmp_path / "job.json").write_text(job_text(steps=[step], outputs=[output]))
     (tmp_path / "site.json").write_text('{"A": "site", "B": "site", "C": "site"}')
     (tmp_path / "flow.json").write_text('{"B": "flow", "C": "flow"}')
-    command = ["run", str(tmp_path / "job.json"), "C=line", f"OUT={tmp_path / 'out'}", "--run-id", "42"]
+    command = ["run", str(tmp_path / "job.json"), "C=line", "--run-id", "42", f"OUT={tmp_path / 'out'}"]
     command += ["--parameter-file", str(tmp_path / "site.json"), "--parameter-file", str(tmp_path / "flow.json")]
     assert [main(command, spark), main(command, spark)] == [0, 1]
     printed = capsys.readouterr()

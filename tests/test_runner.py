@@ -1,5 +1,6 @@
 """Running jobs that are declared in code."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 import pytest
@@ -76,6 +77,22 @@ def test_a_run_leaves_the_sessions_views_as_they_were(spark):
     spark.catalog.dropTempView("mine")
 
 
+def test_jobs_in_different_threads_may_use_the_same_names(spark):
+    def run(number):
+        steps = [SqlStep("t", f"SELECT {number} AS n"), *[SqlStep("t", "SELECT * FROM t")] * 5]
+        return run_job(spark, Job("threaded", steps=steps)).tables["t"].first().n
+
+    with ThreadPoolExecutor(6) as pool:
+        assert list(pool.map(run, range(6))) == list(range(6))
+
+
+def test_the_callers_own_cache_outlives_the_run(spark):
+    cached = spark.range(17).cache()
+    run_job(spark, Job("borrow", [Input("t", FrameSource(cached), cache="DEFAULT")], [SqlStep("u", "SELECT * FROM t")]))
+    assert cached.storageLevel != StorageLevel.NONE
+    cached.unpersist()
+
+
 def test_one_run_id_is_stamped_only_where_asked(spark):
     recorder = Recorder()
     outputs = [Output("t", recorder, "added"), Output("t", recorder), Output("t", recorder, "RUN")]

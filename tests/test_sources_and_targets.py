@@ -94,6 +94,7 @@ def test_delta_merges_are_left_to_delta():
     [
         lambda: FileSource("/data", format="orc"),
         lambda: FileSource("/data", line_column="line"),
+        lambda: FileSource("/data", format="json", schema_file="/s", options={"multiLine": "true"}),
         lambda: CatalogSource("db"),
         lambda: FileTarget("/data", mode="merge"),
         lambda: CatalogTarget("db", "t", "upsert"),

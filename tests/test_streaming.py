@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from loadstone import MutableSource
+from loadstone import FileSource, MutableSource
 from loadstone.session import session_settings
 from loadstone.streaming import append_unseen, maintain_summary, stage_arriving_files, upsert_latest
 from tests.support import in_order, rows_of, write_schema
@@ -46,7 +46,7 @@ def test_a_restart_and_a_replayed_batch_do_not_change_the_result(spark, tmp_path
     inbox, progress, table = str(tmp_path / "inbox"), tmp_path / "progress", MutableSource(str(tmp_path), "t")
 
     def drain():
-        query = start(spark.readStream.schema(COLUMNS).parquet(inbox), table, str(progress))
+        query = start(FileSource(inbox).read_stream(spark), table, str(progress))
         query.awaitTermination()
         return query.lastProgress
 
