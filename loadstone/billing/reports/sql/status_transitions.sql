@@ -12,7 +12,8 @@ WITH states AS (
 ), transitions AS (
     SELECT lag(state) OVER (PARTITION BY co_id, cd_seqno, piece ORDER BY state.changed_at, state.status) AS previous,
            state
-    FROM (SELECT DISTINCT * FROM states)
+    -- Only a hot device has so many repeats that they must be removed before the window.
+    FROM (SELECT * FROM states WHERE piece = 0 UNION ALL SELECT DISTINCT * FROM states WHERE piece > 0)
     UNION ALL
     SELECT lag(last_state) OVER (PARTITION BY co_id, cd_seqno ORDER BY piece), first_state
     FROM pieces
@@ -22,7 +23,7 @@ WITH states AS (
            CAST(CAST(previous.changed_at AS DATE) AS TIMESTAMP_NTZ) AS midnight,
            CAST(state.changed_at - midnight AS BIGINT) - CAST(previous.changed_at - midnight AS BIGINT) AS duration
     FROM transitions
-    WHERE previous IS NOT NULL
+    WHERE previous <> state
 )
 SELECT from_status, to_status, count(*) AS n_transitions, sum(duration) AS total_seconds, max(duration) AS max_seconds
 FROM timed

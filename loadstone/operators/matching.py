@@ -19,6 +19,7 @@ from loadstone.errors import JobDefinitionError
 from loadstone.functions.columns import Names, name_list, none_null, quote
 from loadstone.operators.ranges import CELL, range_cells, value_cells
 from loadstone.operators.skew import hide_partitioning
+from loadstone.storage.scratch import materialize
 
 MATCHES = "_matches"
 
@@ -36,6 +37,13 @@ class Match(ABC):
     def targets_per_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """Return distinct values of the compared source columns, with their count of target rows."""
 
+    def evaluated(self, target: DataFrame, source: DataFrame) -> Match:
+        """Return this condition for repeated use on ``source`` and on any part of ``target``.
+
+        The matching values are stored, so that they are found once and can be broadcast if few.
+        """
+        return _Evaluated(self, materialize(self.sources_per_target(target, source)))
+
 
 @dataclass(frozen=True)
 class OnKeys(Match):
@@ -54,6 +62,10 @@ class OnKeys(Match):
     def targets_per_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
         return self._rows_per_key(target)
 
+    def evaluated(self, target: DataFrame, source: DataFrame) -> Match:
+        """Counting the source's keys again costs no more than storing them."""
+        return self
+
     def _rows_per_key(self, rows: DataFrame) -> DataFrame:
         keys = name_list(self.keys)
         return _count(rows if self.null_safe else rows.where(none_null(keys)), keys)
@@ -116,6 +128,19 @@ class OnCondition(Match):
         return found or rows.columns[:1]
 
 
+class _Evaluated(Match):
+    def __init__(self, match: Match, matching_values: DataFrame):
+        self.null_safe = match.null_safe
+        self._match = match
+        self._matching_values = matching_values
+
+    def sources_per_target(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        return self._matching_values
+
+    def targets_per_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        return self._match.targets_per_source(target, source)
+
+
 def _count(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.groupBy(*map(quote, dict.fromkeys(names))).agg(F.count("*").alias(MATCHES))
 

@@ -1,4 +1,10 @@
-"""The two sides of a range join, each keyed by cell (see ``functions.range_cells``)."""
+"""Turn "a value lies in a range" into an equality, so that Spark can hash-join on it.
+
+The 64-bit integers are tiled by cells of 1, 16, 256, ... values; a cell is named by ``cell_shift``
+(0, 4, 8, ...) and by ``cell_index``, which is ``value >> cell_shift``. A range is the union of at
+most 30 cells of each size, however wide it is, and a value lies in the range exactly if it lies in
+one of those. Counts can be added up per cell before the join, so values are never paired with ranges.
+"""
 
 from __future__ import annotations
 
@@ -8,31 +14,69 @@ from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, Timestam
 
 from loadstone.errors import JobDefinitionError
 from loadstone.functions.columns import column
-from loadstone.functions.range_cells import cells_around, cells_within, largest_shift
 from loadstone.functions.times import epoch_seconds
 
 CELL = ["cell_shift", "cell_index"]
 
-_TOP_SHIFT = "_top_shift"
+_BITS_PER_LEVEL = 4
+_SIBLING_BITS = 2**_BITS_PER_LEVEL - 1
+_TOP_SHIFT = 64 - _BITS_PER_LEVEL
 
 
 def range_cells(ranges: DataFrame, low: str, high: str) -> DataFrame:
-    """Repeat each range for the cells that make it up. Empty or unbounded ranges drop out."""
-    return ranges.select("*", F.inline(cells_within(_as_integer(ranges, low), _as_integer(ranges, high))))
+    """Repeat each inclusive range for the disjoint cells that make it up. Empty or unbounded ones drop out."""
+    start, end = _as_integer(ranges, low), _as_integer(ranges, high)
+    inner_bits = F.expr("shiftleft(1L, cell_shift) - 1")
+    whole_cells = {
+        "_first": _index_of(start) + (start.bitwiseAND(inner_bits) != 0).cast("bigint"),
+        "_last": _index_of(end) - (end.bitwiseAND(inner_bits) != inner_bits).cast("bigint"),
+    }
+    first, last, index = F.col("_first"), F.col("_last"), F.col("cell_index")
+    at_both_ends = F.array_union(
+        F.sequence(first, F.least(last, _last_sibling(first))),
+        F.sequence(F.greatest(first, _first_sibling(last)), last),
+    )
+    in_larger_cell = (_first_sibling(index) >= first) & (_last_sibling(index) <= last)
+    return (
+        _with_shifts(ranges.where(start <= end), _largest_shift(start, end))
+        .withColumns(whole_cells)
+        .where(first <= last)
+        .withColumn("cell_index", F.explode(at_both_ends))
+        .where(~in_larger_cell | (F.col("cell_shift") == _TOP_SHIFT))
+        .drop(*whole_cells)
+    )
 
 
 def value_cells(values: DataFrame, ranges: DataFrame, value: str, low: str, high: str) -> DataFrame:
-    """Repeat each value for the cells around it, up to the largest size that ``ranges`` can use."""
+    """Repeat each value for the cells that hold it, up to the largest size that ``ranges`` can use."""
     if len({_scale(values, value), _scale(ranges, low), _scale(ranges, high)}) > 1:
         raise JobDefinitionError(f"{value}, {low} and {high} must be of one kind to be compared as a range")
     start, end = _as_integer(ranges, low), _as_integer(ranges, high)
-    top_shift = ranges.where(start <= end).agg(F.max(largest_shift(start, end))).scalar()
-    return (
-        values.where(column(value).isNotNull())
-        .withColumn(_TOP_SHIFT, top_shift)
-        .select("*", F.inline(cells_around(_as_integer(values, value), F.col(_TOP_SHIFT))))
-        .drop(_TOP_SHIFT)
-    )
+    largest_used = ranges.where(start <= end).agg(F.max(_largest_shift(start, end))).scalar()
+    known = values.where(column(value).isNotNull()).withColumn("_largest_used", largest_used)
+    cells = _with_shifts(known, F.col("_largest_used")).drop("_largest_used")
+    return cells.withColumn("cell_index", _index_of(_as_integer(values, value)))
+
+
+def _largest_shift(start: Column, end: Column) -> Column:
+    bits = F.length(F.bin(F.try_add(F.try_subtract(end, start), F.lit(1)))) - 1
+    return F.coalesce(bits - bits % _BITS_PER_LEVEL, F.lit(_TOP_SHIFT))
+
+
+def _with_shifts(rows: DataFrame, largest: Column) -> DataFrame:
+    return rows.withColumn("cell_shift", F.explode(F.sequence(F.lit(0), largest, F.lit(_BITS_PER_LEVEL))))
+
+
+def _index_of(value: Column) -> Column:
+    return F.call_function("shiftright", value, F.col("cell_shift"))
+
+
+def _first_sibling(index: Column) -> Column:
+    return index.bitwiseAND(~_SIBLING_BITS)
+
+
+def _last_sibling(index: Column) -> Column:
+    return index.bitwiseOR(_SIBLING_BITS)
 
 
 def _scale(frame: DataFrame, name: str) -> type:

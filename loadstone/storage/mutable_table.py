@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -41,6 +41,16 @@ class Version:
     receipts: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _AffectedFiles:
+    """The files that a merge has to rewrite, all their rows, and the condition as evaluated on them."""
+
+    files: Sequence[str]
+    rows: DataFrame
+    match: Match
+    is_ambiguous: bool
+
+
 class MutableTable:
     """The table ``name`` in ``folder``. It takes any number of readers and one writer at a time.
 
@@ -91,44 +101,44 @@ class MutableTable:
         """Replace each matched row by its source row, and insert the unmatched source rows."""
         base = self._current()
         source = merge.as_source_for(source, base.schema)
-        matches = self._matches_per_file(base, source, match)
-        affected = self._scan(base.schema, matches)
-        if any(count > 1 for count in matches.values()):
-            conflicts = partial(merge.conflicts, affected, source, match)
+        found = self._find(base, source, match)
+        if found.is_ambiguous:
+            conflicts = partial(merge.conflicts, found.rows, source, match)
             raise AmbiguousMergeError(f"several source rows match one row of {self.path}", conflicts)
-        self._rewrite(base, matches, merge.upsert(affected, source, match), receipt)
+        self._rewrite(base, found.files, merge.upsert(found.rows, source, found.match), receipt)
 
     def replace(self, source: DataFrame, match: Match, receipt: Receipt | None = None) -> None:
         """Delete the matched rows and insert every source row, as one change."""
         base = self._current()
         source = merge.as_source_for(source, base.schema)
-        matches = self._matches_per_file(base, source, match)
-        self._rewrite(base, matches, merge.replace(self._scan(base.schema, matches), source, match), receipt)
+        found = self._find(base, source, match)
+        self._rewrite(base, found.files, merge.replace(found.rows, source, found.match), receipt)
 
     def delete(self, source: DataFrame, match: Match, receipt: Receipt | None = None) -> None:
         """Delete every row that matches at least one source row."""
         base = self._current()
-        if matches := self._matches_per_file(base, source, match):
-            self._rewrite(base, matches, merge.delete(self._scan(base.schema, matches), source, match), receipt)
-
-    def _matches_per_file(self, base: Version, source: DataFrame, match: Match) -> dict[str, int]:
-        """Map each file with a matched row to the most source rows that any of its rows matches.
+        found = self._find(base, source, match)
+        if found.files:
+            self._rewrite(base, found.files, merge.delete(found.rows, source, found.match), receipt)
 
-        This reads only the compared columns, and its result is no longer than the file listing.
-        """
+    def _find(self, base: Version, source: DataFrame, match: Match) -> _AffectedFiles:
+        """Find the files with a matched row. This reads only the compared columns and gives one row per file."""
+        rows = self._scan(base.schema, base.parts)
         if not base.parts:
-            return {}
-        rows = self._scan(base.schema, base.parts).withColumn(_FILE, F.col("_metadata.file_path"))
-        per_file = merge.matched_rows(rows, source, match).groupBy(_FILE).agg(F.max(MATCHES))
-        return {path_of_uri(uri): count for uri, count in per_file.collect()}
-
-    def _rewrite(self, base: Version, old_files: Collection[str], rows: DataFrame, receipt: Receipt | None) -> None:
+            return _AffectedFiles([], rows, match, is_ambiguous=False)
+        match = match.evaluated(rows, source)
+        matched = merge.matched_rows(rows.withColumn(_FILE, F.col("_metadata.file_path")), source, match)
+        ambiguous_by_file = dict(matched.groupBy(_FILE).agg(F.max(MATCHES) > 1).collect())
+        files = [path_of_uri(uri) for uri in ambiguous_by_file]
+        return _AffectedFiles(files, self._scan(base.schema, files), match, any(ambiguous_by_file.values()))
+
+    def _rewrite(self, base: Version, old_files: Sequence[str], rows: DataFrame, receipt: Receipt | None) -> None:
         kept = set(self._files_of(base) if old_files else base.parts)
         for path in old_files:
             kept.remove(path)
         self._publish(base, [*sorted(kept), self._store(rows)], receipt)
 
-    def _scan(self, schema: StructType, parts: Collection[str]) -> DataFrame:
+    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
         rows = self._spark.read.schema(schema).parquet(*map(escape_glob, parts))
         # The limit tells the optimizer that there are no rows, so it leaves out any join with them.
         return rows if parts else rows.limit(0)

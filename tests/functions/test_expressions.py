@@ -1,13 +1,10 @@
-"""Run ids, times, file patterns and range cells."""
+"""Run ids, times and file patterns."""
 
 from datetime import datetime
 
 import pytest
-from hypothesis import example, given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadstone.functions.range_cells import cells_within
 from loadstone.functions.run_ids import decode_run_id, format_run_id, new_run_id
 from loadstone.functions.text import matches_glob
 from loadstone.functions.times import epoch_seconds, start_of_hour
@@ -15,8 +12,6 @@ from loadstone.session import session_settings
 from loadstone.storage.filesystem import FileSystem
 from tests.support import evaluate
 
-LEAST, GREATEST = -(2**63), 2**63 - 1
-
 
 def test_run_ids_decode_to_what_they_were_made_from(spark):
     starts = [(datetime(2020, 12, 31, 23, 59, 59), 4_194_304), (datetime(2022, 1, 1), 7)]
@@ -48,17 +43,3 @@ def test_globs_match_as_they_do_on_the_file_system(spark, tmp_path, glob):
         (tmp_path / name).touch()
     on_disk = {path.rpartition("/")[2] for path in FileSystem(spark).glob(str(tmp_path), glob)}
     assert evaluate(spark, names, lambda name: matches_glob(name, glob)) == {name: name in on_disk for name in names}
-
-
-@given(st.lists(st.tuples(*[st.integers(LEAST, GREATEST) | st.integers(-300, 300)] * 2), min_size=50, max_size=100))
-@example([(LEAST, GREATEST), (LEAST, LEAST), (GREATEST, GREATEST), (0, GREATEST), (LEAST, -1)])
-@example([(0, 15), (1, 16), (3, 2)])
-def test_cells_tile_a_range_exactly(spark, ranges):
-    frame = spark.createDataFrame(ranges, "low BIGINT, high BIGINT")
-    for low, high, cells in frame.withColumn("cells", cells_within(frame.low, frame.high)).collect():
-        if low > high:
-            assert cells is None
-            continue
-        spans = sorted((index << shift, (index + 1) << shift) for shift, index in cells)
-        assert [low, *(end for _, end in spans)] == [*(start for start, _ in spans), high + 1]
-        assert len(cells) <= 30 * 16
