@@ -1,6 +1,17 @@
 """Loadstone: declared batch loads, staging and change-data mirrors on Spark."""
 
-from loadstone.plans import Extensions, Input, Job, OperatorStep, Output, PythonStep, SqlStep, run_job, run_job_file
+from loadstone.plans import (
+    Extensions,
+    Input,
+    Job,
+    OperatorStep,
+    Output,
+    PythonStep,
+    SqlStep,
+    compute_tables,
+    run_job,
+    run_job_file,
+)
 from loadstone.session import build_session
 from loadstone.sources import CatalogSource, DeltaSource, FileSource, FrameSource, MutableSource, Source
 from loadstone.storage.mutable_table import MutableTable
@@ -27,6 +38,7 @@ __all__ = [
     "SqlStep",
     "Target",
     "build_session",
+    "compute_tables",
     "run_job",
     "run_job_file",
 ]

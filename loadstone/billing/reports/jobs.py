@@ -12,7 +12,7 @@ from loadstone.billing.model import BUSINESS_DAY, CHANGE_TIME, DEVICE_KEY
 from loadstone.billing.sandbox import snapshot_source
 from loadstone.operators.ranges import range_cells, value_cells
 from loadstone.operators.skew import cut_hot_keys, spread
-from loadstone.plans import Input, Job, OperatorStep, SqlStep, Step, run_job
+from loadstone.plans import Input, Job, OperatorStep, SqlStep, Step, compute_tables
 from loadstone.storage.scratch import materialize
 
 
@@ -190,7 +190,7 @@ def _report(
     **parameters: object,
 ) -> DataFrame:
     inputs = [Input(table, snapshot_source(data_dir, table)) for table in tables]
-    return run_job(spark, Job(name, inputs, [*before, _sql_step(name)], parameters=parameters)).tables[name]
+    return compute_tables(spark, Job(name, inputs, [*before, _sql_step(name)], parameters=parameters))[name]
 
 
 def _sql_step(name: str) -> SqlStep:

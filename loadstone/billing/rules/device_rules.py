@@ -18,7 +18,7 @@ SERVICE_YEAR_COLUMNS = "row_num BIGINT, service_year INT, first_day DATE, last_d
 
 
 def serial_verdict(digits: pa.Array) -> pa.Array:
-    """Judge digit strings as 'missing', 'bad_length', 'bad_check' (by the Luhn rule) or 'valid'."""
+    """Classify digit strings as 'missing', 'bad_length', 'bad_check' (by the Luhn rule) or 'valid'."""
     has_length = pc.fill_null(pc.equal(pc.binary_length(digits), SIM_SERIAL_DIGITS), False)
     serials = pc.if_else(has_length, digits, "0" * SIM_SERIAL_DIGITS).to_numpy(zero_copy_only=False)
     values = serials.astype(f"S{SIM_SERIAL_DIGITS}").view(np.uint8).reshape(-1, SIM_SERIAL_DIGITS) - ord("0")

@@ -13,24 +13,26 @@ from loadstone.billing.rules import device_rules
 from loadstone.billing.rules.churn import score_contracts
 from loadstone.billing.sandbox import Sandbox, snapshot_source
 from loadstone.functions.text import ascii_digits
-from loadstone.plans import Input, Job, Output, PythonStep, run_job
+from loadstone.plans import Input, Job, Output, PythonStep, compute_tables, run_job
 from loadstone.plans.job import Tables
 from loadstone.targets import MutableTarget
 
 
 def validate_sim_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the length and the check digit of every change's SIM serial."""
-    return _run(spark, data_dir, "device_changes", PythonStep("serials", _judge_serials))
+    return _apply_step(spark, data_dir, "device_changes", PythonStep("serials", _check_serials))
 
 
 def contract_service_spells(spark: SparkSession, data_dir: str, before: date = BUSINESS_DAY) -> DataFrame:
     """Count the days and the unbroken spells in which each contract had any device in service."""
-    return _run(spark, data_dir, "device_mirror", PythonStep("spells", partial(_aggregate_spells, before=before)))
+    step = PythonStep("spells", partial(_aggregate_spells, before=before))
+    return _apply_step(spark, data_dir, "device_mirror", step)
 
 
 def service_days_per_year(spark: SparkSession, data_dir: str, before: date = BUSINESS_DAY) -> DataFrame:
     """Split each mirror row's time in service by calendar year."""
-    return _run(spark, data_dir, "device_mirror", PythonStep("years", partial(_split_by_year, before=before)))
+    step = PythonStep("years", partial(_split_by_year, before=before))
+    return _apply_step(spark, data_dir, "device_mirror", step)
 
 
 def score_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +40,17 @@ def score_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     step = PythonStep("scores", lambda _, tables: score_contracts(tables["service_contracts"]))
     output = Output(step.name, MutableTarget(sandbox.table_folder, "churn_scores", "overwrite"))
-    _run(spark, data_dir, "service_contracts", step, output)
+    contracts = Input("service_contracts", snapshot_source(data_dir, "service_contracts"))
+    run_job(spark, Job("score_churn_risk", [contracts], [step], [output]))
     return sandbox.mutable_table("churn_scores").read()
 
 
-def _run(spark: SparkSession, data_dir: str, table: str, step: PythonStep, *outputs: Output) -> DataFrame:
-    job = Job(step.name, [Input(table, snapshot_source(data_dir, table))], [step], outputs)
-    return run_job(spark, job).tables[step.name]
+def _apply_step(spark: SparkSession, data_dir: str, table: str, step: PythonStep) -> DataFrame:
+    job = Job(step.name, [Input(table, snapshot_source(data_dir, table))], [step])
+    return compute_tables(spark, job)[step.name]
 
 
-def _judge_serials(spark: SparkSession, tables: Tables) -> DataFrame:
+def _check_serials(spark: SparkSession, tables: Tables) -> DataFrame:
     verdict = F.arrow_udf(device_rules.serial_verdict, "string")
     return (
         tables["device_changes"]

@@ -17,7 +17,7 @@ from loadstone.billing.transfers.fixed_width import Field, FixedWidthSource, Fix
 from loadstone.errors import TargetExistsError
 from loadstone.operators.loads import is_last_load
 from loadstone.operators.transforms import labelled_union
-from loadstone.plans import Input, Job, Output, SqlStep, run_job
+from loadstone.plans import Input, Job, Output, SqlStep, compute_tables, run_job
 from loadstone.sources import CatalogSource, FileSource, FrameSource, MutableSource, Source
 from loadstone.storage.filesystem import FileSystem, join
 from loadstone.targets import LOSSLESS_CSV, CatalogTarget, FileTarget, MutableTarget, Target
@@ -50,7 +50,7 @@ def copy_between_stores(spark: SparkSession, data_dir: str) -> DataFrame:
             Output("changes", FileTarget(changes.folder, mode="overwrite"), RUN_ID_COLUMN),
         ],
     )
-    run_id = run_job(spark, job, FIRST_RUN).run_id
+    run_id = run_job(spark, job, FIRST_RUN)
     copies = {"billing_accounts": accounts, "service_contracts": contracts, "device_changes": changes}
     measured = {name: _measure_copy(copy.read(spark), run_id) for name, copy in copies.items()}
     return labelled_union("table_name", measured)
@@ -101,7 +101,7 @@ def read_catalog_two_ways(spark: SparkSession, data_dir: str) -> DataFrame:
         GROUP BY source_name, co_id
     """
     inputs = [Input("by_query", by_query), Input("by_table", replace(by_query, table="device_changes"))]
-    return run_job(spark, Job("read_catalog", inputs, [SqlStep("summary", summary)])).tables["summary"]
+    return compute_tables(spark, Job("read_catalog", inputs, [SqlStep("summary", summary)]))["summary"]
 
 
 def export_accounts_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def _export(rows: DataFrame, target: Target, run_id_column: str | None = None, r
 
 
 def _import(spark: SparkSession, source: Source) -> DataFrame:
-    return run_job(spark, Job("import", [Input("rows", source)])).tables["rows"]
+    return compute_tables(spark, Job("import", [Input("rows", source)]))["rows"]
 
 
 def _measure_copy(copy: DataFrame, run_id: str) -> DataFrame:

@@ -10,7 +10,7 @@ from loadstone.functions.columns import Names
 from loadstone.operators.matching import OnKeys
 from loadstone.operators.timelines import value_periods
 from loadstone.storage.mutable_table import MutableTable
-from loadstone.storage.scratch import materialize
+from loadstone.storage.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -32,4 +32,5 @@ class History:
         the changes that the period had absorbed. That is why ``all_changes`` is needed too.
         """
         periods = value_periods(all_changes, self.keys, self.change_time, self.value, for_keys_in=new_changes)
-        self.table.replace(materialize(periods), OnKeys(self.keys))
+        with scratch_scope(all_changes.sparkSession):
+            self.table.replace(materialize(periods), OnKeys(self.keys))

@@ -78,5 +78,5 @@ def backfill_mirror(
     run_ids = {}
     for day in load_dates(CatalogSource(staging_database, staging_table).read(spark), load_column):
         job = refresh_job(mirror, staging_database, staging_table, change_filter=f"{quote(load_column)} = DATE '{day}'")
-        run_ids[day] = run_job(spark, job, run_id_for(day) if run_id_for else None).run_id
+        run_ids[day] = run_job(spark, job, run_id_for(day) if run_id_for else None)
     return run_ids

@@ -114,7 +114,7 @@ def _pass_totals_up(state: DataFrame, measures: list[str]) -> DataFrame:
         .agg(
             *(F.max(F.when(is_own_row, F.col(name))).alias(name) for name in ("_up", "_label", "_relabelled")),
             (F.max("_jump") == _JUMPS_PER_PASS).alias("_reached"),
-            *(F.try_sum(column(name)).alias(name) for name in measures),
+            *(F.sum(column(name)).alias(name) for name in measures),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import Names, column, name_list, none_null, other_columns, quote
-from loadstone.operators.skew import PIECE, cut_hot_keys, link_pieces, hide_partitioning
+from loadstone.operators.skew import PIECE, cut_hot_keys, hide_partitioning, link_pieces
 
 _START = Window.unboundedPreceding
 

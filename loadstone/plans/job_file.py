@@ -31,7 +31,7 @@ from loadstone.operators import (
     timelines,
 )
 from loadstone.plans.job import Input, Job, OperatorStep, Output, SqlStep, Step
-from loadstone.plans.runner import JobResult, run_job
+from loadstone.plans.runner import run_job
 from loadstone.sources import CatalogSource, DeltaSource, FileSource, MutableSource, Source
 from loadstone.storage.filesystem import FileSystem
 from loadstone.storage.scratch import materialize
@@ -92,8 +92,8 @@ def run_job_file(
     extensions: Extensions | None = None,
     run_id: str | None = None,
     restart_folder: str | None = None,
-) -> JobResult:
-    """Run a job file with ``NAME=VALUE`` parameters.
+) -> str:
+    """Run a job file with ``NAME=VALUE`` parameters, and return the run id.
 
     These override the ``parameter_files`` (JSON objects, of which later ones win), and those the job
     file's defaults. A path given as text may lie on any file system that the session can reach.

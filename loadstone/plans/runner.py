@@ -4,33 +4,25 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.errors import JobDefinitionError
 from loadstone.functions.run_ids import new_run_id
 from loadstone.operators.transforms import stamp
-from loadstone.plans.job import CACHE_LEVELS, Job, Output, Tables
+from loadstone.plans.job import CACHE_LEVELS, Input, Job, Output, Step, Tables
 from loadstone.plans.journal import Journal
 from loadstone.plans.views import borrowed_views
 from loadstone.storage.filesystem import is_within, path_of_uri
-from loadstone.storage.scratch import materialize
+from loadstone.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class JobResult:
-    """The id of a run and its named tables, which are still lazy unless they had to be stored."""
-
-    run_id: str
-    tables: Tables
-
-
-def run_job(spark: SparkSession, job: Job, run_id: str | None = None, restart_folder: str | None = None) -> JobResult:
-    """Run ``job`` under one run id, a new one by default.
+def run_job(spark: SparkSession, job: Job, run_id: str | None = None, restart_folder: str | None = None) -> str:
+    """Run ``job`` under one run id, a new one by default, and return that id.
 
     Every output sees the inputs as they were before the first write, even if the job writes to
     something that it reads. The outputs are not one transaction; with a ``restart_folder``, a run
@@ -38,84 +30,94 @@ def run_job(spark: SparkSession, job: Job, run_id: str | None = None, restart_fo
     """
     run_id = run_id or new_run_id()
     log.info("job %s: run %s starts", job.name, run_id)
-    with ExitStack() as cleanup:
-        run = _Run(spark, job, run_id, cleanup)
+    with scratch_scope(spark), ExitStack() as caches:
         if restart_folder:
-            run.complete(Journal(spark, restart_folder, job.name, run_id))
+            _complete_run(spark, job, run_id, caches, Journal(spark, restart_folder, job.name, run_id))
         else:
-            run.compute()
-            run.store_unstable_results()
-            run.write()
-    return JobResult(run_id, run.tables)
-
-
-class _Run:
-    def __init__(self, spark: SparkSession, job: Job, run_id: str, cleanup: ExitStack):
-        self.tables: dict[str, DataFrame] = {}
-        self._spark = spark
-        self._job = job
-        self._run_id = run_id
-        self._cleanup = cleanup
-        self._changed_folders = [output.target.changed_folder(spark) for output in job.outputs]
-        self._first_disturbed_output = len(job.outputs)
-
-    def compute(self) -> None:
-        for entry in self._job.inputs:
-            self._define(entry.name, entry.source.read(self._spark), entry.cache)
-        if not self._job.steps:
-            return
-        with borrowed_views(self._spark) as define_view:
-            for name, frame in self.tables.items():
-                define_view(name, frame)
-            for step in self._job.steps:
-                self._define(step.name, step.compute(self._spark, dict(self.tables), self._job.parameters), step.cache)
-                define_view(step.name, self.tables[step.name])
-
-    def store_unstable_results(self) -> None:
-        """Store each result that could otherwise differ between its readers, or lose its input."""
-        outputs = self._job.outputs
-        readings = Counter(output.name for output in outputs)
-        readings.update(output.name for output in outputs if output.target.rereads_rows)
-        repeatable = {step.name: step.repeatable for step in self._job.steps}
-        disturbed = {output.name for output in outputs[self._first_disturbed_output :]}
-        for name, count in readings.items():
-            if name in disturbed or (count > 1 and not repeatable.get(name, True)):
-                self.tables[name] = materialize(self.tables[name])
-
-    def write(self) -> None:
-        for output in self._job.outputs:
-            output.target.write(self._rows_for(output))
-
-    def complete(self, journal: Journal) -> None:
-        """Do whatever part of the run the journal does not record as done."""
-        if not journal.has_results():
-            self.compute()
-            journal.store_results({output.name: self.tables[output.name] for output in self._job.outputs})
-        self.tables = journal.results()
-        for position, output in enumerate(self._job.outputs, start=1):
-            if not journal.is_written(position):
-                output.target.write_once(self._rows_for(output), (f"{self._job.name}/{position}", self._run_id))
-                journal.mark_written(position)
-
-    def _rows_for(self, output: Output) -> DataFrame:
-        log.info("job %s: writing %s to a %s", self._job.name, output.name, type(output.target).__name__)
-        rows = self.tables[output.name]
-        return rows.transform(stamp(output.run_id_column, self._run_id)) if output.run_id_column else rows
-
-    def _define(self, name: str, frame: DataFrame, cache: str | None) -> None:
+            results = _stable_results(spark, job, caches)
+            for output in job.outputs:
+                output.target.write(_rows_for(output, results, run_id))
+    return run_id
+
+
+def compute_tables(spark: SparkSession, job: Job) -> Tables:
+    """Return all named tables of ``job`` as lazy frames, without writing any of its outputs."""
+    with ExitStack() as caches:
+        return _compute(spark, job, caches)
+
+
+def _compute(
+    spark: SparkSession, job: Job, caches: ExitStack, watch: Callable[[DataFrame], None] | None = None
+) -> Tables:
+    tables = {}
+
+    def define(entry: Input | Step, frame: DataFrame) -> None:
         if not isinstance(frame, DataFrame):
-            raise JobDefinitionError(f"{name} must be a DataFrame, not {type(frame).__name__}")
-        self._note_files_read(frame)
-        if cache and not frame.is_cached:
-            frame.persist(CACHE_LEVELS[cache])
-            self._cleanup.callback(frame.unpersist)
-        self.tables[name] = frame
-
-    def _note_files_read(self, frame: DataFrame) -> None:
-        """Find the first output that changes files which ``frame`` reads."""
-        undisturbed = self._changed_folders[: self._first_disturbed_output]
-        files = [path_of_uri(uri) for uri in frame.inputFiles()] if any(undisturbed) else []
-        for position, folder in enumerate(undisturbed):
-            if folder and any(is_within(file, folder) for file in files):
-                self._first_disturbed_output = position
+            raise JobDefinitionError(f"{entry.name} must be a DataFrame, not {type(frame).__name__}")
+        if watch:
+            watch(frame)
+        if entry.cache and not frame.is_cached:
+            caches.callback(frame.persist(CACHE_LEVELS[entry.cache]).unpersist)
+        tables[entry.name] = frame
+
+    for entry in job.inputs:
+        define(entry, entry.source.read(spark))
+    if job.steps:
+        with borrowed_views(spark) as define_view:
+            for name, frame in tables.items():
+                define_view(name, frame)
+            for step in job.steps:
+                define(step, step.compute(spark, dict(tables), job.parameters))
+                define_view(step.name, tables[step.name])
+    return tables
+
+
+def _stable_results(spark: SparkSession, job: Job, caches: ExitStack) -> Tables:
+    """Compute the results, storing each that could otherwise differ between its readers or lose its input."""
+    feedback = _Feedback([output.target.changed_folder(spark) for output in job.outputs])
+    tables = _compute(spark, job, caches, feedback.watch)
+
+    readings = Counter(output.name for output in job.outputs)
+    readings.update(output.name for output in job.outputs if output.target.rereads_rows)
+    repeatable = {step.name: step.repeatable for step in job.steps}
+    unstable = {name for name, count in readings.items() if count > 1 and not repeatable.get(name, True)}
+    unstable |= {output.name for output in job.outputs[feedback.n_harmless_outputs :]}
+    return {name: materialize(tables[name]) if name in unstable else tables[name] for name in readings}
+
+
+def _complete_run(spark: SparkSession, job: Job, run_id: str, caches: ExitStack, journal: Journal) -> None:
+    """Do whatever part of the run the journal does not record as done."""
+    if not journal.has_results():
+        tables = _compute(spark, job, caches)
+        journal.store_results({output.name: tables[output.name] for output in job.outputs})
+    results = journal.results()
+    for position, output in enumerate(job.outputs, start=1):
+        if not journal.is_written(position):
+            output.target.write_once(_rows_for(output, results, run_id), (f"{job.name}/{position}", run_id))
+            journal.mark_written(position)
+
+
+def _rows_for(output: Output, results: Tables, run_id: str) -> DataFrame:
+    log.info("run %s: writing %s to a %s", run_id, output.name, type(output.target).__name__)
+    rows = results[output.name]
+    return rows.transform(stamp(output.run_id_column, run_id)) if output.run_id_column else rows
+
+
+class _Feedback:
+    """Counts the outputs before the first one that changes files which the job reads."""
+
+    def __init__(self, changed_folders: list[str | None]):
+        self._changed_folders = changed_folders
+        self.n_harmless_outputs = len(changed_folders)
+
+    def watch(self, frame: DataFrame) -> None:
+        """Take note of a frame before it is cached, which would hide its files."""
+        folders = self._changed_folders[: self.n_harmless_outputs]
+        if not any(folders):
+            return
+        files = [path_of_uri(uri) for uri in frame.inputFiles()]
+        for position, folder in enumerate(folders):
+            # A frame without files, such as that of an empty table, could be reading any folder.
+            if folder and (not files or any(is_within(file, folder) for file in files)):
+                self.n_harmless_outputs = position
                 return

@@ -59,7 +59,7 @@ def audit_files(lines: DataFrame, entries: Sequence[ManifestEntry], schemas: Sch
     )
 
 
-def judge_records(lines: DataFrame, schema: StructType, formats: TimeFormats = EXTRACT_FORMATS) -> DataFrame:
+def check_records(lines: DataFrame, schema: StructType, formats: TimeFormats = EXTRACT_FORMATS) -> DataFrame:
     """Return the records among ``lines`` with their typed ``record``, a ``reason`` and a ``bad_column``.
 
     The reason is 'short' or 'long' for a wrong number of fields, 'malformed' if the field
@@ -95,10 +95,10 @@ def stage_with_quarantine(
     inputs, outputs, rejected = [], [], {}
     for entry in entries:
         own_lines = lines.where(matches_glob(F.col("file_name"), entry.pattern))
-        judged = judge_records(own_lines, schemas[entry.schema_file], formats)
-        inputs.append(Input(entry.table, FrameSource(judged.where("reason IS NULL").select("record.*"))))
+        checked = check_records(own_lines, schemas[entry.schema_file], formats)
+        inputs.append(Input(entry.table, FrameSource(checked.where("reason IS NULL").select("record.*"))))
         outputs.append(Output(entry.table, CatalogTarget(database, entry.table, "overwrite"), RUN_ID_COLUMN))
-        rejected[entry.table] = judged.where("reason IS NOT NULL").drop("record")
+        rejected[entry.table] = checked.where("reason IS NOT NULL").drop("record")
     if rejected:
         inputs.append(Input(quarantine_table, FrameSource(labelled_union("table_name", rejected))))
         outputs.append(Output(quarantine_table, CatalogTarget(database, quarantine_table, "overwrite")))

@@ -94,12 +94,10 @@ class FileSystem:
 
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
-        """Create a uniquely named folder that is removed when the block ends."""
+        """Create a uniquely named folder and remove it after the block. After a failure it stays for inspection."""
         system, created = self._new_folder(parent, prefix)
-        try:
-            yield self.qualify(created.toString())
-        finally:
-            system.delete(created, True)
+        yield self.qualify(created.toString())
+        system.delete(created, True)
 
     def _new_folder(self, parent: str, prefix: str):
         system, created = self._locate(join(parent, f"{prefix}-{uuid.uuid4().hex}"))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from loadstone.storage.filesystem import FileSystem, escape_glob, join
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -22,25 +24,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return join(_own_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table, and return a scan of that table.
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table, and return a scan of it in ``spark`` or its own session.
 
     Unlike a cache, the result cannot change when an executor is lost or an input is rewritten.
-    Later plans also know its true size and read only the columns they need.
+    Later plans also know its true size and read only the columns they need. It lasts as long as the
+    enclosing ``scratch_scope``, or else the application.
     """
-    return _store(frame, scratch_path(frame.sparkSession, "rows"), frame.sparkSession)
+    spark = spark or frame.sparkSession
+    path = join(_scope_folder.get() or _own_folder(spark), f"rows-{uuid.uuid4().hex}")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(escape_glob(path))
 
 
 @contextmanager
-def materialized(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read in ``spark`` and kept only for the block, as an endless stream needs."""
-    with FileSystem(spark).temporary_folder(_own_folder(spark), "batch") as folder:
-        yield _store(frame, join(folder, "rows"), spark)
-
-
-def _store(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(escape_glob(path))
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the space of whatever the block materializes, once the block has succeeded."""
+    with FileSystem(spark).temporary_folder(_own_folder(spark), "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def _own_folder(spark: SparkSession) -> str:

@@ -1,4 +1,8 @@
-"""Streaming loads. None has a watermark, because in a change feed no row is too late to count."""
+"""Streaming loads. None has a watermark, because in a change feed no row is too late to count.
+
+Where a table and its batches both hold one row per key, replacing by key is an upsert, and a cheaper
+one, as no repeated target rows have to be looked for.
+"""
 
 from __future__ import annotations
 
@@ -71,7 +75,7 @@ def upsert_latest(
         contested = table.read(batch.sparkSession).join(batch.select(*map(quote, keys)).distinct(), keys, "left_semi")
         return newer_than_stored(best_per_key(batch, keys, change_time), contested, keys, preference)
 
-    target = MutableTarget(table.folder, table.table, "upsert", keys=keys)
+    target = MutableTarget(table.folder, table.table, "replace", keys=keys)
     return write_stream(changes, target, progress_folder, prepare=improvements, interval=interval)
 
 
@@ -101,5 +105,5 @@ def maintain_summary(
     summary: DataFrame, groups: Names, table: MutableSource, progress_folder: str, *, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate, by upserting the ``groups`` that each batch changes."""
-    target = MutableTarget(table.folder, table.table, "upsert", keys=groups, null_safe=True)
+    target = MutableTarget(table.folder, table.table, "replace", keys=groups, null_safe=True)
     return write_stream(summary, target, progress_folder, interval=interval)

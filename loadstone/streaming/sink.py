@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.operators.transforms import Transform
 from loadstone.storage.mutable_table import MutableTable
-from loadstone.storage.scratch import materialized
+from loadstone.storage.scratch import materialize, scratch_scope
 from loadstone.targets import MutableTarget
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -40,10 +38,10 @@ def write_stream(
             # The batch must still run in full, because that is what commits the query's state.
             batch.write.format("noop").mode("overwrite").save()
             return
-        rows = batch.transform(prepare) if prepare else batch
-        # Merges run in the caller's session, as Spark turns adaptive execution off in a stateful query's.
-        with materialized(rows, spark) if target.rereads_rows else nullcontext(rows) as stable_rows:
-            target.write_once(stable_rows, receipt)
+        with scratch_scope(spark):
+            rows = batch.transform(prepare) if prepare else batch
+            # Merges run in the caller's session, as Spark turns adaptive execution off in a stateful query's.
+            target.write_once(materialize(rows, spark) if target.rereads_rows else rows, receipt)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)

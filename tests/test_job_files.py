@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from loadstone.billing.transfers.fixed_width import FIXED_WIDTH
 from loadstone.cli import main
 from loadstone.errors import JobDefinitionError
-from loadstone.plans import Extensions, parse_assignments, parse_job, run_job
+from loadstone.plans import Extensions, compute_tables, parse_assignments, parse_job, run_job
 from tests.support import rows_of
 
 ONE_ROW = {"name": "t", "sql": "SELECT 1 AS n"}
@@ -23,12 +23,12 @@ def job_text(**sections):
 )
 def test_values_reach_sql_character_for_character(spark, value):
     job = parse_job(job_text(steps=[{"name": "t", "sql": ["SELECT", ":LABEL"]}]), parse_assignments([f"LABEL={value}"]))
-    assert rows_of(run_job(spark, job).tables["t"]) == [(value,)]
+    assert rows_of(compute_tables(spark, job)["t"]) == [(value,)]
 
 
 def test_values_reach_a_source_query(spark):
     job = parse_job(job_text(inputs=[{"name": "t", "kind": "catalog", "query": "SELECT :LABEL"}]), {"LABEL": "it's"})
-    assert rows_of(run_job(spark, job).tables["t"]) == [("it's",)]
+    assert rows_of(compute_tables(spark, job)["t"]) == [("it's",)]
 
 
 def test_placeholders_are_filled_once_and_override_defaults():
@@ -86,7 +86,7 @@ def test_a_file_can_use_the_callers_own_kinds_and_operators(spark, tmp_path):
     extensions = Extensions(FIXED_WIDTH.sources, operators={"twice": lambda rows: rows.union(rows)})
     text = job_text(inputs=[files], steps=[{"name": "u", "operator": "twice", "inputs": ["t"]}])
     job = parse_job(text, extensions=extensions)
-    assert rows_of(run_job(spark, job).tables["u"]) == [(1,), (1,)]
+    assert rows_of(compute_tables(spark, job)["u"]) == [(1,), (1,)]
 
 
 def test_the_command_line_layers_parameters(spark, tmp_path, capsys):

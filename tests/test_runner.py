@@ -21,6 +21,7 @@ from loadstone import (
     PythonStep,
     SqlStep,
     Target,
+    compute_tables,
     run_job,
 )
 from loadstone.errors import JobDefinitionError
@@ -66,7 +67,7 @@ def test_sql_and_python_steps_see_each_other_and_may_rebind_names(spark):
         PythonStep("total", lambda session, _: session.sql("SELECT sum(id) FROM doubled")),
     ]
     job = Job("mixed", [Input("numbers", FrameSource(spark.range(5)))], steps, parameters={"LEAST": 3})
-    assert rows_of(run_job(spark, job).tables["total"]) == [(14,)]
+    assert rows_of(compute_tables(spark, job)["total"]) == [(14,)]
 
 
 def test_a_run_leaves_the_sessions_views_as_they_were(spark):
@@ -80,7 +81,7 @@ def test_a_run_leaves_the_sessions_views_as_they_were(spark):
 def test_jobs_in_different_threads_may_use_the_same_names(spark):
     def run(number):
         steps = [SqlStep("t", f"SELECT {number} AS n"), *[SqlStep("t", "SELECT * FROM t")] * 5]
-        return run_job(spark, Job("threaded", steps=steps)).tables["t"].first().n
+        return compute_tables(spark, Job("threaded", steps=steps))["t"].first().n
 
     with ThreadPoolExecutor(6) as pool:
         assert list(pool.map(run, range(6))) == list(range(6))
@@ -96,7 +97,7 @@ def test_the_callers_own_cache_outlives_the_run(spark):
 def test_one_run_id_is_stamped_only_where_asked(spark):
     recorder = Recorder()
     outputs = [Output("t", recorder, "added"), Output("t", recorder), Output("t", recorder, "RUN")]
-    run_id = run_job(spark, Job("stamps", steps=[SqlStep("t", "SELECT 'old' AS run, 1 AS n")], outputs=outputs)).run_id
+    run_id = run_job(spark, Job("stamps", steps=[SqlStep("t", "SELECT 'old' AS run, 1 AS n")], outputs=outputs))
     assert recorder.writes == [[("old", 1, run_id)], [("old", 1)], [(run_id, 1)]]
 
 
@@ -114,6 +115,15 @@ def test_later_outputs_do_not_see_what_earlier_ones_wrote(spark, store, cache):
     assert source.read(spark).count() == 4
 
 
+def test_a_table_that_starts_empty_is_also_read_as_it_was(spark, database):
+    spark.sql(f"CREATE TABLE {database}.t (id BIGINT, part INT) USING parquet PARTITIONED BY (part)")
+    recorder = Recorder()
+    outputs = [Output("new", CatalogTarget(database, "t", "append", partition_by="part")), Output("stored", recorder)]
+    steps = [SqlStep("new", "SELECT 1L AS id, 1 AS part")]
+    run_job(spark, Job("feedback", [Input("stored", CatalogSource(database, "t"))], steps, outputs))
+    assert recorder.writes == [[]]
+
+
 def test_a_job_can_overwrite_its_own_input(spark, store):
     source, target = store
     transforms = [derive_column("id", "id + 1"), derive_column("id", "id * 2")]

@@ -1,12 +1,13 @@
 """Where intermediate results are kept."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadstone.errors import LoadstoneError
-from loadstone.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
+from loadstone.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, scratch_scope
 from tests.support import rows_of
 
 
@@ -28,3 +29,15 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark):
 def test_materialized_rows_no_longer_vary(spark):
     stored = materialize(spark.range(5).withColumn("now", F.current_timestamp()))
     assert rows_of(stored.select("*")) == rows_of(stored.select("*"))
+
+
+def test_a_scope_gives_back_only_its_own_space(spark):
+    def stored_file():
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    with scratch_scope(spark):
+        outer = stored_file()
+        with scratch_scope(spark):
+            inner = stored_file()
+        assert (outer.exists(), inner.exists()) == (True, False)
+    assert (outer.exists(), stored_file().exists()) == (False, True)
