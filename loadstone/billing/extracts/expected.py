@@ -105,6 +105,8 @@ LANDED_FILES = rf"""
     QUALIFY row_number() OVER (PARTITION BY f.load_date, f.file_name ORDER BY m.entry_no) = 1
 """
 
+LANDED_LINES = "SELECT load_date, file_name, line_no, line_text FROM extract_lines"
+
 MIRROR_AFTER_DAILY_LOAD = mirror_after(numbered_batch(best_rows(f"({STAGED_DEVICES})"), SECOND_RUN))
 
 ORDER_OBJECTS = r"""

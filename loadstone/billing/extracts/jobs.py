@@ -16,8 +16,9 @@ from loadstone.mirror import refresh_job
 from loadstone.operators.transforms import labelled_union
 from loadstone.plans import packaged_job, run_job
 from loadstone.sources import CatalogSource, FileSource
-from loadstone.staging import audit_files, stage_history, stage_with_quarantine
-from loadstone.staging.loader import DATE_FOLDERS, DEFAULT_LAYOUT, EXTRACT_FORMATS
+from loadstone.staging import audit_files, read_lines, restore_files, stage_history, stage_with_quarantine
+from loadstone.staging.folders import DATE_FOLDERS
+from loadstone.staging.loader import DEFAULT_LAYOUT, EXTRACT_FORMATS
 
 DEVICE_FILES = "DEVICES_*"
 DEVICE_SCHEMA = "devices.json"
@@ -73,6 +74,13 @@ def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(landing.snapshot("extract_lines"), landing.entries, landing.schemas)
 
 
+def number_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed CSV files line by line with their line numbers, as the audit and the quarantine need."""
+    landing = Landing(spark, data_dir)
+    restore_files(landing.snapshot("extract_lines"), landing.data_folder, header=False)
+    return read_lines(spark, landing.data_folder, header=False)
+
+
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the nested order feed into two tables, and return the one of ordered services."""
     landing = Landing(spark, data_dir)

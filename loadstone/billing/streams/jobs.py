@@ -22,7 +22,7 @@ from loadstone.functions.times import start_of_hour
 from loadstone.operators.latest import best_per_key
 from loadstone.operators.loads import is_last_load, load_dates
 from loadstone.sources import MutableSource
-from loadstone.staging.loader import DATE_FOLDERS
+from loadstone.staging.folders import DATE_FOLDERS
 from loadstone.storage.filesystem import FileSystem, escape_glob
 from loadstone.streaming import append_unseen, maintain_summary, stage_arriving_files, upsert_latest
 from loadstone.targets import FileTarget

@@ -1,5 +1,6 @@
 """Staging: from landed extract files to typed, stamped catalog tables."""
 
+from loadstone.staging.archive import read_lines, restore_files
 from loadstone.staging.loader import ExtractLayout, stage_history, stage_load_date
 from loadstone.staging.manifest import ManifestEntry, parse_manifest, read_manifest
 from loadstone.staging.validation import audit_files, stage_with_quarantine, staged_table_summary
@@ -9,7 +10,9 @@ __all__ = [
     "ManifestEntry",
     "audit_files",
     "parse_manifest",
+    "read_lines",
     "read_manifest",
+    "restore_files",
     "stage_history",
     "stage_load_date",
     "stage_with_quarantine",

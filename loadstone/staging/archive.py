@@ -1,7 +1,8 @@
-"""Restoring landing folders from a line archive, so that past loads can be staged again.
+"""Between landing folders and a line archive, in both directions.
 
 A line archive is a table with one row per line of every landed file: ``load_date``, ``file_name``,
-``line_no`` (from 1) and ``line_text``.
+``line_no`` (from 1) and ``line_text``. Deliveries are checked in that form, and past loads can be
+restored from it and staged again.
 """
 
 from __future__ import annotations
@@ -9,21 +10,53 @@ from __future__ import annotations
 from collections import defaultdict
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions.text import is_blank
-from loadstone.storage.filesystem import FileSystem, join
+from loadstone.staging.folders import DATE_FOLDERS, delivery_of
+from loadstone.storage.filesystem import FileSystem, escape_glob, join
+from loadstone.storage.scratch import materialize
 
 FILE = ["load_date", "file_name"]
 LINE_COLUMNS = [*FILE, "line_no", "line_text"]
 
 
+def read_lines(spark: SparkSession, data_folder: str, *, header: bool, dates: str = DATE_FOLDERS) -> DataFrame:
+    """Return the line archive of the folders that match ``dates``.
+
+    Spark reads a large file in many blocks at once. A line's number is its position in its block
+    plus the lines of the blocks before. With ``header``, the later parts of a delivery are taken to
+    repeat its first line, and that repeat is left out.
+    """
+    block = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(join(escape_glob(data_folder), dates, "*")).select(
+            *(f"_metadata.{name}" for name in block), F.monotonically_increasing_id().alias("position"), "value"
+        )
+    )
+    in_order = Window.partitionBy(*FILE).orderBy(*block)
+    repeats_header = F.lit(header) & (F.col("file_block_start") == 0) & (F.row_number().over(in_order) > 1)
+    blocks = (
+        lines.groupBy(*block)
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+        .withColumns(delivery_of(spark, data_folder, F.col("file_path")))
+        .withColumn("first", F.col("first") + repeats_header.cast("int"))
+        .withColumn("last_line_no", F.sum(F.expr("last - first + 1")).over(in_order))
+    )
+    return (
+        lines.join(blocks, block)
+        .where("position >= first")
+        .selectExpr(*FILE, "last_line_no - (last - position) AS line_no", "value AS line_text")
+    )
+
+
 def restore_files(lines: DataFrame, data_folder: str, *, header: bool, lines_per_part: int = 100_000) -> None:
     """Write every archived file to ``data_folder/<load_date>/<file_name>``.
 
-    A long file becomes a folder of that name, so that no task has to write all of it. Its parts
-    each start with the header, and sources read such a folder exactly as they would the one file.
+    A long file becomes a folder of that name, so that no task has to write all of it. With
+    ``header`` each part starts with the file's first line, so sources read the folder as they would
+    the one file.
     """
     files = FileSystem(lines.sparkSession)
     parts = lines.select(*LINE_COLUMNS, F.expr(f"(line_no - 1) DIV {lines_per_part:d}").alias("part"))

@@ -13,12 +13,12 @@ from loadstone.functions.parsing import TimeFormats
 from loadstone.functions.run_ids import new_run_id
 from loadstone.plans import Input, Job, Output, SqlStep, run_job
 from loadstone.sources import FileSource
+from loadstone.staging.folders import waiting_load_dates
 from loadstone.staging.manifest import ManifestEntry, read_manifest
-from loadstone.storage.filesystem import FileSystem, join
+from loadstone.storage.filesystem import join
 from loadstone.targets import CatalogTarget
 
 RUN_ID_COLUMN = "file_id"
-DATE_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 # How extracts write their dates and times.
 EXTRACT_FORMATS = TimeFormats(date="MM/dd/yyyy", timestamp="MM/dd/yyyy HH:mm:ss")
@@ -72,11 +72,6 @@ def stage_load_date(
     return entries
 
 
-def waiting_load_dates(spark: SparkSession, data_folder: str) -> list[date]:
-    """List the dates that have a landing folder, in ascending order."""
-    return [date.fromisoformat(path.rpartition("/")[2]) for path in FileSystem(spark).glob(data_folder, DATE_FOLDERS)]
-
-
 def stage_history(
     spark: SparkSession,
     data_folder: str,

@@ -48,6 +48,7 @@ def audit_files(lines: DataFrame, entries: Sequence[ManifestEntry], schemas: Sch
         for entry in entries
     ]
     owner = F.coalesce(*owners, F.lit(None).cast("struct<table_name: string, header: string>"))
+    # Grouping by the header first keeps the pass over all lines a hash aggregate; a maximum of text would sort.
     return (
         lines.groupBy(*FILE, F.when(F.col("line_no") == 1, F.col("line_text")).alias("header"))
         .agg(F.count_if(_is_record()).alias("n_records"))

@@ -16,8 +16,8 @@ from loadstone.functions.columns import Names, name_list, other_columns, quote
 from loadstone.operators.latest import best_per_key, newer_than_stored
 from loadstone.session import session_settings
 from loadstone.sources import MutableSource
-from loadstone.staging.loader import DATE_FOLDERS, DEFAULT_LAYOUT, ExtractLayout
-from loadstone.storage.filesystem import FileSystem
+from loadstone.staging.folders import DATE_FOLDERS, delivery_of
+from loadstone.staging.loader import DEFAULT_LAYOUT, ExtractLayout
 from loadstone.streaming.sink import write_stream
 from loadstone.targets import MutableTarget
 
@@ -43,13 +43,10 @@ def stage_arriving_files(
     layout: ExtractLayout = DEFAULT_LAYOUT,
 ) -> StreamingQuery:
     """Append each extract that lands in a dated folder, once, with its ``load_date`` and ``file_name``."""
-    source = replace(layout.source(data_folder, f"{DATE_FOLDERS}/{pattern}", schema_file), path_column="_path")
-    depth = FileSystem(spark).qualify(data_folder).count("/") - 1
-    levels = F.split(F.parse_url("_path", F.lit("PATH")), "/")
-    origin = {
-        "load_date": levels[depth].cast("date"),
-        "file_name": F.url_decode(F.replace(levels[depth + 1], F.lit("+"), F.lit("%2B"))),
-    }
+    extracts = layout.source(data_folder, f"{DATE_FOLDERS}/{pattern}", schema_file)
+    # By default Spark ignores a file that is stamped a week earlier than the newest one it has seen.
+    source = replace(extracts, path_column="_path", options={"maxFileAge": "36500d"})
+    origin = delivery_of(spark, data_folder, F.col("_path"))
     records = source.read_stream(spark, files_per_batch).withColumns(origin).drop("_path")
     return write_stream(records, MutableTarget(table.folder, table.table, "append"), progress_folder, interval=interval)
 

@@ -8,15 +8,17 @@ from pyspark.sql.types import StructType
 
 from loadstone.cli import main
 from loadstone.errors import JobDefinitionError, MissingInputError, StagingError
+from loadstone.session import session_settings
 from loadstone.staging import (
     ExtractLayout,
     ManifestEntry,
     parse_manifest,
+    read_lines,
+    restore_files,
     stage_load_date,
     stage_with_quarantine,
     staged_table_summary,
 )
-from loadstone.staging.archive import restore_files
 from tests.support import in_order, rows_of, write_schema
 
 DAY = date(2022, 3, 4)
@@ -99,3 +101,12 @@ def test_restored_files_are_exact_and_long_ones_read_the_same_in_parts(spark, tm
     assert len(list((tmp_path / str(DAY) / "long").glob("part-*"))) == 4
     source = ExtractLayout().source(str(tmp_path / str(DAY)), "lo*", write_schema(tmp_path, COLUMNS))
     assert rows_of(source.read(spark)) == in_order((number, None) for number in range(20))
+
+
+@pytest.mark.parametrize("header", [True, False])
+def test_lines_keep_their_numbers_across_blocks_and_parts(spark, tmp_path, header):
+    texts = ["id,day", *(f"{number},é" * (number % 4) for number in range(60))]
+    lines = archive(spark, long=texts, short=texts[:20], only_header=texts[:1])
+    restore_files(lines, str(tmp_path), header=header, lines_per_part=25)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 40, "spark.sql.files.openCostInBytes": 1}):
+        assert rows_of(read_lines(spark, str(tmp_path), header=header)) == rows_of(lines)

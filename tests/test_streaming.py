@@ -1,5 +1,6 @@
 """Streaming loads across batches, restarts and replays."""
 
+import os
 from datetime import date
 
 import pytest
@@ -59,7 +60,7 @@ def test_a_restart_and_a_replayed_batch_do_not_change_the_result(spark, tmp_path
     assert rows_of(table.read(spark)) == expected
 
 
-def test_each_arriving_file_is_staged_once(spark, tmp_path):
+def test_each_arriving_file_is_staged_once_however_old_it_looks(spark, tmp_path):
     folder, table = tmp_path / "landing zone" / "2022-03-04", MutableSource(str(tmp_path), "t")
     where = (str(folder.parent), "A*", write_schema(tmp_path, "id INT"), table, str(tmp_path / "progress"))
     folder.mkdir(parents=True)
@@ -70,6 +71,7 @@ def test_each_arriving_file_is_staged_once(spark, tmp_path):
 
     (folder / "A2.csv").mkdir()
     (folder / "A2.csv" / "part-0").write_text("id\n2\n")
+    os.utime(folder / "A2.csv" / "part-0", (1, 1))
     polling = stage_arriving_files(spark, *where, interval="100 milliseconds")
     polling.processAllAvailable()
     polling.stop()
