@@ -39,7 +39,7 @@ def number_rows(frame: DataFrame, number_column: str, order_by: Names, after: in
     )
     sizes = dict(ranges.groupBy(_RANGE).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_number = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>", {"mode": "FAILFAST"})[F.col(_RANGE)]
+    first_number = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col(_RANGE)]
     return ranges.select((first_number + F.col(_POSITION)).alias(number_column), *map(quote, frame.columns))
 
 

@@ -1,7 +1,7 @@
 """Keeping a key that holds a large share of the rows from landing in one task.
 
 Aggregates need no help, because Spark combines rows before it shuffles them. Joins are split by
-adaptive execution, for which ``hide_partitioning`` prepares them. Windows cannot be split by Spark, so
+adaptive execution, for which ``hide_partitioning`` prepares them. Spark cannot split a window, so
 ``cut_hot_keys`` divides a hot key into ordered pieces and ``link_pieces`` connects them again.
 """
 
@@ -63,11 +63,9 @@ def cut_hot_keys(frame: DataFrame, keys: Names, order_by: Names) -> DataFrame:
 
     cuts = [row for row in sample if row["_key"] in hot_keys][_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]
     position_type = frame.select(position).schema[0].dataType
-    frame = frame.withColumn(PIECE, F.when(key.isin(*hot_keys), 0))
-    for level in _search_levels(cuts):
-        beyond_cut = position > _constant_array(level, position_type)[F.col(PIECE)]
-        frame = frame.withColumn(PIECE, F.col(PIECE) * 2 + beyond_cut.cast("int"))
-    return frame.withColumn(PIECE, F.coalesce(F.col(PIECE) + 1, F.lit(0)))
+    levels = _constant(_search_levels(cuts), ArrayType(ArrayType(position_type)))
+    n_cuts_before = F.aggregate(levels, F.lit(0), lambda node, level: node * 2 + (position > level[node]).cast("int"))
+    return frame.withColumn(PIECE, F.when(key.isin(*hot_keys), n_cuts_before + 1).otherwise(0))
 
 
 def link_pieces(
@@ -111,5 +109,6 @@ def _search_levels(cuts: list[dict]) -> list[list[dict]]:
     return [padded[2 ** (height - 1) - 1 :: 2**height] for height in range(depth, 0, -1)]
 
 
-def _constant_array(values: list, element_type: DataType) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
+def _constant(value: list, data_type: DataType) -> Column:
+    """Build a nested literal in one call. Spark parses the text once, when it optimizes the plan."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

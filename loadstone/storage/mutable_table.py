@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadstone.errors import AmbiguousMergeError, ConcurrentWriteError, MissingInputError, TargetExistsError
+from loadstone.errors import (
+    AmbiguousMergeError,
+    ConcurrentWriteError,
+    MissingInputError,
+    SchemaMismatchError,
+    TargetExistsError,
+)
 from loadstone.operators import merge
 from loadstone.operators.conform import conform
 from loadstone.operators.matching import MATCHES, Match
@@ -77,7 +83,7 @@ class MutableTable:
         return latest is not None and latest.receipts.get(writer) == write_id
 
     def superseded_files(self) -> list[str]:
-        """List the table's own data files that are no longer current, for a retention policy."""
+        """List the table's own data files that are not current, for a retention policy. Call it between writes."""
         current = set(self._files_of(self._current()))
         return [path for path in self._files.glob(self.path, "data/*/*.parquet") if path not in current]
 
@@ -85,6 +91,8 @@ class MutableTable:
         """Create the table, either empty or holding existing Parquet data, which is not copied."""
         if self.exists():
             raise TargetExistsError(f"{self.path} already exists")
+        if any(self._files.glob(path, "*=*") for path in parquet_paths):
+            raise SchemaMismatchError("the files of a partitioned folder lack some columns; append its rows instead")
         self._publish(Version(0, schema.toNullable()), [self._files.qualify(path) for path in parquet_paths])
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
@@ -134,6 +142,7 @@ class MutableTable:
 
     def _rewrite(self, base: Version, old_files: Sequence[str], rows: DataFrame, receipt: Receipt | None) -> None:
         kept = set(self._files_of(base) if old_files else base.parts)
+        # Unlike a set difference, this fails if a name is not in the list, where its rows would be doubled.
         for path in old_files:
             kept.remove(path)
         self._publish(base, [*sorted(kept), self._store(rows)], receipt)

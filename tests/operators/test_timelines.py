@@ -30,6 +30,12 @@ def test_only_hot_keys_are_cut_and_their_pieces_follow_the_order(spark):
     assert max(map(pieces.count, set(pieces))) < 2_500
 
 
+def test_the_plan_grows_only_in_step_with_the_number_of_pieces(spark, capsys):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 50}):
+        cut_hot_keys(spark.range(10_000).selectExpr("0 AS k", "id AS t"), "k", "t").where("piece > 0").explain()
+    assert len(capsys.readouterr().out) < 200 * 100
+
+
 @given(st.lists(st.tuples(keys, times), min_size=20, max_size=60), changes)
 @example([(1, t) for t in range(100)], [(1, 3, "only")])
 @example([(1, 1)], [])

@@ -132,6 +132,12 @@ def test_adopted_files_are_never_changed(spark, tmp_path, rows):
         table.create(rows().schema)
 
 
+def test_a_partitioned_folder_cannot_be_adopted(spark, tmp_path, rows):
+    rows(*START).write.partitionBy("k").parquet(str(tmp_path / "by_k"))
+    with pytest.raises(SchemaMismatchError):
+        MutableTable(spark, str(tmp_path), "adopted").create(rows().schema, [str(tmp_path / "by_k")])
+
+
 def test_a_copied_folder_is_a_table_of_its_own(spark, tmp_path, table):
     shutil.copytree(Path(table.path.removeprefix("file://")), tmp_path / "duplicate")
     copy = MutableTable(spark, str(tmp_path), "duplicate").read()
