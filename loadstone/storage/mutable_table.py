@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -49,10 +50,10 @@ class Version:
 
 @dataclass(frozen=True)
 class _AffectedFiles:
-    """The files that a merge has to rewrite, all their rows, and the condition as evaluated on them."""
+    """All rows of the files that a merge has to rewrite, and the parts of the table that it leaves alone."""
 
-    files: Sequence[str]
     rows: DataFrame
+    untouched: Sequence[str]
     match: Match
     is_ambiguous: bool
 
@@ -113,39 +114,46 @@ class MutableTable:
         if found.is_ambiguous:
             conflicts = partial(merge.conflicts, found.rows, source, match)
             raise AmbiguousMergeError(f"several source rows match one row of {self.path}", conflicts)
-        self._rewrite(base, found.files, merge.upsert(found.rows, source, found.match), receipt)
+        self._publish(base, [*found.untouched, self._store(merge.upsert(found.rows, source, found.match))], receipt)
 
     def replace(self, source: DataFrame, match: Match, receipt: Receipt | None = None) -> None:
         """Delete the matched rows and insert every source row, as one change."""
         base = self._current()
         source = merge.as_source_for(source, base.schema)
         found = self._find(base, source, match)
-        self._rewrite(base, found.files, merge.replace(found.rows, source, found.match), receipt)
+        self._publish(base, [*found.untouched, self._store(merge.replace(found.rows, source, found.match))], receipt)
 
     def delete(self, source: DataFrame, match: Match, receipt: Receipt | None = None) -> None:
         """Delete every row that matches at least one source row."""
         base = self._current()
         found = self._find(base, source, match)
-        if found.files:
-            self._rewrite(base, found.files, merge.delete(found.rows, source, found.match), receipt)
+        if set(found.untouched) != set(base.parts):
+            self._publish(base, [*found.untouched, self._store(merge.delete(found.rows, source, found.match))], receipt)
 
     def _find(self, base: Version, source: DataFrame, match: Match) -> _AffectedFiles:
         """Find the files with a matched row. This reads only the compared columns and gives one row per file."""
         rows = self._scan(base.schema, base.parts)
         if not base.parts:
-            return _AffectedFiles([], rows, match, is_ambiguous=False)
+            return _AffectedFiles(rows, [], match, is_ambiguous=False)
         match = match.evaluated(rows, source)
         matched = merge.matched_rows(rows.withColumn(_FILE, F.col("_metadata.file_path")), source, match)
         ambiguous_by_file = dict(matched.groupBy(_FILE).agg(F.max(MATCHES) > 1).collect())
-        files = [path_of_uri(uri) for uri in ambiguous_by_file]
-        return _AffectedFiles(files, self._scan(base.schema, files), match, any(ambiguous_by_file.values()))
-
-    def _rewrite(self, base: Version, old_files: Sequence[str], rows: DataFrame, receipt: Receipt | None) -> None:
-        kept = set(self._files_of(base) if old_files else base.parts)
-        # Unlike a set difference, this fails if a name is not in the list, where its rows would be doubled.
-        for path in old_files:
-            kept.remove(path)
-        self._publish(base, [*sorted(kept), self._store(rows)], receipt)
+        affected, untouched = self._divide(base, set(map(path_of_uri, ambiguous_by_file)))
+        return _AffectedFiles(self._scan(base.schema, affected), untouched, match, any(ambiguous_by_file.values()))
+
+    def _divide(self, base: Version, files: set[str]) -> tuple[list[str], list[str]]:
+        """Return the parts that hold ``files``, and the others. Whole folders stay folders, which list faster."""
+        parts, files_by_part = set(base.parts), defaultdict(set)
+        for path in self._files_of(base):
+            folder = path.rpartition("/")[0]
+            files_by_part[folder if folder in parts else path].add(path)
+        if files.difference(*files_by_part.values()):
+            raise ConcurrentWriteError(f"files of {self.path} disappeared during the merge")
+        chosen, others = [], []
+        for part, members in files_by_part.items():
+            for side, share in ((chosen, members & files), (others, members - files)):
+                side.extend([part] if share == members else sorted(share))
+        return chosen, others
 
     def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
         rows = self._spark.read.schema(schema).parquet(*map(escape_glob, parts))

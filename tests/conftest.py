@@ -31,6 +31,7 @@ settings.load_profile("spark")
 def local_settings(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",

@@ -66,8 +66,9 @@ def test_source_columns_bind_by_name_and_extra_ones_may_steer_the_merge(spark, t
 
 def test_a_merge_rewrites_only_the_files_with_matches(table, rows):
     untouched = set(table.read().inputFiles())
-    table.append(rows((3, "c")))
+    table.append(rows((3, "c")).union(rows((4, "d"))).repartitionByRange(2, "k"))
     table.upsert(rows((3, "x")), ON_K)
+    assert rows_of(table.read()) == [*START, (3, "x"), (4, "d")]
     assert untouched < set(table.read().inputFiles())
     assert len(table.superseded_files()) == 1
 
