@@ -63,9 +63,13 @@ def cut_hot_keys(frame: DataFrame, keys: Names, order_by: Names) -> DataFrame:
 
     cuts = [row for row in sample if row["_key"] in hot_keys][_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]
     position_type = frame.select(position).schema[0].dataType
-    levels = _constant(_search_levels(cuts), ArrayType(ArrayType(position_type)))
-    n_cuts_before = F.aggregate(levels, F.lit(0), lambda node, level: node * 2 + (position > level[node]).cast("int"))
-    return frame.withColumn(PIECE, F.when(key.isin(*hot_keys), n_cuts_before + 1).otherwise(0))
+    n_cuts_before = F.col(PIECE)
+    frame = frame.withColumn(PIECE, F.when(key.isin(*hot_keys), 0))
+    for level in _search_levels(cuts):
+        beyond_cut = _constant(level, ArrayType(position_type))[n_cuts_before] < position
+        frame = frame.withColumn(PIECE, n_cuts_before * 2 + beyond_cut.cast("int"))
+    # The explode stops filters on the piece here. Pushed further, they would double in size at each level.
+    return frame.withColumn(PIECE, F.explode(F.array(F.coalesce(n_cuts_before + 1, F.lit(0)))))
 
 
 def link_pieces(

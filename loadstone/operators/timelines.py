@@ -59,14 +59,13 @@ def value_periods(
     usable = changes.select(*key_columns, column(time).alias("valid_from"), column(value).alias("_value"))
     in_piece = Window.partitionBy(*key_columns, PIECE).orderBy("valid_from", "_value")
     timeline = cut_hot_keys(usable, keys, ["valid_from"]).where(none_null(usable.columns))
+    # Only a hot key can have so many changes at one time that they must be combined before any shuffle.
+    hot = timeline.where(F.col(PIECE) > 0).groupBy(*key_columns, "valid_from", PIECE)
+    timeline = timeline.where(F.col(PIECE) == 0).unionByName(hot.agg(F.max("_value").alias("_value")))
     if for_keys_in is not None:
         timeline = _with_keys_of(timeline, for_keys_in, keys)
-    # Only a hot key can have so many changes at one time that they must be combined before the window.
-    hot = timeline.where(F.col(PIECE) > 0).groupBy(*key_columns, "valid_from", PIECE)
     starts = (
-        timeline.where(F.col(PIECE) == 0)
-        .unionByName(hot.agg(F.max("_value").alias("_value")))
-        .withColumn("_next", F.lead("valid_from").over(in_piece))
+        timeline.withColumn("_next", F.lead("valid_from").over(in_piece))
         .where(~F.col("valid_from").eqNullSafe(F.col("_next")))
         .withColumn("_before", F.lag("_value").over(in_piece))
         .where(~F.col("_value").eqNullSafe(F.col("_before")))
