@@ -13,6 +13,7 @@ from loadstone.billing.model import BUSINESS_DAY, FIRST_RUN, RUN_ID_COLUMN, SECO
 from loadstone.functions.columns import column
 from loadstone.functions.text import as_text
 from loadstone.mirror import refresh_job
+from loadstone.operators.skew import spread
 from loadstone.operators.transforms import labelled_union
 from loadstone.plans import packaged_job, run_job
 from loadstone.sources import CatalogSource, FileSource
@@ -63,7 +64,7 @@ def stage_device_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_damaged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage only the sound records of all folders, and return the others with their reasons."""
     landing = Landing(spark, data_dir)
-    lines = landing.snapshot("extract_lines")
+    lines = spread(landing.snapshot("extract_lines"))
     stage_with_quarantine(lines, landing.entries, landing.schemas, landing.database, run_id=FIRST_RUN)
     return CatalogSource(landing.database, "quarantine").read(spark)
 

@@ -13,6 +13,7 @@ from loadstone.billing.rules import device_rules
 from loadstone.billing.rules.churn import score_contracts
 from loadstone.billing.sandbox import Sandbox, snapshot_source
 from loadstone.functions.text import ascii_digits
+from loadstone.operators.skew import spread
 from loadstone.plans import Input, Job, Output, PythonStep, compute_tables, run_job
 from loadstone.plans.job import Tables
 from loadstone.targets import MutableTarget
@@ -38,7 +39,7 @@ def service_days_per_year(spark: SparkSession, data_dir: str, before: date = BUS
 def score_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model in a step, and load every contract's risk of leaving into a table."""
     sandbox = Sandbox(spark, data_dir)
-    step = PythonStep("scores", lambda _, tables: score_contracts(tables["service_contracts"]))
+    step = PythonStep("scores", lambda _, tables: score_contracts(spread(tables["service_contracts"])))
     output = Output(step.name, MutableTarget(sandbox.table_folder, "churn_scores", "overwrite"))
     contracts = Input("service_contracts", snapshot_source(data_dir, "service_contracts"))
     run_job(spark, Job("score_churn_risk", [contracts], [step], [output]))

@@ -44,8 +44,9 @@ def read_lines(spark: SparkSession, data_folder: str, *, header: bool, dates: st
         .withColumn("first", F.col("first") + repeats_header.cast("int"))
         .withColumn("last_line_no", F.sum(F.expr("last - first + 1")).over(in_order))
     )
+    # Stored, the blocks have a known size, so Spark can broadcast them and leave the lines in place.
     return (
-        lines.join(blocks, block)
+        lines.join(materialize(blocks), block)
         .where("position >= first")
         .selectExpr(*FILE, "last_line_no - (last - position) AS line_no", "value AS line_text")
     )

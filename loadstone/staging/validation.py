@@ -17,14 +17,14 @@ from pyspark.sql.types import StructType
 from loadstone.functions.columns import column
 from loadstone.functions.csv_lines import count_fields, split_fields
 from loadstone.functions.parsing import TimeFormats, parse_value
+from loadstone.functions.run_ids import new_run_id
 from loadstone.functions.text import is_blank, matches_glob
-from loadstone.operators.skew import spread
-from loadstone.operators.transforms import labelled_union
-from loadstone.plans import Input, Job, Output, run_job
-from loadstone.sources import CatalogSource, FrameSource
+from loadstone.operators.transforms import labelled_union, stamp
+from loadstone.sources import CatalogSource
 from loadstone.staging.archive import FILE, LINE_COLUMNS
 from loadstone.staging.loader import EXTRACT_FORMATS, RUN_ID_COLUMN
 from loadstone.staging.manifest import ManifestEntry
+from loadstone.storage.scratch import materialize, scratch_scope
 from loadstone.targets import CatalogTarget
 
 Schemas = Mapping[str, StructType]
@@ -71,13 +71,11 @@ def check_records(lines: DataFrame, schema: StructType, formats: TimeFormats = E
     malformed = [F.when(fields[name].isNotNull() & record[name].isNull(), name) for name in schema.names]
     surplus, bad_column = F.col("surplus"), F.when(F.col("surplus") == 0, F.coalesce(*malformed))
     reason = F.when(surplus < 0, "short").when(surplus > 0, "long").when(bad_column.isNotNull(), "malformed")
-    verdict = F.struct(reason.alias("reason"), bad_column.alias("bad_column"))
     return (
         lines.where(_is_record())
         .withColumn("fields", split_fields(F.col("line_text"), schema))
         .withColumns({"record": F.struct(*typed), "surplus": count_fields(F.col("line_text")) - len(schema)})
-        # A filter on a plain column would be pushed down and parse the line again for every field.
-        .select(*LINE_COLUMNS, "record", F.inline(F.array(verdict)))
+        .select(*LINE_COLUMNS, "record", reason.alias("reason"), bad_column.alias("bad_column"))
     )
 
 
@@ -92,18 +90,19 @@ def stage_with_quarantine(
     formats: TimeFormats = EXTRACT_FORMATS,
 ) -> None:
     """Overwrite each entry's table with its sound records, and the quarantine with all the others."""
-    lines = spread(lines)
-    inputs, outputs, rejected = [], [], {}
-    for entry in entries:
-        own_lines = lines.where(matches_glob(F.col("file_name"), entry.pattern))
-        checked = check_records(own_lines, schemas[entry.schema_file], formats)
-        inputs.append(Input(entry.table, FrameSource(checked.where("reason IS NULL").select("record.*"))))
-        outputs.append(Output(entry.table, CatalogTarget(database, entry.table, "overwrite"), RUN_ID_COLUMN))
-        rejected[entry.table] = checked.where("reason IS NOT NULL").drop("record")
-    if rejected:
-        inputs.append(Input(quarantine_table, FrameSource(labelled_union("table_name", rejected))))
-        outputs.append(Output(quarantine_table, CatalogTarget(database, quarantine_table, "overwrite")))
-    run_job(lines.sparkSession, Job("stage_with_quarantine", inputs, outputs=outputs), run_id)
+    spark, run_id = lines.sparkSession, run_id or new_run_id()
+    is_rejected, rejected = F.col("reason").isNotNull(), {}
+    with scratch_scope(spark):
+        for entry in entries:
+            own_lines = lines.where(matches_glob(F.col("file_name"), entry.pattern))
+            checked = check_records(own_lines, schemas[entry.schema_file], formats)
+            # Storing the verdicts saves parsing twice. Only rejected records need to keep their text.
+            checked = materialize(checked.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
+            accepted = checked.where(~is_rejected).select("record.*").transform(stamp(RUN_ID_COLUMN, run_id))
+            CatalogTarget(database, entry.table, "overwrite").write(accepted)
+            rejected[entry.table] = checked.where(is_rejected).drop("record")
+        if rejected:
+            CatalogTarget(database, quarantine_table, "overwrite").write(labelled_union("table_name", rejected))
 
 
 def staged_table_summary(spark: SparkSession, entries: Sequence[ManifestEntry], database: str) -> DataFrame:

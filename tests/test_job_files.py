@@ -18,6 +18,7 @@ def job_text(**sections):
     return json.dumps({"name": "job", **sections})
 
 
+# The hostile values are made up for the test.
 @pytest.mark.parametrize(
     "value", ["it's a=b", "$.path #x#", 'a "quote" \\ ${OTHER} :OTHER {x}', "'; DROP TABLE t; --", ""]
 )

@@ -81,7 +81,7 @@ def test_overwriting_a_partition_with_no_rows_empties_only_that_one(spark, datab
     assert rows_of(spark.table(f"{database}.parts")) == [(0, "it's")]
 
 
-def test_delta_merges_are_left_to_delta():
+def test_a_delta_merge_is_one_merge_statement():
     statement = DeltaTarget("/lake", "t", "upsert", "t.k = s.k", "t", "s").merge_statement("/lake/t", "batch")
     assert " ".join(statement.split()) == (
         "MERGE INTO delta.`/lake/t` AS `t` USING `batch` AS `s` ON t.k = s.k "
