@@ -4,16 +4,21 @@ WITH sized AS (
     SELECT co_id, sales_channel, piece, coalesce(n_devices, 0) AS n_devices
     FROM contracts_in_pieces
     LEFT JOIN (SELECT co_id, count(DISTINCT cd_seqno) AS n_devices FROM device_mirror GROUP BY co_id) USING (co_id)
-), runs AS (
-    SELECT sales_channel, n_devices, piece,
+), counts AS (
+    SELECT sales_channel, n_devices, piece, count(*) AS n FROM sized GROUP BY ALL
+), sizes AS (
+    SELECT sales_channel, n_devices,
            sum(n) OVER (PARTITION BY sales_channel) AS n_in_channel,
-           sum(n) OVER (PARTITION BY sales_channel ORDER BY n_devices DESC, piece) - n AS n_before,
-           sum(n) OVER (PARTITION BY sales_channel ORDER BY n_devices DESC
-                        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_larger,
+           sum(n) OVER (PARTITION BY sales_channel ORDER BY n_devices DESC) - n AS n_larger,
            dense_rank() OVER (PARTITION BY sales_channel ORDER BY n_devices DESC) AS dense_size_rank
-    FROM (SELECT sales_channel, n_devices, piece, count(*) AS n FROM sized GROUP BY ALL)
+    FROM (SELECT sales_channel, n_devices, sum(n) AS n FROM counts GROUP BY ALL)
+), runs AS (
+    SELECT z.*, piece,
+           n_larger + sum(n) OVER (PARTITION BY c.sales_channel, c.n_devices ORDER BY piece) - n AS n_before
+    FROM counts c
+    JOIN sizes z ON z.sales_channel <=> c.sales_channel AND z.n_devices = c.n_devices
 ), placed AS (
-    SELECT s.co_id, s.sales_channel, s.n_devices, coalesce(n_larger, 0) AS n_larger, dense_size_rank, n_in_channel,
+    SELECT s.co_id, s.sales_channel, s.n_devices, n_larger, dense_size_rank, n_in_channel,
            n_before + s.place_in_run - 1 AS n_ahead, n_in_channel DIV 4 AS quarter, n_in_channel % 4 AS n_long_quarters
     FROM (SELECT *, row_number() OVER (PARTITION BY sales_channel, n_devices, piece ORDER BY co_id) AS place_in_run
           FROM sized) s

@@ -82,7 +82,8 @@ def count_changes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy(*groups)
             .agg(F.count("*").alias("n_changes"), F.max("load_date").alias("last_load"))
         )
-        return maintain_summary(hourly, list(groups), counts, sandbox.path("progress"))
+        # Rows are counted before the shuffle and the state grows only with the calendar, so it stays small.
+        return maintain_summary(hourly, list(groups), counts, sandbox.path("progress"), state_partitions=8)
 
     _replay_changes(sandbox, (CHANGE_TIME, "cd_status", "load_date"), start)
     return counts.read(spark)

@@ -118,7 +118,7 @@ class OnCondition(Match):
         names = self._mentioned(own)
         values = _count(own, names).drop(MATCHES).alias(own_alias)
         partners = _count(other, self._mentioned(other)).alias(other_alias)
-        matched = values.join(partners, F.expr(self.condition))
+        matched = hide_partitioning(values.join(partners, F.expr(self.condition)))
         return _total(matched.select(*(f"{quote(own_alias)}.{quote(name)}" for name in names), MATCHES), names)
 
     def _mentioned(self, rows: DataFrame) -> list[str]:

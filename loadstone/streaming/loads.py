@@ -99,8 +99,20 @@ def append_unseen(
 
 
 def maintain_summary(
-    summary: DataFrame, groups: Names, table: MutableSource, progress_folder: str, *, interval: str | None = None
+    summary: DataFrame,
+    groups: Names,
+    table: MutableSource,
+    progress_folder: str,
+    *,
+    state_partitions: int | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, by upserting the ``groups`` that each batch changes."""
+    """Keep ``table`` equal to a streaming aggregate, by upserting the ``groups`` that each batch changes.
+
+    Spark keeps one state store per shuffle partition and saves each in every batch. For a summary
+    with few groups, ask for fewer with ``state_partitions``. The first start fixes the number.
+    """
     target = MutableTarget(table.folder, table.table, "replace", keys=groups, null_safe=True)
-    return write_stream(summary, target, progress_folder, interval=interval)
+    settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with session_settings(summary.sparkSession, settings):
+        return write_stream(summary, target, progress_folder, interval=interval)

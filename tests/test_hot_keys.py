@@ -43,6 +43,9 @@ OPERATORS = {
     "upsert_into_hot_target": lambda rows: merge.upsert(copies(rows), one_per_key(rows), OnKeys("k")),
     "upsert_from_hot_source": lambda rows: merge.upsert(one_per_key(rows).where("k > 0"), copies(rows), OnKeys("k")),
     "delete_by_condition": lambda rows: merge.delete(rows, rows, OnCondition("target.k = source.k")),
+    "delete_by_condition_with_time": lambda rows: merge.delete(
+        rows, one_per_key(rows), OnCondition("target.k = source.k AND target.t >= source.t")
+    ),
     "delete_by_range": lambda rows: merge.delete(rows, rows.where("t < 1000"), InRange("k", "k", "t")),
     "conflicts": lambda rows: merge.conflicts(rows, rows, OnKeys("k")),
     "as_of_join": lambda rows: as_of_join(copies(rows), rows.selectExpr("k", "-t AS at"), "k", "t", "at"),
