@@ -105,6 +105,16 @@ LANDED_FILES = rf"""
     QUALIFY row_number() OVER (PARTITION BY f.load_date, f.file_name ORDER BY m.entry_no) = 1
 """
 
+RESENT_RECORDS = r"""
+    SELECT load_date, file_name, count(*) FILTER (copy_no = 1) AS n_new,
+           count(*) FILTER (copy_no > 1 AND file_no = 1) AS n_repeated, count(*) FILTER (file_no > 1) AS n_resent
+    FROM (
+        SELECT *, row_number() OVER copies AS copy_no, rank() OVER copies AS file_no
+        FROM extract_lines WHERE line_no > 1 AND regexp_matches(line_text, '\S')
+        WINDOW copies AS (PARTITION BY line_text ORDER BY load_date, file_name)
+    ) GROUP BY load_date, file_name
+"""
+
 LANDED_LINES = "SELECT load_date, file_name, line_no, line_text FROM extract_lines"
 
 MIRROR_AFTER_DAILY_LOAD = mirror_after(numbered_batch(best_rows(f"({STAGED_DEVICES})"), SECOND_RUN))

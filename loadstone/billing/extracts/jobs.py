@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadstone.billing.extracts.landing import Landing
 from loadstone.billing.mirrors.jobs import device_mirror
 from loadstone.billing.model import BUSINESS_DAY, FIRST_RUN, RUN_ID_COLUMN, SECOND_RUN
+from loadstone.billing.sandbox import snapshot
 from loadstone.functions.columns import column
 from loadstone.functions.text import as_text
 from loadstone.mirror import refresh_job
@@ -17,7 +18,14 @@ from loadstone.operators.skew import spread
 from loadstone.operators.transforms import labelled_union
 from loadstone.plans import packaged_job, run_job
 from loadstone.sources import CatalogSource, FileSource
-from loadstone.staging import audit_files, read_lines, restore_files, stage_history, stage_with_quarantine
+from loadstone.staging import (
+    audit_files,
+    read_lines,
+    repeated_records,
+    restore_files,
+    stage_history,
+    stage_with_quarantine,
+)
 from loadstone.staging.folders import DATE_FOLDERS
 from loadstone.staging.loader import DEFAULT_LAYOUT, EXTRACT_FORMATS
 
@@ -75,6 +83,11 @@ def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(landing.snapshot("extract_lines"), landing.entries, landing.schemas)
 
 
+def find_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each landed file's new, repeated and resent records, to catch deliveries that came twice."""
+    return repeated_records(snapshot(spark, data_dir, "extract_lines"))
+
+
 def number_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed CSV files line by line with their line numbers, as the audit and the quarantine need."""
     landing = Landing(spark, data_dir)

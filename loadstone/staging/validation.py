@@ -1,6 +1,6 @@
 """Checking landed CSV files before, while and after they are staged.
 
-The audit and the quarantine work on a line archive (see ``staging.archive``), because a finding is only useful with
+The checks before staging work on a line archive (see ``staging.archive``), because a finding is only useful with
 the file and line that it concerns.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,6 +60,26 @@ def audit_files(lines: DataFrame, entries: Sequence[ManifestEntry], schemas: Sch
     )
 
 
+def repeated_records(lines: DataFrame) -> DataFrame:
+    """Split each file's records into ``n_new``, ``n_repeated`` within the file and ``n_resent`` from an earlier one.
+
+    Files are ordered by load date and name, and records are compared by their whole text. Staging
+    loads a delivery again if it comes under a new name; here it shows as a file without new records.
+    """
+    # Counting per file first leaves a much-repeated record with one row for each file that has it.
+    copies = lines.where(_is_record()).groupBy("line_text", *FILE).agg(F.count("*").alias("n"))
+    is_first_file = F.row_number().over(Window.partitionBy("line_text").orderBy(*FILE)) == 1
+    return (
+        copies.withColumn("is_first_file", is_first_file)
+        .groupBy(*FILE)
+        .agg(
+            F.count_if("is_first_file").alias("n_new"),
+            F.expr("sum(IF(is_first_file, n - 1, 0))").alias("n_repeated"),
+            F.expr("sum(IF(is_first_file, 0, n))").alias("n_resent"),
+        )
+    )
+
+
 def check_records(lines: DataFrame, schema: StructType, formats: TimeFormats = EXTRACT_FORMATS) -> DataFrame:
     """Return the records among ``lines`` with their typed ``record``, a ``reason`` and a ``bad_column``.
 

@@ -29,6 +29,7 @@ EXACT_RESULTS = {
     extracts.stage_device_history: extracts_sql.DEVICE_HISTORY,
     extracts.quarantine_damaged_records: extracts_sql.QUARANTINE,
     extracts.audit_landed_files: extracts_sql.LANDED_FILES,
+    extracts.find_resent_records: extracts_sql.RESENT_RECORDS,
     extracts.number_landed_lines: extracts_sql.LANDED_LINES,
     extracts.stage_orders: extracts_sql.ORDER_SERVICES,
     extracts.daily_device_load: extracts_sql.MIRROR_AFTER_DAILY_LOAD,

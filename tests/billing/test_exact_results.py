@@ -1,5 +1,7 @@
 """Each job must agree with its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadstone.billing.reports.jobs import port_clashes
@@ -7,22 +9,27 @@ from loadstone.session import session_settings
 from tests.billing.cases import EXACT_RESULTS
 from tests.support import assert_matches_sql
 
-each_job = pytest.mark.parametrize("job", EXACT_RESULTS, ids=lambda job: job.__name__)
-
 # A zone with daylight saving, and pieces so small that the tiny tables have hot keys.
 AWKWARD_SESSION = {"spark.sql.session.timeZone": "America/New_York", "spark.loadstone.minPieceRows": 2}
 
 
-@each_job
-def test_on_snapshots(spark, test_data, job):
-    folder = test_data / "sf0.001"
-    assert_matches_sql(job(spark, str(folder)), EXACT_RESULTS[job], folder)
+@pytest.fixture(scope="module", params=["snapshots", "awkward_tables"])
+def comparisons(request, spark, test_data, awkward_dir):
+    """Run the selected jobs a few at a time, since on small tables each leaves most cores idle."""
+    folder, settings = (test_data / "sf0.001", {}) if request.param == "snapshots" else (awkward_dir, AWKWARD_SESSION)
+    selected = {test.callspec.params.get("job") for test in request.session.items if hasattr(test, "callspec")}
+
+    def compare(job):
+        assert_matches_sql(job(spark, str(folder)), EXACT_RESULTS[job], folder)
+
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in EXACT_RESULTS if job in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_awkward_tables(spark, awkward_dir, job):
-    with session_settings(spark, AWKWARD_SESSION):
-        assert_matches_sql(job(spark, str(awkward_dir)), EXACT_RESULTS[job], awkward_dir)
+@pytest.mark.parametrize("job", EXACT_RESULTS, ids=lambda job: job.__name__)
+def test_a_job_gives_the_stated_result(comparisons, job):
+    comparisons[job].result()
 
 
 @pytest.mark.parametrize("crowded_above", [0, 1_000])
