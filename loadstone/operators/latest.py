@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import Names, all_of, column, name_list, none_null, quote, total_order
-from loadstone.operators.skew import hide_partitioning
+from loadstone.operators.skew import hot_key_test
 
 _LATEST = "_latest"
 _PLACE = "_place"
@@ -16,15 +16,19 @@ def latest_per_key(changes: DataFrame, keys: Names, change_time: str) -> DataFra
     """Keep every row that has its key's greatest ``change_time``, ties and repeats included.
 
     Rows with a null in the key are dropped. A null time loses to any other, so a key whose times
-    are all null keeps all its rows. A ranking window would gather all ties of a key in one task,
-    which is why this is an aggregate and a join that Spark can split.
+    are all null keeps all its rows. Ordinary keys are ranked in a window. That would gather all
+    ties of a hot key in one task, so hot keys are instead filtered where they lie.
     """
     keys = name_list(keys)
-    rows = changes.where(none_null(keys))
-    latest = rows.groupBy(*map(quote, keys)).agg(F.max(column(change_time)).alias(_LATEST))
-    same_key = all_of(F.col(f"rows.{quote(key)}") == F.col(f"latest.{quote(key)}") for key in keys)
-    is_latest = same_key & F.col(f"rows.{quote(change_time)}").eqNullSafe(F.col(_LATEST))
-    return rows.alias("rows").join(hide_partitioning(latest).alias("latest"), is_latest, "left_semi")
+    rows, is_hot = changes.where(none_null(keys)), hot_key_test(changes, keys)
+    place = F.rank().over(Window.partitionBy(*map(quote, keys)).orderBy(column(change_time).desc_nulls_last()))
+    ordinary = rows.where(~is_hot).withColumn(_PLACE, place).where(F.col(_PLACE) == 1).drop(_PLACE)
+
+    hot = rows.where(is_hot)
+    latest = F.broadcast(hot.groupBy(*map(quote, keys)).agg(F.max(column(change_time)).alias(_LATEST)))
+    same_key = all_of(F.col(f"hot.{quote(key)}") == F.col(f"latest.{quote(key)}") for key in keys)
+    is_latest = same_key & F.col(f"hot.{quote(change_time)}").eqNullSafe(F.col(_LATEST))
+    return ordinary.union(hot.alias("hot").join(latest.alias("latest"), is_latest, "left_semi"))
 
 
 def best_per_key(changes: DataFrame, keys: Names, change_time: str) -> DataFrame:

@@ -2,7 +2,12 @@
 
 Aggregates need no help, because Spark combines rows before it shuffles them. Joins are split by
 adaptive execution, for which ``hide_partitioning`` prepares them. Spark cannot split a window, so
-``cut_hot_keys`` divides a hot key into ordered pieces and ``link_pieces`` connects them again.
+``hot_key_test`` lets hot keys take another way, or ``cut_hot_keys`` divides them into ordered pieces
+that ``link_pieces`` connects again.
+
+Hot keys are found in a sample whose size depends only on the number of shuffle partitions. What it
+shows becomes a constant of the plan, so a retried task decides as the first attempt did, and it
+affects the balance but never the result.
 """
 
 from __future__ import annotations
@@ -46,18 +51,23 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def hot_key_test(frame: DataFrame, keys: Names) -> Column:
+    """Return a test for the keys that would fill much of a task. There are at most a few per shuffle partition."""
+    key = _key_hash(keys)
+    hot_keys = _hot_keys(_sorted_sample(frame, F.struct(key.alias("_key"))))
+    return key.isin(*hot_keys) if hot_keys else F.lit(False)
+
+
 def cut_hot_keys(frame: DataFrame, keys: Names, order_by: Names) -> DataFrame:
     """Add ``piece``: 0 for an ordinary key, and from 1 upwards along ``order_by`` for a hot one.
 
     A window over the key and the piece then sees no more rows than an average task. Rows that tie
-    in ``order_by`` share a piece, so aggregate them before the window. The cuts come from a sample
-    whose size depends only on the number of shuffle partitions. They are constants of the plan, so
-    a retried task cuts in the same places, and they affect the balance but never the result.
+    in ``order_by`` share a piece, so aggregate them before the window.
     """
-    key = F.xxhash64(*map(column, name_list(keys)))
+    key = _key_hash(keys)
     position = F.struct(key.alias("_key"), *map(column, name_list(order_by)))
     sample = _sorted_sample(frame, position)
-    hot_keys = {key for key, count in Counter(row["_key"] for row in sample).items() if count > _SAMPLES_PER_PIECE}
+    hot_keys = _hot_keys(sample)
     if not hot_keys:
         return frame.withColumn(PIECE, F.lit(0))
 
@@ -92,6 +102,14 @@ def link_pieces(
     return F.broadcast(across(pieces, Window.partitionBy(*map(quote, keys)).orderBy(PIECE)).drop(*summary))
 
 
+def _key_hash(keys: Names) -> Column:
+    return F.xxhash64(*map(column, name_list(keys)))
+
+
+def _hot_keys(sample: list[dict]) -> set[int]:
+    return {key for key, count in Counter(row["_key"] for row in sample).items() if count > _SAMPLES_PER_PIECE}
+
+
 def _sorted_sample(frame: DataFrame, position: Column) -> list[dict]:
     setting = frame.sparkSession.conf.get
     partitions = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

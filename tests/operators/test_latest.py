@@ -1,18 +1,28 @@
 """Picking the latest version of each key."""
 
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
 from loadstone.operators.latest import best_per_key, latest_per_key, newer_than_stored
+from loadstone.operators.skew import MIN_PIECE_ROWS_SETTING
+from loadstone.session import session_settings
 from tests.support import in_order, nulls_lowest, rows_of, small_values
 
 COLUMNS = "k INT, t INT, v INT"
-changes = st.lists(st.tuples(small_values, small_values, small_values), min_size=10, max_size=40)
+changes = st.lists(st.tuples(st.just(1) | small_values, small_values, small_values), min_size=40, max_size=80)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def small_keys_can_be_hot(spark):
+    with session_settings(spark, {MIN_PIECE_ROWS_SETTING: 2}):
+        yield
 
 
 @given(changes)
 @example([(1, 10, 0), (1, 20, 0), (2, 20, 0), (2, 20, 0)])
 @example([(3, None, 0), (3, 10, 0), (4, None, 0), (4, None, 1), (None, 1, 0)])
+@example([(1, None, 0)] * 40 + [(None, 1, 0)] * 40 + [(2, t % 3, 0) for t in range(40)] + [(3, 1, 0), (3, 2, 0)])
 @example([])
 def test_all_ties_for_the_latest_time_are_kept(spark, rows):
     latest = {k: max((t for key, t, _ in rows if key == k), key=nulls_lowest) for k, _, _ in rows}
