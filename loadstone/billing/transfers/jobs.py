@@ -151,9 +151,7 @@ def compare_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     database, changes = sandbox.create_database("targets"), sandbox.snapshot("device_changes")
     is_old = F.col("load_date") == changes.agg(F.min("load_date")).first()[0]
 
-    @inheritable_thread_target(spark)
-    def outcome(case: tuple[str, str]) -> DataFrame:
-        kind, mode = case
+    def outcome(kind: str, mode: str) -> DataFrame:
         if kind == "folder":
             target, stored = FileTarget(sandbox.path(mode)), FileSource(sandbox.path(mode))
         else:
@@ -175,7 +173,8 @@ def compare_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     # The targets are independent of each other, so their writes share the cluster.
     with ThreadPoolExecutor() as pool:
         cases = product(("folder", "catalog"), ("append", "overwrite", "ignore", "error", "unset"))
-        return reduce(DataFrame.union, pool.map(outcome, cases))
+        pending = [pool.submit(inheritable_thread_target(spark)(outcome), *case) for case in cases]
+    return reduce(DataFrame.union, (future.result() for future in pending))
 
 
 def _export(rows: DataFrame, target: Target, run_id_column: str | None = None, run_id: str = FIRST_RUN) -> None:

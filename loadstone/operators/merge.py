@@ -12,7 +12,7 @@ from loadstone.operators.conform import conform
 from loadstone.operators.matching import MATCHES, Match
 from loadstone.operators.skew import hide_partitioning
 
-_COPIES_PER_CHUNK = 10_000
+_MIN_COPIES_PER_CHUNK = 10_000
 _CHUNK_START = "_chunk_start"
 
 
@@ -75,7 +75,8 @@ def _look_up(rows: DataFrame, counts: DataFrame, match: Match, how: str) -> Data
 
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:
-    """Repeat each row, sharing the copies of a much-repeated one among tasks."""
-    chunks = rows.withColumn(_CHUNK_START, F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
-    chunk_end = F.least(times, F.col(_CHUNK_START) + _COPIES_PER_CHUNK - 1)
+    """Repeat each row in two steps, first into chunks and then into copies, so that tasks share a large count."""
+    chunk_size = F.greatest(F.lit(_MIN_COPIES_PER_CHUNK), F.ceil(F.sqrt(times)))
+    chunks = rows.withColumn(_CHUNK_START, F.explode(F.sequence(F.lit(1), times, chunk_size)))
+    chunk_end = F.least(times, F.col(_CHUNK_START) + chunk_size - 1)
     return chunks.hint("rebalance").withColumn(_CHUNK_START, F.explode(F.sequence(_CHUNK_START, chunk_end)))

@@ -19,7 +19,7 @@ class Target(ABC):
 
     @abstractmethod
     def write(self, rows: DataFrame) -> None:
-        """Store the rows."""
+        """Store the rows now. They may rest on scratch space, which is freed when the run ends."""
 
     def write_once(self, rows: DataFrame, receipt: Receipt) -> None:
         """Store the rows unless a write with this receipt took effect, if the target can tell."""
