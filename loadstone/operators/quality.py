@@ -128,7 +128,9 @@ def frequent_values(frame: DataFrame, name: str, min_share: float) -> DataFrame:
     value. A second scan counts only those, so the other values are never shuffled.
     """
     values = frame.select(column(name).alias("value")).where(F.col("value").isNotNull())
-    candidates = values.freqItems(["value"], min_share / 2).select(F.explode("value_freqItems").alias("candidate"))
+    # One task merges the sketches, so there is one per core rather than one per input partition.
+    sketch = values.coalesce(frame.sparkSession.sparkContext.defaultParallelism).freqItems(["value"], min_share / 2)
+    candidates = sketch.select(F.explode("value_freqItems").alias("candidate"))
     counts = (
         values.join(F.broadcast(candidates), F.col("value") == F.col("candidate"), "left")
         .groupBy("candidate")
