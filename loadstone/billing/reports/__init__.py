@@ -1 +1,5 @@
-"""Reports that are SQL steps of a job. Their Spark SQL lies in the ``sql`` folder."""
+"""Reports that are SQL steps of a job. Their Spark SQL lies in the ``sql`` folder.
+
+The hint ``COALESCE(16777216)`` in that SQL merges nothing. It lets Spark split the following join if
+a key is hot; ``operators.skew.hide_partitioning`` explains why.
+"""

@@ -22,7 +22,11 @@ def snapshot(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 class Sandbox:
-    """Fresh storage in the shared scratch folder. Its copies of snapshots share the snapshots' files."""
+    """Fresh storage in the shared scratch folder. Its copies of snapshots share the snapshots' files.
+
+    The storage goes when the application ends, but a metastore would keep the names of the
+    databases, so use a session without one.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark

@@ -77,7 +77,10 @@ def subtree_totals(nodes: DataFrame, id_column: str, parent_column: str, measure
         finished.append(state.where(~is_active))
         state = state.where(is_active)
 
-    finished += [state.where("NOT _reached"), _loop_totals(state, own, measures)] if progress.still_reached else [state]
+    if progress.still_reached:
+        finished += [state.where("NOT _reached"), _loop_totals(state, own, measures)]
+    else:
+        finished.append(state)
     result = [F.col("_id").alias(id_column), *map(quote, measures)]
     return reduce(DataFrame.union, (part.select(*result) for part in finished))
 

@@ -23,6 +23,8 @@ def write_stream(
 ) -> StreamingQuery:
     """Start writing the new or changed rows of each micro-batch to ``target``.
 
+    ``prepare`` may thin out each batch, but must keep its columns. A missing table is created.
+
     The query takes what has arrived and stops, or keeps polling if it has an ``interval`` such as
     "1 minute". Started again with the same ``progress_folder``, it goes on where it was. Spark may
     then replay its last batch; the table's receipts tell whether that batch is already in.
