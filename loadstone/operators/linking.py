@@ -21,7 +21,7 @@ def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
     A null link connects nothing.
     """
     pairs = rows.select(column(member).alias("high"), column(link).alias("link")).where(F.col("high").isNotNull())
-    stars = _collapse_to_stars(_edges_to_least_holder(pairs))
+    stars = collapse_to_stars(_edges_to_least_holder(pairs))
     sizes = stars.groupBy(F.col("low").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     return (
         pairs.select("high")
@@ -45,7 +45,8 @@ def _edges_to_least_holder(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _collapse_to_stars(edges: DataFrame) -> DataFrame:
+def collapse_to_stars(edges: DataFrame) -> DataFrame:
+    """Turn distinct edges with ``high`` > ``low`` into one edge from each node to the least node it can reach."""
     edges = materialize(edges)
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))

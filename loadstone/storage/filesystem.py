@@ -67,12 +67,15 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Make a new file appear with its whole content, or raise ``FileExistsError``."""
         system, located = self._locate(path)
         draft = self._path(located.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(located) or not system.rename(draft, located):
