@@ -54,9 +54,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_response = F.col("warc_type").eqNullSafe("response")
     is_full = is_response & F.col("http_status").isin(*_FULL_STATUSES) & ~F.col("is_truncated").eqNullSafe(True)
     is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").endswith(_NOT_MODIFIED_PROFILE)
+    # Numbering first also keeps Spark from pushing the filter down, which would parse each record several times.
+    numbered = records.withColumn("row", F.monotonically_increasing_id())
     captures = materialize(
-        records.where(is_full | is_revisit).select(
-            F.monotonically_increasing_id().alias("row"),
+        numbered.where(is_full | is_revisit).select(
+            "row",
             is_response.alias("is_response"),
             canonical_url(F.col("target_uri")).alias("canonical_url"),
             header_value(F.col("http_headers"), "ETag").alias("etag"),
