@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from loadstone.operators.transforms import stamp
 from loadstone.plans.job import CACHE_LEVELS, Input, Job, Output, Step, Tables
 from loadstone.plans.journal import Journal
 from loadstone.plans.views import borrowed_views
-from loadstone.storage.filesystem import is_within, path_of_uri
+from loadstone.query_plans import scanned_paths
+from loadstone.storage.filesystem import is_within
 from loadstone.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,11 @@ def compute_tables(spark: SparkSession, job: Job) -> Tables:
 
 
 def _compute(
-    spark: SparkSession, job: Job, caches: ExitStack, watch: Callable[[DataFrame], None] | None = None
+    spark: SparkSession,
+    job: Job,
+    caches: ExitStack,
+    watch: Callable[[DataFrame], None] | None = None,
+    inputs_to_store: Collection[str] = (),
 ) -> Tables:
     tables = {}
 
@@ -61,7 +66,8 @@ def _compute(
         tables[entry.name] = frame
 
     for entry in job.inputs:
-        define(entry, entry.source.read(spark))
+        rows = entry.source.read(spark)
+        define(entry, materialize(rows) if entry.name in inputs_to_store else rows)
     if job.steps:
         with borrowed_views(spark) as define_view:
             for name, frame in tables.items():
@@ -74,13 +80,21 @@ def _compute(
 
 def _stable_results(spark: SparkSession, job: Job, caches: ExitStack) -> Tables:
     """Compute the results, storing each that could otherwise differ between its readers or lose its input."""
-    feedback = _Feedback([output.target.changed_folder(spark) for output in job.outputs])
-    tables = _compute(spark, job, caches, feedback.watch)
-
     readings = Counter(output.name for output in job.outputs)
     readings.update(output.name for output in job.outputs if output.target.rereads_rows)
     repeatable = {step.name: step.repeatable for step in job.steps}
-    unstable = {name for name, count in readings.items() if count > 1 and not repeatable.get(name, True)}
+    # Any step may use any input, so each step that is written counts as one more reader of every input.
+    n_written_steps = len(repeatable.keys() & readings.keys())
+    varying_inputs = [
+        entry.name
+        for entry in job.inputs
+        if n_written_steps + (0 if entry.name in repeatable else readings[entry.name]) > 1
+        and not entry.source.is_repeatable(spark)
+    ]
+    feedback = _Feedback([output.target.changed_folder(spark) for output in job.outputs])
+    tables = _compute(spark, job, caches, feedback.watch, varying_inputs)
+
+    unstable = {name for name, is_repeatable in repeatable.items() if readings[name] > 1 and not is_repeatable}
     unstable |= {output.name for output in job.outputs[feedback.n_harmless_outputs :]}
     return {name: materialize(tables[name]) if name in unstable else tables[name] for name in readings}
 
@@ -115,9 +129,9 @@ class _Feedback:
         folders = self._changed_folders[: self.n_harmless_outputs]
         if not any(folders):
             return
-        files = [path_of_uri(uri) for uri in frame.inputFiles()]
+        paths = scanned_paths(frame)
         for position, folder in enumerate(folders):
-            # A frame without files, such as that of an empty table, could be reading any folder.
-            if folder and (not files or any(is_within(file, folder) for file in files)):
+            # A source that does not tell where it reads could be reading any folder.
+            if folder and (paths is None or any(is_within(path, folder) or is_within(folder, path) for path in paths)):
                 self.n_harmless_outputs = position
                 return

@@ -15,6 +15,10 @@ class Source(ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the rows lazily, so that later filters and projections reach the scan."""
 
+    def is_repeatable(self, spark: SparkSession) -> bool:
+        """Whether every evaluation of one ``read`` gives the same rows. If not, a job with several uses stores them."""
+        return False
+
 
 @dataclass(frozen=True)
 class FrameSource(Source):

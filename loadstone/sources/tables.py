@@ -36,6 +36,11 @@ class CatalogSource(Source):
             return spark.table(table_name(self.database, self.table))
         return spark.sql(self.query, args=dict(self.arguments))
 
+    def is_repeatable(self, spark: SparkSession) -> bool:
+        """A query or a view may call for the time, a random number or some of the rows."""
+        kind = self.table and spark.catalog.getTable(table_name(self.database, self.table)).tableType
+        return kind in ("MANAGED", "EXTERNAL")
+
 
 @dataclass(frozen=True)
 class MutableSource(Source):
@@ -47,6 +52,9 @@ class MutableSource(Source):
     def read(self, spark: SparkSession) -> DataFrame:
         return MutableTable(spark, self.folder, self.table).read()
 
+    def is_repeatable(self, spark: SparkSession) -> bool:
+        return True
+
 
 @dataclass(frozen=True)
 class DeltaSource(Source):

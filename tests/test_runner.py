@@ -138,6 +138,38 @@ def test_all_targets_of_a_varying_result_get_the_same_rows(spark):
     assert recorder.writes[0] == recorder.writes[1]
 
 
+@pytest.fixture(params=["id > (SELECT max(id) FROM {0})", "id NOT IN (SELECT id FROM {0})"])
+def unloaded_ids(request, spark, tmp_path, database):
+    """A query for the ids 3 and 4, which looks at the table in the folder ``loaded`` only through a subquery."""
+    spark.range(5).write.saveAsTable(f"{database}.offered")
+    spark.range(3).write.saveAsTable(f"{database}.loaded", path=str(tmp_path / "loaded"))
+    is_unloaded = request.param.format(f"{database}.loaded")
+    return Input("new", CatalogSource(query=f"SELECT id FROM {database}.offered WHERE {is_unloaded}"))
+
+
+def test_a_subquery_on_the_target_gives_both_targets_the_same_rows(spark, database, unloaded_ids):
+    recorder = Recorder()
+    outputs = [Output("new", CatalogTarget(database, "loaded", "append")), Output("new", recorder)]
+    run_job(spark, Job("incremental", [unloaded_ids], outputs=outputs))
+    assert recorder.writes == [[(3,), (4,)]] and spark.table(f"{database}.loaded").count() == 5
+
+
+def test_a_job_can_overwrite_the_folder_that_a_subquery_reads(spark, tmp_path, unloaded_ids):
+    folder = str(tmp_path / "loaded")
+    run_job(spark, Job("incremental", [unloaded_ids], outputs=[Output("new", FileTarget(folder, mode="overwrite"))]))
+    assert rows_of(spark.read.parquet(folder)) == [(3,), (4,)]
+
+
+@pytest.mark.parametrize("written", [("t", "t"), ("t", "copy"), ("copy", "other_copy")])
+@pytest.mark.parametrize("through_view", [False, True])
+def test_a_varying_source_is_evaluated_once(spark, database, written, through_view):
+    spark.sql(f"CREATE VIEW {database}.clock AS SELECT now() AS at")
+    source = CatalogSource(database, "clock") if through_view else CatalogSource(query="SELECT now() AS at")
+    recorder, steps = Recorder(), [SqlStep(name, "SELECT * FROM t") for name in ("copy", "other_copy")]
+    run_job(spark, Job("now", [Input("t", source)], steps, [Output(name, recorder, "run") for name in written]))
+    assert recorder.writes[0] == recorder.writes[1]
+
+
 @pytest.mark.parametrize("level", ["DISK_ONLY_2", "DEFAULT"])
 def test_a_cache_lasts_until_the_run_ends_even_if_it_fails(spark, level):
     shared, seen = spark.range(3).withColumn("level", F.lit(level)), []
