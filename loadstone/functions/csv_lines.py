@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,9 +13,9 @@ from loadstone.functions.columns import quote
 _QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def split_fields(line: Column, schema: StructType) -> Column:
+def split_fields(line: Column, schema: StructType, options: Mapping[str, str] | None = None) -> Column:
     """Bind the fields by position to the schema's names, as text. Empty or missing ones are null."""
-    return F.from_csv(line, ", ".join(f"{quote(name)} STRING" for name in schema.names))
+    return F.from_csv(line, ", ".join(f"{quote(name)} STRING" for name in schema.names), options)
 
 
 def count_fields(line: Column) -> Column:

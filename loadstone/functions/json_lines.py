@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DoubleType,
+    FloatType,
     IntegralType,
     MapType,
     NumericType,
@@ -27,6 +29,9 @@ from loadstone.functions.parsing import TimeFormats, parse_value
 
 _END_MARK = "_end_mark"
 
+# JSON has no such numbers, so Spark writes and reads them as these strings.
+_NOT_FINITE = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+
 
 def parse_object(line: Column, schema: StructType) -> Column:
     """Split a line into the fields of ``schema``, or give null unless it is one complete JSON object.
@@ -76,4 +81,9 @@ def _is_written_as(value: Column, data_type: DataType) -> Column:
     kind = F.substring_index(F.schema_of_variant(value), "(", 1)
     if isinstance(data_type, BooleanType):
         return kind == "BOOLEAN"
-    return kind == "BIGINT" if isinstance(data_type, IntegralType) else kind.isin("BIGINT", "DECIMAL", "DOUBLE")
+    if isinstance(data_type, IntegralType):
+        return kind == "BIGINT"
+    is_number = kind.isin("BIGINT", "DECIMAL", "DOUBLE")
+    if isinstance(data_type, (FloatType, DoubleType)):
+        return is_number | value.try_cast("string").isin(*_NOT_FINITE)
+    return is_number

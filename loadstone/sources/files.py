@@ -10,16 +10,23 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loadstone.errors import JobDefinitionError, MissingInputError
-from loadstone.functions.columns import column, quote
+from loadstone.functions.columns import column, other_columns, quote
+from loadstone.functions.csv_lines import split_fields
 from loadstone.functions.json_lines import parse_object, typed_value
 from loadstone.functions.parsing import TimeFormats, parse_value, text_schema
 from loadstone.functions.text import is_blank
 from loadstone.sources.base import Source
+from loadstone.sources.lines import without_first_lines
 from loadstone.storage.filesystem import FileSystem, escape_glob, join
 
+_LINE = "_line"
+_PARSED = "_parsed"
+# With these options, a CSV record or header is not simply one line of UTF-8.
+_NOT_LINE_BY_LINE = {"multiline", "encoding", "charset", "comment"}
+
 
 def parse_schema(text: str) -> StructType:
     """Decode a Spark struct type from its JSON form."""
@@ -39,6 +46,8 @@ class FileSource(Source):
 
     CSV and JSON lines are read strictly: a damaged value becomes null and the record is kept. Set
     ``strict`` to false for Spark's own, more generous conversions. ``options`` go to Spark's reader.
+    When reading strictly, the ``header`` is line 1 of each file, even if it is blank. Folders named
+    like ``day=2022-03-04`` supply that column, as they do for Spark's own readers.
     ``path_column`` adds the URI of each row's file, and ``line_column`` the text of each JSON line.
     """
 
@@ -60,7 +69,7 @@ class FileSource(Source):
         reads_json_lines = self.strict and self.format == "json"
         if self.line_column and not reads_json_lines:
             raise JobDefinitionError("only strictly read JSON files offer a line column")
-        if reads_json_lines and {"multiline", "encoding"} & {name.lower() for name in self.options}:
+        if reads_json_lines and {"multiline", "encoding"} & self._option_names:
             raise JobDefinitionError("strict reading takes one UTF-8 JSON object per line; set strict to false")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -71,6 +80,9 @@ class FileSource(Source):
                 raise MissingInputError(f"no file matches {self._path}") from error
             raise
 
+    def is_repeatable(self, spark: SparkSession) -> bool:
+        return True
+
     def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """Return the same rows as a stream of arriving files. Parquet takes its schema from those already there."""
         reader = spark.readStream
@@ -82,6 +94,10 @@ class FileSource(Source):
     def _path(self) -> str:
         return join(escape_glob(self.folder), self.pattern) if self.pattern else escape_glob(self.folder)
 
+    @property
+    def _option_names(self) -> set[str]:
+        return {name.lower() for name in self.options}
+
     @property
     def _formats(self) -> TimeFormats:
         return TimeFormats(self.date_format, self.timestamp_format)
@@ -91,25 +107,32 @@ class FileSource(Source):
         if self.format == "parquet":
             return self._load(reader)
         schema = read_schema(spark, self.schema_file)
-        if self.strict and self.format == "csv":
-            values = {field.name: parse_value(column(field.name), field.dataType, self._formats) for field in schema}
-            return self._load(reader.schema(text_schema(schema))).withColumns(values)
-        if self.strict and self.format == "json":
-            return self._typed_json(self._load(reader.format("text")), schema)
-        return self._load(reader.schema(schema))
+        if not self.strict or self.format not in ("csv", "json"):
+            return self._load(reader.schema(schema))
+        if self.format == "json" or (self.header and not self._option_names & _NOT_LINE_BY_LINE):
+            return self._typed_lines(self._lines(reader.format("text"), schema), schema)
+        values = {field.name: parse_value(column(field.name), field.dataType, self._formats) for field in schema}
+        return self._load(reader.schema(text_schema(schema))).withColumns(values)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         rows = reader.options(**self.options).load(self._path)
         return rows.withColumn(self.path_column, F.col("_metadata.file_path")) if self.path_column else rows
 
-    def _typed_json(self, lines: DataFrame, schema: StructType) -> DataFrame:
-        objects = lines.where(~is_blank(F.col("value"))).withColumn("_object", parse_object(F.col("value"), schema))
-        values = [
-            typed_value(F.col("_object")[field.name], field.dataType, self._formats).alias(field.name)
-            for field in schema
-        ]
-        if self.path_column:
-            values.append(quote(self.path_column))
-        if self.line_column:
-            values.append(F.col("value").alias(self.line_column))
-        return objects.select(*values)
+    def _lines(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
+        """Read the lines with their partition columns. Declared ones keep their type, so that "007" stays "007"."""
+        line = StructField(_LINE, StringType())
+        lines = self._load(reader.schema(StructType([line])))
+        declared = [field for field in schema if not other_columns([field.name], lines.columns)]
+        return self._load(reader.schema(StructType([line, *declared]))) if declared else lines
+
+    def _typed_lines(self, lines: DataFrame, schema: StructType) -> DataFrame:
+        in_line = StructType([schema[name] for name in other_columns(schema.names, lines.columns)])
+        line, extra = F.col(_LINE), other_columns(lines.columns, [_LINE, *schema.names])
+        if self.format == "json":
+            parsed, convert = parse_object(line, in_line), typed_value
+        else:
+            lines, parsed, convert = without_first_lines(lines), split_fields(line, in_line, self.options), parse_value
+        values = {field.name: convert(F.col(_PARSED)[field.name], field.dataType, self._formats) for field in in_line}
+        records = lines.where(~is_blank(line)).withColumn(_PARSED, parsed).withColumns(values)
+        own_text = [line.alias(self.line_column)] if self.line_column else []
+        return records.select(*map(quote, [*schema.names, *extra]), *own_text)
