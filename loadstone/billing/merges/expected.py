@@ -41,3 +41,21 @@ MIRROR_WITHOUT_RETIRED_PORTS = """
 ROLLED_BACK_CHANGES = """
     SELECT if(file_id = max(file_id) OVER (), 'archive', 'table') AS stored_in, * FROM device_changes
 """
+
+REISSUED_PORT_BLOCKS = """
+    WITH stored AS MATERIALIZED (SELECT *, row_number() OVER () AS t FROM port_ranges),
+         reissued AS MATERIALIZED (SELECT *, row_number() OVER () AS s FROM port_range_updates),
+         pairs AS (
+             SELECT t, s, count(*) OVER (PARTITION BY t) > 1 AS is_ambiguous
+             FROM stored a JOIN reissued b
+               ON a.first_port <= a.last_port AND b.first_port <= b.last_port
+              AND a.first_port <= b.last_port AND b.first_port <= a.last_port
+         ),
+         held AS (SELECT s FROM pairs WHERE is_ambiguous)
+    SELECT 'table' AS stored_in, * EXCLUDE (t) FROM stored
+    WHERE t NOT IN (SELECT t FROM pairs WHERE s NOT IN (SELECT s FROM held))
+    UNION ALL
+    SELECT 'table', r.* EXCLUDE (s) FROM reissued r LEFT JOIN pairs p ON p.s = r.s WHERE r.s NOT IN (SELECT s FROM held)
+    UNION ALL
+    SELECT 'held', * EXCLUDE (s) FROM reissued WHERE s IN (SELECT s FROM held)
+"""

@@ -15,11 +15,15 @@ from loadstone.errors import AmbiguousMergeError
 from loadstone.mirror import refresh_job
 from loadstone.operators.latest import best_per_key
 from loadstone.operators.loads import load_dates
+from loadstone.operators.matching import Overlapping
+from loadstone.operators.merge import mark_ambiguous
+from loadstone.operators.sequence import number_rows
 from loadstone.operators.transforms import labelled_union
 from loadstone.plans import Input, Job, OperatorStep, Output, SqlStep, packaged_job, run_job
 from loadstone.plans.rollback import rollback_job
 from loadstone.sources import FileSource, FrameSource, MutableSource
-from loadstone.targets import MutableTarget
+from loadstone.storage.scratch import materialize
+from loadstone.targets import FileTarget, MutableTarget
 
 USER_TOTALS_COLUMNS = """
     cd_userlastmod STRING, cd_status STRING, n_changes BIGINT, n_loads BIGINT, last_change TIMESTAMP_NTZ, last_load DATE
@@ -27,10 +31,10 @@ USER_TOTALS_COLUMNS = """
 CONFLICT_COLUMNS = "co_id BIGINT, cd_seqno BIGINT, n_source_rows BIGINT, n_versions BIGINT, n_mirror_rows BIGINT"
 
 
-def append_by_load(changes: DataFrame, table: MutableSource) -> None:
+def append_by_load(changes: DataFrame, table: MutableSource, max_file_rows: int | None = None) -> None:
     """Append the changes to ``table`` with one run per load, in date order. The first run creates it."""
     loads = [changes.where(F.col("load_date") == day) for day in load_dates(changes)]
-    output = Output("one_load", MutableTarget(table.folder, table.table, "append"))
+    output = Output("one_load", MutableTarget(table.folder, table.table, "append", max_file_rows=max_file_rows))
     for rows in loads or [changes]:
         run_job(changes.sparkSession, Job("append_load", [Input("one_load", FrameSource(rows))], outputs=[output]))
 
@@ -89,7 +93,9 @@ def report_ambiguous_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         run_job(spark, refresh_job(mirror, changes.database, changes.table, keep_ties=True), SECOND_RUN)
     except AmbiguousMergeError as refusal:
-        return refusal.conflicts(ignoring=["row_num"]).withColumnRenamed("n_target_rows", "n_mirror_rows")
+        report = refusal.conflicts(ignoring=["row_num"]).withColumnRenamed("n_target_rows", "n_mirror_rows")
+        FileTarget(sandbox.path("conflicts")).write(report)
+        return FileSource(sandbox.path("conflicts")).read(spark)
     return spark.createDataFrame([], CONFLICT_COLUMNS)
 
 
@@ -120,6 +126,49 @@ def purge_retired_ports(spark: SparkSession, data_dir: str, as_of: date = BUSINE
     return mirror.read(spark)
 
 
+def reissue_port_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let reissued port blocks replace the stored ones they overlap, and return the table and the rows held back.
+
+    If several reissued blocks overlap one stored block, the whole upsert is refused. Those blocks are
+    then set aside for someone to look at, and the others go in.
+    """
+    sandbox, ports = Sandbox(spark, data_dir), {"low": "first_port", "high": "last_port"}
+    blocks, held = sandbox.mutable_copy("port_ranges"), FileTarget(sandbox.path("held"))
+    reissued = Input("reissued", snapshot_source(data_dir, "port_range_updates"))
+    upsert = MutableTarget(blocks.folder, blocks.table, "upsert", overlap=ports)
+    hold_back = Job(
+        "reissue_unambiguous_port_blocks",
+        inputs=[Input("blocks", blocks), reissued],
+        steps=[
+            OperatorStep("marked", mark_ambiguous, ["blocks", "reissued"], {"match": Overlapping(**ports)}),
+            OperatorStep("marked", materialize, ["marked"]),
+            SqlStep("held", "SELECT * EXCEPT (is_ambiguous) FROM marked WHERE is_ambiguous"),
+            SqlStep("clear", "SELECT * EXCEPT (is_ambiguous) FROM marked WHERE NOT is_ambiguous", repeatable=True),
+        ],
+        outputs=[Output("held", held), Output("clear", upsert)],
+    )
+    try:
+        run_job(spark, Job("reissue_port_blocks", [reissued], outputs=[Output("reissued", upsert)]))
+    except AmbiguousMergeError:
+        run_job(spark, hold_back)
+        return labelled_union("stored_in", {"table": blocks.read(spark), "held": FileSource(held.folder).read(spark)})
+    return labelled_union("stored_in", {"table": blocks.read(spark)})
+
+
+def compact_appended_loads(
+    spark: SparkSession, data_dir: str, small_file_rows: int = 10_000, rows_per_file: int = 100_000
+) -> DataFrame:
+    """Append each load in small files, compact the table in device order, and say which file holds each row."""
+    sandbox = Sandbox(spark, data_dir)
+    changes = MutableSource(sandbox.table_folder, "device_changes")
+    append_by_load(sandbox.snapshot("device_changes"), changes, small_file_rows)
+    sandbox.mutable_table(changes.table).compact(DEVICE_KEY, rows_per_file)
+    rows = changes.read(spark).withColumn("file", F.col("_metadata.file_name"))
+    files = rows.select("file").distinct().withColumn("name_length", F.length("file"))
+    numbers = number_rows(files, "file_no", ["name_length", "file"]).select("file", F.col("file_no").cast("int"))
+    return rows.join(numbers, "file").drop("file")
+
+
 def roll_back_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo the latest staging run, and return both what is left and what went to the archive."""
     sandbox = Sandbox(spark, data_dir)

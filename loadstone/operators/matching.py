@@ -2,7 +2,8 @@
 
 A merge never needs the matching pairs themselves, only how many partners a row has. Every
 condition therefore first reduces both sides to the distinct values that it compares, so a key with
-millions of rows on each side still costs one comparison.
+millions of rows on each side still costs one comparison. Before that, a semi-join leaves out the target
+rows without a partner. Spark broadcasts a small source for it, and then shuffles only the rows that match.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.errors import JobDefinitionError
-from loadstone.functions.columns import Names, name_list, none_null, quote
+from loadstone.functions.columns import Names, all_of, column, name_list, none_null, quote
 from loadstone.operators.ranges import CELL, range_cells, value_cells
 from loadstone.operators.skew import hide_partitioning
+from loadstone.query_plans import compares_all_pairs
 from loadstone.storage.scratch import materialize
 
 MATCHES = "_matches"
@@ -37,6 +39,14 @@ class Match(ABC):
     def targets_per_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """Return distinct values of the compared source columns, with their count of target rows."""
 
+    def look_up(self, rows: DataFrame, counts: DataFrame, how: str) -> DataFrame:
+        """Join ``rows`` to the one row of ``counts`` that has their values in the compared columns."""
+        aliases = {name: f"_compared_{index}" for index, name in enumerate(counts.columns) if name != MATCHES}
+        equal = Column.eqNullSafe if self.null_safe else Column.__eq__
+        same_values = all_of(equal(column(name), F.col(alias)) for name, alias in aliases.items())
+        partners = hide_partitioning(counts.withColumnsRenamed(aliases))
+        return rows.join(partners, same_values, how).drop(*aliases.values())
+
     def evaluated(self, target: DataFrame, source: DataFrame) -> Match:
         """Return this condition for repeated use on ``source`` and on any part of ``target``.
 
@@ -60,7 +70,7 @@ class OnKeys(Match):
         return self._rows_per_key(source)
 
     def targets_per_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        return self._rows_per_key(target)
+        return self._rows_per_key(hide_partitioning(self.look_up(target, self._rows_per_key(source), "left_semi")))
 
     def evaluated(self, target: DataFrame, source: DataFrame) -> Match:
         """Counting the source's keys again costs no more than storing them."""
@@ -95,31 +105,77 @@ class InRange(Match):
         return values, range_cells(_count(source, [self.low, self.high]), self.low, self.high)
 
 
+@dataclass(frozen=True)
+class Overlapping(Match):
+    """Rows match if their inclusive ranges from ``low`` to ``high`` share a value.
+
+    A null bound, or a low above the high, matches nothing. Two ranges overlap exactly if one of them
+    starts within the other, so this takes two ``InRange`` joins and never pairs the ranges.
+    """
+
+    low: str
+    high: str
+
+    def sources_per_target(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        return self._partners(target, source)
+
+    def targets_per_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        return self._partners(source, target)
+
+    def _partners(self, own: DataFrame, other: DataFrame) -> DataFrame:
+        bounds, starts_within = [self.low, self.high], InRange(self.low, self.low, self.high)
+        own, other = (rows.where(column(self.low) <= column(self.high)) for rows in (own, other))
+        # Ranges with the same start would be found from both sides.
+        found_twice = _count(other, [self.low]).withColumn(MATCHES, -F.col(MATCHES))
+        covering = _total(starts_within.sources_per_target(own, other).union(found_twice), [self.low])
+        started_earlier = self.look_up(_count(own, bounds).drop(MATCHES), covering.where(F.col(MATCHES) > 0), "inner")
+        return _total(starts_within.targets_per_source(other, own).union(started_earlier), bounds)
+
+
 @dataclass(frozen=True)
 class OnCondition(Match):
     """Rows match if a SQL predicate over the two aliases is true.
 
-    Spark joins on the equalities in the predicate. If there are none, it has to compare every
-    distinct value of one side with those of the other, so state a range with ``InRange``.
+    Spark joins on the equalities in the predicate and tests the rest on every pair that they leave.
+    A predicate without an equality would leave all pairs, and is refused unless ``allow_cross_join``.
     """
 
     condition: str
     target_alias: str = "target"
     source_alias: str = "source"
+    allow_cross_join: bool = False
     null_safe = True
 
     def sources_per_target(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        return self._partners(target, self.target_alias, source, self.source_alias)
+        targets, sources = self._values(target, source)
+        return self._partners(targets, self.target_alias, sources)
 
     def targets_per_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        return self._partners(source, self.source_alias, target, self.target_alias)
-
-    def _partners(self, own: DataFrame, own_alias: str, other: DataFrame, other_alias: str) -> DataFrame:
-        names = self._mentioned(own)
-        values = _count(own, names).drop(MATCHES).alias(own_alias)
-        partners = _count(other, self._mentioned(other)).alias(other_alias)
-        matched = hide_partitioning(values.join(partners, F.expr(self.condition)))
-        return _total(matched.select(*(f"{quote(own_alias)}.{quote(name)}" for name in names), MATCHES), names)
+        targets, sources = self._values(target, source)
+        return self._partners(sources, self.source_alias, targets)
+
+    def _values(self, target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Count the compared values of the matching target rows and of all source rows."""
+        self._require_equality(target, source)
+        sources = hide_partitioning(_count(source, self._mentioned(source))).alias(self.source_alias)
+        matching = target.alias(self.target_alias).join(sources, F.expr(self.condition), "left_semi")
+        return _count(hide_partitioning(matching), self._mentioned(target)).alias(self.target_alias), sources
+
+    def _partners(self, own: DataFrame, own_alias: str, others: DataFrame) -> DataFrame:
+        values = own.drop(MATCHES)
+        matched = hide_partitioning(values.join(others, F.expr(self.condition)))
+        own_columns = [f"{quote(own_alias)}.{quote(name)}" for name in values.columns]
+        return _total(matched.select(*own_columns, MATCHES), values.columns)
+
+    def _require_equality(self, target: DataFrame, source: DataFrame) -> None:
+        # Tables without files stand in for the two sides, so that joins within those do not count.
+        left, right = (rows.sparkSession.read.schema(rows.schema).parquet() for rows in (target, source))
+        trial = left.alias(self.target_alias).join(right.alias(self.source_alias), F.expr(self.condition))
+        if not self.allow_cross_join and compares_all_pairs(trial):
+            raise JobDefinitionError(
+                f"the merge condition {self.condition!r} has no equality, so every row would be compared with every "
+                "other; state a range with in_range or overlap, or set allow_cross_join"
+            )
 
     def _mentioned(self, rows: DataFrame) -> list[str]:
         """Name the columns that occur as words in the predicate. One too many does no harm."""

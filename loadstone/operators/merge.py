@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.errors import SchemaMismatchError
-from loadstone.functions.columns import Names, all_of, column, name_list, other_columns, quote, total_order
+from loadstone.functions.columns import Names, name_list, other_columns, quote, total_order
 from loadstone.operators.conform import conform
 from loadstone.operators.matching import MATCHES, Match
-from loadstone.operators.skew import hide_partitioning
+from loadstone.storage.scratch import materialize
 
 _MIN_COPIES_PER_CHUNK = 10_000
 _CHUNK_START = "_chunk_start"
@@ -26,12 +26,12 @@ def as_source_for(source: DataFrame, schema: StructType) -> DataFrame:
 
 def matched_rows(target: DataFrame, source: DataFrame, match: Match) -> DataFrame:
     """Return the target rows that have a match, with the number of source rows as ``MATCHES``."""
-    return _look_up(target, match.sources_per_target(target, source), match, "inner")
+    return match.look_up(target, match.sources_per_target(target, source), "inner")
 
 
 def delete(target: DataFrame, source: DataFrame, match: Match) -> DataFrame:
     """Drop the target rows that match any source row."""
-    return _look_up(target, match.sources_per_target(target, source), match, "left_anti")
+    return match.look_up(target, match.sources_per_target(target, source), "left_anti")
 
 
 def replace(target: DataFrame, source: DataFrame, match: Match) -> DataFrame:
@@ -46,7 +46,7 @@ def upsert(target: DataFrame, source: DataFrame, match: Match) -> DataFrame:
     than one source row; ``conflicts`` finds those that do.
     """
     repeated = match.targets_per_source(target, source).where(F.col(MATCHES) > 1)
-    further_copies = _repeat(_look_up(source, repeated, match, "inner"), F.col(MATCHES) - 1)
+    further_copies = _repeat(match.look_up(source, repeated, "inner"), F.col(MATCHES) - 1)
     return replace(target, source, match).union(further_copies.select(*map(quote, target.columns)))
 
 
@@ -62,16 +62,18 @@ def conflicts(target: DataFrame, source: DataFrame, match: Match, ignoring: Name
     versions = content.select(*total_order(content)).toDF(*content.columns).distinct()
     report = target.groupBy(*names).agg(F.count("*").alias("n_target_rows"))
     for name, counts in (("n_source_rows", ambiguous), ("n_versions", match.sources_per_target(target, versions))):
-        report = _look_up(report, counts, match, "inner").withColumnRenamed(MATCHES, name)
+        report = match.look_up(report, counts, "inner").withColumnRenamed(MATCHES, name)
     return report.select(*names, "n_source_rows", "n_versions", "n_target_rows")
 
 
-def _look_up(rows: DataFrame, counts: DataFrame, match: Match, how: str) -> DataFrame:
-    """Join ``rows`` to the one row of ``counts`` that has their values in the compared columns."""
-    aliases = {name: f"_compared_{index}" for index, name in enumerate(counts.columns) if name != MATCHES}
-    equal = Column.eqNullSafe if match.null_safe else Column.__eq__
-    same_values = all_of(equal(column(name), F.col(alias)) for name, alias in aliases.items())
-    return rows.join(hide_partitioning(counts.withColumnsRenamed(aliases)), same_values, how).drop(*aliases.values())
+def mark_ambiguous(target: DataFrame, source: DataFrame, match: Match) -> DataFrame:
+    """Add ``is_ambiguous`` to the source: true for a row that shares a target row with another source row.
+
+    The remaining rows can be upserted.
+    """
+    contested = matched_rows(target, source, match).where(F.col(MATCHES) > 1).drop(MATCHES)
+    marked = match.look_up(source, match.targets_per_source(materialize(contested), source), "left")
+    return marked.withColumn("is_ambiguous", F.col(MATCHES).isNotNull()).drop(MATCHES)
 
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:

@@ -52,9 +52,11 @@ class FileSystem:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """List the qualified paths below ``folder`` that match ``pattern``, sorted."""
-        system, located = self._locate(join(escape_glob(folder), pattern))
-        found = system.globStatus(located) or []
-        return sorted(path_of_uri(status.getPath().toUri().toString()) for status in found)
+        return sorted(path_of_uri(status.getPath().toUri().toString()) for status in self._matches(folder, pattern))
+
+    def count(self, folder: str, pattern: str) -> int:
+        """Count the paths that ``glob`` would list, without fetching them."""
+        return len(self._matches(folder, pattern))
 
     def read_text(self, path: str | PathLike) -> str:
         system, located = self._locate(path)
@@ -83,7 +85,7 @@ class FileSystem:
             raise FileExistsError(path)
 
     def move(self, path: str, new_path: str) -> None:
-        """Give a file a name that is not taken yet."""
+        """Give a file or a folder a name that is not taken yet."""
         system, destination = self._locate(new_path)
         system.mkdirs(destination.getParent())
         if system.exists(destination) or not system.rename(self._path(path), destination):
@@ -102,6 +104,10 @@ class FileSystem:
         yield self.qualify(created.toString())
         system.delete(created, True)
 
+    def _matches(self, folder: str, pattern: str):
+        system, located = self._locate(join(escape_glob(folder), pattern))
+        return system.globStatus(located) or []
+
     def _new_folder(self, parent: str, prefix: str):
         system, created = self._locate(join(parent, f"{prefix}-{uuid.uuid4().hex}"))
         system.mkdirs(created)

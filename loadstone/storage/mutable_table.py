@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -26,12 +27,14 @@ from loadstone.errors import (
     SchemaMismatchError,
     TargetExistsError,
 )
+from loadstone.functions.columns import Names, column, name_list
 from loadstone.operators import merge
 from loadstone.operators.conform import conform
 from loadstone.operators.matching import MATCHES, Match
 from loadstone.storage.filesystem import FileSystem, escape_glob, join, path_of_uri
 
 _FILE = "_stored_in_file"
+_PLACE = "_stored_in_place"
 
 Receipt = tuple[str, str]
 """A writer's name and its id for one write. It is published with the rows, so that a writer that
@@ -62,10 +65,11 @@ class MutableTable:
     """The table ``name`` in ``folder``. It takes any number of readers and one writer at a time.
 
     Merges evaluate their source more than once, so give them stored rows (see ``materialize``).
-    The job runner does that by itself.
+    The job runner does that by itself. ``max_file_rows`` limits the files that this object's writes add.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str, max_file_rows: int | None = None):
+        self._max_file_rows = max_file_rows
         self._spark = spark
         self._files = FileSystem(spark)
         self.path = self._files.qualify(join(folder, name))
@@ -130,6 +134,20 @@ class MutableTable:
         if set(found.untouched) != set(base.parts):
             self._publish(base, [*found.untouched, self._store(merge.delete(found.rows, source, found.match))], receipt)
 
+    def compact(self, keys: Names, rows_per_file: int) -> None:
+        """Rewrite the same rows into files of about ``rows_per_file``, and at most twice that, in key order.
+
+        The files' names sort as their keys do, nulls first. Afterwards a merge of nearby keys touches
+        few files. The rows of one key may span several.
+        """
+        base, order = self._current(), list(map(column, name_list(keys)))
+        rows = self._scan(base.schema, base.parts)
+        n_files = -(-rows.count() // rows_per_file)
+        # A row's place in the old files is the last range key, so that even copies of one row are spread out.
+        placed = rows.withColumn(_PLACE, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        ordered = placed.repartitionByRange(max(n_files, 1), *order, _PLACE).drop(_PLACE).sortWithinPartitions(*order)
+        self._publish(base, [self._store(ordered, max_file_rows=2 * rows_per_file)] if n_files else [])
+
     def _find(self, base: Version, source: DataFrame, match: Match) -> _AffectedFiles:
         """Find the files with a matched row. This reads only the compared columns and gives one row per file."""
         rows = self._scan(base.schema, base.parts)
@@ -163,19 +181,33 @@ class MutableTable:
     def _files_of(self, version: Version) -> list[str]:
         return sorted(map(path_of_uri, self._scan(version.schema, version.parts).inputFiles()))
 
-    def _store(self, rows: DataFrame) -> str:
-        folder = join(self.path, "data", uuid.uuid4().hex)
-        rows.write.parquet(folder)
+    def _store(self, rows: DataFrame, max_file_rows: int | None = None) -> str:
+        folder, limit = join(self.path, "data", uuid.uuid4().hex), max_file_rows or self._max_file_rows
+        (rows.write.option("maxRecordsPerFile", limit) if limit else rows.write).parquet(folder)
         return folder
 
     def _latest(self) -> Version | None:
-        published = self._files.glob(self.path, "_versions/*.json")
-        if not published:
+        number = self._latest_number()
+        if not number:
             return None
-        stored = json.loads(self._files.read_text(published[-1]))
+        stored = json.loads(self._files.read_text(self._version_file(number)))
         parts = [part if "://" in part else join(self.path, part) for part in stored["parts"]]
         return Version(stored["number"], StructType.fromJson(stored["schema"]), parts, stored["receipts"])
 
+    def _latest_number(self) -> int:
+        """Versions are numbered from 1 without gaps, so doubling and then halving finds the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _version_file(self, number: int) -> str:
+        return join(self.path, "_versions", f"{number:012d}.json")
+
     def _current(self) -> Version:
         latest = self._latest()
         if latest is None:
@@ -191,6 +223,6 @@ class MutableTable:
             "receipts": {**base.receipts, **dict([receipt] if receipt else [])},
         }
         try:
-            self._files.create_text(join(self.path, "_versions", f"{number:012d}.json"), json.dumps(version))
+            self._files.create_text(self._version_file(number), json.dumps(version))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer") from error

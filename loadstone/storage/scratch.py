@@ -24,7 +24,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return join(_own_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, compression: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``frame`` once into a Parquet table, and return a scan of it in ``spark`` or its own session.
 
     Unlike a cache, the result cannot change when an executor is lost or an input is rewritten.
@@ -33,7 +35,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None, compression
     """
     spark = spark or frame.sparkSession
     path = join(_scope_folder.get() or _own_folder(spark), f"rows-{uuid.uuid4().hex}")
-    frame.write.parquet(path, compression=compression)
+    frame.write.parquet(path, compression=compression, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(escape_glob(path))
 
 

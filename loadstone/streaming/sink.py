@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.operators.transforms import Transform
-from loadstone.storage.mutable_table import MutableTable
 from loadstone.storage.scratch import materialize, scratch_scope
 from loadstone.targets import MutableTarget
 
@@ -30,7 +29,7 @@ def write_stream(
     then replay its last batch; the table's receipts tell whether that batch is already in.
     """
     spark = stream.sparkSession
-    table = MutableTable(spark, target.folder, target.table)
+    table = target.open(spark)
     if not table.exists():
         table.create(stream.schema)
 
@@ -43,7 +42,7 @@ def write_stream(
         with scratch_scope(spark):
             rows = batch.transform(prepare) if prepare else batch
             # Merges run in the caller's session, as Spark turns adaptive execution off in a stateful query's.
-            target.write_once(materialize(rows, spark) if target.rereads_rows else rows, receipt)
+            target.write_to(table, materialize(rows, spark) if target.rereads_rows else rows, receipt)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loadstone.errors import JobDefinitionError, MissingInputError, TargetExistsError
-from loadstone.functions.columns import Names, name_list, quote, table_name
+from loadstone.functions.columns import Names, name_list, other_columns, quote, table_name
 from loadstone.operators.conform import conform
 from loadstone.storage.filesystem import FileSystem
 from loadstone.targets.base import MODES_THAT_NEED_A_NEW_TARGET, SAVE_MODES, Target, check_mode
@@ -20,6 +20,8 @@ class CatalogTarget(Target):
 
     ``partition`` narrows an overwrite to the one partition with these values, which then holds all
     the given rows. It is emptied if there are none, and the other partitions are not touched.
+    With ``add_columns``, an existing table first gains the columns that it lacks. No stored file is
+    rewritten for that, and earlier rows read as null there.
     """
 
     database: str | None
@@ -29,6 +31,7 @@ class CatalogTarget(Target):
     partition_by: Names = ()
     partition: Mapping[str, object] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    add_columns: bool = False
 
     def __post_init__(self):
         check_mode(self.mode, SAVE_MODES)
@@ -46,6 +49,8 @@ class CatalogTarget(Target):
         exists = catalog.tableExists(self._name)
         if exists and self.mode in MODES_THAT_NEED_A_NEW_TARGET:
             raise TargetExistsError(f"{self._name} already exists")
+        if exists and self.add_columns and self.mode != "ignore":
+            self._add_columns_of(rows)
         if not self.partition:
             self._writer(rows).mode(self.mode).saveAsTable(self._name)
             return
@@ -64,6 +69,12 @@ class CatalogTarget(Target):
         writer = rows.write.format(self.format).options(**self.options)
         return writer.partitionBy(*partition_columns) if partition_columns else writer
 
+    def _add_columns_of(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        if gained := other_columns(rows.columns, spark.table(self._name).columns):
+            columns = rows.select(*map(quote, gained)).schema.toNullable().toDDL()
+            spark.sql(f"ALTER TABLE {self._name} ADD COLUMNS ({columns})")
+
     def _overwrite_partition(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         values = {f"value_{index}": value for index, value in enumerate(self.partition.values())}

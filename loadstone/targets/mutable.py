@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.errors import JobDefinitionError
-from loadstone.functions.columns import Names, quote
-from loadstone.operators.matching import InRange, Match, OnCondition, OnKeys
+from loadstone.functions.columns import Names, name_list, quote
+from loadstone.operators.matching import InRange, Match, OnCondition, OnKeys, Overlapping
 from loadstone.storage.filesystem import FileSystem, join
 from loadstone.storage.mutable_table import MutableTable, Receipt
 from loadstone.targets.base import Target, check_mode
@@ -26,8 +26,10 @@ class MutableTarget(Target):
     The last three are merges. They need an existing table and exactly one of:
 
     * ``keys``, columns that must be equal, where ``null_safe`` lets null match null;
-    * ``condition``, a SQL predicate over ``target`` and ``source`` or the aliases given;
-    * ``in_range``, the target's ``value`` column and the source's ``low`` and ``high`` columns.
+    * ``condition``, a SQL predicate over ``target`` and ``source`` or the aliases given, which needs
+      an equality unless ``allow_cross_join`` is set;
+    * ``in_range``, the target's ``value`` column and the source's ``low`` and ``high`` columns;
+    * ``overlap``, the ``low`` and ``high`` columns of ranges that both sides have.
     """
 
     folder: str
@@ -39,27 +41,36 @@ class MutableTarget(Target):
     target_alias: str = "target"
     source_alias: str = "source"
     in_range: Mapping[str, str] | None = None
+    overlap: Mapping[str, str] | None = None
+    allow_cross_join: bool = False
+    max_file_rows: int | None = None
 
     def __post_init__(self):
         check_mode(self.mode, [*_PLAIN_WRITES, *_MERGES])
         if self.in_range and set(self.in_range) != {"value", "low", "high"}:
             raise JobDefinitionError("in_range names three columns: value, low and high")
+        if self.overlap and set(self.overlap) != {"low", "high"}:
+            raise JobDefinitionError("overlap names two columns: low and high")
         if len(self._matches()) != (self.mode in _MERGES):
-            raise JobDefinitionError("a merge needs one of keys, condition and in_range; other modes take none")
+            raise JobDefinitionError("a merge needs one of keys, condition, in_range and overlap; other modes none")
 
     @property
     def rereads_rows(self) -> bool:
         return self.mode in _MERGES
 
+    def open(self, spark: SparkSession) -> MutableTable:
+        return MutableTable(spark, self.folder, self.table, self.max_file_rows)
+
     def write(self, rows: DataFrame) -> None:
-        self._write(MutableTable(rows.sparkSession, self.folder, self.table), rows, None)
+        self.write_to(self.open(rows.sparkSession), rows, None)
 
     def write_once(self, rows: DataFrame, receipt: Receipt) -> None:
-        table = MutableTable(rows.sparkSession, self.folder, self.table)
+        table = self.open(rows.sparkSession)
         if not table.has_receipt(receipt):
-            self._write(table, rows, receipt)
+            self.write_to(table, rows, receipt)
 
-    def _write(self, table: MutableTable, rows: DataFrame, receipt: Receipt | None) -> None:
+    def write_to(self, table: MutableTable, rows: DataFrame, receipt: Receipt | None) -> None:
+        """Write to this target's table, for a caller that has opened it and looked for the receipt already."""
         if self.mode in _MERGES:
             _MERGES[self.mode](table, rows, self._matches()[0], receipt)
         else:
@@ -68,8 +79,9 @@ class MutableTarget(Target):
     def _matches(self) -> list[Match]:
         declared = [
             self.keys and OnKeys(self.keys, self.null_safe),
-            self.condition and OnCondition(self.condition, self.target_alias, self.source_alias),
+            self.condition and OnCondition(self.condition, self.target_alias, self.source_alias, self.allow_cross_join),
             self.in_range and InRange(**self.in_range),
+            self.overlap and Overlapping(**self.overlap),
         ]
         return [match for match in declared if match]
 
@@ -82,7 +94,10 @@ _DELTA_MERGE_ACTIONS = {
 
 @dataclass(frozen=True)
 class DeltaTarget(Target):
-    """A Delta Lake table in a folder, merged by Delta itself. The session must have it installed."""
+    """A Delta Lake table in a folder, merged by Delta itself. The session must have it installed.
+
+    A merge needs either a ``condition`` or ``keys``, which mean what they do for a ``MutableTarget``.
+    """
 
     folder: str
     table: str
@@ -90,20 +105,23 @@ class DeltaTarget(Target):
     condition: str | None = None
     target_alias: str = "target"
     source_alias: str = "source"
+    keys: Names = ()
+    null_safe: bool = False
 
     def __post_init__(self):
         check_mode(self.mode, [*_PLAIN_WRITES, *_DELTA_MERGE_ACTIONS])
-        if bool(self.condition) != (self.mode in _DELTA_MERGE_ACTIONS):
-            raise JobDefinitionError("a merge needs a condition; other modes take none")
+        if bool(self.condition) + bool(name_list(self.keys)) != (self.mode in _DELTA_MERGE_ACTIONS):
+            raise JobDefinitionError("a merge needs either keys or a condition; other modes take neither")
 
     def changed_folder(self, spark: SparkSession) -> str:
         return FileSystem(spark).qualify(join(self.folder, self.table))
 
     def merge_statement(self, path: str, source_view: str) -> str:
+        target, source, equals = quote(self.target_alias), quote(self.source_alias), "<=>" if self.null_safe else "="
+        on_keys = " AND ".join(f"{target}.{key} {equals} {source}.{key}" for key in map(quote, name_list(self.keys)))
         return (
-            f"MERGE INTO delta.{quote(path)} AS {quote(self.target_alias)} "
-            f"USING {quote(source_view)} AS {quote(self.source_alias)} "
-            f"ON {self.condition}\n{_DELTA_MERGE_ACTIONS[self.mode]}"
+            f"MERGE INTO delta.{quote(path)} AS {target} USING {quote(source_view)} AS {source} "
+            f"ON {self.condition or on_keys}\n{_DELTA_MERGE_ACTIONS[self.mode]}"
         )
 
     def write(self, rows: DataFrame) -> None:

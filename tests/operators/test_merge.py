@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from loadstone.errors import JobDefinitionError
 from loadstone.operators import merge
-from loadstone.operators.matching import InRange, OnCondition, OnKeys
+from loadstone.operators.matching import InRange, OnCondition, OnKeys, Overlapping
 from tests.support import in_order, rows_of
 
 COLUMNS = "a INT, b INT, note STRING"
@@ -18,12 +18,16 @@ CONDITIONS = {
     "keys": (OnKeys("a"), lambda t, s: t[0] is not None and t[0] == s[0]),
     "null_safe_keys": (OnKeys("a, b", null_safe=True), lambda t, s: t[:2] == s[:2]),
     "range": (InRange("a", "a", "b"), lambda t, s: None not in (t[0], *s[:2]) and s[0] <= t[0] <= s[1]),
+    "overlap": (
+        Overlapping("a", "b"),
+        lambda t, s: None not in (*t[:2], *s[:2]) and max(t[0], s[0]) <= min(t[1], s[1]),
+    ),
     "predicate": (
         OnCondition("old.A <=> new.a AND coalesce(old.b < new.b, true)", "old", "new"),
         lambda t, s: t[0] == s[0] and (None in (t[1], s[1]) or t[1] < s[1]),
     ),
     "no_equality": (
-        OnCondition("target.a > source.b + 30"),
+        OnCondition("target.a > source.b + 30", allow_cross_join=True),
         lambda t, s: None not in (t[0], s[1]) and t[0] > s[1] + 30,
     ),
 }
@@ -53,6 +57,9 @@ def test_merges_agree_with_nested_loops(spark, kind, target, source):
     found = [partners(row, source) for row in target]
     assert reported == Counter((len(rows), len(set(rows))) for rows in found if len(rows) > 1)
 
+    marks = [(*row, any(row in rows for rows in found if len(rows) > 1)) for row in source]
+    assert rows_of(merge.mark_ambiguous(stored, offered, match)) == in_order(marks)
+
     unambiguous = []
     for candidate in source:
         if all(len(partners(row, [*unambiguous, candidate])) < 2 for row in target):
@@ -62,6 +69,12 @@ def test_merges_agree_with_nested_loops(spark, kind, target, source):
     assert rows_of(merge.upsert(stored, spark.createDataFrame(unambiguous, COLUMNS), match)) == in_order(expected)
 
 
+@pytest.mark.parametrize("condition", ["target.id BETWEEN source.id AND source.id + 1", "target.id IN (source.id, 7)"])
+def test_a_condition_without_an_equality_is_refused(spark, condition):
+    with pytest.raises(JobDefinitionError, match="in_range"):
+        merge.delete(spark.range(3), spark.range(2), OnCondition(condition))
+
+
 @pytest.mark.parametrize("copies", [10_001, 25_000])
 def test_a_much_repeated_key_stays_repeated(spark, copies):
     target = spark.range(copies).selectExpr("1 AS a", "'old' AS note")

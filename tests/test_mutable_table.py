@@ -14,6 +14,7 @@ from loadstone.errors import (
     TargetExistsError,
 )
 from loadstone.operators.matching import OnCondition, OnKeys
+from loadstone.storage.filesystem import FileSystem
 from loadstone.storage.mutable_table import MutableTable
 from tests.support import rows_of
 
@@ -144,3 +145,40 @@ def test_a_copied_folder_is_a_table_of_its_own(spark, tmp_path, table):
     copy = MutableTable(spark, str(tmp_path), "duplicate").read()
     assert rows_of(copy) == START
     assert all("/duplicate/" in uri for uri in copy.inputFiles())
+
+
+@pytest.mark.parametrize("n_versions", [2, 3, 8, 10_000])
+def test_the_newest_of_many_versions_takes_few_file_calls(table, monkeypatch, n_versions):
+    versions = Path(table.path.removeprefix("file://"), "_versions")
+    first = versions / f"{1:012d}.json"
+    (versions / f"{n_versions:012d}.json").write_text(first.read_text().replace('"receipts": {}', '"receipts": {"w": "1"}'))
+    for number in range(2, n_versions):
+        (versions / f"{number:012d}.json").touch()
+    calls, locate = [], FileSystem._locate
+    monkeypatch.setattr(FileSystem, "_locate", lambda files, path: calls.append(path) or locate(files, path))
+    assert table.has_receipt(("w", "1"))
+    assert len(calls) <= 30 and not any("*" in path for path in calls)
+
+
+def test_compaction_leaves_the_same_rows_in_fewer_files(table, rows):
+    for key in (9, None, 5, 1):
+        table.append(rows((key, "x")))
+    before = rows_of(table.read())
+    table.compact("k", rows_per_file=3)
+    assert rows_of(table.read()) == before
+    assert (len(table.read().inputFiles()), len(table.superseded_files())) == (2, 5)
+
+
+def test_a_failed_compaction_leaves_the_old_files(table, monkeypatch):
+    files = table.read().inputFiles()
+    monkeypatch.setattr(table, "_publish", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        table.compact("k", rows_per_file=1)
+    assert (rows_of(table.read()), table.read().inputFiles()) == (START, files)
+
+
+def test_an_empty_table_can_be_compacted(table, rows):
+    table.overwrite(rows())
+    for _ in range(2):
+        table.compact("k", rows_per_file=10)
+    assert rows_of(table.read()) == []

@@ -24,6 +24,24 @@ def test_every_format_gives_back_what_was_written(spark, tmp_path, file_format):
     assert rows_of(source.read(spark)) == rows
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv", "xml"])
+def test_partition_columns_and_special_floats_come_back(spark, tmp_path, file_format):
+    columns = "wide DOUBLE, narrow FLOAT, value STRING, day DATE"
+    rows = [(float(text), float(text), f"v{text}", date(2022, 3, 4)) for text in ("nan", "inf", "-inf")]
+    folder, options = str(tmp_path / "data"), {"rowTag": "row"}
+    target = FileTarget(folder, file_format, partition_by="value, day", options={**options, "header": "true"})
+    target.write(spark.createDataFrame([*rows, (0.5, None, None, None)], columns))
+    source = FileSource(folder, None, file_format, write_schema(tmp_path, columns), header=True, options=options)
+    assert sorted(map(repr, map(tuple, source.read(spark).collect()))) == sorted(map(repr, [*rows, (0.5, *[None] * 3)]))
+
+
+def test_json_partitions_keep_their_declared_type_or_are_added(spark, tmp_path):
+    (tmp_path / "data/code=007/part=1").mkdir(parents=True)
+    (tmp_path / "data/code=007/part=1/a.json").write_text('{"n": "NaN"}')
+    source = FileSource(str(tmp_path / "data"), None, "json", write_schema(tmp_path, "code STRING, n DECIMAL(5, 2)"))
+    assert rows_of(source.read(spark)) == [("007", None, 1)]
+
+
 @given(st.lists(st.text(alphabet='a,"\\\r\n \t#é😀'), min_size=30, max_size=60))
 @example(["x" * 100_000, "\r\n", '\\"', " "])
 def test_lossless_csv_keeps_awkward_text(spark, tmp_path_factory, texts):
@@ -104,7 +122,9 @@ def test_a_delta_merge_is_one_merge_statement():
         lambda: MutableTarget("/data", "t", "append", keys="k"),
         lambda: MutableTarget("/data", "t", "delete", keys="k", condition="true"),
         lambda: MutableTarget("/data", "t", "delete", in_range={"value": "k"}),
+        lambda: MutableTarget("/data", "t", "upsert", overlap={"low": "k"}),
         lambda: DeltaTarget("/data", "t", "delete"),
+        lambda: DeltaTarget("/data", "t", "delete", "true", keys="k"),
     ],
 )
 def test_contradictory_settings_are_refused_at_once(declare):
