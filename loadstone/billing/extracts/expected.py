@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from loadstone.billing.expected import SOURCE_LIST, best_rows, mirror_after, numbered_batch
-from loadstone.billing.model import FIRST_RUN, SECOND_RUN
+from loadstone.billing.model import FIRST_RUN, SECOND_RUN, THIRD_RUN
 
 MANIFEST = """
     SELECT line_no AS entry_no, trim(split_part(line_text, '|', 2)) AS table_name,
@@ -12,17 +12,17 @@ MANIFEST = """
 """
 
 
-def parsed_records(entries: str) -> str:
+def parsed_records(entries: str, lines: str = "extract_lines", schemas: str = "schema_files") -> str:
     """Select each record of the files that ``entries`` claim, with its valid values in canonical text."""
     return rf"""
         WITH declared AS (
             SELECT e.table_name, e.pattern, json_extract_string(s.schema_json, '$.fields[*].name') AS names,
                    json_extract_string(s.schema_json, '$.fields[*].type') AS kinds
-            FROM ({entries}) e JOIN schema_files s ON s.file_name = e.schema_file
+            FROM ({entries}) e JOIN {schemas} s ON s.file_name = e.schema_file
         ), split AS (
             SELECT d.*, l.*, regexp_extract_all(l.line_text || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1) AS fields,
                    unnest(generate_series(1, len(d.names))) AS place
-            FROM declared d JOIN extract_lines l ON l.file_name GLOB d.pattern
+            FROM declared d JOIN {lines} l ON l.file_name GLOB d.pattern
             WHERE l.line_no > 1 AND regexp_matches(l.line_text, '\S')
         ), unquoted AS (
             SELECT *, kinds[place] AS kind,
@@ -36,6 +36,8 @@ def parsed_records(entries: str) -> str:
                 WHEN kind = 'integer' AND regexp_full_match(raw, '[+-]?[0-9]+') THEN TRY_CAST(raw AS INTEGER)::VARCHAR
                 WHEN kind = 'decimal(5,2)' AND regexp_full_match(raw, '[+-]?[0-9]+(\.[0-9][0-9]?)?')
                     THEN TRY_CAST(raw AS DECIMAL(5, 2))::VARCHAR
+                WHEN kind = 'decimal(8,2)' AND regexp_full_match(raw, '[+-]?[0-9]+(\.[0-9][0-9]?)?')
+                    THEN TRY_CAST(raw AS DECIMAL(8, 2))::VARCHAR
                 WHEN kind = 'decimal(12,2)' AND regexp_full_match(raw, '[+-]?[0-9]+(\.[0-9][0-9]?)?')
                     THEN TRY_CAST(raw AS DECIMAL(12, 2))::VARCHAR
                 WHEN kind = 'date' AND regexp_full_match(raw, '\d\d/\d\d/\d\d\d\d')
@@ -52,21 +54,21 @@ def parsed_records(entries: str) -> str:
     """
 
 
-def _records_of(pattern: str, schema_file: str) -> str:
-    return parsed_records(f"SELECT '' AS table_name, '{pattern}' AS pattern, '{schema_file}' AS schema_file")
+def records_of(pattern: str, schema_file: str, *tables: str) -> str:
+    return parsed_records(f"SELECT '' AS table_name, '{pattern}' AS pattern, '{schema_file}' AS schema_file", *tables)
 
 
 DEVICE_RECORDS = f"""
     SELECT v[1]::BIGINT AS co_id, v[2]::BIGINT AS cd_seqno, v[3]::DATE AS cd_activ_date, v[4]::DATE AS cd_deactiv_date,
            v[5]::BIGINT AS port_id, v[6] AS cd_sm_num, v[7] AS cd_status, v[8]::TIMESTAMP AS upd_timestamp,
            v[9] AS cd_userlastmod, load_date, file_name
-    FROM ({_records_of("DEVICES_*", "devices.json")})
+    FROM ({records_of("DEVICES_*", "devices.json")})
 """
 
 ACCOUNT_RECORDS = f"""
     SELECT v[1]::BIGINT AS customer_id, v[2]::BIGINT AS parent_id, v[3] AS account_name, v[4] AS segment_name,
            v[5]::DECIMAL(12, 2) AS credit_limit, v[6]::DATE AS opened_date, v[7] AS notes
-    FROM ({_records_of("ACCOUNTS_*.csv", "accounts.json")})
+    FROM ({records_of("ACCOUNTS_*.csv", "accounts.json")})
 """
 
 STAGED_RECORD_TEXTS = f"""
@@ -83,6 +85,14 @@ DEVICE_HISTORY = f"""
     FROM ({DEVICE_RECORDS})
 """
 
+REVISED_DEVICE_HISTORY = f"""
+    SELECT {SOURCE_LIST}, '{FIRST_RUN}' AS file_id, load_date, NULL::DECIMAL(8, 2) AS cd_deposit FROM ({DEVICE_RECORDS})
+    UNION ALL
+    SELECT v[1]::BIGINT, v[2]::BIGINT, v[3]::DATE, v[4]::DATE, v[5]::BIGINT, v[6], v[8], v[9]::TIMESTAMP, v[10],
+           '{THIRD_RUN}', load_date, v[7]::DECIMAL(8, 2)
+    FROM ({records_of("DEVICES_*", "devices_v2.json", "revised_extract_lines", "revised_schema_files")})
+"""
+
 QUARANTINE = f"""
     SELECT table_name, load_date, file_name, line_no, line_text,
            CASE WHEN surplus < 0 THEN 'short' WHEN surplus > 0 THEN 'long' ELSE 'malformed' END AS reason,
@@ -105,14 +115,18 @@ LANDED_FILES = rf"""
     QUALIFY row_number() OVER (PARTITION BY f.load_date, f.file_name ORDER BY m.entry_no) = 1
 """
 
-RESENT_RECORDS = r"""
-    SELECT load_date, file_name, count(*) FILTER (copy_no = 1) AS n_new,
+RESENT_RECORDS = rf"""
+    WITH files AS ({LANDED_FILES}), records AS (
+        SELECT load_date, file_name, row_number() OVER copies AS copy_no, rank() OVER copies AS file_no
+        FROM extract_lines JOIN files USING (load_date, file_name)
+        WHERE line_no > 1 AND regexp_matches(line_text, '\S')
+        WINDOW copies AS (
+            PARTITION BY line_text, coalesce(table_name, load_date || '/' || file_name) ORDER BY load_date, file_name
+        )
+    )
+    SELECT load_date, file_name, table_name, count(*) FILTER (copy_no = 1) AS n_new,
            count(*) FILTER (copy_no > 1 AND file_no = 1) AS n_repeated, count(*) FILTER (file_no > 1) AS n_resent
-    FROM (
-        SELECT *, row_number() OVER copies AS copy_no, rank() OVER copies AS file_no
-        FROM extract_lines WHERE line_no > 1 AND regexp_matches(line_text, '\S')
-        WINDOW copies AS (PARTITION BY line_text ORDER BY load_date, file_name)
-    ) GROUP BY load_date, file_name
+    FROM files LEFT JOIN records USING (load_date, file_name) GROUP BY ALL
 """
 
 LANDED_LINES = "SELECT load_date, file_name, line_no, line_text FROM extract_lines"

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from loadstone.billing.extracts.landing import Landing
 from loadstone.billing.mirrors.jobs import device_mirror
-from loadstone.billing.model import BUSINESS_DAY, FIRST_RUN, RUN_ID_COLUMN, SECOND_RUN
-from loadstone.billing.sandbox import snapshot
-from loadstone.functions.columns import column
+from loadstone.billing.model import BUSINESS_DAY, FIRST_RUN, RUN_ID_COLUMN, SECOND_RUN, THIRD_RUN
+from loadstone.functions.columns import column, other_columns
 from loadstone.functions.text import as_text
 from loadstone.mirror import refresh_job
 from loadstone.operators.skew import spread
@@ -31,6 +30,7 @@ from loadstone.staging.loader import DEFAULT_LAYOUT, EXTRACT_FORMATS
 
 DEVICE_FILES = "DEVICES_*"
 DEVICE_SCHEMA = "devices.json"
+REVISED_DEVICE_SCHEMA = "devices_v2.json"
 ORDER_SCHEMA = "orders.json"
 PREVIOUS_DAY = BUSINESS_DAY - timedelta(days=1)
 
@@ -69,6 +69,23 @@ def stage_device_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read(spark)
 
 
+def stage_revised_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the device history, then add a load whose extract gained a field. Earlier rows have null there."""
+    landing = Landing(spark, data_dir)
+    history = CatalogSource(landing.database, "stg_device_history")
+
+    def stage(area: Landing, schema_name: str, run_id: str) -> DataFrame:
+        area.restore_extracts()
+        where = (area.data_folder, DEVICE_FILES, area.restore_schema(schema_name), history.database, history.table)
+        stage_history(spark, *where, run_id=run_id, add_columns=True)
+        return history.read(spark)
+
+    earlier_columns = stage(landing, DEVICE_SCHEMA, FIRST_RUN).columns
+    revised = Landing(spark, data_dir, "revised_extract_lines", "revised_schema_files")
+    table = stage(revised, REVISED_DEVICE_SCHEMA, THIRD_RUN)
+    return table.select(*earlier_columns, *other_columns(table.columns, earlier_columns))
+
+
 def quarantine_damaged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage only the sound records of all folders, and return the others with their reasons."""
     landing = Landing(spark, data_dir)
@@ -85,7 +102,8 @@ def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each landed file's new, repeated and resent records, to catch deliveries that came twice."""
-    return repeated_records(snapshot(spark, data_dir, "extract_lines"))
+    landing = Landing(spark, data_dir)
+    return repeated_records(landing.snapshot("extract_lines"), landing.entries)
 
 
 def number_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +115,11 @@ def number_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the nested order feed into two tables, and return the one of ordered services."""
+    return staged_order_tables(spark, data_dir)["services"]
+
+
+def staged_order_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Stage the order feed, and return the stored ``orders``, ``services`` and ``rejected`` lines."""
     landing = Landing(spark, data_dir)
     landing.restore_order_feed()
     parameters = {
@@ -106,7 +129,11 @@ def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "REJECT_FOLDER": landing.path("rejected_orders"),
     }
     run_job(spark, packaged_job(__package__, "stage_orders.json", parameters), FIRST_RUN)
-    return CatalogSource(landing.database, "stg_order_services").read(spark)
+    return {
+        "orders": CatalogSource(landing.database, "stg_orders").read(spark),
+        "services": CatalogSource(landing.database, "stg_order_services").read(spark),
+        "rejected": FileSource(parameters["REJECT_FOLDER"]).read(spark),
+    }
 
 
 def daily_device_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.billing.sandbox import Sandbox
+from loadstone.functions.text import matches_glob
 from loadstone.sources import parse_schema
 from loadstone.staging import ManifestEntry, parse_manifest, stage_load_date
 from loadstone.staging.archive import restore_files
@@ -20,8 +21,9 @@ from loadstone.storage.filesystem import join
 class Landing(Sandbox):
     """The manifest and the schemas are control tables with a row per staged table, and are read whole."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, lines: str = "extract_lines", schemas: str = "schema_files"):
         super().__init__(spark, data_dir)
+        self._line_table, self._schema_table = lines, schemas
         self.data_folder = self.path("landing")
         self.schema_folder = self.path("schemas")
 
@@ -31,7 +33,7 @@ class Landing(Sandbox):
 
     @cached_property
     def schema_texts(self) -> dict[str, str]:
-        return dict(self.snapshot("schema_files").select("file_name", "schema_json").collect())
+        return dict(self.snapshot(self._schema_table).select("file_name", "schema_json").collect())
 
     @property
     def entries(self) -> list[ManifestEntry]:
@@ -48,11 +50,14 @@ class Landing(Sandbox):
         for name in self.schemas:
             self.restore_schema(name)
 
-    def restore_extracts(self, load_dates: Collection[date] | None = None) -> None:
-        """Restore the CSV folders of the given load dates, or of all."""
-        lines = self.snapshot("extract_lines")
-        wanted = lines if load_dates is None else lines.where(F.col("load_date").isin(list(load_dates)))
-        restore_files(wanted, self.data_folder, header=True)
+    def restore_extracts(self, load_dates: Collection[date] | None = None, pattern: str | None = None) -> None:
+        """Restore the CSV deliveries of the given load dates whose names match ``pattern``, by default all."""
+        lines = self.snapshot(self._line_table)
+        if load_dates is not None:
+            lines = lines.where(F.col("load_date").isin(list(load_dates)))
+        if pattern:
+            lines = lines.where(matches_glob(F.col("file_name"), pattern))
+        restore_files(lines, self.data_folder, header=True)
 
     def restore_order_feed(self) -> None:
         restore_files(self.snapshot("order_feed_lines"), self.data_folder, header=False)

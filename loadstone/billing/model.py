@@ -24,7 +24,8 @@ MIRROR_FLAGS = ("upd_cd_status", "upd_cd_deactiv_date", "action_flg")
 RUN_ID_COLUMN = "file_id"
 SIM_SERIAL_DIGITS = 19
 
-# Sandbox runs use a fixed day and fixed run ids (02:00 and 03:00 that day), so they can be compared.
+# Sandbox runs use a fixed day and fixed run ids (02:00 and 03:00 that day, 02:00 the next), so they can be compared.
 BUSINESS_DAY = date(2022, 3, 4)
 FIRST_RUN = "220630720004711"
 SECOND_RUN = "220631080004712"
+THIRD_RUN = "220640720004713"

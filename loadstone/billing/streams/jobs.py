@@ -41,7 +41,7 @@ def stage_extracts_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
         stage_arriving_files(spark, *where, files_per_batch=files_per_batch).awaitTermination()
 
     landing.restore_extracts(earlier_days)
-    drain(_catch_up_pace(spark, landing.data_folder, f"{DATE_FOLDERS}/{DEVICE_FILES}"))
+    drain(_catch_up_pace(spark, landing.data_folder, f"{DATE_FOLDERS}/{DEVICE_FILES}/part-*"))
     landing.restore_extracts([last_day])
     drain(None)
     return staged.read(spark)
@@ -109,4 +109,4 @@ def _replay_changes(sandbox: Sandbox, columns: tuple[str, ...], start: Callable[
 
 def _catch_up_pace(spark: SparkSession, folder: str, pattern: str) -> int:
     """Choose the files per batch that work off the backlog in a fixed number of batches."""
-    return max(1, math.ceil(len(FileSystem(spark).glob(folder, pattern)) / _CATCH_UP_BATCHES))
+    return max(1, math.ceil(FileSystem(spark).count(folder, pattern) / _CATCH_UP_BATCHES))

@@ -7,13 +7,11 @@ restored from it and staged again.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadstone.functions.text import is_blank
 from loadstone.staging.folders import DATE_FOLDERS, delivery_of
 from loadstone.storage.filesystem import FileSystem, escape_glob, join
 from loadstone.storage.scratch import materialize
@@ -22,8 +20,10 @@ FILE = ["load_date", "file_name"]
 LINE_COLUMNS = [*FILE, "line_no", "line_text"]
 
 
-def read_lines(spark: SparkSession, data_folder: str, *, header: bool, dates: str = DATE_FOLDERS) -> DataFrame:
-    """Return the line archive of the folders that match ``dates``.
+def read_lines(
+    spark: SparkSession, data_folder: str, *, header: bool, dates: str = DATE_FOLDERS, pattern: str = "*"
+) -> DataFrame:
+    """Return the line archive of the deliveries that match ``pattern``, in the folders that match ``dates``.
 
     Spark reads a large file in many blocks at once. A line's number is its position in its block
     plus the lines of the blocks before. With ``header``, the later parts of a delivery are taken to
@@ -31,7 +31,7 @@ def read_lines(spark: SparkSession, data_folder: str, *, header: bool, dates: st
     """
     block = ["file_path", "file_block_start"]
     lines = materialize(
-        spark.read.text(join(escape_glob(data_folder), dates, "*")).select(
+        spark.read.text(join(escape_glob(data_folder), dates, pattern)).select(
             *(f"_metadata.{name}" for name in block), F.monotonically_increasing_id().alias("position"), "value"
         )
     )
@@ -53,47 +53,34 @@ def read_lines(spark: SparkSession, data_folder: str, *, header: bool, dates: st
 
 
 def restore_files(lines: DataFrame, data_folder: str, *, header: bool, lines_per_part: int = 100_000) -> None:
-    """Write every archived file to ``data_folder/<load_date>/<file_name>``.
+    """Write every archived file as a folder of parts, ``data_folder/<load_date>/<file_name>/part-*``.
 
-    A long file becomes a folder of that name, so that no task has to write all of it. With
-    ``header`` each part starts with the file's first line, so sources read the folder as they would
-    the one file.
+    The layout is the same for every size, and the parts of a long file are written by many tasks. No
+    line is altered. With ``header``, each part starts with the file's line 1, as Spark's own parts do.
     """
     files = FileSystem(lines.sparkSession)
-    parts = lines.select(*LINE_COLUMNS, F.expr(f"(line_no - 1) DIV {lines_per_part:d}").alias("part"))
+    first_record = 2 if header else 1
+    part = F.expr(f"greatest(line_no - {first_record}, 0) DIV {lines_per_part:d}")
+    parts = lines.select(*LINE_COLUMNS, part.alias("part"))
     if header:
-        parts = _with_headers(parts)
+        parts = parts.union(_headers_of_later_parts(lines, lines_per_part))
     with files.temporary_folder(data_folder, "_incoming") as incoming:
+        # Spark names files by task and then by a counter, so with tasks in line order the names are too.
         (
-            parts.repartition(*FILE, "part")
+            parts.repartitionByRange(*FILE, "part")
             .sortWithinPartitions(*FILE, "part", "line_no")
-            .select(*FILE, "part", "line_text")
-            .write.partitionBy(*FILE, "part")
-            .option("maxRecordsPerFile", 0)
+            .select(*FILE, "line_text")
+            .write.partitionBy(*FILE)
+            .option("maxRecordsPerFile", lines_per_part + first_record - 1)
             .mode("append")
             .text(incoming)
         )
-        _give_parts_their_names(files, incoming, data_folder)
+        for delivery in files.glob(incoming, "*/*"):
+            load_date, file_name = (unquote(level.partition("=")[2]) for level in delivery.split("/")[-2:])
+            files.move(delivery, join(data_folder, load_date, file_name))
 
 
-def _give_parts_their_names(files: FileSystem, incoming: str, data_folder: str) -> None:
-    written = defaultdict(dict)
-    for path in files.glob(incoming, "*/*/*/part-*"):
-        load_date, file_name, part = (unquote(level.partition("=")[2]) for level in path.split("/")[-4:-1])
-        written[join(data_folder, load_date, file_name)][int(part)] = path
-    for destination, paths in written.items():
-        for part, path in paths.items():
-            files.move(path, destination if len(paths) == 1 else join(destination, f"part-{part:06d}"))
-
-
-def _with_headers(parts: DataFrame) -> DataFrame:
-    is_header = F.col("line_no") == 1
-    last_parts = parts.groupBy(*FILE).agg(F.max("part").alias("last_part"))
-    # CSV readers skip blank lines before they skip the header, so a blank one is written as "".
-    headers = (
-        parts.where(is_header)
-        .join(last_parts, FILE)
-        .withColumn("line_text", F.when(is_blank(F.col("line_text")), '""').otherwise(F.col("line_text")))
-        .select(*LINE_COLUMNS, F.explode(F.sequence(F.lit(0), "last_part")).alias("part"))
-    )
-    return parts.where(~is_header).union(headers)
+def _headers_of_later_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    openers = lines.where(f"line_no > {lines_per_part + 1:d} AND (line_no - 2) % {lines_per_part:d} = 0")
+    later_parts = openers.select(*FILE, F.expr(f"(line_no - 2) DIV {lines_per_part:d}").alias("part"))
+    return lines.where("line_no = 1").join(later_parts, FILE).select(*LINE_COLUMNS, "part")

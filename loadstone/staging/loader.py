@@ -83,14 +83,16 @@ def stage_history(
     load_dates: Iterable[date] | None = None,
     run_id: str | None = None,
     layout: ExtractLayout = DEFAULT_LAYOUT,
+    add_columns: bool = False,
 ) -> None:
     """Stage the given load dates, or all waiting ones, into a table partitioned by ``load_date``.
 
-    Each date replaces its own partition and no other, so staging a date again adds no rows.
+    Each date replaces its own partition and no other, so staging a date again adds no rows. Fields
+    go to the table's columns by name. One that the table lacks is refused, unless ``add_columns`` is set.
     """
     run_id = run_id or new_run_id()
     for day in waiting_load_dates(spark, data_folder) if load_dates is None else load_dates:
-        target = CatalogTarget(database, table, "overwrite", partition={"load_date": day})
+        target = CatalogTarget(database, table, "overwrite", partition={"load_date": day}, add_columns=add_columns)
         job = Job(
             f"stage_{table}/{day}",
             inputs=[Input("extract", layout.source(join(data_folder, str(day)), pattern, schema_file))],

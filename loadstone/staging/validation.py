@@ -60,22 +60,29 @@ def audit_files(lines: DataFrame, entries: Sequence[ManifestEntry], schemas: Sch
     )
 
 
-def repeated_records(lines: DataFrame) -> DataFrame:
-    """Split each file's records into ``n_new``, ``n_repeated`` within the file and ``n_resent`` from an earlier one.
+def repeated_records(lines: DataFrame, entries: Sequence[ManifestEntry]) -> DataFrame:
+    """List each file with its ``table_name`` and its records as ``n_new``, ``n_repeated`` and ``n_resent``.
 
-    Files are ordered by load date and name, and records are compared by their whole text. Staging
-    loads a delivery again if it comes under a new name; here it shows as a file without new records.
+    A record is resent if an earlier file for the same table has it, by load date and name, and
+    repeated if an earlier line of its own file does. Staging loads a delivery again if it comes under
+    a new name; here it shows as a file without new records. A stray file is never staged, so it is
+    compared with no other. Records are compared by the SHA-256 of their whole text.
     """
+    claims = [F.when(matches_glob(F.col("file_name"), entry.pattern), entry.table) for entry in entries]
+    digest = F.when(_is_record(), F.unhex(F.sha2("line_text", 256))).alias("digest")
+    is_first_file = F.row_number().over(Window.partitionBy("table_name", "digest").orderBy(*FILE)) == 1
     # Counting per file first leaves a much-repeated record with one row for each file that has it.
-    copies = lines.where(_is_record()).groupBy("line_text", *FILE).agg(F.count("*").alias("n"))
-    is_first_file = F.row_number().over(Window.partitionBy("line_text").orderBy(*FILE)) == 1
     return (
-        copies.withColumn("is_first_file", is_first_file)
-        .groupBy(*FILE)
+        lines.select(*FILE, digest)
+        .groupBy(*FILE, "digest")
+        .agg(F.count("digest").alias("n"))
+        .withColumn("table_name", F.coalesce(*claims, F.lit(None).cast("string")))
+        .withColumn("is_new", (F.col("n") > 0) & (is_first_file | F.isnull("table_name")))
+        .groupBy(*FILE, "table_name")
         .agg(
-            F.count_if("is_first_file").alias("n_new"),
-            F.expr("sum(IF(is_first_file, n - 1, 0))").alias("n_repeated"),
-            F.expr("sum(IF(is_first_file, 0, n))").alias("n_resent"),
+            F.count_if("is_new").alias("n_new"),
+            F.expr("sum(IF(is_new, n - 1, 0))").alias("n_repeated"),
+            F.expr("sum(IF(is_new, 0, n))").alias("n_resent"),
         )
     )
 
@@ -113,8 +120,9 @@ def stage_with_quarantine(
     spark, run_id = lines.sparkSession, run_id or new_run_id()
     is_rejected, rejected = F.col("reason").isNotNull(), {}
     with scratch_scope(spark):
-        for entry in entries:
-            own_lines = lines.where(matches_glob(F.col("file_name"), entry.pattern))
+        routed = _route_to_entries(lines, entries)
+        for number, entry in enumerate(entries):
+            own_lines = routed.where(F.col("entry") == number)
             checked = check_records(own_lines, schemas[entry.schema_file], formats)
             # Storing the verdicts saves parsing twice. Only rejected records need to keep their text.
             checked = materialize(checked.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
@@ -141,6 +149,13 @@ def staged_table_summary(spark: SparkSession, entries: Sequence[ManifestEntry],
     return reduce(DataFrame.union, map(summary, entries))
 
 
+def _route_to_entries(lines: DataFrame, entries: Sequence[ManifestEntry]) -> DataFrame:
+    """Store each line in a folder per entry that claims it, so that the archive is scanned once for all entries."""
+    claims = [F.when(matches_glob(F.col("file_name"), entry.pattern), number) for number, entry in enumerate(entries)]
+    claimed_by = F.explode(F.array_compact(F.array(*claims).cast("array<int>")))
+    return materialize(lines.select(*LINE_COLUMNS, claimed_by.alias("entry")), partition_by="entry")
+
+
 def _is_record() -> Column:
     return (F.col("line_no") > 1) & ~is_blank(F.col("line_text"))
 

@@ -7,18 +7,22 @@ import pytest
 from pyspark.sql.types import StructType
 
 from loadstone.cli import main
-from loadstone.errors import JobDefinitionError, MissingInputError, StagingError
+from loadstone.errors import JobDefinitionError, MissingInputError, SchemaMismatchError, StagingError
 from loadstone.session import session_settings
+from loadstone.sources import MutableSource
 from loadstone.staging import (
     ExtractLayout,
     ManifestEntry,
     parse_manifest,
     read_lines,
+    repeated_records,
     restore_files,
+    stage_history,
     stage_load_date,
     stage_with_quarantine,
     staged_table_summary,
 )
+from loadstone.streaming import stage_arriving_files
 from tests.support import in_order, rows_of, write_schema
 
 DAY = date(2022, 3, 4)
@@ -94,15 +98,61 @@ def test_accepted_and_rejected_records_add_up(spark, database):
     ]
 
 
-def test_restored_files_are_exact_and_long_ones_read_the_same_in_parts(spark, tmp_path):
-    short, long = ["id,day", ' "é" ', "", "1,"], ["id,day", *(f"{number}," for number in range(20))]
+def test_deliveries_of_every_size_are_restored_as_folders_of_exact_parts(spark, tmp_path):
+    short, long = ["", ' "é" ', "", "1,"], ["id,day", *(f"{number}," for number in range(20))]
     restore_files(archive(spark, short=short, long=long), str(tmp_path), header=True, lines_per_part=6)
-    assert (tmp_path / str(DAY) / "short").read_text("utf-8").splitlines() == short
-    assert len(list((tmp_path / str(DAY) / "long").glob("part-*"))) == 4
+
+    def parts(name):
+        return [part.read_text("utf-8").splitlines() for part in sorted(tmp_path.glob(f"{DAY}/{name}/part-*"))]
+
+    assert parts("short") == [short]
+    assert parts("long") == [[long[0], *long[start : start + 6]] for start in (1, 7, 13, 19)]
     source = ExtractLayout().source(str(tmp_path / str(DAY)), "lo*", write_schema(tmp_path, COLUMNS))
     assert rows_of(source.read(spark)) == in_order((number, None) for number in range(20))
 
 
+@pytest.mark.parametrize("block_bytes", [7, 1 << 20])
+def test_a_blank_first_line_costs_no_record(spark, tmp_path, arguments, database, block_bytes):
+    for name, text in {"A_2": "\n1,\n2,\n", "A_3": " \r\n\r\n3,\r\n3,\r\n4,", "A_4": "\n", "A_5": "5,\n5,\n"}.items():
+        (tmp_path / str(DAY) / name).write_text(text)
+    expected, streamed = [(0,), (1,), (2,), (3,), (3,), (4,), (5,)], MutableSource(str(tmp_path), "streamed")
+    settings = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 1}
+    with session_settings(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        stage_load_date(spark, *arguments, last_line=1)
+        where = (str(tmp_path), "A_*", str(tmp_path / "schema.json"), streamed, str(tmp_path / "progress"))
+        stage_arriving_files(spark, *where).awaitTermination()
+    assert rows_of(spark.table(f"{database}.a").select("id")) == expected
+    assert rows_of(streamed.read(spark).select("id")) == expected
+
+
+def test_resent_records_are_looked_for_within_each_table(spark):
+    delivery = ["id", "1", "2", "2"]
+    files = {"A.bak": delivery, "A.csv": delivery, "A.csv.resent": delivery, "A.csv2": ["id"], "B.csv": ["id", "1", ""]}
+    entries = [ManifestEntry(1, "1", "a", "A.csv*", "schema"), ManifestEntry(2, "2", "b", "B*", "schema")]
+    assert rows_of(repeated_records(archive(spark, **files), entries).drop("load_date")) == [
+        ("A.bak", None, 2, 1, 0),
+        ("A.csv", "a", 2, 1, 0),
+        ("A.csv.resent", "a", 0, 0, 3),
+        ("A.csv2", "a", 0, 0, 0),
+        ("B.csv", "b", 1, 0, 0),
+    ]
+
+
+def test_a_gained_column_is_added_only_on_request_and_rewrites_nothing(spark, tmp_path, arguments, database):
+    stage = partial(stage_history, spark, str(tmp_path), "A_*", str(tmp_path / "schema.json"), database, "history")
+    stage(run_id="first")
+    earlier_files, next_day = set(spark.table(f"{database}.history").inputFiles()), date(2022, 3, 5)
+    (tmp_path / str(next_day)).mkdir()
+    (tmp_path / str(next_day) / "A_1.csv").write_text("id,note,day\n1,new,03/04/2022\n")
+    write_schema(tmp_path, "id INT, note STRING, day DATE")
+    with pytest.raises(SchemaMismatchError, match="note"):
+        stage(load_dates=[next_day])
+    stage(load_dates=[next_day], add_columns=True)
+    history = spark.table(f"{database}.history")
+    assert rows_of(history.select("id", "day", "note")) == [(0, DAY, None), (1, DAY, "new")]
+    assert earlier_files < set(history.inputFiles())
+
+
 @pytest.mark.parametrize("header", [True, False])
 def test_lines_keep_their_numbers_across_blocks_and_parts(spark, tmp_path, header):
     texts = ["id,day", *(f"{number},é" * (number % 4) for number in range(60))]
