@@ -36,6 +36,14 @@ REPLAYED_MIRROR = mirror_after(f"""
     QUALIFY load_day = max(load_day) OVER (PARTITION BY co_id, cd_seqno)
 """)
 
+_EARLIER_LOADS = "(SELECT * FROM device_changes WHERE load_date < (SELECT max(load_date) FROM device_changes))"
+_LAST_LOAD = "(SELECT * FROM device_changes WHERE load_date = (SELECT max(load_date) FROM device_changes))"
+_ISSUED_BY_FIRST_RUN = f"""
+    (SELECT coalesce(max(row_num), 0) FROM device_mirror) + (SELECT count(*) FROM ({best_rows(_EARLIER_LOADS)}))
+"""
+
+MIRROR_WITHOUT_FIRST_REFRESH = mirror_after(numbered_batch(best_rows(_LAST_LOAD), SECOND_RUN, _ISSUED_BY_FIRST_RUN))
+
 MIRROR_AFTER_DELETES = f"""
     SELECT * FROM ({REFRESHED_MIRROR}) m
     WHERE NOT EXISTS (

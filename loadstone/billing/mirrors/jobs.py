@@ -11,7 +11,7 @@ from loadstone.billing.model import CHANGE_TIME, DEVICE_KEY, FIRST_RUN, MIRROR_F
 from loadstone.billing.sandbox import Sandbox
 from loadstone.errors import MissingInputError
 from loadstone.functions.run_ids import format_run_id
-from loadstone.mirror import Mirror, backfill_mirror, refresh_job
+from loadstone.mirror import Mirror, backfill_mirror, refresh_job, undo_job, undoable
 from loadstone.operators.transforms import labelled_union
 from loadstone.plans import Job, packaged_job, run_job
 from loadstone.sources import CatalogSource, MutableSource
@@ -87,6 +87,19 @@ def replay_missed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read(spark)
 
 
+def undo_earlier_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the mirror from the earlier loads and then from the last, undo the first refresh, and return the mirror."""
+    sandbox = Sandbox(spark, data_dir)
+    stored, changes = sandbox.mutable_copy("device_mirror"), sandbox.catalog_copy("device_changes")
+    mirror = device_mirror(stored)
+    for run_id, comparison in ((FIRST_RUN, "<"), (SECOND_RUN, "=")):
+        which = f"load_date {comparison} (SELECT max(load_date) FROM staged)"
+        refresh = refresh_job(mirror, changes.database, changes.table, change_filter=which)
+        run_job(spark, undoable(refresh, mirror), run_id)
+    run_job(spark, undo_job(mirror, FIRST_RUN))
+    return stored.read(spark)
+
+
 def apply_changes_and_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply changes and then delete notices in one job, sparing devices that changed after their notice."""
     sandbox = Sandbox(spark, data_dir)

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 from loadstone.functions.columns import Names, name_list, quote
 from loadstone.operators.loads import load_dates
 from loadstone.plans import Job, packaged_job, run_job
-from loadstone.sources import CatalogSource
+from loadstone.plans.job_file import SOURCE_KINDS, TARGET_KINDS
+from loadstone.sources import CatalogSource, Source
+from loadstone.targets import Target
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,7 @@ class Mirror:
     """Where a mirror lies and how its versions are told apart.
 
     Besides the mirrored columns it has ``row_num``, a load sequence that updates renew, ``file_id``,
-    the run that wrote the row, and any ``flags``.
+    the run that wrote the row, and any ``flags``. Its ``kind`` of storage is ``mutable`` or ``delta``.
     """
 
     folder: str
@@ -27,12 +29,24 @@ class Mirror:
     keys: Names
     change_time: str
     flags: Names = ()
+    kind: str = "mutable"
 
     @property
     def batch_table(self) -> str:
         """The name of the catalog table that receives a copy of each batch."""
         return f"{self.table}_batch"
 
+    @property
+    def undo_table(self) -> str:
+        """The name of the table beside the mirror in which refreshes can keep the rows they overwrite."""
+        return f"{self.table}_undo"
+
+    def source(self, table: str) -> Source:
+        return SOURCE_KINDS[self.kind](self.folder, table)
+
+    def target(self, table: str, mode: str, keys: Names = ()) -> Target:
+        return TARGET_KINDS[self.kind](self.folder, table, mode, keys=keys)
+
 
 def refresh_job(
     mirror: Mirror,
@@ -52,6 +66,7 @@ def refresh_job(
     parameters = {
         "MIRROR_FOLDER": mirror.folder,
         "MIRROR_TABLE": mirror.table,
+        "MIRROR_KIND": mirror.kind,
         "STAGING_DB": staging_database,
         "STAGING_TABLE": staging_table,
         "COPY_DB": copy_database or "",

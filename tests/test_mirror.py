@@ -2,9 +2,9 @@
 
 import pytest
 
-from loadstone import MutableTable, run_job
+from loadstone import DeltaSource, MutableTable, run_job
 from loadstone.errors import AmbiguousMergeError, SchemaMismatchError
-from loadstone.mirror import History, Mirror, refresh_job
+from loadstone.mirror import History, Mirror, refresh_job, undo_job, undoable
 from tests.support import rows_of
 
 START = [(5, 1, 10, "old", "I", "run0"), (7, 2, 10, "old", "I", "run0")]
@@ -53,6 +53,30 @@ def test_a_feed_that_lacks_a_mirrored_column_is_refused(refresh):
         refresh([(1, 11)], "run1", columns="k INT, t INT")
 
 
+def test_undoing_a_refresh_spares_what_a_later_one_wrote(spark, tmp_path, database, stored):
+    repeated, same_run_id = (6, 1, 9, "older", "I", "run0"), (4, 5, 1, "untouched", "I", "run1")
+    stored.append(spark.createDataFrame([repeated, same_run_id], stored.read().schema))
+    mirror = Mirror(str(tmp_path), "things", "k", "t", flags="flag")
+    for run_id, keys in (("run1", [1, 2, 3, 4]), ("run2", [2, 4])):
+        changes = spark.createDataFrame([(key, 1, "new") for key in keys], "k INT, t INT, v STRING")
+        changes.write.saveAsTable(f"{database}.staged", mode="overwrite")
+        run_job(spark, undoable(refresh_job(mirror, database, "staged"), mirror), run_id)
+    expected = [same_run_id, START[0], repeated, (12, 2, 1, "new", "I", "run2"), (13, 4, 1, "new", "I", "run2")]
+    for _ in range(2):
+        run_job(spark, undo_job(mirror, "run1"))
+        assert sorted(stored.read().collect()) == expected
+
+
+def test_a_delta_mirror_is_refreshed_by_one_merge_statement():
+    job = refresh_job(Mirror("/lake", "things", "a, b", "t", kind="delta"), "staging", "changes")
+    assert job.inputs[0].source == DeltaSource("/lake", "things")
+    assert " ".join(job.outputs[0].target.merge_statement("/lake/things", "batch").split()) == (
+        "MERGE INTO delta.`/lake/things` AS `target` USING `batch` AS `source` "
+        "ON `target`.`a` = `source`.`a` AND `target`.`b` = `source`.`b` "
+        "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+    )
+
+
 def test_late_changes_split_and_remove_periods(spark, tmp_path):
     changes = [(1, 1, "A"), (1, 5, "A"), (2, 1, "S"), (2, 5, "A"), (3, 1, "A")]
     earlier = spark.createDataFrame(changes, "k INT, t INT, v STRING")
