@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadstone.functions.columns import Names, column, name_list, none_null, other_columns, quote
 from loadstone.operators.skew import PIECE, cut_hot_keys, hide_partitioning, link_pieces
+from loadstone.storage.scratch import materialize
 
 _START = Window.unboundedPreceding
 
@@ -52,25 +53,19 @@ def value_periods(
 
     Returns the key, ``version_no`` (from 1), the value, ``valid_from`` and ``valid_to`` (null for
     the last period). Changes with a null key, time or value are ignored, and of those at one time
-    the greatest value counts. ``for_keys_in`` restricts the work to the keys of another frame.
+    the greatest value counts. ``for_keys_in`` restricts the work to the keys of another frame;
+    ``changes`` is then scanned once, and all further work is on the stored changes of those keys.
     """
     keys = name_list(keys)
     key_columns = [quote(key) for key in keys]
     usable = changes.select(*key_columns, column(time).alias("valid_from"), column(value).alias("_value"))
-    in_piece = Window.partitionBy(*key_columns, PIECE).orderBy("valid_from", "_value")
+    if for_keys_in is not None:
+        usable = materialize(_with_keys_of(usable, for_keys_in, keys))
     timeline = cut_hot_keys(usable, keys, ["valid_from"]).where(none_null(usable.columns))
     # Only a hot key can have so many changes at one time that they must be combined before any shuffle.
     hot = timeline.where(F.col(PIECE) > 0).groupBy(*key_columns, "valid_from", PIECE)
-    timeline = timeline.where(F.col(PIECE) == 0).unionByName(hot.agg(F.max("_value").alias("_value")))
-    if for_keys_in is not None:
-        timeline = _with_keys_of(timeline, for_keys_in, keys)
-    starts = (
-        timeline.withColumn("_next", F.lead("valid_from").over(in_piece))
-        .where(~F.col("valid_from").eqNullSafe(F.col("_next")))
-        .withColumn("_before", F.lag("_value").over(in_piece))
-        .where(~F.col("_value").eqNullSafe(F.col("_before")))
-        .withColumns({"_number": F.row_number().over(in_piece), "_next": F.lead("valid_from").over(in_piece)})
-    )
+    hot_starts = _period_starts(hot.agg(F.max("_value").alias("_value")), key_columns)
+    starts = _period_starts(timeline.where(F.col(PIECE) == 0), key_columns).unionByName(hot_starts)
     summary = {
         "_n_starts": F.count("*"),
         "_first_value": F.min_by("_value", "valid_from"),
@@ -79,7 +74,7 @@ def value_periods(
         "_second_start": F.min("_next"),
     }
     return (
-        starts.join(link_pieces(starts, keys, summary, _periods_across_pieces), [*keys, PIECE], "left")
+        starts.join(link_pieces(hot_starts, keys, summary, _periods_across_pieces), [*keys, PIECE], "left")
         .where((F.col("_number") > 1) | ~F.col("_continues").eqNullSafe(True))
         .select(
             *key_columns,
@@ -91,6 +86,18 @@ def value_periods(
     )
 
 
+def _period_starts(timeline: DataFrame, key_columns: list[str]) -> DataFrame:
+    """Keep the changes that open a period within their piece, each with its number and the next one's time."""
+    in_piece = Window.partitionBy(*key_columns, PIECE).orderBy("valid_from", "_value")
+    return (
+        timeline.withColumn("_next", F.lead("valid_from").over(in_piece))
+        .where(~F.col("valid_from").eqNullSafe(F.col("_next")))
+        .withColumn("_before", F.lag("_value").over(in_piece))
+        .where(~F.col("_value").eqNullSafe(F.col("_before")))
+        .withColumns({"_number": F.row_number().over(in_piece), "_next": F.lead("valid_from").over(in_piece)})
+    )
+
+
 def _with_keys_of(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
     wanted = others.select(*map(quote, keys)).distinct()
     return hide_partitioning(rows.join(hide_partitioning(wanted), keys, "left_semi"))
