@@ -12,6 +12,8 @@ from loadstone.functions.run_ids import decode_run_id
 from loadstone.functions.text import as_text
 from loadstone.operators.skew import hide_partitioning
 
+_MERGED_SKETCH_ENTRIES = 10_000_000
+
 # 2**15 registers give a standard error of 0.6%.
 _DISTINCT_SKETCH_BITS = 15
 
@@ -128,8 +130,9 @@ def frequent_values(frame: DataFrame, name: str, min_share: float) -> DataFrame:
     value. A second scan counts only those, so the other values are never shuffled.
     """
     values = frame.select(column(name).alias("value")).where(F.col("value").isNotNull())
-    # One task merges the sketches, so there is one per core rather than one per input partition.
-    sketch = values.coalesce(frame.sparkSession.sparkContext.defaultParallelism).freqItems(["value"], min_share / 2)
+    # One task merges the sketches, so there are only as many as it can take in, whatever the size of the cluster.
+    n_sketches = max(int(_MERGED_SKETCH_ENTRIES * min_share / 2), frame.sparkSession.sparkContext.defaultParallelism)
+    sketch = values.coalesce(n_sketches).freqItems(["value"], min_share / 2)
     candidates = sketch.select(F.explode("value_freqItems").alias("candidate"))
     counts = (
         values.join(F.broadcast(candidates), F.col("value") == F.col("candidate"), "left")
