@@ -136,7 +136,7 @@ def catalog_notices_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_mirror_around_a_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the mirror's rows per status as read before and after a delete. Each read keeps its own state."""
+    """Show what the delete feed does to the mirror, by its rows per status as read before and after."""
     sandbox = Sandbox(spark, data_dir)
     mirror = sandbox.mutable_copy("device_mirror")
     before = _import(spark, mirror)

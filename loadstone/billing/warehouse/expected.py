@@ -1,5 +1,6 @@
 """What the warehouse tables must hold, as DuckDB SQL."""
 
+from loadstone.billing.extracts.expected import records_of
 from loadstone.billing.model import FIRST_RUN, SECOND_RUN
 
 ACCOUNT_KEYS = f"""
@@ -84,3 +85,26 @@ CHANGE_SUMMARIES = " UNION ALL ".join(
     """
     for name in ("plan_code", "sales_channel", "cd_status")
 )
+
+INCREMENTALLY_LOADED_CHANGES = f"""
+    SELECT stored_in, c.* REPLACE (if(load_date = max(load_date) OVER (), '{SECOND_RUN}', '{FIRST_RUN}') AS file_id)
+    FROM device_changes c, (VALUES ('history'), ('folder')) targets (stored_in)
+"""
+
+CONTRACT_VERSIONS = f"""
+    WITH sightings AS (
+        SELECT co_id, customer_id, plan_code, DATE '2022-03-01' AS valid_from FROM service_contracts
+        UNION ALL
+        SELECT v[1]::BIGINT AS co_id, v[2]::BIGINT, v[3], load_date
+        FROM ({records_of("CONTRACTS_*.csv", "contracts.json")}) WHERE co_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY load_date, co_id ORDER BY file_name DESC, line_no DESC) = 1
+    ), versions AS (
+        SELECT * FROM sightings
+        WINDOW earlier AS (PARTITION BY co_id ORDER BY valid_from)
+        QUALIFY row_number() OVER earlier = 1 OR customer_id IS DISTINCT FROM lag(customer_id) OVER earlier
+             OR plan_code IS DISTINCT FROM lag(plan_code) OVER earlier
+    )
+    SELECT row_number() OVER (ORDER BY valid_from, co_id) AS contract_key, *,
+           lead(valid_from) OVER (PARTITION BY co_id ORDER BY valid_from) AS valid_to
+    FROM versions
+"""

@@ -78,6 +78,11 @@ def issue_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarise_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the account summary from files, a catalog table and the mirror, by a job file alone."""
+    return account_summary_targets(spark, data_dir)[0]
+
+
+def account_summary_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Build the account summary, and return its catalog table and its exported files."""
     sandbox = Sandbox(spark, data_dir)
     summary = CatalogSource(sandbox.create_database("reports"), "account_summary")
     _run_file(
@@ -90,7 +95,7 @@ def summarise_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         f"REPORT_DB={summary.database}",
         f"EXPORT_FOLDER={sandbox.path('account_summary')}",
     )
-    return summary.read(spark)
+    return summary.read(spark), FileSource(sandbox.path("account_summary")).read(spark)
 
 
 def status_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadstone.errors import JobDefinitionError
 from loadstone.operators import (
     compare,
+    dimensions,
     hierarchy,
     latest,
     linking,
@@ -45,6 +46,7 @@ OPERATORS = {
     "change_flags": compare.change_flags,
     "continue_sequence": sequence.continue_sequence,
     "cut_hot_keys": skew.cut_hot_keys,
+    "dimension_changes": dimensions.dimension_changes,
     "find_roots": hierarchy.find_roots,
     "late_arrivals": quality.late_arrivals,
     "latest_per_key": latest.latest_per_key,
@@ -156,7 +158,8 @@ def _substitute(declared: Any, values: Mapping[str, object]) -> Any:
 def _settings(entry: Any) -> dict[str, Any]:
     if not isinstance(entry, dict) or "name" not in entry:
         raise JobDefinitionError(f"every input, step and output must be an object with a name, unlike {entry!r}")
-    return {key: value for key, value in entry.items() if key != "description"}
+    in_lines = {key: "\n".join(entry[key]) for key in ("sql", "query") if isinstance(entry.get(key), list)}
+    return {key: value for key, value in (entry | in_lines).items() if key != "description"}
 
 
 def _input(settings: dict[str, Any], extensions: Extensions, values: Mapping[str, object]) -> Input:
@@ -170,8 +173,6 @@ def _input(settings: dict[str, Any], extensions: Extensions, values: Mapping[str
 def _step(settings: dict[str, Any], extensions: Extensions) -> Step:
     where = f"step {settings['name']}"
     if "operator" not in settings:
-        if isinstance(settings.get("sql"), list):
-            settings["sql"] = "\n".join(settings["sql"])
         return _build(SqlStep, where, settings)
     operator = _choose({**OPERATORS, **extensions.operators}, settings["operator"], "operator")
     own_settings = _checked(operator, where, settings.get("settings", {}), settings.get("inputs", ()))
