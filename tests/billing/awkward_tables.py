@@ -46,13 +46,13 @@ EXTRACTS = {
     "ACCOUNTS": "accounts.json",
     "DEVDEL": "deletes.json",
 }
-UNCHANGED = ["staging_manifest", "schema_files", "lineitem", "orders", "customer", "nation"]
+UNCHANGED = ["staging_manifest", "schema_files", "revised_schema_files", "lineitem", "orders", "customer", "nation"]
 
 
 def write_awkward_tables(folder: Path, model: Path, seed: int) -> None:
     """Write the tables to ``folder``, with the schemas and control tables of the snapshots in ``model``."""
     chance = random.Random(seed)
-    schema_files = pq.read_table(model / "schema_files.parquet").to_pylist()
+    schema_files = pq.read_table([model / "schema_files.parquet", model / "revised_schema_files.parquet"]).to_pylist()
     schemas = {row["file_name"]: row["schema_json"] for row in schema_files}
     tables = {
         **_device_tables(chance),
@@ -60,6 +60,8 @@ def write_awkward_tables(folder: Path, model: Path, seed: int) -> None:
         "events": _events(chance),
         "extract_lines": _extract_lines(chance, schemas),
         "order_feed_lines": _lines(date(2022, 3, 4), "ORDERS_1.json", [_order(chance) for _ in range(150)]),
+        "revised_extract_lines": _revised_lines(chance, schemas),
+        "port_range_updates": _reissued_ranges(chance),
     }
     for name, rows in tables.items():
         schema = pq.read_schema(model / f"{name}.parquet")
@@ -157,6 +159,20 @@ def _extract_lines(chance: random.Random, schemas: dict[str, str]) -> list[dict]
     return lines
 
 
+def _revised_lines(chance: random.Random, schemas: dict[str, str]) -> list[dict]:
+    fields, lines = json.loads(schemas["devices_v2.json"])["fields"], []
+    for file_name, first_line in (("DEVICES_1.csv", "x"), ("DEVICES_2.csv", ""), ("devices_3.csv", "x")):
+        lines += _lines(date(2022, 3, 5), file_name, [first_line, *(_record(chance, fields) for _ in range(25))])
+    return lines
+
+
+def _reissued_ranges(chance: random.Random) -> list[dict]:
+    starts = [-90, -17, 0, 5, 17, 256, 5000, 2**40, 2**41, 2**41]
+    blocks = [{"first_port": start, "last_port": start + chance.choice([-1, 0, 0, 9])} for start in starts]
+    blocks += [{"first_port": None, "last_port": 5}, {"first_port": 5, "last_port": None}]
+    return _with_repeats(chance, _numbered(blocks, "range_id", range(100)))
+
+
 def _record(chance: random.Random, fields: list[dict]) -> str:
     values = [chance.choice([*FIELD_TEXTS[field["type"].partition("(")[0]], "", '""']) for field in fields]
     return ",".join(chance.choice([values] * 6 + [values[:-1], values[:2], [*values, ""], [*values, '"x,y"']]))

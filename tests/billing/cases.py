@@ -22,11 +22,13 @@ from loadstone.billing.transfers import expected as transfers_sql
 from loadstone.billing.transfers import jobs as transfers
 from loadstone.billing.warehouse import expected as warehouse_sql
 from loadstone.billing.warehouse import jobs as warehouse
+from loadstone.billing.warehouse import recurring
 
 EXACT_RESULTS = {
     extracts.stage_all_tables: extracts_sql.STAGED_RECORD_TEXTS,
     extracts.stage_devices_daily: extracts_sql.STAGED_DEVICES,
     extracts.stage_device_history: extracts_sql.DEVICE_HISTORY,
+    extracts.stage_revised_devices: extracts_sql.REVISED_DEVICE_HISTORY,
     extracts.quarantine_damaged_records: extracts_sql.QUARANTINE,
     extracts.audit_landed_files: extracts_sql.LANDED_FILES,
     extracts.find_resent_records: extracts_sql.RESENT_RECORDS,
@@ -43,6 +45,9 @@ EXACT_RESULTS = {
     mirrors.refresh_with_newer_changes: mirrors_sql.MIRROR_WITH_NEWER_CHANGES,
     mirrors.apply_changes_and_deletes: mirrors_sql.MIRROR_AFTER_DELETES,
     mirrors.mirror_user_events: mirrors_sql.EVENT_MIRROR,
+    mirrors.undo_earlier_refresh: mirrors_sql.MIRROR_WITHOUT_FIRST_REFRESH,
+    recurring.load_new_changes: warehouse_sql.INCREMENTALLY_LOADED_CHANGES,
+    recurring.maintain_contract_dimension: warehouse_sql.CONTRACT_VERSIONS,
     warehouse.issue_account_keys: warehouse_sql.ACCOUNT_KEYS,
     warehouse.summarise_accounts: warehouse_sql.ACCOUNT_SUMMARY,
     warehouse.status_activity: warehouse_sql.STATUS_ACTIVITY,
@@ -68,6 +73,7 @@ EXACT_RESULTS = {
     merges.report_ambiguous_devices: merges_sql.AMBIGUOUS_DEVICES,
     merges.delete_noticed_devices: merges_sql.MIRROR_WITHOUT_NOTICED_DEVICES,
     merges.purge_retired_ports: merges_sql.MIRROR_WITHOUT_RETIRED_PORTS,
+    merges.reissue_port_blocks: merges_sql.REISSUED_PORT_BLOCKS,
     merges.roll_back_last_run: merges_sql.ROLLED_BACK_CHANGES,
     changes.latest_device_changes: changes_sql.LATEST_DEVICE_CHANGES,
     changes.number_all_changes: changes_sql.NUMBERED_CHANGES,

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 # So few values that ties, repeats and nulls are common.
 small_values = st.sampled_from([None, -1, 0, 1, 2])
 
+# DuckDB's types that Spark calls by another name. DuckDB sums integers in 128 bits, and Spark in 64.
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "TIMESTAMP": "timestamp_ntz"}
+
 
 def nulls_lowest(*values: object) -> list[tuple]:
     """Sort key that orders values in turn, as Spark does by default."""
@@ -43,20 +46,21 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 
-def run_sql(sql: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
-    """Run DuckDB SQL over the Parquet tables of a folder, and return the column names and the rows."""
+def run_sql(sql: str, data_dir: Path) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Run DuckDB SQL over the Parquet tables of a folder, and return the columns, typed as in Spark, and the rows."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(sql)
-        return list(result.columns), result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path) -> None:
-    """Require the same columns and the same bag of rows. Only floating-point values may differ slightly."""
+    """Require the same columns, types and bag of rows. Only floating-point values may differ slightly."""
     columns, expected = run_sql(sql, data_dir)
-    assert frame.columns == columns
+    assert frame.dtypes == columns
     actual, expected = rows_of(frame), in_order(expected)
     if "double" in dict(frame.dtypes).values():
         assert len(actual) == len(expected)

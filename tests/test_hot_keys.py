@@ -1,4 +1,4 @@
-"""No operator may send a hot key to one task.
+"""No operator may send a hot key to one task, or read and shuffle far more rows than it needs.
 
 A third of the input has one key. The session cannot broadcast and splits skewed joins at a size
 that these inputs reach, so it plans as it would for large tables. Its event log shows what each
@@ -9,16 +9,25 @@ import json
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from loadstone import build_session
+from loadstone import MutableTable, build_session
+from loadstone.billing.reports.jobs import accounts_and_contracts, enriched_changes
+from loadstone.billing.sandbox import snapshot
+from loadstone.billing.warehouse.jobs import load_device_facts
+from loadstone.mirror import History
 from loadstone.operators import merge
+from loadstone.operators.conform import conform
 from loadstone.operators.hierarchy import find_roots, subtree_totals
 from loadstone.operators.latest import best_per_key, latest_per_key
 from loadstone.operators.linking import linked_groups
-from loadstone.operators.matching import InRange, OnCondition, OnKeys
+from loadstone.operators.matching import InRange, OnCondition, OnKeys, Overlapping
 from loadstone.operators.quality import frequent_values, late_arrivals, profile_columns
 from loadstone.operators.sequence import number_rows
 from loadstone.operators.timelines import as_of_join, value_periods
+from loadstone.session import session_settings
+from loadstone.staging import ManifestEntry, stage_with_quarantine
+from loadstone.storage.scratch import materialize
 
 N_ROWS = 90_000
 HOT_ROWS = N_ROWS // 3
@@ -26,6 +35,17 @@ HOT_ROWS = N_ROWS // 3
 # Spark splits a hot key no finer than the partitions it came from, so stored rows are read in as many.
 N_INPUT_PARTITIONS = 16
 
+MAY_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "64k"}
+
+# The billing tables, as expressions over the skewed rows. Their other columns are null.
+SKEWED_TABLES = {
+    "device_changes": ["k AS co_id", "t AS cd_seqno"],
+    "device_mirror": ["t AS row_num", "k AS co_id", "t AS cd_seqno"],
+    "service_contracts": ["t AS co_id", "k AS customer_id"],
+    "billing_accounts": ["t AS customer_id"],
+    "account_keys": ["t AS account_key", "'BILLING' AS source_system", "t AS customer_id"],
+}
+
 
 def copies(rows):
     """Make all rows of the hot key identical."""
@@ -47,6 +67,7 @@ OPERATORS = {
         rows, one_per_key(rows), OnCondition("target.k = source.k AND target.t >= source.t")
     ),
     "delete_by_range": lambda rows: merge.delete(rows, rows.where("t < 1000"), InRange("k", "k", "t")),
+    "delete_by_overlap": lambda rows: merge.delete(copies(rows), copies(rows.where("t < 9000")), Overlapping("k", "t")),
     "conflicts": lambda rows: merge.conflicts(rows, rows, OnKeys("k")),
     "as_of_join": lambda rows: as_of_join(copies(rows), rows.selectExpr("k", "-t AS at"), "k", "t", "at"),
     "value_periods": lambda rows: value_periods(rows, "k", "t", "v", for_keys_in=rows),
@@ -88,10 +109,9 @@ def logged_spark(local_settings, log_folder):
     session.stop()
 
 
-@pytest.fixture
-def largest_task(logged_spark, log_folder):
-    """Run a function of the skewed rows, and return the most shuffled rows that any one task read."""
-    rows = logged_spark.range(N_ROWS, numPartitions=N_INPUT_PARTITIONS).selectExpr(
+@pytest.fixture(scope="module")
+def rows(logged_spark):
+    return logged_spark.range(N_ROWS, numPartitions=N_INPUT_PARTITIONS).selectExpr(
         "IF(id % 3 = 0, 0, id) AS k",
         "id AS t",
         "id % 2 AS v",
@@ -99,17 +119,40 @@ def largest_task(logged_spark, log_folder):
         "date_from_unix_date(CAST(id % 2 AS INT)) AS loaded",
     )
 
-    def measure(operator):
+
+@pytest.fixture(scope="module")
+def skewed_tables(logged_spark, rows, test_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("skewed")
+    for table, values in SKEWED_TABLES.items():
+        schema = snapshot(logged_spark, str(test_data / "sf0.001"), table).schema
+        conform(rows.selectExpr(*values), schema).write.parquet(str(folder / f"{table}.parquet"))
+    return str(folder)
+
+
+@pytest.fixture
+def tasks_of(logged_spark, log_folder):
+    """Run an action, and return the rows that each of its tasks read from storage and from a shuffle."""
+
+    def measure(action):
+        wait_for_events = logged_spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
         with next(log_folder.glob("local-*")).open() as log:
+            wait_for_events()
             log.read()
-            operator(rows).write.format("noop").mode("overwrite").save()
-            logged_spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-            tasks = [json.loads(line) for line in log if line.startswith('{"Event":"SparkListenerTaskEnd"')]
-        return max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+            action()
+            wait_for_events()
+            ends = [json.loads(line) for line in log if line.startswith('{"Event":"SparkListenerTaskEnd"')]
+        scanned = [end["Task Metrics"]["Input Metrics"]["Records Read"] for end in ends]
+        return scanned, [end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for end in ends]
 
     return measure
 
 
+@pytest.fixture
+def largest_task(tasks_of, rows):
+    """Run a function of the skewed rows, and return the most shuffled rows that any one task read."""
+    return lambda operator: max(tasks_of(lambda: operator(rows).write.format("noop").mode("overwrite").save())[1])
+
+
 def test_the_measure_catches_a_plain_window(largest_task):
     assert largest_task(lambda rows: rows.selectExpr("lag(v) OVER (PARTITION BY k ORDER BY t)")) >= HOT_ROWS
 
@@ -117,3 +160,37 @@ def test_the_measure_catches_a_plain_window(largest_task):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_no_task_reads_much_of_the_hot_key(largest_task, name):
     assert largest_task(OPERATORS[name]) < HOT_ROWS / 3
+
+
+@pytest.mark.parametrize("job", [enriched_changes, accounts_and_contracts, load_device_facts])
+def test_sql_joins_split_the_hot_key(logged_spark, largest_task, skewed_tables, job):
+    assert largest_task(lambda _: job(logged_spark, skewed_tables)) < HOT_ROWS / 3
+
+
+@pytest.mark.parametrize("change", [MutableTable.upsert, MutableTable.delete])
+@pytest.mark.parametrize("match", [OnKeys("t"), OnCondition("target.t = source.t")], ids=["keys", "condition"])
+def test_a_small_merge_does_not_shuffle_the_target(logged_spark, tasks_of, rows, tmp_path, change, match):
+    table = MutableTable(logged_spark, str(tmp_path), "large")
+    table.append(rows)
+    source = materialize(rows.where(f"t % {N_ROWS // 100} = 0").coalesce(1))
+    with session_settings(logged_spark, MAY_BROADCAST):
+        _, shuffled = tasks_of(lambda: change(table, source, match))
+    assert sum(shuffled) < N_ROWS / 100
+
+
+def test_a_history_update_scans_all_changes_once(logged_spark, tasks_of, rows, tmp_path):
+    history = History(MutableTable(logged_spark, str(tmp_path), "history"), "k", "t", "v")
+    changes, new = materialize(rows), materialize(rows.where("k BETWEEN 1 AND 100").coalesce(1))
+    history.build(new)
+    with session_settings(logged_spark, MAY_BROADCAST):
+        scanned, _ = tasks_of(lambda: history.update(new, changes))
+    assert sum(scanned) < 1.1 * N_ROWS
+
+
+def test_the_quarantine_does_not_scan_the_archive_for_each_table(logged_spark, tasks_of, rows):
+    texts = ["loaded AS load_date", "concat('T', t % 6) AS file_name", "t AS line_no", "string(k) AS line_text"]
+    lines = materialize(rows.selectExpr(*texts).coalesce(2))
+    entries = [ManifestEntry(number, "", f"staged_{number}", f"T{number}*", "schema") for number in range(6)]
+    schemas = {"schema": StructType.fromDDL("k INT")}
+    scanned, _ = tasks_of(lambda: stage_with_quarantine(lines, entries, schemas, "default"))
+    assert sum(scanned) <= 4 * N_ROWS
