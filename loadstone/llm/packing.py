@@ -47,7 +47,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     ``capacity``, no document that fits a sequence is ever cut.
 
     A null or empty text is the end id alone. Every row is a document, also if its id is null or it is
-    a repeat. The result does not depend on the order or the partitioning of the rows.
+    a repeat. As long as different texts have different ids, the order of the rows plays no part.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     cut = map_batches(texts, partial(_cut_documents, tokenizer, end_id, capacity), _CHUNKS)
@@ -55,7 +55,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     plan = sorted(plan_slots(dict(chunks.groupBy("length").count().collect()), capacity, max_slack))
     position_of = array_function(docs.sparkSession, partial(_positions, np.array(plan), capacity), "long")
     ranked = number_rows(chunks.drop("ids"), "rank", ["length"], after=-1)
-    return _cut_at_borders(chunks.join(ranked.select("chunk", position_of("rank").alias("position")), "chunk"), capacity)
+    positions = ranked.select("chunk", position_of("rank").alias("position"))
+    return _cut_at_borders(chunks.join(positions, "chunk"), capacity)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

@@ -32,7 +32,14 @@ _CONNECTION_HEADERS = [
     "trailer",
     "upgrade",
 ]
-_BODY_HEADERS = ["content-encoding", "content-length", "content-md5", "content-range", "content-type", "transfer-encoding"]
+_BODY_HEADERS = [
+    "content-encoding",
+    "content-length",
+    "content-md5",
+    "content-range",
+    "content-type",
+    "transfer-encoding",
+]
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -120,7 +127,8 @@ def _outcome(revisit: Column, response: Column) -> Column:
         revisit["payload_digest"] == response["payload_digest"],
         revisit["refers_to"] == response["record_id"],
     )
-    return F.when(response.isNull(), NO_RESPONSE).when(all_agree, RESOLVED).when(~all_agree, MISMATCH).otherwise(UNVERIFIED)
+    verdict = F.when(all_agree, RESOLVED).when(~all_agree, MISMATCH).otherwise(UNVERIFIED)
+    return F.when(response.isNull(), NO_RESPONSE).otherwise(verdict)
 
 
 def _latest_earlier_response(captures: DataFrame) -> DataFrame:
@@ -130,7 +138,8 @@ def _latest_earlier_response(captures: DataFrame) -> DataFrame:
     captures is cut into pieces, each of which inherits the last response of those before it.
     """
     url, order = ["canonical_url"], ["time", "is_response", "record_id", "row"]
-    events = captures.withColumn("time", F.unix_micros("captured_at")).select(*url, *order).dropna(subset=[*url, "time"])
+    events = captures.withColumn("time", F.unix_micros("captured_at")).select(*url, *order)
+    events = events.dropna(subset=[*url, "time"])
     timeline = cut_hot_keys(events, url, order).withColumn("response", F.when(F.col("is_response"), F.struct(*order)))
     before = (Window.unboundedPreceding, -1)
     earlier_pieces = link_pieces(

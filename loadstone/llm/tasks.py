@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from loadstone.storage.filesystem import FileSystem
 from loadstone.storage.scratch import scratch_path
 
+ArrayFunction = Callable[[pa.Array], pa.Array]
+
 _SLICE_BYTES = 4 << 20
 _SLICE_ROWS = 1 << 14
 
@@ -41,7 +43,7 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(lambda a, b: function(a, b), schema)
 
 
-def array_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def array_function(spark: SparkSession, function: ArrayFunction, returns: str) -> Callable[..., Column]:
     """Make a column function of a function on Arrow arrays."""
     _supply_package(spark)
 
@@ -52,7 +54,7 @@ def array_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array]
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
-def text_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(spark: SparkSession, function: ArrayFunction, returns: str) -> Callable[..., Column]:
     """Like ``array_function``, for a function that gets a few megabytes of whole texts at a time, null as empty."""
 
     def in_slices(texts: pa.Array) -> pa.Array:

@@ -45,4 +45,5 @@ def canonical_url(url: Column) -> Column:
         F.regexp_replace(ascii_lower(host), default_port, ""),
         F.when(path == "", "/").otherwise(path),
     )
-    return F.when(scheme != "", F.concat_ws("?", located, F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))))
+    sorted_query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
+    return F.when(scheme != "", F.concat_ws("?", located, sorted_query))

@@ -64,8 +64,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     http = _split_head(blocks, "http", only_if=F.substring("rest", 1, 5) == F.lit(b"HTTP/"))
     status = F.regexp_extract("http", r"^HTTP/\S+ +(\d{3})\b", 1).try_cast("int")
-    parsed = http.withColumns({"http_status": status, "http_headers": _headers(F.col("http")), "payload": F.col("rest")})
-    return parsed.drop("size", "http", "rest")
+    parsed = http.withColumns({"http_status": status, "http_headers": _headers(F.col("http"))})
+    return parsed.withColumn("payload", F.col("rest")).drop("size", "http", "rest")
 
 
 def header_value(headers: Column, name: str) -> Column:

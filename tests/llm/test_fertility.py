@@ -9,6 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from loadstone.llm.fertility import Bands, judge_quality
+from loadstone.llm.jobs import read_table
 from loadstone.llm.settings import BYTE_VOCABULARY, PIECE_MODEL
 from loadstone.llm.stages import with_quality_verdicts
 from loadstone.llm.tokenizing import tokenizer_file
@@ -56,7 +57,8 @@ def test_each_kind_of_junk_leaves_its_band(spark):
         " ".join(base64.b64encode(rng.randbytes(12)).decode() for _ in range(80)),
         " ".join(word + chr(0xE000 + n) * (n % 4 == 0) for n, word in enumerate(PROSE.split())),
     ]
-    prose, table, encoded, damaged = with_quality_verdicts(documents(spark, list(enumerate(texts)))).sort("doc_id").collect()
+    judged = with_quality_verdicts(documents(spark, list(enumerate(texts))))
+    prose, table, encoded, damaged = judged.sort("doc_id").collect()
     assert prose.kept and not any(row.kept or row.base_failed for row in (table, encoded, damaged))
     assert table.out_of_band == ["token_entropy"]
     assert "chars_per_piece" in encoded.out_of_band and "byte_fallback_share" in damaged.out_of_band
@@ -73,7 +75,7 @@ def test_bands_go_by_language_and_then_by_script(spark):
 
 
 def test_labelled_documents(spark, test_data):
-    docs, labels = (spark.read.parquet(str(test_data / "sf0.1" / f"{name}.parquet")) for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, str(test_data / "sf0.1"), name) for name in ("documents", "labels"))
     judged = with_quality_verdicts(docs.join(labels, "doc_id")).where("NOT base_failed")
     kept_share = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept_share[1] > 0.998 and kept_share[0] < 0.15

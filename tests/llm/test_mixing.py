@@ -56,7 +56,8 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows))
     plan = stages.planned_mix(docs)
     planned = plan.collect()
-    assert Counter((row.doc_id, row.size) for row in planned) == Counter((row[0], len(words_of(row[1]))) for row in rows)
+    sizes = Counter((doc_id, len(words_of(text))) for doc_id, text, _, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in planned) == sizes
     assert all(0 <= row.copies <= (2 if row.size else 0) for row in planned)
     mixed = mixing.apply_mix(docs, plan)
     assert mixed.columns == docs.columns

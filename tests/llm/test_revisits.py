@@ -17,7 +17,8 @@ PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.0/revisit/server-not-modi
 def record(kind, name, url, second, block, *fields):
     moment = (datetime(2024, 1, 1) + timedelta(seconds=second)).isoformat()
     head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {moment}Z", f"warc-target-uri: {url}"]
-    return "\r\n".join(["WARC/1.0", *head, *fields, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    lines = ["WARC/1.0", *head, *fields, f"Content-Length: {len(block)}", "", ""]
+    return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
 def response(name, url, second, *headers, status=200, body=b"page", fields=()):
@@ -42,7 +43,8 @@ def test_files_round_trip_whatever_the_payload(spark, tmp_path):
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)) + gzip.compress(records[1])[:90])
     rows = parse_records(read_warc(spark, str(tmp_path))).collect()
     assert sorted(row.payload for row in rows if not row.is_truncated) == sorted(bodies * 2) and len(rows) == 7
-    assert {(row.target_uri, row.http_status, *row.http_headers) for row in rows} == {("http://é/", 200, ("A", "é folded"))}
+    heads = {(row.target_uri, row.http_status, *row.http_headers) for row in rows}
+    assert heads == {("http://é/", 200, ("A", "é folded"))}
 
 
 def test_validators(spark):
@@ -71,7 +73,8 @@ def test_only_permitted_headers_are_merged(spark):
     fresh = ["content-length: 0", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: 1", "ETag: 1", "Date: 12:00"]
     row = resolved(spark, [response("r", "HTTP://A:80#x", 0, *stored), revisit("v", "http://a/", 1, *fresh)]).first()
     assert row.http_status == 200
-    assert list(map(": ".join, row.http_headers)) == [stored[0], "Server: old", "set-cookie: c", "ETag: 1", "Date: 12:00"]
+    merged = list(map(": ".join, row.http_headers))
+    assert merged == [stored[0], "Server: old", "set-cookie: c", "ETag: 1", "Date: 12:00"]
 
 
 def test_the_latest_earlier_full_response_is_found_for_a_hot_url(spark):

@@ -83,7 +83,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, [*rows, (8, ""), (7, None)]))
     kept = drop_near_duplicates(docs, 4, 4)
     assert kept.columns == docs.columns
-    assert rows_of(kept.select("doc_id", "text")) == in_order([(2, PROSE.upper()), (2, "other"), (None, "alone"), (7, None)])
+    expected = [(2, PROSE.upper()), (2, "other"), (None, "alone"), (7, None)]
+    assert rows_of(kept.select("doc_id", "text")) == in_order(expected)
 
 
 def test_an_empty_table(spark):

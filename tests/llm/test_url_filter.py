@@ -57,7 +57,8 @@ def test_odd_urls_and_rules(spark):
         ("x://io", "io", "", "io", "block"),
         (f"://{long_host}/", long_host, "/", "net/", "block"),
     ]
-    odd_rules = [(None, "/", "block"), ("", "", "block"), ("IO", None, "block"), ("net", "/E", None), ("net", "?", "block")]
+    odd_rules = [(None, "/", "block"), ("", "", "block"), ("IO", None, "block")]
+    odd_rules += [("net", "/E", None), ("net", "?", "block")]
     result = judged(spark, [row[0] for row in expected], URL_RULES * 2 + odd_rules)
     assert rows_of(result.select("url", "host", "path", "rule", "verdict")) == in_order(expected)
     assert result.first()["key"] == "mine"
