@@ -88,7 +88,7 @@ def replay_missed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undo_earlier_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the mirror from the earlier loads and then from the last, undo the first refresh, and return the mirror."""
+    """Refresh the mirror from the earlier loads and then from the last, and undo only the first refresh."""
     sandbox = Sandbox(spark, data_dir)
     stored, changes = sandbox.mutable_copy("device_mirror"), sandbox.catalog_copy("device_changes")
     mirror = device_mirror(stored)

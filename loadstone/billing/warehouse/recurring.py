@@ -50,7 +50,7 @@ def load_new_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintain_contract_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every version of each contract's account and plan: first from the full copy, then from each day's extracts."""
+    """Keep every version of each contract's account and plan, from the full copy and then each day's extracts."""
     landing = Landing(spark, data_dir)
     dimension = landing.empty_mutable_table("contract_dimension", StructType.fromDDL(CONTRACT_DIMENSION_COLUMNS))
 

@@ -16,7 +16,13 @@ from pyspark.sql.types import StructType
 small_values = st.sampled_from([None, -1, 0, 1, 2])
 
 # DuckDB's types that Spark calls by another name. DuckDB sums integers in 128 bits, and Spark in 64.
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def nulls_lowest(*values: object) -> list[tuple]:

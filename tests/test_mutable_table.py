@@ -150,8 +150,8 @@ def test_a_copied_folder_is_a_table_of_its_own(spark, tmp_path, table):
 @pytest.mark.parametrize("n_versions", [2, 3, 8, 10_000])
 def test_the_newest_of_many_versions_takes_few_file_calls(table, monkeypatch, n_versions):
     versions = Path(table.path.removeprefix("file://"), "_versions")
-    first = versions / f"{1:012d}.json"
-    (versions / f"{n_versions:012d}.json").write_text(first.read_text().replace('"receipts": {}', '"receipts": {"w": "1"}'))
+    first = (versions / f"{1:012d}.json").read_text()
+    (versions / f"{n_versions:012d}.json").write_text(first.replace('"receipts": {}', '"receipts": {"w": "1"}'))
     for number in range(2, n_versions):
         (versions / f"{number:012d}.json").touch()
     calls, locate = [], FileSystem._locate
