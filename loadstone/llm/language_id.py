@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from loadstone.llm import gru
 from loadstone.llm.frames import with_fields
 from loadstone.llm.tasks import owners, text_function
+from loadstone.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
+_EXAMPLES_PER_LANGUAGE = 1000
 _EXCERPT_CHARS = 1024
 _TRAINING_WINDOW = 48
 _TRAINING_BATCH = 96
@@ -38,8 +40,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on ``text`` and ``lang``, ignoring rows where either is null or the text has no letter.
 
-    The network learns from one excerpt of 1,024 characters from each of at most ``max_examples`` rows,
-    and at most 1,000 per language. They are picked by a hash of the text, the languages taking turns,
+    The network learns from one excerpt of 1,024 characters from each of at most ``max_examples`` distinct
+    texts, and at most 1,000 per language. They are picked by their hash, the languages taking turns,
     so the model does not depend on the order of the rows. All languages weigh the same in training.
     ``width`` is the size of the state in each direction; raise it and ``steps`` for dozens of languages.
     """
@@ -73,14 +75,19 @@ def _has_letter() -> Column:
 
 
 def _sample_excerpts(labelled: DataFrame, max_examples: int, seed: int) -> Mapping[str, list[bytes]]:
+    texts = labelled.where(F.col("lang").isNotNull() & _has_letter())
+    texts = texts.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts"))
+    sizes = materialize(sizes.orderBy(F.desc("n_texts"), "lang").limit(max_examples))
     start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
     sample = (
-        labelled.where(F.col("lang").isNotNull() & _has_letter())
-        .select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
+        # Each language is thinned out where it lies, to twice what is needed, before one task ranks it.
+        texts.join(F.broadcast(sizes), "lang")
+        .where(F.pmod("draw", "n_texts") < 2 * _EXAMPLES_PER_LANGUAGE)
         .select("lang", "draw", F.substring("text", start, _EXCERPT_CHARS).cast("binary").alias("excerpt"))
+        .distinct()
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        # Up to 1,000, Spark applies such a limit in every partition before the shuffle.
-        .where("turn <= 1000")
+        .where(F.col("turn") <= _EXAMPLES_PER_LANGUAGE)
         .orderBy("turn", "lang")
         .limit(max_examples)
     )
