@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from loadstone.llm import expected, jobs, settings
-from tests.llm.samples import plain_ids
+from tests.llm.samples import documents, plain_ids
 from tests.llm.test_simhash import all_near_pairs, least_reachable, plain_fingerprint
 from tests.support import assert_matches_sql, in_order, rows_of, run_sql
 
@@ -42,3 +42,20 @@ def test_duplicate_groups(spark, test_data, texts):
     components = least_reachable(range(len(texts)), all_near_pairs(codes, settings.MAX_BIT_DISTANCE))
     groups = [(doc_id, f"{code % 2**64:016x}", components[doc_id]) for doc_id, code in enumerate(codes)]
     assert rows_of(jobs.duplicate_groups(spark, str(test_data / "sf0.001"))) == in_order(groups)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.source_mix,
+        jobs.quality_verdicts,
+        jobs.texts_without_boilerplate,
+        jobs.stored_token_digests,
+        jobs.duplicate_groups,
+        jobs.packed_piece_digests,
+        jobs.predicted_languages,
+    ],
+)
+def test_a_table_without_any_text(spark, tmp_path, job):
+    documents(spark, [(n, None, None, None) for n in range(3)]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(row.doc_id for row in job(spark, str(tmp_path)).collect()) == [0, 1, 2]
