@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from loadstone.llm import stages
 from loadstone.llm.jobs import read_table
-from loadstone.storage.scratch import materialize
+from loadstone.storage.filesystem import escape_glob
+from loadstone.storage.scratch import scratch_path, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +53,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents.parquet`` of a folder through all stages."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_path(spark, name)
+        # What an operator stores along the way is freed as soon as its stage is written.
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(escape_glob(folder))
     return docs
