@@ -8,6 +8,8 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from loadstone.llm.tasks import map_batches
 
 _BLANK_LINE = "\r\n\r\n"
+_RECORD_START = "WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,10})\s", re.IGNORECASE)
 _BATCH_BYTES = 8 << 20
@@ -25,12 +28,25 @@ _BATCH_BYTES = 8 << 20
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Return the bytes of every ``record`` in the plain or gzipped WARC files at a path or pattern.
 
-    A task holds one file at a time, which may have up to 2 GB. Bytes between records are skipped. A
-    file that is cut off gives what can be read of it, and ``parse_records`` marks a partial record.
+    A task holds one whole file at a time, so prefer ``read_gzipped_warc`` for large ones. Bytes between
+    records are skipped. A file that is cut off gives what can be read of it, and ``parse_records``
+    marks a partial record.
     """
     return map_batches(spark.read.format("binaryFile").load(path).select("content"), _split_files, "record binary")
 
 
+def read_gzipped_warc(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_warc``, for the files named ``*.gz``, in memory that does not depend on their size.
+
+    Spark inflates each file as a stream and cuts it wherever a record seems to start. A payload may
+    look the same, so the pieces are joined again and divided by the lengths that the records state.
+    A file whose compression is damaged fails the job; ``read_warc`` can salvage it.
+    """
+    pieces = spark.read.text(path, lineSep=_RECORD_START, pathGlobFilter="*.gz")
+    in_files = pieces.select("_metadata.file_path", F.col("value").cast("binary").alias("piece"))
+    return map_batches(in_files, _split_streams, "record binary")
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Take each ``record`` apart, with built-in functions only. No other column is kept.
 
@@ -94,17 +110,49 @@ def _headers(head: Column) -> Column:
     return F.transform(F.regexp_extract_all(head, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"), 1), name_and_value)
 
 
+class _RejoinedFile(io.RawIOBase):
+    """The bytes of a file, from the pieces between its ``_RECORD_START`` marks."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._unread = pieces, memoryview(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._unread and (piece := next(self._pieces, None)) is not None:
+            self._unread = memoryview(_RECORD_START.encode() + piece)
+        size = min(len(buffer), len(self._unread))
+        buffer[:size], self._unread = self._unread[:size], self._unread[size:]
+        return size
+
+
+def _split_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, own_rows in groupby(rows, itemgetter("file_path")):
+        yield from _in_batches(_records(io.BufferedReader(_RejoinedFile(map(itemgetter("piece"), own_rows)))))
+
+
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch["content"]:
+            yield from _in_batches(_readable_records(file.as_py()))
+
+
+def _readable_records(content: bytes) -> Iterator[bytes]:
+    stream = io.BytesIO(content)
+    with suppress(EOFError, gzip.BadGzipFile, zlib.error):
+        yield from _records(gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream)
+
+
+def _in_batches(records: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
     gathered, size = [], 0
-    for content in (file.as_py() for batch in batches for file in batch["content"]):
-        stream = io.BytesIO(content)
-        with suppress(EOFError, gzip.BadGzipFile, zlib.error):
-            for record in _records(gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream):
-                gathered.append(record)
-                size += len(record)
-                if size >= _BATCH_BYTES:
-                    yield pa.record_batch({"record": pa.array(gathered, pa.binary())})
-                    gathered, size = [], 0
+    for record in records:
+        gathered.append(record)
+        size += len(record)
+        if size >= _BATCH_BYTES:
+            yield pa.record_batch({"record": pa.array(gathered, pa.binary())})
+            gathered, size = [], 0
     yield pa.record_batch({"record": pa.array(gathered, pa.binary())})
 
 

@@ -4,8 +4,10 @@ import gzip
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from loadstone.llm.revisits import resolve_revisits
-from loadstone.llm.warc import parse_records, read_warc
+from loadstone.llm.warc import parse_records, read_gzipped_warc, read_warc
 from loadstone.operators.skew import MIN_PIECE_ROWS_SETTING
 from loadstone.session import session_settings
 from tests.llm.samples import with_clashing_columns
@@ -47,6 +49,24 @@ def test_files_round_trip_whatever_the_payload(spark, tmp_path):
     assert heads == {("http://é/", 200, ("A", "é folded"))}
 
 
+def test_gzipped_files_are_streamed_across_batches(spark, tmp_path):
+    bodies = [b"", random.Random(0).randbytes(300_000), b"WARC/1." * 9 + b"WARC", response("inner", "http://a/", 0) * 3]
+    records = [response(f"r{n}", "http://a/", n, body=body) for n, body in enumerate(bodies)]
+    (tmp_path / "by_record.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "at_once.warc.gz").write_bytes(gzip.compress(b"noise\n" + b"".join(records) + records[1][:500]))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    in_one_task = {"spark.sql.execution.arrow.maxRecordsPerBatch": 3, "spark.sql.files.minPartitionNum": 1}
+    with session_settings(spark, in_one_task):
+        found = [bytes(row.record) for row in read_gzipped_warc(spark, str(tmp_path)).collect()]
+    assert sorted(found) == sorted([one.removesuffix(b"\r\n\r\n") for one in records] * 2 + [records[1][:500]])
+
+
+def test_streaming_a_damaged_file_fails(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(response("r", "http://a/", 0))[:60])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_gzipped_warc(spark, str(tmp_path)).collect()
+
+
 def test_validators(spark):
     cases = {
         "strong": (['ETag: "1"'], ['etag: "1"'], [], "resolved"),
