@@ -12,6 +12,8 @@ _PARTS = r"^([A-Za-z][A-Za-z0-9+.-]*+)://([^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
 # Query parameters that say where a visitor came from and do not change the page.
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
+# The escapes of letters, digits and "-._~".
+_NEEDLESS_ESCAPE = r"(?i)^%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -32,10 +34,11 @@ def canonical_url(url: Column) -> Column:
     """Spell alike the URLs that name one resource, and give null for anything but an absolute URL.
 
     Scheme and host go to lower case, and an empty path becomes ``/``. The default port, a dot after
-    the host, the fragment and tracking parameters go, and the other parameters are sorted.
+    the host, the fragment and tracking parameters go, and the other parameters are sorted. Percent
+    escapes and the path segments ``.`` and ``..`` are normalised as in RFC 3986, section 6.2.2.
     """
     scheme, user, host, path, query = (F.regexp_extract(url, _PARTS, part) for part in range(1, 6))
-    scheme = ascii_lower(scheme)
+    scheme, path, query = ascii_lower(scheme), _plain_escapes(path), _plain_escapes(query)
     default_port = F.when(scheme == "https", r"\.?(:443|:)?$").otherwise(r"\.?(:80|:)?$")
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
     located = F.concat(
@@ -43,7 +46,32 @@ def canonical_url(url: Column) -> Column:
         F.lit("://"),
         user,
         F.regexp_replace(ascii_lower(host), default_port, ""),
-        F.when(path == "", "/").otherwise(path),
+        _without_dot_segments(path),
     )
     sorted_query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(scheme != "", F.concat_ws("?", located, sorted_query))
+
+
+def _plain_escapes(text: Column) -> Column:
+    """Decode the escapes of characters that need none, and write the others in capitals."""
+
+    def respelled(part: Column) -> Column:
+        digits, rest = F.substring(part, 2, 2), F.substr(part, F.lit(4))
+        return (
+            F.when(part.rlike(_NEEDLESS_ESCAPE), F.concat(F.unhex(digits).cast("string"), rest))
+            .when(part.rlike(r"^%\p{XDigit}{2}"), F.concat(F.lit("%"), F.upper(digits), rest))
+            .otherwise(part)
+        )
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), respelled), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def walk(so_far: Column, step: Column) -> Column:
+        return (
+            F.when(step.isin(".", "./"), so_far)
+            .when(step.isin("..", "../"), F.regexp_replace(so_far, r"/[^/]*+/\z", "/"))
+            .otherwise(F.concat(so_far, step))
+        )
+
+    return F.aggregate(F.split(F.substr(path, F.lit(2)), "(?<=/)"), F.lit("/"), walk)
