@@ -29,6 +29,9 @@ SYMBOLS = b"#*$%&|<>"
 SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Han", "Hiragana", "Hangul")
 OTHER_SCRIPT = "Other"
 
+# A measure that hardly varies among the examples, as byte fallback often does, still gets some room.
+_LEAST_RANGE = 0.1
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
     "chars_per_piece double, chars_per_token double, byte_fallback_share double, token_entropy double"
@@ -99,7 +102,7 @@ def judge_quality(
     judged on its own, so repeated rows get the same verdict and an empty table stays empty.
     """
     measured = measure_texts(docs, piece_model, byte_vocabulary)
-    language = column(language_column) if language_column else F.lit(None).cast("string")
+    language = _language(language_column)
     group = F.when(language.isin(list(bands)), language).otherwise(F.col("script"))
     by_group = [F.when(group == name, _outside(limits)) for name, limits in bands.items()]
     n_words = F.col("n_words")
@@ -111,6 +114,44 @@ def judge_quality(
     ).withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
 
 
+def calibrate_bands(
+    good: DataFrame,
+    language_column: str | None = "lang",
+    tail: float = 0.005,
+    margin: float = 0.25,
+    min_docs: int = 100,
+    max_groups: int = 500,
+) -> dict[str, Bands]:
+    """Derive bands for ``judge_quality`` from the ``measure_texts`` of documents that are known to be good.
+
+    A band spans all but the share ``tail`` of the values at each end, and ``margin`` times that range
+    more on either side. Every row with a word counts, towards its script and, unless that is null,
+    its language. Bands are given for the ``max_groups`` largest groups that have ``min_docs`` rows, so
+    an empty table gives none. The quantiles come from sketches that are merged before the shuffle.
+    """
+    names = list(vars(Bands()))
+    groups = F.array_distinct(F.array_compact(F.array(_language(language_column), "script")))
+    ranges = (
+        good.where("n_words > 0")
+        .select(F.explode(groups).alias("group"), *names)
+        .groupBy("group")
+        .agg(F.count("*").alias("n_docs"), *(F.percentile_approx(name, [tail, 1 - tail]).alias(name) for name in names))
+        .where(F.col("n_docs") >= min_docs)
+        .orderBy(F.desc("n_docs"), "group")
+        .limit(max_groups)
+    )
+
+    def widened(low: float, high: float) -> tuple[float, float]:
+        room = margin * max(high - low, _LEAST_RANGE)
+        return max(low - room, 0.0), high + room
+
+    return {row.group: Bands(**{name: widened(*row[name]) for name in names if row[name]}) for row in ranges.collect()}
+
+
+def _language(language_column: str | None) -> Column:
+    return column(language_column) if language_column else F.lit(None).cast("string")
+
+
 def _outside(bands: Bands) -> Column:
     return F.array(*(F.when(~F.col(name).between(*limits), name) for name, limits in vars(bands).items()))
 

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from loadstone.llm.fertility import Bands, judge_quality
+from loadstone.llm.fertility import Bands, calibrate_bands, judge_quality
 from loadstone.llm.jobs import read_table
 from loadstone.llm.settings import BYTE_VOCABULARY, PIECE_MODEL
 from loadstone.llm.stages import with_quality_verdicts
@@ -81,5 +81,27 @@ def test_labelled_documents(spark, test_data):
     assert kept_share[1] > 0.998 and kept_share[0] < 0.15
 
 
+def test_calibrated_bands_on_held_out_documents(spark, test_data):
+    docs, labels = (read_table(spark, str(test_data / "sf0.1"), name) for name in ("documents", "labels"))
+    labelled = docs.join(labels, "doc_id").selectExpr("*", "crc32(string(doc_id)) % 3 = 0 AS held_out")
+    good = with_quality_verdicts(labelled.where("quality = 1 AND NOT held_out"))
+    bands = calibrate_bands(good.where("n_words >= 50"))
+    assert {"en", "de", "fr", "Latin"} <= set(bands)
+    files = tokenizer_file(PIECE_MODEL), tokenizer_file(BYTE_VOCABULARY)
+    judged = judge_quality(labelled.where("held_out"), *files, bands).where("NOT base_failed")
+    kept_share = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    assert kept_share[1] > 0.99 and kept_share[0] < 0.15
+
+
+def test_calibration_skips_small_groups_and_missing_measures(spark):
+    rows = [(0, "a b", "xx"), (0, "a b", "xx"), (1, "a c", "rare"), (None, "b c", None)]
+    rows += [(2, None, "rare"), (3, "", "rare")]
+    bands = calibrate_bands(with_quality_verdicts(with_clashing_columns(documents(spark, rows))), min_docs=2)
+    assert set(bands) == {"xx", "Latin"}
+    assert bands["xx"].chars_per_piece == pytest.approx((0.975, 1.025))
+    assert bands["xx"].token_entropy == Bands().token_entropy
+
+
 def test_an_empty_table(spark):
-    assert with_quality_verdicts(documents(spark, [])).collect() == []
+    judged = with_quality_verdicts(documents(spark, []))
+    assert judged.collect() == [] and calibrate_bands(judged) == {}
