@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +31,14 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default JSON keeps only milliseconds, and follows the session's time zone.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+    "ignoreNullFields": "false",
+}
+_DIGEST_BYTES = 16
 
 
 def stage_arriving_files(
@@ -81,17 +92,18 @@ def append_unseen(
 ) -> StreamingQuery:
     """Append each distinct record to ``table`` once, however much later its copies arrive.
 
-    The state holds every distinct record, so it is kept in RocksDB, on disk, unless the session
-    names another state store.
+    The state holds 128 bits of each distinct record's SHA-256, however wide the record is. It is kept
+    in RocksDB, on disk, unless the session names another state store.
     """
-    # Streaming dropDuplicates sends every copy of a record to one task, whereas an aggregate combines
-    # copies before the shuffle. The time is that of the micro-batch, and stays the same on a replay.
+    digest = F.substring(F.unhex(F.sha2(F.to_json("record", _EXACT_JSON), 256)), 1, _DIGEST_BYTES)
     unseen = (
-        records.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*map(quote, records.columns))
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_only_in_this_batch"))
-        .where("_only_in_this_batch")
-        .drop("_only_in_this_batch")
+        records.select(F.struct(*map(quote, records.columns)).alias("record"))
+        .withColumn("digest", digest)
+        # A stream's dropDuplicates combines nothing before its shuffle, so every copy would go to one task.
+        .withColumn("is_first", _first_in_batch(F.col("digest")))
+        .where("is_first")
+        .dropDuplicates(["digest"])
+        .select("record.*")
     )
     spark, target = records.sparkSession, MutableTarget(table.folder, table.table, "append")
     with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _LARGE_STATE.items()}):
@@ -116,3 +128,12 @@ def maintain_summary(
     settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
     with session_settings(summary.sparkSession, settings):
         return write_stream(summary, target, progress_folder, interval=interval)
+
+
+def _first_in_batch(value: Column) -> Column:
+    """Mark the first row with each value among the thousands that a task handles at once."""
+
+    def is_first(values: pa.Array) -> pa.Array:
+        return pa.array(pc.index_in(values, values).to_numpy() == np.arange(len(values)))
+
+    return F.arrow_udf(is_first, "boolean").asNondeterministic()(value)

@@ -1,7 +1,7 @@
 """Streaming loads across batches, restarts and replays."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -60,6 +60,22 @@ def test_a_restart_and_a_replayed_batch_do_not_change_the_result(spark, tmp_path
     assert rows_of(table.read(spark)) == expected
 
 
+def test_seen_records_are_told_apart_exactly_without_being_kept(spark, tmp_path):
+    inbox, progress, table = str(tmp_path / "inbox"), str(tmp_path / "progress"), MutableSource(str(tmp_path), "t")
+    early, late = (datetime(2022, 3, 4, microsecond=n) for n in (1, 2))
+    rows = [("a", "b", *times) for times in [(early, early), (early, late), (late, early), (None, None)]]
+    texts = [("ab", ""), ("ab", None), (None, "ab"), ("null", "ab"), ("x" * 9000, "y")]
+    rows += [(*pair, None, None) for pair in texts]
+    sent = spark.createDataFrame(rows, "digest STRING, `odd.name` STRING, local TIMESTAMP_NTZ, instant TIMESTAMP")
+    for zone in ("UTC", "Asia/Tokyo"):
+        sent.union(sent).write.mode("append").parquet(inbox)
+        with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+            append_unseen(FileSource(inbox).read_stream(spark), table, progress).awaitTermination()
+    assert rows_of(table.read(spark)) == rows_of(sent)
+    remembered = spark.read.format("statestore").load(progress).select("key.*").collect()
+    assert [list(map(len, key)) for key in remembered] == [[16]] * len(rows)
+
+
 def test_each_arriving_file_is_staged_once_however_old_it_looks(spark, tmp_path):
     folder, table = tmp_path / "landing zone" / "2022-03-04", MutableSource(str(tmp_path), "t")
     where = (str(folder.parent), "A*", write_schema(tmp_path, "id INT"), table, str(tmp_path / "progress"))
