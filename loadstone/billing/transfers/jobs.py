@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from loadstone.errors import TargetExistsError
 from loadstone.operators.loads import is_last_load
 from loadstone.operators.transforms import labelled_union
 from loadstone.plans import Input, Job, Output, SqlStep, compute_tables, run_job
+from loadstone.session import side_by_side
 from loadstone.sources import CatalogSource, FileSource, FrameSource, MutableSource, Source
 from loadstone.storage.filesystem import FileSystem, join
 from loadstone.targets import LOSSLESS_CSV, CatalogTarget, FileTarget, MutableTarget, Target
@@ -171,10 +170,8 @@ def compare_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     # The targets are independent of each other, so their writes share the cluster.
-    with ThreadPoolExecutor() as pool:
-        cases = product(("folder", "catalog"), ("append", "overwrite", "ignore", "error", "unset"))
-        pending = [pool.submit(inheritable_thread_target(spark)(outcome), *case) for case in cases]
-    return reduce(DataFrame.union, (future.result() for future in pending))
+    cases = list(product(("folder", "catalog"), ("append", "overwrite", "ignore", "error", "unset")))
+    return reduce(DataFrame.union, side_by_side(spark, outcome, cases, at_once=len(cases)))
 
 
 def _export(rows: DataFrame, target: Target, run_id_column: str | None = None, run_id: str = FIRST_RUN) -> None:

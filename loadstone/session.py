@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -49,3 +52,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, function: Callable, arguments: Iterable[tuple], at_once: int = 8) -> list:
+    """Call ``function`` with each tuple of arguments, so that independent Spark jobs share the cluster.
+
+    Each call inherits the caller's job group and scratch scope. The results come in the given order,
+    and the first failure is raised once all calls have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(function), *one) for one in arguments]
+    return [call.result() for call in calls]

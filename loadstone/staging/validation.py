@@ -20,6 +20,7 @@ from loadstone.functions.parsing import TimeFormats, parse_value
 from loadstone.functions.run_ids import new_run_id
 from loadstone.functions.text import is_blank, matches_glob
 from loadstone.operators.transforms import labelled_union, stamp
+from loadstone.session import side_by_side
 from loadstone.sources import CatalogSource
 from loadstone.staging.archive import FILE, LINE_COLUMNS
 from loadstone.staging.loader import EXTRACT_FORMATS, RUN_ID_COLUMN
@@ -116,19 +117,26 @@ def stage_with_quarantine(
     run_id: str | None = None,
     formats: TimeFormats = EXTRACT_FORMATS,
 ) -> None:
-    """Overwrite each entry's table with its sound records, and the quarantine with all the others."""
+    """Overwrite each entry's table with its sound records, and the quarantine with all the others.
+
+    The tables are loaded side by side. Of several entries for one table, the last counts.
+    """
     spark, run_id = lines.sparkSession, run_id or new_run_id()
-    is_rejected, rejected = F.col("reason").isNotNull(), {}
+    entries = list({entry.table.lower(): entry for entry in entries}.values())
+    is_rejected = F.col("reason").isNotNull()
+
+    def load(entry: ManifestEntry, own_lines: DataFrame) -> tuple[str, DataFrame]:
+        checked = check_records(own_lines, schemas[entry.schema_file], formats)
+        # Storing the verdicts saves parsing twice. Only rejected records need to keep their text.
+        checked = materialize(checked.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
+        accepted = checked.where(~is_rejected).select("record.*").transform(stamp(RUN_ID_COLUMN, run_id))
+        CatalogTarget(database, entry.table, "overwrite").write(accepted)
+        return entry.table, checked.where(is_rejected).drop("record")
+
     with scratch_scope(spark):
         routed = _route_to_entries(lines, entries)
-        for number, entry in enumerate(entries):
-            own_lines = routed.where(F.col("entry") == number)
-            checked = check_records(own_lines, schemas[entry.schema_file], formats)
-            # Storing the verdicts saves parsing twice. Only rejected records need to keep their text.
-            checked = materialize(checked.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
-            accepted = checked.where(~is_rejected).select("record.*").transform(stamp(RUN_ID_COLUMN, run_id))
-            CatalogTarget(database, entry.table, "overwrite").write(accepted)
-            rejected[entry.table] = checked.where(is_rejected).drop("record")
+        shares = [(entry, routed.where(F.col("entry") == number)) for number, entry in enumerate(entries)]
+        rejected = dict(side_by_side(spark, load, shares))
         if rejected:
             CatalogTarget(database, quarantine_table, "overwrite").write(labelled_union("table_name", rejected))
 

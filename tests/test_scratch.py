@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.errors import LoadstoneError
+from loadstone.session import side_by_side
 from loadstone.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, scratch_scope
 from tests.support import rows_of
 
@@ -41,3 +42,10 @@ def test_a_scope_gives_back_only_its_own_space(spark):
             inner = stored_file()
         assert (outer.exists(), inner.exists()) == (True, False)
     assert (outer.exists(), stored_file().exists()) == (False, True)
+
+
+def test_work_done_side_by_side_stays_in_its_scope(spark):
+    with scratch_scope(spark):
+        stored = side_by_side(spark, materialize, [(spark.range(size),) for size in (3, 1, 2)])
+        assert [rows.count() for rows in stored] == [3, 1, 2]
+    assert not any(Path(rows.inputFiles()[0].removeprefix("file://")).exists() for rows in stored)
