@@ -3,16 +3,23 @@
 Each stage's result is written as Parquet to the shared scratch folder and read back by the next, so
 that the loss of an executor never repeats an earlier stage. ``loadstone.llm.stages`` says how each
 stage treats nulls, repeated rows and empty texts.
+
+As a script: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstone.llm import stages
+from loadstone.llm import settings, stages
 from loadstone.llm.jobs import read_table
-from loadstone.storage.filesystem import escape_glob
+from loadstone.llm.packing import assemble_sequences
+from loadstone.session import build_session
+from loadstone.storage.filesystem import FileSystem, escape_glob
 from loadstone.storage.scratch import scratch_path, scratch_scope
 
 
@@ -60,3 +67,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(escape_glob(folder))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its padded training sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output_folder", help="a folder that does not exist yet")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills a sequence up (default: 0)")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus_pipeline")
+    if FileSystem(spark).exists(options.output_folder):
+        parser.error(f"{options.output_folder} exists already")
+    pieces = run(spark, options.data_folder)
+    assemble_sequences(pieces, settings.SEQUENCE_TOKENS, options.pad_id).write.parquet(options.output_folder)
+
+
+if __name__ == "__main__":
+    main()
