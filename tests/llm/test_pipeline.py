@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from loadstone.llm.settings import WORD_VOCABULARY
 from loadstone.storage.scratch import materialize
-from tests.llm.samples import PROSE, documents, invented_text, plain_ids, with_clashing_columns
+from tests.llm.samples import PROSE, documents, invented_text, plain_ids, unpacked, with_clashing_columns
 
 FOOTER = "Subscribe to our newsletter today"
 CLEAN = {n: invented_text(n, 300) for n in range(12)}
@@ -62,3 +62,14 @@ def test_odd_rows(spark, name, expected_ids):
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_writes_padded_sequences_to_a_new_folder(spark, tmp_path):
+    documents(spark, [(n, CLEAN[n]) for n in range(2)]).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = [str(tmp_path), str(tmp_path / "sequences"), "--pad-id", "7"]
+    corpus_pipeline.main(arguments)
+    (sequence,) = spark.read.parquet(arguments[1]).collect()
+    assert len(sequence.piece_offsets) == 3
+    assert unpacked(sequence.ids)[sequence.n_tokens - 1 :] == [1] + [7] * (2048 - sequence.n_tokens)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
