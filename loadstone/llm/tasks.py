@@ -20,8 +20,8 @@ from loadstone.storage.scratch import scratch_path
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
-_SLICE_BYTES = 4 << 20
-_SLICE_ROWS = 1 << 14
+_SLICE_BYTES = 2 << 20
+_SLICE_ROWS = 1 << 13
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -72,6 +72,8 @@ def text_slices(texts: pa.Array) -> Iterator[pa.StringArray]:
         end = min(max(fitting, start + 1), start + _SLICE_ROWS)
         yield texts[start:end].cast(pa.string()).fill_null("")
         start = end
+    # Workers outlive their tasks, and Arrow would keep for good the most memory that any slice has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

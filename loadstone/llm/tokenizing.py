@@ -7,6 +7,7 @@ distinct fragment once, which gives the ids of the whole text in a fraction of t
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain, compress
@@ -125,6 +126,28 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+class _ByteStrings:
+    """A list that starts with one empty string and grows in place, which an Arrow array cannot."""
+
+    def __init__(self):
+        self._content, self._bounds = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._content) + len(self._bounds) * self._bounds.itemsize
+
+    def extend(self, content: bytes, lengths: np.ndarray) -> None:
+        self._bounds.frombytes((len(self._content) + np.cumsum(lengths)).astype(np.int32).tobytes())
+        self._content += content
+
+    def take(self, entries: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(entries)
+
+
 class _FragmentMemory:
     """Encodes distinct fragments, and remembers them until a fixed amount of memory is full."""
 
@@ -140,16 +163,20 @@ class _FragmentMemory:
         slots = np.fromiter(map(hash, spellings), np.int64, len(spellings)) % _MEMORY_SLOTS
         entries = self._entry_in_slot[slots]
         is_new = pc.not_equal(self._fragments.take(entries), fragments).to_numpy(zero_copy_only=False)
-        entries[is_new] = self._entry_in_slot[slots[is_new]] = len(self._fragments) + np.arange(is_new.sum())
+        entries[is_new] = len(self._fragments) + np.arange(is_new.sum())
 
         new = self._encode([spelling.decode(errors="replace") for spelling in spellings[is_new]])
-        self._fragments = pa.concat_arrays([self._fragments, fragments.filter(is_new)])
-        self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(offsets(new.counts), new.ids)])
+        self._fragments.extend(b"".join(spellings[is_new]), pc.binary_length(fragments).to_numpy()[is_new])
+        self._ids.extend(new.ids.tobytes(), new.counts * ID_TYPE.itemsize)
+        # Only now may the slots name the new entries: a failure in the tokenizer leaves the memory sound.
+        self._entry_in_slot[slots[is_new]] = entries[is_new]
+
         found = self._ids.take(entries)
-        return Encoded(found.flatten().to_numpy(), found.value_lengths().to_numpy().astype(np.int64))
+        counts = pc.binary_length(found).to_numpy().astype(np.int64) // ID_TYPE.itemsize
+        return Encoded(np.frombuffer(found.buffers()[2], ID_TYPE, counts.sum()), counts)
 
     def _forget(self) -> None:
-        self._fragments, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._fragments, self._ids = _ByteStrings(), _ByteStrings()
         self._entry_in_slot = np.zeros(_MEMORY_SLOTS, np.int32)
 
 
