@@ -74,7 +74,8 @@ def fingerprints(shingle_words: int, texts: pa.StringArray) -> pa.Int64Array:
 
 
 def _row_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """A string, because with a struct Spark shuffles the texts again between the window and the join."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

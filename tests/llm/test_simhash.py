@@ -1,5 +1,7 @@
 """Fingerprints and their groups, against comparing every pair."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from loadstone.llm.gray_index import GrayTree, gray_rank, spanning_links
 from loadstone.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
+from loadstone.session import session_settings
 from tests.llm.samples import ODD_TEXTS, PROSE, documents, invented_text, with_clashing_columns
 from tests.support import in_order, rows_of
 
@@ -87,5 +90,11 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(kept.select("doc_id", "text")) == in_order(expected)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        drop_near_duplicates(documents(spark, [(1, PROSE), (2, PROSE)]), 4, 4).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, []), 4, 4).collect() == []
