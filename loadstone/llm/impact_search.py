@@ -36,7 +36,7 @@ def integer_vectors(rows: DataFrame, id_column: str, vector_column: str, scale:
 
 
 def top_k_search(
-    vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = 8192, block_rows: int = 1024
+    vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = 8192, block_rows: int = 16384
 ) -> DataFrame:
     """Return ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
 
@@ -44,7 +44,9 @@ def top_k_search(
     ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. The shorter
     of two vectors, even an empty one, continues with zeros.
     """
-    n_shards, n_blocks = vectors.count() // shard_rows + 1, queries.count() // block_rows + 1
+    n_shards, cores = vectors.count() // shard_rows + 1, vectors.sparkSession.sparkContext.defaultParallelism
+    # Each block gets its own copy and index of every shard, so there are no more blocks than memory and cores call for.
+    n_blocks = max(queries.count() // block_rows + 1, cores // n_shards)
     indexed = vectors.select("vec_id", "vector", _one_of(n_shards).alias("shard"), _each_of(n_blocks).alias("block"))
     asking = queries.select("vec_id", "vector", _each_of(n_shards).alias("shard"), _one_of(n_blocks).alias("block"))
     # A cell is much work for few bytes, so its number of tasks is fixed here and not left to the data size.
