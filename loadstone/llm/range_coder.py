@@ -44,38 +44,42 @@ class _Mixer:
     def find(self, points: np.ndarray) -> np.ndarray:
         """Return the ids whose intervals hold these points."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._widths)
+            every_id = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._id_at = every_id.repeat(self._widths)
         is_later = self._guesses[0] > self._guesses[1]
-        starts = self._starts.take(self._guesses) * self._weight0
+        starts = _look_up(self._starts, self._guesses) * self._weight0
         starts[0] += self._masses[1] * is_later
         starts[1] += self._masses[0] * ~is_later
         passed = np.minimum(np.maximum(points, starts) - starts, self._masses)
-        return self._id_at.take(((points - passed[0] - passed[1]) / self._weight0).astype(np.intp))
+        return _look_up(self._id_at, ((points - passed[0] - passed[1]) / self._weight0).astype(np.int32))
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and the width of each id's interval, then learn from the ids."""
         places = ids.astype(np.intp)
         hits = self._guesses == ids
         below, own = self._masses * (self._guesses < ids), self._masses * hits
-        starts = self._starts.take(places) * self._weight0 + below[0] + below[1]
-        widths = self._widths.take(places) * self._weight0 + own[0] + own[1]
+        starts = _look_up(self._starts, places) * self._weight0 + below[0] + below[1]
+        widths = _look_up(self._widths, places) * self._weight0 + own[0] + own[1]
         self._reweigh(hits, widths)
         self._vote(ids, hits)
         self._slots[1] = len(self._counts) + ((self._slots[0] * 0x9E3779B1 >> 12) + places & _ORDER2_SLOTS - 1)
         self._slots[0] = places
-        self._uncounted.append(places)
+        self._uncounted.append(ids)
         self._steps += 1
-        if self._steps.bit_count() == 1:
+        if self._steps.bit_count() == 1 and self._steps < _LANE_LENGTH:
             self._recount()
         self._predict()
         return starts.astype(np.uint64), widths.astype(np.uint64)
 
     def _predict(self) -> None:
-        self._current = self._votes.take(self._slots)
-        self._guesses, margins = self._current >> 2, self._current & 3
-        self._state = (margins[0] * 8 + margins[1] * 2 + (self._guesses[0] == self._guesses[1])).astype(np.intp)
-        weights = self._credit[1:] * ((1 << _WEIGHT_BITS) - 1) // self._credit.sum(axis=0)
-        weights = weights.astype(np.int32).take(self._state, axis=1)
+        self._current = _look_up(self._votes, self._slots)
+        self._guesses, self._margins = self._current >> 2, self._current.astype(np.int8) & 3
+        agree = (self._guesses[0] == self._guesses[1]).view(np.int8)
+        self._state = (self._margins[0] * 8 + self._margins[1] * 2 + agree).astype(np.intp)
+        by_state = self._credit[1:] * ((1 << _WEIGHT_BITS) - 1) // self._credit.sum(axis=0)
+        # Both weights are fetched as one number, as a look-up costs more than taking it apart.
+        both = _look_up((by_state[0] << _WEIGHT_BITS | by_state[1]).astype(np.int32), self._state)
+        weights = np.array([both >> _WEIGHT_BITS, both & (1 << _WEIGHT_BITS) - 1])
         self._weight0 = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
         self._masses = weights << _ORDER0_BITS
 
@@ -83,16 +87,17 @@ class _Mixer:
         self._credit -= self._credit >> 4
         self._credit[0] += np.bincount(self._state, minlength=32) << _WEIGHT_BITS
         for order in (1, 2):
-            lanes = np.flatnonzero(hits[order - 1])
-            shares = (self._masses[order - 1].take(lanes).astype(np.int64) << _WEIGHT_BITS) // widths.take(lanes)
-            earned = np.bincount(self._state.take(lanes), shares, minlength=32).astype(np.int64)
+            (lanes,) = hits[order - 1].nonzero()
+            masses = _look_up(self._masses[order - 1], lanes).astype(np.int64)
+            shares = (masses << _WEIGHT_BITS) // _look_up(widths, lanes)
+            earned = np.bincount(_look_up(self._state, lanes), shares, minlength=32).astype(np.int64)
             self._credit[order] += earned
             self._credit[0] -= earned
 
     def _vote(self, ids: np.ndarray, hits: np.ndarray) -> None:
-        margins, misses = self._current & 3, ~hits
-        votes = self._current + (hits & (margins < 3)) - misses
-        votes += ((ids << 2) - votes) * (misses & (margins == 0))
+        misses = ~hits
+        votes = self._current + ((hits & (self._margins < 3)).view(np.int8) - misses.view(np.int8))
+        votes += ((ids << 2) - votes) * (misses & (self._margins == 0))
         # Of the lanes that share a context, the last one counts.
         self._votes[self._slots.ravel()] = votes.ravel()
 
@@ -147,6 +152,11 @@ def decode(payload: bytes, n_ids: int, vocabulary: int) -> np.ndarray:
     return grid.T.astype("<u4", order="C").ravel()[:n_ids]
 
 
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Index with places that are known to be valid. No place wraps, but this mode is the fastest."""
+    return table.take(places, mode="wrap")
+
+
 def _shape(n_ids: int) -> tuple[int, int]:
     lanes = -(-n_ids // _LANE_LENGTH)
     return lanes, -(-n_ids // lanes)
@@ -154,6 +164,6 @@ def _shape(n_ids: int) -> tuple[int, int]:
 
 def _widen(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shift a word out of the ranges that have become narrow. Return the ranges and those lanes."""
-    narrow = np.flatnonzero(spans < 1 << _WORD_BITS)
+    (narrow,) = (spans < 1 << _WORD_BITS).nonzero()
     spans[narrow] <<= _WORD_BITS
     return spans, narrow
