@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +26,9 @@ _TRAINING_BATCH = 96
 _WINDOW = 128
 _SCORES_AT_ONCE = 1 << 20
 
-# The bytes that have a say in a text's language: ASCII letters, and those of all characters beyond ASCII.
+# Only letters and their marks have a say in a text's language. Other characters beyond ASCII are blanked first.
 _HAS_A_SAY = np.array([bytes([code]).isalpha() or 0x80 <= code < gru.PADDING for code in range(256)], np.float32)
+_WIDE_SYMBOLS = regex.compile(r"[^\x00-\x7f\p{L}\p{M}]+")
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the letters of the winning language's probability, and a tie goes to the first in alphabetical
     order. ``lang_share`` is the share of the letters whose own label is that language, which is low
     for mixed texts. A text that is null or has no letter gets ``und`` and zeros, and so does every
-    text if the model has learned no language.
+    text if the model has learned no language. Symbols beyond ASCII, such as emoji, are read as spaces.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "lang_share": F.lit(0.0)})
@@ -93,7 +95,7 @@ def _sample_excerpts(labelled: DataFrame, max_examples: int, seed: int) -> Mappi
     )
     excerpts: dict[str, list[bytes]] = {}
     for row in sample.collect():
-        excerpts.setdefault(row.lang, []).append(bytes(row.excerpt))
+        excerpts.setdefault(row.lang, []).append(_blank_symbols(bytes(row.excerpt)))
     return excerpts
 
 
@@ -113,8 +115,13 @@ def _windows(contents: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded, np.uint8).reshape(-1, size), owners(np.array(counts))
 
 
+def _blank_symbols(content: bytes) -> bytes:
+    """Put a space for each run of emoji, box drawing and the like, whose bytes would pass for parts of letters."""
+    return content if content.isascii() else _WIDE_SYMBOLS.sub(" ", content.decode(errors="replace")).encode()
+
+
 def _predict(model: LanguageModel, texts: pa.StringArray) -> pa.StructArray:
-    windows, text_of = _windows(texts.cast(pa.binary()).to_pylist(), _WINDOW)
+    windows, text_of = _windows(list(map(_blank_symbols, texts.cast(pa.binary()).to_pylist())), _WINDOW)
     pooled, labelled = np.zeros((2, len(texts), len(model.languages)))
     at_once = max(_SCORES_AT_ONCE // (_WINDOW * len(model.languages)), 256)
     for start in range(0, len(windows), at_once):

@@ -56,6 +56,13 @@ def test_the_whole_text_counts(spark, model):
     assert row.lang_pred == "el" and 0.7 < row.lang_share < 0.9
 
 
+def test_symbols_have_no_say(spark, model):
+    prose = {"en": invented_text(0, 30), "el": invented_text(0, 30).translate(OTHER)}
+    rows = [(0, f"{text} {symbol * 2000}", lang) for lang, text in prose.items() for symbol in "─🙂·"]
+    for row in identify_languages(documents(spark, rows), model).collect():
+        assert row.lang_pred == row.lang and row.lang_share > 0.9
+
+
 def test_odd_rows(spark, model):
     assert model.languages == ["el", "en"]
     docs = with_clashing_columns(documents(spark, [(None, text, None, None) for text in [*ODD_TEXTS, "12 € …"]]))
