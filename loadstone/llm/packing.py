@@ -142,11 +142,15 @@ def _cut_documents(
 
 
 def _positions(plan: np.ndarray, capacity: int, ranks: pa.Array) -> pa.Array:
-    """Both the plan and the ranks run in order of length, so the n-th chunk takes the n-th slot."""
+    """Both the plan and the ranks run in order of length, so the n-th chunk takes the n-th slot.
+
+    The repeats of a document have neighbouring ranks. Dealing the chunks to the sequences in turn
+    keeps them apart wherever a pattern is used often enough, so that a model cannot just copy one.
+    """
     ranks, first_ranks = ranks.to_numpy(), offsets(Slots(*plan.T).count)
     entries = np.searchsorted(first_ranks, ranks, side="right") - 1
     slots = Slots(*plan[entries].T)
-    sequences_on, places_on = np.divmod(ranks - first_ranks[entries], slots.in_a_row)
+    places_on, sequences_on = np.divmod(ranks - first_ranks[entries], slots.count // slots.in_a_row)
     return pa.array(slots.position + sequences_on * capacity + places_on * slots.length)
 
 

@@ -68,6 +68,12 @@ def test_repeated_rows_that_fit_badly_are_cut_only_if_slack_is_limited(spark, ma
     assert sequence_lengths(packed(docs, 10, max_slack=max_slack).collect()) == expected
 
 
+def test_the_repeats_of_a_document_go_to_different_sequences(spark):
+    pieces = packed(documents(spark, [(n, "a b c") for n in range(6)] * 2), 16).collect()
+    assert sequence_lengths(pieces) == [16, 16, 16]
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == 12
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     pieces = [(0, 1, 2, b"\2\0\0\0\3\0\0\0"), (0, 0, 1, b"\1\0\0\0"), (1, 0, 2, b"\4\0\0\0\5\0\0\0")]
     frame = spark.createDataFrame(pieces, "sequence_id long, offset long, length long, ids binary")
