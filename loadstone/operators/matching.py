@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loadstone.errors import JobDefinitionError
 from loadstone.functions.columns import Names, all_of, column, name_list, none_null, quote
-from loadstone.operators.positions import ScannedFiles
+from loadstone.operators.positions import FILE, ROW, ScannedFiles
 from loadstone.operators.ranges import CELL, range_cells, value_cells
 from loadstone.operators.skew import hide_partitioning
 from loadstone.query_plans import compares_all_pairs
@@ -52,6 +52,14 @@ class Match(ABC):
         """Return the target rows that match no source row."""
         return self.look_up(target, self.sources_per_target(target, source), "left_anti")
 
+    def repeated_targets(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        """Return the part of ``targets_per_source`` that counts several target rows."""
+        return self.targets_per_source(target, source).where(F.col(MATCHES) > 1)
+
+    def matched_per_source(self, matched: DataFrame, source: DataFrame) -> DataFrame:
+        """Return ``targets_per_source`` for target rows that are all known to have a match."""
+        return self.targets_per_source(matched, source)
+
     def evaluated(self, target: DataFrame, source: DataFrame) -> Match:
         """Return this condition for repeated use on ``source`` and on any part of ``target``.
 
@@ -77,6 +85,9 @@ class OnKeys(Match):
     def targets_per_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
         return self._rows_per_key(hide_partitioning(self.look_up(target, self._rows_per_key(source), "left_semi")))
 
+    def matched_per_source(self, matched: DataFrame, source: DataFrame) -> DataFrame:
+        return self._rows_per_key(matched)
+
     def evaluated(self, target: DataFrame, source: DataFrame) -> Match:
         """Counting the source's keys again costs no more than storing them."""
         return self
@@ -218,7 +229,11 @@ class Located(Match):
         return self._match.sources_per_target(target, source)
 
     def targets_per_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        return self._match.targets_per_source(target, source)
+        return self._match.matched_per_source(self._matched.drop(MATCHES, FILE, ROW), source)
+
+    def repeated_targets(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        """Once stored, a few repeats are broadcast, and the source is not shuffled to meet them."""
+        return materialize(super().repeated_targets(target, source))
 
     def unmatched_targets(self, target: DataFrame, source: DataFrame) -> DataFrame:
         return self._files.join(target, self._matched, "left_anti")

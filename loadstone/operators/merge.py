@@ -45,7 +45,7 @@ def upsert(target: DataFrame, source: DataFrame, match: Match) -> DataFrame:
     A key that the target holds three times stays there three times. No target row may match more
     than one source row; ``conflicts`` finds those that do.
     """
-    repeated = match.targets_per_source(target, source).where(F.col(MATCHES) > 1)
+    repeated = match.repeated_targets(target, source)
     further_copies = _repeat(match.look_up(source, repeated, "inner"), F.col(MATCHES) - 1)
     return replace(target, source, match).union(further_copies.select(*map(quote, target.columns)))
 

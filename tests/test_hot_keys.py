@@ -210,6 +210,14 @@ def test_a_large_merge_shuffles_only_keys(logged_spark, shuffled_bytes, wide_row
     assert shuffled_bytes(lambda: change(table, wide_rows.where("t % 2 = 0"), OnKeys("t"))) < N_WIDE_ROWS * WIDTH / 10
 
 
+def test_a_large_upsert_shuffles_only_keys(logged_spark, shuffled_bytes, wide_rows, tmp_path):
+    table = MutableTable(logged_spark, str(tmp_path), "wide")
+    table.append(wide_rows.union(wide_rows.where("t = 0")))
+    with session_settings(logged_spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert shuffled_bytes(lambda: table.upsert(wide_rows, OnKeys("t"))) < N_WIDE_ROWS * WIDTH / 10
+    assert table.read().count() == N_WIDE_ROWS + 1
+
+
 def test_undo_entries_are_found_without_shuffling_whole_tables(shuffled_bytes, wide_rows):
     mirror = materialize(wide_rows.selectExpr("*", "t AS row_num", "'run1' AS file_id"))
     batch, limit = mirror.where("t % 50 = 0"), N_WIDE_ROWS * WIDTH / 10
