@@ -1,4 +1,4 @@
-"""Turn "a value lies in a range" into an equality, so that Spark can hash-join on it.
+"""Turn "a value lies in a range" into an equality, so that Spark can partition a join by it.
 
 The 64-bit integers are tiled by cells of 1, 16, 256, ... values; a cell is named by ``cell_shift``
 (0, 4, 8, ...) and by ``cell_index``, which is ``value >> cell_shift``. A range is the union of at
@@ -24,7 +24,11 @@ _TOP_SHIFT = 64 - _BITS_PER_LEVEL
 
 
 def range_cells(ranges: DataFrame, low: str, high: str) -> DataFrame:
-    """Repeat each inclusive range for the disjoint cells that make it up. Empty or unbounded ones drop out."""
+    """Repeat each inclusive range for the disjoint cells that make it up. Empty or unbounded ones drop out.
+
+    Spark takes the cells to be as few as the ranges, and would load all of them into every task of a
+    join. They therefore ask for a sort-merge join, which divides them among the tasks and can spill.
+    """
     start, end = _as_integer(ranges, low), _as_integer(ranges, high)
     inner_bits = F.expr("shiftleft(1L, cell_shift) - 1")
     whole_cells = {
@@ -44,6 +48,7 @@ def range_cells(ranges: DataFrame, low: str, high: str) -> DataFrame:
         .withColumn("cell_index", F.explode(at_both_ends))
         .where(~in_larger_cell | (F.col("cell_shift") == _TOP_SHIFT))
         .drop(*whole_cells)
+        .hint("merge")
     )
 
 

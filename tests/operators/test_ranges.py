@@ -1,8 +1,14 @@
 """Ranges as sets of cells, up to the limits of 64 bits."""
 
+import re
+
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from loadstone.billing.reports.jobs import port_range_usage
+from loadstone.billing.sandbox import snapshot
+from loadstone.operators.matching import InRange
 from loadstone.operators.ranges import CELL, range_cells, value_cells
 from tests.support import in_order, rows_of
 
@@ -30,3 +36,17 @@ def test_a_value_meets_each_range_that_holds_it_in_one_cell(spark):
     values = spark.createDataFrame([(value,) for value in [*EDGES, None]], "v BIGINT")
     met = value_cells(values, ranges, "v", "low", "high").join(range_cells(ranges, "low", "high"), CELL).drop(*CELL)
     assert rows_of(met) == in_order((v, low, high) for v in EDGES for low, high in pairs if low <= v <= high)
+
+
+def ports_in_ranges(spark, folder):
+    ports, ranges = snapshot(spark, folder, "device_mirror"), snapshot(spark, folder, "port_ranges")
+    return InRange("port_id", "first_port", "last_port").sources_per_target(ports, ranges)
+
+
+@pytest.mark.parametrize("join", [port_range_usage, ports_in_ranges])
+def test_the_cells_of_a_small_table_of_ranges_are_not_broadcast(spark, tmp_path, capsys, join):
+    ranges = spark.range(9).selectExpr("id AS range_id", "'a' AS switch_code", "id AS first_port", "999L AS last_port")
+    ranges.write.parquet(str(tmp_path / "port_ranges.parquet"))
+    spark.range(9).toDF("port_id").write.parquet(str(tmp_path / "device_mirror.parquet"))
+    join(spark, str(tmp_path)).explain()
+    assert re.findall(r"(\w+Join) \[cell_", capsys.readouterr().out) == ["SortMergeJoin"]
